@@ -6,7 +6,10 @@ API answers with one page of the newest matching orders whose numeric id is belo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import json
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.json_values import is_object, is_string, member, to_text
@@ -14,7 +17,7 @@ from ledgerloom.functions.orders import numeric_id
 from ledgerloom.operators.feed import with_document
 from ledgerloom.operators.keyed import join_null_safe
 from ledgerloom.operators.skew import Sequences, broadcast_if_small
-from ledgerloom.schemas import LONG, ORDER_KEY
+from ledgerloom.schemas import LONG, ORDER_KEY, REQUESTS
 
 PAGE_SIZE = 512
 NO_CURSOR = 0
@@ -23,6 +26,16 @@ _ANY_METHOD = "*"
 _PAGE_MERGERS = 256
 
 
+def newest_page_requests(spark: SparkSession, payment_methods: Sequence[str] = ()) -> DataFrame:
+    """Requests for the newest page of all orders, and of each of the given payment methods."""
+    limit = {"last_id": NO_CURSOR, "max_results": PAGE_SIZE, "descending": True}
+    bodies = [{"filter": {}, "sort": {}, "limit": limit}] + [
+        {"filter": {"payment_method_id": method}, "sort": {"is_valid": True}, "limit": limit}
+        for method in payment_methods
+    ]
+    return spark.createDataFrame(list(enumerate(map(json.dumps, bodies), start=1)), REQUESTS)
+
+
 def select_orders(requests: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each order with the ``request_id`` and ``last_id`` of every request that selects it.
 

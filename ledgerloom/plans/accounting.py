@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom import schemas
 from ledgerloom.operators.keyed import join_null_safe
-from ledgerloom.plans.collector import FAILURES, REGISTRY, Collector, start_receipts
-from ledgerloom.plans.importer import LOADS, load_landing
+from ledgerloom.plans.collector import ATTEMPTS, FAILURES, REGISTRY, Collector, start_receipts
+from ledgerloom.plans.importer import BAD_RECORDS, LOADS, POLLS, QUARANTINE, load_landing
 from ledgerloom.plans.ledger import ORDERS, start_ledger
 from ledgerloom.plans.summary import CUSTOMERS, build_summary, read_books, refresh_summary
 from ledgerloom.schemas import CUSTOMER_KEY, ORDER_KEY
@@ -25,6 +25,20 @@ LEDGER_TABLE = "orderstable"
 REGISTRY_TABLE = "orderdocstable"
 SUMMARY_TABLE = "customers"
 
+MYSQL_ORDER_HASH = f"CRC32({ORDER_KEY})"
+
+# The tables of an installation by name, each with the location in the layout that holds it.
+STORED_TABLES = {
+    table.name: (location, table)
+    for location, tables in (
+        ("poll_log", [POLLS]),
+        ("ledger", [ORDERS, LOADS, QUARANTINE, BAD_RECORDS]),
+        ("summary", [CUSTOMERS]),
+        ("receipts", [REGISTRY, FAILURES, ATTEMPTS]),
+    )
+    for table in tables
+}
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -46,6 +60,11 @@ class Layout:
         folder = Folder.at(spark, home)
         return cls(*(folder / location.name for location in fields(cls)))
 
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        """The newest version of one of the ``STORED_TABLES``."""
+        location, table = STORED_TABLES[name]
+        return Store(spark, getattr(self, location)).latest().read(table)
+
     def collector(self, spark: SparkSession, transport: Transport = HTTP) -> Collector:
         """The installation's receipt collector."""
         return Collector(spark, self.ledger, self.receipts, self.receipt_files, transport)
@@ -91,7 +110,9 @@ def compact_tables(spark: SparkSession, layout: Layout) -> None:
 
 
 def export_to_database(spark: SparkSession, layout: Layout, database: Database) -> None:
-    """Publish the ledger, the summary that belongs to it and the registry to a SQL database."""
+    """Replace a SQL database's three tables by the summary, its ledger and the registry."""
+    if Store(spark, layout.summary).latest().number == 0:
+        raise FileNotFoundError(f"there is no summary at {layout.summary} to export")
     orders, summary = read_books(spark, layout.ledger, layout.summary)
     registry = Store(spark, layout.receipts).latest().read(REGISTRY)
     database.publish(orders, LEDGER_TABLE, schemas.LEDGER, ORDER_KEY)
@@ -99,8 +120,12 @@ def export_to_database(spark: SparkSession, layout: Layout, database: Database)
     database.publish(summary, SUMMARY_TABLE, schemas.SUMMARY, CUSTOMER_KEY)
 
 
-def import_from_database(spark: SparkSession, layout: Layout, database: Database) -> None:
+def import_from_database(
+    spark: SparkSession, layout: Layout, database: Database, split_by: str = MYSQL_ORDER_HASH
+) -> None:
     """Start an installation from the ledger and registry in a SQL database."""
-    start_ledger(spark, layout.ledger, database.read(spark, LEDGER_TABLE, schemas.LEDGER))
-    start_receipts(spark, layout.receipts, database.read(spark, REGISTRY_TABLE, schemas.REGISTRY))
+    orders = database.read(spark, LEDGER_TABLE, schemas.LEDGER, split_by)
+    registry = database.read(spark, REGISTRY_TABLE, schemas.REGISTRY, split_by)
+    start_ledger(spark, layout.ledger, orders)
+    start_receipts(spark, layout.receipts, registry)
     build_summary(spark, layout.ledger, layout.summary)

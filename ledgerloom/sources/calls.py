@@ -60,8 +60,12 @@ def call_per_row(
 
 
 def spread(rows: DataFrame, key: str, tasks: int | None = None) -> DataFrame:
-    """Deal rows out evenly by a unique key, by default to one task per core.
+    """Deal rows out evenly by a unique key, by default to between one and four tasks per core.
 
     Rows that stand for calls are tiny but slow, so Spark's sizing by bytes would use too few tasks.
     """
-    return rows.repartition(tasks or rows.sparkSession.sparkContext.defaultParallelism, key)
+    if tasks is None:
+        spark = rows.sparkSession
+        cores = spark.sparkContext.defaultParallelism
+        tasks = max(cores, min(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * cores))
+    return rows.repartition(tasks, key)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
@@ -68,8 +69,15 @@ class Store:
 
     def latest(self) -> Version:
         """The newest version. A store without a commit is at version 0, with empty tables."""
-        names = (entry.name.removesuffix(".json") for entry in self.commits.entries())
-        return self.version(max((int(name) for name in names if name.isdigit()), default=0))
+
+        def is_absent(number: int) -> bool:
+            return not self.commits.exists(_commit_name(number))
+
+        # Commits are numbered without gaps, so a search finds the last without listing them all.
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return self.version(bisect_left(range(1, beyond), True, key=is_absent))
 
     def version(self, number: int) -> Version:
         """The store as it was after ``number`` commits."""
