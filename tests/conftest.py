@@ -54,3 +54,9 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def trace(tmp_path_factory: pytest.TempPathFactory) -> Path:
+    """A file outside the installation in which fake services note the requests they get."""
+    return tmp_path_factory.mktemp("trace") / "requests.txt"
