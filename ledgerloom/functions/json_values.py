@@ -3,6 +3,9 @@
 Values are held as VARIANT, because the feed gives different meanings to an absent member and
 ``null``, and to ``0`` and ``"0"``; parsing into a fixed schema would lose both distinctions.
 An absent member is SQL NULL. No function here raises an error, whatever the value.
+
+Turning a VARIANT into text is costly, so the conversions take the ``text`` that :func:`to_text`
+gave, and look at the ``value`` itself only where its type matters.
 """
 
 from __future__ import annotations
@@ -38,9 +41,8 @@ def is_string(value: Column) -> Column:
     return F.schema_of_variant(value) == "STRING"
 
 
-def is_blank(value: Column) -> Column:
+def is_blank(text: Column, value: Column) -> Column:
     """Whether the value is absent, null, false, the number zero, ``""``, ``[]`` or ``{}``."""
-    text = to_text(value)
     return text.isNull() | (text == "") | (text.isin(*_BLANK_LITERALS) & ~is_string(value))
 
 
@@ -61,28 +63,26 @@ def to_text(value: Column) -> Column:
     return value.try_cast(TEXT)
 
 
-def to_status(value: Column) -> Column:
+def to_status(text: Column) -> Column:
     """A 32-bit integer given as a number or as digits; null for anything else."""
-    text = to_text(value)
     return F.when(text.rlike(_INTEGER), text.try_cast(INT))
 
 
-def to_time(value: Column) -> Column:
-    """A zone-less time in whole seconds; null if the value is no real date or time.
+def to_time(text: Column) -> Column:
+    """A zone-less time in whole seconds; null if the text is no real date or time.
 
     Fractions and UTC offsets are cut off: the ledger keeps the clock time that the API showed.
     """
-    clock_time = F.substring(to_text(value), 1, _WHOLE_SECONDS_LENGTH)
+    clock_time = F.substring(text, 1, _WHOLE_SECONDS_LENGTH)
     return F.when(clock_time.rlike(_DATE_OR_TIME), clock_time.try_cast(TIME))
 
 
-def to_amount(value: Column) -> Column:
+def to_amount(text: Column, value: Column) -> Column:
     """Exact money, rounded to cents with halves away from zero; null if blank or unreadable.
 
     The number ``0`` is blank, but the string ``"0"`` is a payment of 0.00.
     """
-    text = to_text(value)
     # Rounding a value such as 1e-999999999 as a decimal would fail the task.
     negligible = F.abs(text.try_cast("double")) < 0.001
     amount = F.when(negligible, "0").otherwise(text).try_cast(MONEY)
-    return F.when(text.rlike(_DECIMAL) & ~is_blank(value), amount)
+    return F.when(text.rlike(_DECIMAL) & ~is_blank(text, value), amount)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,62 +11,86 @@ from ledgerloom.functions import json_values
 from ledgerloom.functions.orders import names_where
 from ledgerloom.schemas import INT, LEDGER_FIELDS, MONEY, ORDER_KEY, TEXT, TIME
 
-_CONVERSIONS = {INT: json_values.to_status, TIME: json_values.to_time, MONEY: json_values.to_amount}
+# The ledger columns that it takes to tell whether a record is keyless, good or bad.
+CHECKED_COLUMNS = (ORDER_KEY, *(name for name, kind, _ in LEDGER_FIELDS if kind != TEXT))
 
 # Members that must be objects if they are present. ``responsible_user`` may be anything.
 _STRICT_OBJECTS = ("partner", "payment_details", "additional_info")
 
-# Plain text members are read as strings at once; the others keep their JSON type to be checked.
-_TOP_LEVEL_MEMBERS = {
-    path.partition(".")[0]: "string" if kind == TEXT and "." not in path else "variant"
-    for _, kind, path in LEDGER_FIELDS
-}
+# Members for which a value such as 0 or false stands for "no value".
+_MAY_BE_BLANK = tuple(path for _, kind, path in LEDGER_FIELDS if kind in (TIME, MONEY))
 
 
 def is_known_member(parent: Column, name: Column) -> Column:
     """Whether the loader reads the member ``name`` of ``parent``, which is null at the top."""
-    nested = [path for _, _, path in LEDGER_FIELDS if "." in path]
-    return F.when(parent.isNull(), name.isin(*_TOP_LEVEL_MEMBERS)).otherwise(
-        F.concat_ws(".", parent, name).isin(nested)
-    )
+    paths = [path for _, _, path in LEDGER_FIELDS]
+    at_top = name.isin([path.partition(".")[0] for path in paths])
+    return F.when(parent.isNull(), at_top).otherwise(F.concat_ws(".", parent, name).isin(paths))
+
+
+def record_type(columns: Collection[str]) -> str:
+    """The Spark type as which a record is read to fill the given ledger columns.
+
+    Most members are read as strings at once; the others keep their JSON type to be checked.
+    """
+    members = dict.fromkeys((*_STRICT_OBJECTS, *_MAY_BE_BLANK), "variant")
+    for name, _, path in LEDGER_FIELDS:
+        if name in columns:
+            top, _, child = path.partition(".")
+            members.setdefault(top, "variant" if child else "string")
+    fields = ", ".join(f"{name}: {kind}" for name, kind in members.items())
+    return f"struct<{fields}>"
 
 
-def convert_records(document: Column) -> Column:
-    """Convert a JSON array to an array of ``(order, faults)``; null for any other JSON value.
+def convert_records(records: Column, columns: Collection[str]) -> Column:
+    """Convert an array of the :func:`record_type` for ``columns`` to one of ``(order, faults)``.
 
-    ``order`` has the ledger's columns. ``faults`` names the members that break a rule, is
-    ``record`` for an element that is no object, and is null for good and for keyless records.
+    ``order`` has those ledger columns, which must include the ``CHECKED_COLUMNS``. ``faults`` names
+    the members that break a rule, is ``record`` for an element that is no object, and is null for
+    good and for keyless records. Each pass keeps what the next would otherwise work out repeatedly.
     """
-    layout = ", ".join(f"{name}: {kind}" for name, kind in _TOP_LEVEL_MEMBERS.items())
-    converted = F.transform(
-        document.try_cast(f"array<struct<{layout}>>"),
-        lambda record: F.struct(record.alias("record"), _order(record).alias("order")),
-    )
-    return F.transform(
-        converted,
-        lambda pair: F.struct(
-            pair["order"].alias("order"), _faults(pair["record"], pair["order"]).alias("faults")
-        ),
-    )
-
-
-def _order(record: Column) -> Column:
-    columns = []
+
+    def with_texts(record: Column) -> Column:
+        texts = [json_values.to_text(record[name]).alias(name) for name in _MAY_BE_BLANK]
+        return F.struct(record.alias("record"), F.struct(*texts).alias("texts"))
+
+    def with_order(read: Column) -> Column:
+        order = _order(read["record"], read["texts"], columns)
+        return F.struct(read.alias("read"), order.alias("order"))
+
+    def with_faults(item: Column) -> Column:
+        faults = _faults(item["read"]["record"], item["read"]["texts"], item["order"])
+        return F.struct(item["order"].alias("order"), faults.alias("faults"))
+
+    return F.transform(F.transform(F.transform(records, with_texts), with_order), with_faults)
+
+
+def _order(record: Column, texts: Column, columns: Collection[str]) -> Column:
+    values = []
     for name, kind, path in LEDGER_FIELDS:
+        if name not in columns:
+            continue
         top, _, child = path.partition(".")
-        value = json_values.member(record[top], child, "string") if child else record[top]
-        columns.append((value if kind == TEXT else _CONVERSIONS[kind](value)).alias(name))
-    return F.struct(*columns)
+        if kind == INT:
+            value = json_values.to_status(record[top])
+        elif kind == TIME:
+            value = json_values.to_time(texts[top])
+        elif kind == MONEY:
+            value = json_values.to_amount(texts[top], record[top])
+        else:
+            value = json_values.member(record[top], child, "string") if child else record[top]
+        values.append(value.alias(name))
+    return F.struct(*values)
 
 
-def _faults(record: Column, order: Column) -> Column:
+def _faults(record: Column, texts: Column, order: Column) -> Column:
     broken = {
         name: record[name].isNotNull() & ~json_values.is_object(record[name])
         for name in _STRICT_OBJECTS
     }
     for name, kind, path in LEDGER_FIELDS:
         if kind == INT:
-            broken[path] = order[name].isNull() & json_values.to_text(record[path]).isNotNull()
+            broken[path] = order[name].isNull() & record[path].isNotNull()
         elif kind != TEXT:
-            broken[path] = order[name].isNull() & ~json_values.is_blank(record[path])
+            broken[path] = order[name].isNull() & ~json_values.is_blank(texts[path], record[path])
     return F.when(record.isNull(), "record").when(order[ORDER_KEY].isNotNull(), names_where(broken))

@@ -35,12 +35,12 @@ class Segmentation:
     @classmethod
     def fit(cls, summary: DataFrame, segments: int = SEGMENTS) -> Segmentation:
         """Cluster the rows of a customer summary. It is read several times, so store it first."""
-        customers, means, deviations = summary.agg(
-            F.count("*"),
+        means, deviations = summary.agg(
             F.array(*(F.zeroifnull(F.avg(feature)) for feature in _features())),
             F.array(*(F.zeroifnull(F.stddev_pop(feature)) for feature in _features())),
         ).first()
-        if customers == 0:
+        if max(deviations) <= _LEAST_DEVIATION:
+            # There is at most one distinct point, on which Spark's k-means fails.
             return cls(means, deviations, [[0.0] * len(means)])
 
         points = summary.select(F.array(*_standardized(means, deviations)).alias("features"))

@@ -7,49 +7,22 @@ shuffles, and each payload is parsed once.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import json_values
-from ledgerloom.functions.json_values import member
-from ledgerloom.functions.records import convert_records
+from ledgerloom.functions.json_values import member, to_text
+from ledgerloom.functions.records import CHECKED_COLUMNS, convert_records, record_type
+from ledgerloom.operators.parsing import document_as, is_json, with_costly, with_document
 from ledgerloom.schemas import LEDGER_COLUMNS, LONG, ORDER_KEY
 
-_END_MARK = "end-5f1c9e0a7b3d4c68"
-
-
-def with_document(rows: DataFrame, text: str) -> DataFrame:
-    """Add ``document``: the column ``text`` as a VARIANT, null unless it is exactly one JSON value.
-
-    Spark's parser ignores whatever follows the first value. So the text is parsed as the first of
-    two array elements, and counts only if the second one, a fixed mark, is found in its place.
-    Repeated member names are legal JSON, so the session is set to accept them; the last one wins.
-    """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    is_whole = F.try_variant_get("_pair", "$[1]", "string") == _END_MARK
-    document = F.when(is_whole, F.try_variant_get("_pair", "$[0]", "variant"))
-    return with_costly(with_costly(rows, "_pair", pair), "document", document).drop("_pair")
-
-
-def with_costly(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column that is evaluated once per row.
-
-    The optimizer copies an ordinary column's expression into every filter that mentions it, which
-    would parse a payload many times. It can't do that with the output of a generator.
-    """
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
-def array_length(document: Column) -> Column:
-    """The number of elements of a JSON array; null for any other value."""
-    return F.array_size(document.try_cast("array<boolean>")).cast(LONG)
-
 
 def split_records(snapshots: DataFrame) -> DataFrame:
     """One row per array element, with ``pos``, the VARIANT ``record`` and its ``order_id``."""
     others = [name for name in snapshots.columns if name != "payload"]
-    elements = F.posexplode(F.col("document").try_cast("array<variant>")).alias("pos", "record")
+    elements = F.posexplode(document_as("array<variant>")).alias("pos", "record")
     records = with_document(snapshots, "payload").select(*others, elements)
     return records.withColumn("order_id", member("record", "order_id", "string"))
 
@@ -77,19 +50,19 @@ def record_times(records: DataFrame) -> DataFrame:
     times, flags = [], []
     for event in ("created", "updated"):
         value = member("record", f"{event}_at")
-        time = json_values.to_time(value)
+        time = json_values.to_time(to_text(value))
+        is_bad = time.isNull() & ~json_values.is_blank(to_text(value), value)
         times.append(time.alias(f"{event}_at"))
-        flags.append((time.isNull() & ~json_values.is_blank(value)).alias(f"{event}_bad"))
+        flags.append(is_bad.alias(f"{event}_bad"))
     return records.select("snapshot_id", "pos", *times, *flags)
 
 
 def record_amounts(records: DataFrame) -> DataFrame:
     """The payment of each record, with the verdict ``ok``, ``blank`` or ``bad``."""
     value = member("record", "payment_amount")
-    amount = json_values.to_amount(value)
-    verdict = (
-        F.when(amount.isNotNull(), "ok").when(json_values.is_blank(value), "blank").otherwise("bad")
-    )
+    amount = json_values.to_amount(to_text(value), value)
+    is_blank = json_values.is_blank(to_text(value), value)
+    verdict = F.when(amount.isNotNull(), "ok").when(is_blank, "blank").otherwise("bad")
     return records.select(
         "snapshot_id", "pos", amount.alias("payment_amount"), verdict.alias("verdict")
     )
@@ -118,35 +91,12 @@ def inspect_snapshots(snapshots: DataFrame, *, lenient: bool = False) -> DataFra
 
     :func:`good_orders`, :func:`bad_records` and :func:`rejected_snapshots` are views of the result.
     """
-    parsed = with_document(snapshots.select("snapshot_id", "request_id", "payload"), "payload")
-    converted = with_costly(parsed, "elements", convert_records(F.col("document")))
-    first_bad = F.array_position(F.transform("elements.faults", F.isnotnull), True)
-    checked = with_costly(converted, "first_bad_pos", (F.nullifzero(first_bad) - 1).cast("int"))
+    return _inspected(snapshots, LEDGER_COLUMNS, lenient)
 
-    reason = (
-        F.when(F.isnull("payload"), "missing")
-        .when(F.isnull("document"), "malformed")
-        .when(F.isnull("elements"), "not_array")
-    )
-    elements = F.col("elements")
-    if lenient:
-        elements = F.transform(elements, _with_text_if_bad)
-    else:
-        reason = reason.when(F.isnotnull("first_bad_pos"), "bad_record")
-    verdict = ("snapshot_id", "request_id", "reason", "payload", "records", "first_bad_pos")
-    judged = checked.withColumns(
-        {
-            "reason": reason,
-            "payload": F.when(reason.isNotNull(), F.col("payload")),
-            "records": F.array_size("elements").cast(LONG),
-            "elements": F.when(reason.isNull(), elements),
-        }
-    )
-    exploded = judged.select(*verdict, F.posexplode_outer("elements").alias("pos", "element"))
-    text = F.col("element.record") if lenient else F.lit(None).cast("string")
-    return exploded.select(
-        *verdict, "pos", "element.faults", text.alias("record"), "element.order.*"
-    )
+
+def check_snapshots(snapshots: DataFrame, *, lenient: bool = False) -> DataFrame:
+    """The verdicts of :func:`inspect_snapshots`, without the cost of reading the orders' texts."""
+    return _inspected(snapshots, CHECKED_COLUMNS, lenient)
 
 
 def is_good_order() -> Column:
@@ -174,6 +124,40 @@ def rejected_snapshots(inspected: DataFrame) -> DataFrame:
     )
 
 
-def _with_text_if_bad(element: Column, index: Column) -> Column:
-    original = F.try_variant_get("document", F.format_string("$[%s]", index), "variant")
+def _inspected(snapshots: DataFrame, columns: Collection[str], lenient: bool) -> DataFrame:
+    parsed = with_document(snapshots.select("snapshot_id", "request_id", "payload"), "payload")
+    records = document_as(f"array<{record_type(columns)}>")
+    converted = with_costly(parsed, "elements", convert_records(records, columns))
+    first_bad = F.array_position(F.transform("elements.faults", F.isnotnull), True)
+    checked = with_costly(converted, "first_bad_pos", (F.nullifzero(first_bad) - 1).cast("int"))
+
+    has_bad_record = F.isnotnull("first_bad_pos")
+    reason = (
+        F.when(F.isnull("payload"), "missing")
+        .when(~is_json(), "malformed")
+        .when(F.isnull("elements"), "not_array")
+    )
+    elements = F.col("elements")
+    if lenient:
+        originals = F.when(has_bad_record, document_as("array<variant>")).otherwise(F.array())
+        elements = F.zip_with(elements, originals, _with_text_if_bad)
+    else:
+        reason = reason.when(has_bad_record, "bad_record")
+    verdict = ("snapshot_id", "request_id", "reason", "payload", "records", "first_bad_pos")
+    judged = checked.withColumns(
+        {
+            "reason": reason,
+            "payload": F.when(reason.isNotNull(), F.col("payload")),
+            "records": F.array_size("elements").cast(LONG),
+            "elements": F.when(reason.isNull(), elements),
+        }
+    )
+    exploded = judged.select(*verdict, F.posexplode_outer("elements").alias("pos", "element"))
+    text = F.col("element.record") if lenient else F.lit(None).cast("string")
+    return exploded.select(
+        *verdict, "pos", "element.faults", text.alias("record"), "element.order.*"
+    )
+
+
+def _with_text_if_bad(element: Column, original: Column) -> Column:
     return element.withField("record", F.when(element["faults"].isNotNull(), F.to_json(original)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.json_values import json_type
 from ledgerloom.functions.outcomes import is_success
 from ledgerloom.functions.records import is_known_member
-from ledgerloom.operators import feed
+from ledgerloom.operators import feed, parsing
 from ledgerloom.operators.keyed import with_membership
 from ledgerloom.operators.skew import HotKeys, Sequences, with_group_totals
 from ledgerloom.schemas import LONG, ORDER_KEY
@@ -51,7 +51,7 @@ def load_counts(inspected: DataFrame, ledger: DataFrame) -> DataFrame:
 def lost_orders(snapshots: DataFrame, ledger: DataFrame) -> DataFrame:
     """The orders whose newest records were rejected with their snapshots and not sent again."""
     deliveries = materialize(
-        feed.inspect_snapshots(snapshots, lenient=True)
+        feed.check_snapshots(snapshots, lenient=True)
         .where(F.isnotnull(ORDER_KEY))
         .select(ORDER_KEY, "snapshot_id", F.isnull("first_bad_pos").alias("loaded")),
         "deliveries",
@@ -81,10 +81,10 @@ def poll_overlaps(snapshots: DataFrame) -> DataFrame:
     A poll asks for one page of the newest orders. If it shares none with the poll before, more than
     a page may have been placed in between, and the rest was missed.
     """
-    parsed = feed.with_document(snapshots, "payload")
-    keys = F.col("document").try_cast("array<struct<order_id: string>>")["order_id"]
+    parsed = parsing.with_document(snapshots, "payload")
+    keys = parsing.document_as("array<struct<order_id: string>>")["order_id"]
     pages = (
-        feed.with_costly(parsed, "orders", F.array_distinct(F.array_compact(keys)))
+        parsing.with_costly(parsed, "orders", F.array_distinct(F.array_compact(keys)))
         .where(F.array_size("orders") > 0)
         .select("snapshot_id", "request_id", "orders")
     )
@@ -102,12 +102,12 @@ def poll_overlaps(snapshots: DataFrame) -> DataFrame:
 
 def field_census(snapshots: DataFrame) -> DataFrame:
     """How often each member of a record, or of an object in it, arrived with each JSON type."""
-    objects = F.col("document").try_cast("array<map<string, variant>>")
+    objects = parsing.document_as("array<map<string, variant>>")
     children = F.col("value").try_cast("map<string, variant>")
     # The full type of an object is expensive to work out, and only its kind is needed.
     own_type = F.when(children.isNotNull(), "OBJECT").otherwise(F.schema_of_variant("value"))
     members = (
-        feed.with_document(snapshots, "payload")
+        parsing.with_document(snapshots, "payload")
         .select("landed_at", F.explode(objects).alias("record"))
         .select("landed_at", F.explode("record").alias("name", "value"))
         .select("landed_at", "name", own_type.alias("type"), children.alias("children"))
@@ -149,16 +149,16 @@ def api_health(polls: DataFrame) -> DataFrame:
     renewed = refused & F.col("token_renewed").eqNullSafe(True)
     final_status = F.when(renewed, F.col("resend_status")).otherwise(F.col("first_status"))
     replies = polls.withColumn("payload", F.when(is_success(final_status), F.col("payload")))
-    answered = F.isnotnull("document")
+    answered = parsing.is_json()
     return (
-        feed.with_document(replies, "payload")
+        parsing.with_document(replies, "payload")
         .groupBy("request_id", F.col("polled_at").cast("date").alias("poll_date"))
         .agg(
             F.count("*").alias("polls"),
             F.count_if(renewed).alias("renewals"),
             F.count_if(answered).alias("answered"),
             F.count_if(~answered).alias("failed"),
-            F.coalesce(F.sum(feed.array_length(F.col("document"))), F.lit(0)).alias("received"),
+            F.coalesce(F.sum(parsing.array_length()), F.lit(0)).alias("received"),
             F.max(F.when(answered, F.col("polled_at"))).alias("last_answered_at"),
         )
     )

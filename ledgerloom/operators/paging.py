@@ -12,10 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.json_values import is_object, is_string, member, to_text
+from ledgerloom.functions.json_values import is_object, is_string, to_text
 from ledgerloom.functions.orders import numeric_id
-from ledgerloom.operators.feed import with_document
 from ledgerloom.operators.keyed import join_null_safe
+from ledgerloom.operators.parsing import document_as, with_document
 from ledgerloom.operators.skew import Sequences, broadcast_if_small
 from ledgerloom.schemas import LONG, ORDER_KEY, REQUESTS
 
@@ -87,12 +87,12 @@ def page_plan(ledger: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 
 
 def _criteria(requests: DataFrame) -> DataFrame:
-    method = member("document", "filter.payment_method_id", "string")
-    cursor = member("document", "limit.last_id")
+    method = document_as("string", "filter.payment_method_id")
+    cursor = document_as("variant", "limit.last_id")
     is_cursor = ~is_string(cursor) & to_text(cursor).rlike(r"\A[1-9]\d*\z")
     return (
         with_document(requests, "body")
-        .where(is_object(F.col("document")))
+        .where(is_object(document_as("variant")))
         .select(
             "request_id",
             F.coalesce(F.concat(F.lit("="), method), F.lit(_ANY_METHOD)).alias("_selector"),

@@ -160,5 +160,5 @@ def with_rescued_flag(ledger: Version) -> DataFrame:
 
 def quarantine_snapshots(spark: SparkSession, snapshots: DataFrame, location: Location) -> Version:
     """Set aside the snapshots that can't be loaded, without changing any order."""
-    rejected = feed.rejected_snapshots(feed.inspect_snapshots(snapshots))
+    rejected = feed.rejected_snapshots(feed.check_snapshots(snapshots))
     return Store(spark, location).latest().commit(add={QUARANTINE: rejected})

@@ -68,8 +68,8 @@ def snapshot_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record that makes its snapshot fail, with all the members that are at fault."""
-    inspected = feed.inspect_snapshots(Dataset(spark, data_dir).snapshots(), lenient=True)
-    return feed.bad_records(inspected).drop("record")
+    checked = feed.check_snapshots(Dataset(spark, data_dir).snapshots(), lenient=True)
+    return feed.bad_records(checked).drop("record")
 
 
 def flatten_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +116,7 @@ def load_snapshots_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records each snapshot delivers, adds to the ledger and updates."""
     data = Dataset(spark, data_dir)
-    inspected = feed.inspect_snapshots(data.snapshots()).select(*feed_audit.COUNTED_COLUMNS)
+    inspected = feed.check_snapshots(data.snapshots()).select(*feed_audit.COUNTED_COLUMNS)
     counts = feed_audit.load_counts(materialize(inspected, "inspection"), data["order_ledger"])
     return counts.drop("reason")
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.outcomes import is_success
-from ledgerloom.operators.feed import array_length, with_document
+from ledgerloom.operators.parsing import DOCUMENT, array_length, is_json, with_document
 from ledgerloom.schemas import BYTES, FLAG, INT, TEXT, schema_of
 from ledgerloom.sources.calls import call_per_row, spread
 from ledgerloom.sources.transport import HTTP, Reply, Request, Send, Transport
@@ -80,15 +80,15 @@ def send_polls(polls: DataFrame, api: OrderApi) -> DataFrame:
         F.when(F.col("login_failed"), "login_failed")
         .when(F.isnull("final_status"), "no_reply")
         .when(~accepted, "http_error")
-        .when(F.isnull("document"), "not_json")
+        .when(~is_json(), "not_json")
         .otherwise("answered")
     )
     verdict = {
         "outcome": outcome,
-        "received": array_length(F.col("document")),
-        "payload": F.when(F.isnotnull("document"), F.col("payload")),
+        "received": array_length(),
+        "payload": F.when(is_json(), F.col("payload")),
     }
-    return parsed.withColumns(verdict).drop("login_failed", "reply", "document")
+    return parsed.withColumns(verdict).drop("login_failed", "reply", DOCUMENT)
 
 
 @dataclass
