@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom import schemas
 from ledgerloom.operators.paging import newest_page_requests
-from ledgerloom.plans import accounting, importer, summary
-from ledgerloom.plans.accounting import Layout
+from ledgerloom.plans import accounting, audits, importer, migration, summary
 from ledgerloom.plans.collector import start_receipts
+from ledgerloom.plans.layout import STORED_TABLES, Layout, compact_tables
 from ledgerloom.plans.ledger import merge_orders, start_ledger
+from ledgerloom.plans.repair import repair_receipts
 from ledgerloom.queries.catalog import QUERIES
 from ledgerloom.session import build_session
 from ledgerloom.sources.database import Database
@@ -52,6 +53,11 @@ def load(spark: SparkSession, args: Namespace) -> None:
     importer.load_landing(spark, at.landing, at.ledger, lenient=args.lenient)
 
 
+def replay(spark: SparkSession, args: Namespace) -> None:
+    """Load the good records of the snapshots that were quarantined for a bad one."""
+    importer.replay_quarantine(spark, _layout(spark, args).ledger)
+
+
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Merge Parquet batches of flat orders, and deletions, into the ledger."""
     batches = spark.read.schema(schemas.BATCHES).parquet(args.batches)
@@ -71,6 +77,12 @@ def collect(spark: SparkSession, args: Namespace) -> None:
     _layout(spark, args).collector(spark).run_cycle()
 
 
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Download lost and damaged receipts again, and restore those that match their hash."""
+    at = _layout(spark, args)
+    _deliver(repair_receipts(audits.damaged_receipts(spark, at), at.receipt_files), args)
+
+
 def run(spark: SparkSession, args: Namespace) -> None:
     """Load, summarize and collect in turn, and report the result per customer."""
     _deliver(accounting.run_accounting(spark, _layout(spark, args)), args)
@@ -90,19 +102,24 @@ def show(spark: SparkSession, args: Namespace) -> None:
     _deliver(_layout(spark, args).read(spark, args.table), args)
 
 
+def report(spark: SparkSession, args: Namespace) -> None:
+    """Run an audit or report on the installation."""
+    _deliver(audits.REPORTS[args.name](spark, _layout(spark, args)), args)
+
+
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the tables that collect changes. No other job may be writing."""
-    accounting.compact_tables(spark, _layout(spark, args))
+    compact_tables(spark, _layout(spark, args), args.buckets)
 
 
 def import_db(spark: SparkSession, args: Namespace) -> None:
     """Start an installation from the tables of a SQL database."""
-    accounting.import_from_database(spark, _layout(spark, args), _database(), args.split_by)
+    migration.import_from_database(spark, _layout(spark, args), _database(), args.split_by)
 
 
 def export_db(spark: SparkSession, args: Namespace) -> None:
     """Replace the ledger, registry and summary tables of a SQL database."""
-    accounting.export_to_database(spark, _layout(spark, args), _database())
+    migration.export_to_database(spark, _layout(spark, args), _database())
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -147,20 +164,25 @@ def _parser() -> argparse.ArgumentParser:
     add(sync, home, polling)
     option = add(load, home)
     option("--lenient", action="store_true", help="drop bad records, not their whole snapshots")
+    add(replay, home)
     option = add(merge, home)
     option("--batches", required=True, help="the incoming orders")
     option("--deletes", help="the orders to delete")
     option = add(summarize, home)
     option("--rebuild", action="store_true", help="recompute every customer")
     add(collect, home)
+    add(repair, home, output)
     add(run, home, output)
     option = add(serve, home, polling)
     option("--interval", type=int, default=20, help="seconds between polls and between cycles")
     option = add(show, home, output)
-    option("table", choices=accounting.STORED_TABLES)
-    add(compact, home)
+    option("table", choices=STORED_TABLES)
+    option = add(report, home, output)
+    option("name", choices=audits.REPORTS)
+    option = add(compact, home)
+    option("--buckets", type=int, help="bucket the orders by key, so that no merge shuffles them")
     option = add(import_db, home)
-    option("--split-by", default=accounting.MYSQL_ORDER_HASH, help="SQL that deals rows to tasks")
+    option("--split-by", default=migration.MYSQL_ORDER_HASH, help="SQL that deals rows to tasks")
     add(export_db, home)
     option = add(query, output)
     option("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")

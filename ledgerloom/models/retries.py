@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.orders import clock_time
 from ledgerloom.models import classifier
 from ledgerloom.operators.failures import ATTEMPT_ORDER
-from ledgerloom.operators.skew import Sequences
+from ledgerloom.operators.sequences import Sequences
 from ledgerloom.schemas import ORDER_KEY
 from ledgerloom.sources.folder import Location
 
@@ -23,10 +23,12 @@ _LAST_FAILURE_BAND = 4
 
 def failed_attempts(attempts: DataFrame) -> DataFrame:
     """Each distinct failed attempt with its features and its label ``next_ok``, if there is one."""
-    sequences = Sequences(attempts, ORDER_KEY, ATTEMPT_ORDER)
-    distinct = sequences.without_copies(attempts.drop("document_url"))
-    linked = sequences.with_neighbours(distinct, ["ok", "error"], ["ok", "attempted_at"])
-    counted = sequences.with_running_count(linked, "failures", ~F.col("ok"))
+    counted = Sequences(attempts, ORDER_KEY, ATTEMPT_ORDER).line_up(
+        attempts.drop("document_url"),
+        previous=["ok", "error"],
+        following=["ok", "attempted_at"],
+        counts={"failures": ~F.col("ok")},
+    )
     trend = (
         F.when(F.isnull("previous"), "first_attempt")
         .when(F.col("previous.ok"), "worked_before")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.orders import is_completed
+from ledgerloom.operators.skew import merger
 from ledgerloom.schemas import CUSTOMER_KEY, LONG, MONEY, ORDER_KEY
 
 # HyperLogLog with 2^13 registers has a standard error of about 1.1%.
@@ -52,53 +53,62 @@ def amount_quantiles(ledger: DataFrame) -> DataFrame:
     The sketch holds whole cents, so every answer is an amount that was really paid.
     """
     cents = (F.col("payment_amount") * 100).cast(LONG)
-    sketches = (
-        ledger.where(is_completed() & F.isnotnull("payment_amount"))
-        .groupBy("payment_method_id")
-        .agg(
-            F.count("*").alias("payments"),
-            F.kll_sketch_agg_bigint(cents, _AMOUNT_SKETCH_SIZE).alias("sketch"),
-        )
-    )
+    paid = ledger.where(is_completed() & F.isnotnull("payment_amount"))
+    sketches = _distributions(paid, "payment_method_id", cents, _AMOUNT_SKETCH_SIZE)
     amounts = [
         (_percentile(rank).cast("decimal(20,0)") / 100).cast(MONEY).alias(f"p{rank}")
         for rank in (50, 90, 99)
     ]
-    return sketches.select("payment_method_id", "payments", *amounts)
+    return sketches.select("payment_method_id", F.col("rows").alias("payments"), *amounts)
 
 
 def receipt_delays(ledger: DataFrame, registry: DataFrame) -> DataFrame:
     """Per partner, the seconds from placing an order to first registering its receipt."""
     first_receipts = registry.groupBy(ORDER_KEY).agg(F.min("added_at").alias("added_at"))
     seconds = (F.col("added_at") - F.col("created_at")).cast(LONG)
-    sketches = (
-        ledger.where(F.isnotnull("created_at"))
-        .join(first_receipts, ORDER_KEY)
-        .groupBy("partner_id")
-        .agg(
-            F.count("*").alias("receipts"),
-            F.kll_sketch_agg_bigint(seconds, _DELAY_SKETCH_SIZE).alias("sketch"),
-            F.max(seconds).alias("max_seconds"),
-        )
-    )
+    documented = ledger.where(F.isnotnull("created_at")).join(first_receipts, ORDER_KEY)
+    sketches = _distributions(documented, "partner_id", seconds, _DELAY_SKETCH_SIZE)
     delays = [_percentile(rank).alias(f"p{rank}_seconds") for rank in (50, 95)]
-    return sketches.select("partner_id", "receipts", *delays, "max_seconds")
+    return sketches.select(
+        "partner_id", F.col("rows").alias("receipts"), *delays, F.col("max").alias("max_seconds")
+    )
 
 
 def hot_customers(batches: DataFrame, share: float = 0.0025) -> DataFrame:
     """The customers with at least about ``share`` of all writes, and their estimated writes."""
-    most_possible = int(1 / share) + 1
-    counters = max(_TRACKED_CUSTOMERS, 20 * most_possible)
-    frequent = F.call_function(
-        "approx_top_k", F.col(CUSTOMER_KEY), F.lit(most_possible), F.lit(counters)
-    )
+    counters = F.lit(_TRACKED_CUSTOMERS)
+    frequent = F.call_function("approx_top_k", F.col(CUSTOMER_KEY), counters, counters)
+    writes = batches.where(F.isnotnull(CUSTOMER_KEY))
     return (
-        batches.where(F.isnotnull(CUSTOMER_KEY))
-        .agg(frequent.alias("frequent"), F.count("*").alias("all_writes"))
-        .select(F.inline("frequent").alias(CUSTOMER_KEY, "writes"), "all_writes")
+        writes.select(CUSTOMER_KEY, merger())
+        .groupBy("_merger")
+        .agg(frequent.alias("frequent"))
+        .select(F.inline("frequent").alias(CUSTOMER_KEY, "writes"))
+        .groupBy(CUSTOMER_KEY)
+        .agg(F.sum("writes").alias("writes"))
+        .withColumn("all_writes", writes.agg(F.count("*")).scalar())
         .where(F.col("writes") >= F.col("all_writes") * share)
     )
 
 
+def _distributions(rows: DataFrame, group: str, value: Column, size: int) -> DataFrame:
+    """Per group, its number of ``rows``, the ``max`` of an integer and a ``sketch`` of it."""
+    return (
+        rows.select(group, value.alias("value"), merger())
+        .groupBy(group, "_merger")
+        .agg(
+            F.count("*").alias("rows"),
+            F.max("value").alias("max"),
+            F.kll_sketch_agg_bigint("value", size).alias("sketch"),
+        )
+        .groupBy(group)
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.max("max").alias("max"),
+            F.call_function("kll_merge_agg_bigint", F.col("sketch"), F.lit(size)).alias("sketch"),
+        )
+    )
+
+
 def _percentile(rank: int) -> Column:
     return F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank / 100))

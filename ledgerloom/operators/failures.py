@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.outcomes import attempt_label
 from ledgerloom.operators.keyed import last_per_key
-from ledgerloom.operators.skew import Sequences
+from ledgerloom.operators.sequences import Sequences
 from ledgerloom.schemas import ORDER_KEY
 
 ATTEMPT_ORDER = ("attempt",)
@@ -43,7 +43,7 @@ def label_attempts(attempts: DataFrame, failures: DataFrame | None = None) -> Da
         states = attempts.unionByName(starts, allowMissingColumns=True)
     label = attempt_label(F.col("ok"), was_failing=F.col("previous.ok").eqNullSafe(False))
     return (
-        sequences.with_neighbours(sequences.without_copies(states), ["ok"])
+        sequences.line_up(states, previous=["ok"])
         .where(F.isnotnull("attempt"))
         .select(*attempts.columns, label.alias("label"))
     )
@@ -61,10 +61,9 @@ def alerts(attempts: DataFrame, failures: DataFrame) -> DataFrame:
 def episodes(attempts: DataFrame) -> DataFrame:
     """One row per run of consecutive failures, with the success that ended it, if any."""
     sequences = Sequences(attempts, ORDER_KEY, ATTEMPT_ORDER)
-    distinct = sequences.without_copies(attempts.drop("document_url"))
     starts, ends = F.col("starts_run"), F.col("ends_run")
     return (
-        sequences.with_runs(distinct, "ok", following=["attempted_at"])
+        sequences.with_runs(attempts.drop("document_url"), "ok", following=["attempted_at"])
         .where("NOT ok")
         .groupBy(ORDER_KEY, "run_no")
         .agg(

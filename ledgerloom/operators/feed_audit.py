@@ -11,8 +11,9 @@ from ledgerloom.functions.json_values import json_type
 from ledgerloom.functions.outcomes import is_success
 from ledgerloom.functions.records import is_known_member
 from ledgerloom.operators import feed, parsing
-from ledgerloom.operators.keyed import with_membership
-from ledgerloom.operators.skew import HotKeys, Sequences, with_group_totals
+from ledgerloom.operators.keyed import narrowed_to, with_membership
+from ledgerloom.operators.sequences import Sequences
+from ledgerloom.operators.skew import HotKeys, with_group_totals
 from ledgerloom.schemas import LONG, ORDER_KEY
 from ledgerloom.scratch import materialize
 
@@ -34,8 +35,7 @@ def load_counts(inspected: DataFrame, ledger: DataFrame) -> DataFrame:
         .groupBy(ORDER_KEY)
         .agg(F.min("snapshot_id").alias("snapshot_id"))
     )
-    # Narrowing the ledger first lets a small load get by without shuffling the ledger's keys.
-    known = ledger.join(first_deliveries, ORDER_KEY, "left_semi")
+    known = narrowed_to(ledger, first_deliveries)
     growth = first_deliveries.join(known, ORDER_KEY, "left_anti").groupBy("snapshot_id").count()
     added = F.coalesce("count", F.lit(0))
     return delivered.join(growth, "snapshot_id", "left").select(
@@ -69,7 +69,7 @@ def lost_orders(snapshots: DataFrame, ledger: DataFrame) -> DataFrame:
         )
     )
     return (
-        with_membership(lost, ledger, "in_ledger")
+        with_membership(lost, narrowed_to(ledger, deliveries.where("NOT loaded")), "in_ledger")
         .withColumn("never_loaded", F.isnull("last_loaded") & ~F.col("in_ledger"))
         .drop("last_loaded", "in_ledger")
     )
@@ -90,7 +90,7 @@ def poll_overlaps(snapshots: DataFrame) -> DataFrame:
     )
     polls = Sequences(snapshots, "request_id", ["snapshot_id"])
     shared = F.array_size(F.array_intersect("orders", "previous.orders")).cast(LONG)
-    return polls.with_neighbours(pages, ["snapshot_id", "orders"]).select(
+    return polls.line_up(pages, previous=["snapshot_id", "orders"]).select(
         "snapshot_id",
         "request_id",
         F.col("previous.snapshot_id").alias("previous_snapshot_id"),

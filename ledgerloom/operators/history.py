@@ -1,7 +1,7 @@
 """What the overwriting ledger forgets: the states that each order went through.
 
 An order's states are its ledger row, if it has one, and then its batch rows in arrival order. Some
-orders are re-sent without end, so states are lined up with :class:`~.skew.Sequences`.
+orders are re-sent without end, so states are lined up with :class:`~.sequences.Sequences`.
 """
 
 from __future__ import annotations
@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.keyed import order_keys
-from ledgerloom.operators.skew import Sequences
+from ledgerloom.operators.keyed import narrowed_to
+from ledgerloom.operators.sequences import Sequences
 from ledgerloom.schemas import BATCH_ORDER, LEDGER_VALUES, ORDER_KEY
 
 # The columns whose old and new values a change event shows.
@@ -28,10 +28,9 @@ def writes_with_previous(
 
     ``previous`` is null for a new order, and ``following`` is null for an order's last write.
     """
-    touched = ledger.join(order_keys(batches), ORDER_KEY, "left_semi")
+    states = _states(batches, narrowed_to(ledger, batches), columns)
     sequences = Sequences(batches, ORDER_KEY, BATCH_ORDER)
-    states = sequences.without_copies(_states(batches, touched, columns))
-    return sequences.with_neighbours(states, columns).where(F.isnotnull("batch_id"))
+    return sequences.line_up(states, previous=columns).where(F.isnotnull("batch_id"))
 
 
 def change_events(batches: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -88,7 +87,7 @@ def field_changes(batches: DataFrame, ledger: DataFrame) -> DataFrame:
 def status_periods(batches: DataFrame, ledger: DataFrame) -> DataFrame:
     """The periods during which each order kept one status, by time of arrival."""
     sequences = Sequences(batches, ORDER_KEY, BATCH_ORDER)
-    states = sequences.without_copies(_states(batches, ledger, ["status"]))
+    states = _states(batches, ledger, ["status"])
     start = F.when(F.col("starts_run"), F.col("received_at"))
     end = F.when(F.col("ends_run"), F.col("following.received_at"))
     return (

@@ -31,9 +31,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return joined.drop(*aliases.values())
 
 
-def overlay(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``incoming``, which has one row per key, and the ``stored`` rows of all other keys."""
-    kept = join_null_safe(stored, incoming.select(*key), key, "left_anti")
+def overlay(
+    stored: DataFrame, incoming: DataFrame, key: Sequence[str], *, null_key: bool = False
+) -> DataFrame:
+    """``incoming``, which has one row per key, and the ``stored`` rows of all other keys.
+
+    With ``null_key``, null is a key like any other. Such a join can't make use of bucketing.
+    """
+    join = join_null_safe if null_key else DataFrame.join
+    kept = join(stored, incoming.select(*key), list(key), "left_anti")
     return kept.unionByName(incoming, allowMissingColumns=True)
 
 
@@ -42,6 +48,16 @@ def order_keys(rows: DataFrame) -> DataFrame:
     return rows.select(ORDER_KEY).distinct()
 
 
+def narrowed_to(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The ``stored`` rows of the orders that occur in ``incoming``.
+
+    Spark can't broadcast the left side of an outer, semi or anti join, so looking a few orders up
+    in a large table would shuffle all of it. After this step it is only scanned. If ``incoming`` is
+    large too, this join and the next share one shuffle.
+    """
+    return stored.join(order_keys(incoming), ORDER_KEY, "left_semi")
+
+
 def with_membership(orders: DataFrame, members: DataFrame, flag: str) -> DataFrame:
     """Add the column ``flag``: whether the order occurs in ``members``, however often."""
     marked = order_keys(members).withColumn(flag, F.lit(True))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.orders import names_where
-from ledgerloom.operators.keyed import last_per_key, order_keys, with_membership
+from ledgerloom.operators.keyed import last_per_key, narrowed_to, order_keys, with_membership
 from ledgerloom.schemas import BATCH_ORDER, LEDGER_VALUES, ORDER_KEY
 
 
@@ -27,17 +27,28 @@ def write_counts(batches: DataFrame) -> DataFrame:
 
 def classify(ledger: DataFrame, batches: DataFrame) -> DataFrame:
     """One row per incoming order, saying whether the ledger already has it."""
-    return with_membership(order_keys(batches), ledger, "is_known")
+    return with_membership(order_keys(batches), narrowed_to(ledger, batches), "is_known")
 
 
 def new_orders(ledger: DataFrame, batches: DataFrame) -> DataFrame:
     """The last writes of the orders that the ledger lacks."""
-    return last_writes(batches).join(ledger, ORDER_KEY, "left_anti")
+    return last_writes(batches).join(narrowed_to(ledger, batches), ORDER_KEY, "left_anti")
 
 
 def matched_orders(ledger: DataFrame, batches: DataFrame) -> DataFrame:
     """The last writes of the orders that the ledger has."""
-    return last_writes(batches).join(ledger, ORDER_KEY, "left_semi")
+    return last_writes(batches).join(narrowed_to(ledger, batches), ORDER_KEY, "left_semi")
+
+
+def insert_new(ledger: DataFrame, batches: DataFrame) -> DataFrame:
+    """The ledger with the unknown orders added and the known ones left alone."""
+    return ledger.unionByName(new_orders(ledger, batches).select(*ledger.columns))
+
+
+def update_matched(ledger: DataFrame, batches: DataFrame) -> DataFrame:
+    """The ledger with the known orders overwritten and the unknown ones left out."""
+    untouched = ledger.join(order_keys(batches), ORDER_KEY, "left_anti")
+    return untouched.unionByName(matched_orders(ledger, batches).select(*ledger.columns))
 
 
 def upsert(ledger: DataFrame, batches: DataFrame) -> DataFrame:
@@ -59,7 +70,8 @@ def net_changes(writes: DataFrame, deletes: DataFrame, flag: str) -> DataFrame:
 
 def compare(ledger: DataFrame, batches: DataFrame) -> DataFrame:
     """Whether each order's last write is an ``insert``, an ``update`` or ``unchanged``."""
-    stored = ledger.select(ORDER_KEY, F.struct(*LEDGER_VALUES).alias("stored"))
+    known = narrowed_to(ledger, batches)
+    stored = known.select(ORDER_KEY, F.struct(*LEDGER_VALUES).alias("stored"))
     differences = names_where(
         {name: ~F.equal_null(name, f"stored.{name}") for name in LEDGER_VALUES}
     )

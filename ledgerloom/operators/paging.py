@@ -16,14 +16,14 @@ from ledgerloom.functions.json_values import is_object, is_string, to_text
 from ledgerloom.functions.orders import numeric_id
 from ledgerloom.operators.keyed import join_null_safe
 from ledgerloom.operators.parsing import document_as, with_document
-from ledgerloom.operators.skew import Sequences, broadcast_if_small
+from ledgerloom.operators.sequences import Sequences
+from ledgerloom.operators.skew import broadcast_if_small, merger
 from ledgerloom.schemas import LONG, ORDER_KEY, REQUESTS
 
 PAGE_SIZE = 512
 NO_CURSOR = 0
 
 _ANY_METHOD = "*"
-_PAGE_MERGERS = 256
 
 
 def newest_page_requests(spark: SparkSession, payment_methods: Sequence[str] = ()) -> DataFrame:
@@ -51,9 +51,8 @@ def latest_pages(requests: DataFrame, ledger: DataFrame, page_size: int = PAGE_S
     """The page that answers each request, ranked by ``page_pos`` from 1."""
     numbered = ledger.withColumn("_id", numeric_id()).where(F.isnotnull("_id"))
     candidates = select_orders(requests, numbered).where("last_id IS NULL OR _id < last_id")
-    # Each scan task keeps one page per request. Those are merged in two steps, because on a large
-    # ledger even one page from every task is too much for a single task to sort.
-    candidates = candidates.withColumn("_merger", F.spark_partition_id() % _PAGE_MERGERS)
+    # Each scan task keeps one page per request, and those are merged in two steps.
+    candidates = candidates.select("*", merger())
     for group in (["request_id", "_merger"], ["request_id"]):
         newest_first = Window.partitionBy(*group).orderBy(F.desc("_id"), ORDER_KEY)
         ranked = candidates.withColumn("page_pos", F.row_number().over(newest_first))
@@ -69,7 +68,7 @@ def page_plan(ledger: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     method = "payment_method_id"
     orders = ledger.select(method, (-numeric_id()).alias("age")).where(F.isnotnull("age"))
     ids = orders.groupBy(method, "age").count()
-    ranked = Sequences(orders, method, ["age"]).with_running_count(ids, "rank", F.lit(True))
+    ranked = Sequences(orders, method, ["age"]).line_up(ids, counts={"rank": F.lit(True)})
     pages = ranked.groupBy(method, F.expr(f"(rank - 1) DIV {page_size} + 1").alias("page_no")).agg(
         (-F.min("age")).alias("highest_id"),
         (-F.max("age")).alias("lowest_id"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.receipts import content_kind, parent_folder, path_extension, receipt_path
-from ledgerloom.operators.skew import HotKeys, with_group_totals
+from ledgerloom.operators.skew import HotKeys, look_up, with_group_totals
 from ledgerloom.schemas import LONG, ORDER_KEY
 
 
@@ -55,6 +55,25 @@ def reconcile(files: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
+def damaged_receipts(files: DataFrame, registry: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The orders whose registered file is ``missing``, ``unreadable`` or a ``mismatch``.
+
+    There is one row per order, path and ``registered_md5``, with the order's current link.
+    """
+    damage = (
+        reconcile(files, registry)
+        .where("verdict IN ('missing', 'unreadable', 'mismatch')")
+        .selectExpr("receipt_path", "verdict AS damage")
+    )
+    claims = (
+        registry.where(F.isnotnull("md5_hash"))
+        .selectExpr(ORDER_KEY, "receipt_path", "md5_hash AS registered_md5")
+        .distinct()
+    )
+    links = ledger.select(ORDER_KEY, "document_url")
+    return claims.join(damage, "receipt_path").join(links, ORDER_KEY)
+
+
 def folder_after_repair(files: DataFrame, filed: DataFrame) -> DataFrame:
     """The folder once the receipts ``filed`` were written over ``files``, with what happened."""
     before = fingerprints(files).select(
@@ -83,8 +102,7 @@ def misfiled(registry: DataFrame, ledger: DataFrame, base: str) -> DataFrame:
         .when(parent_folder(actual_path) != parent_folder(expected_path), "folder")
         .otherwise("file_name")
     )
-    # Both sides are shuffled for this join alone, so adaptive execution can split a hot order.
-    joined = registered.join(expected, ORDER_KEY, "left")
+    joined = look_up(registered, expected, [ORDER_KEY], HotKeys.find(registry, ORDER_KEY))
     return joined.where(~actual_path.eqNullSafe(expected_path)).withColumn("reason", reason)
 
 

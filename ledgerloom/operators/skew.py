@@ -1,8 +1,7 @@
-"""Window computations that stay parallel when one key holds a large share of all rows.
+"""Finding keys that hold a large share of all rows, and keeping their rows out of a single task.
 
-A plain window sends every row of a key to one task. The operators here first count the rows per
-key. Without a hot key they are plain windows. Otherwise hot keys are split over many tasks and the
-pieces are put together exactly, so results never depend on which way was taken.
+A plain window sends every row of a key to one task. So operators first count the rows per key and
+treat hot keys apart. Results never depend on which keys count as hot.
 """
 
 from __future__ import annotations
@@ -11,20 +10,19 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.keyed import join_null_safe, last_per_key
-from ledgerloom.scratch import materialize
+from ledgerloom.operators.keyed import join_null_safe
 
 HOT_KEY_ROWS_SETTING = "spark.ledgerloom.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
 # A key outside the largest thousand has under 0.1% of the rows, which a plain window can take.
 MAX_HOT_KEYS = 1_000
-MAX_SLICES = 10_000
+MAX_PIECES = 10_000
 MAX_BROADCAST_BYTES = 8 << 20
+MERGERS = 256
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -55,6 +53,11 @@ class HotKeys:
         """Whether a row has one of the hot keys."""
         return F.xxhash64(self.key).isin(*self.hashes)
 
+    def pieces(self, spark: SparkSession) -> int:
+        """Into how many pieces to split them. An even load takes several pieces per core."""
+        wanted = math.ceil(self.rows / hot_key_rows(spark))
+        return min(max(wanted, 8 * spark.sparkContext.defaultParallelism), MAX_PIECES)
+
 
 def with_group_totals(rows: DataFrame, hot: HotKeys, totals: Mapping[str, Column]) -> DataFrame:
     """Add to every row the aggregates ``totals`` over all rows with the same ``hot.key``.
@@ -72,114 +75,25 @@ def with_group_totals(rows: DataFrame, hot: HotKeys, totals: Mapping[str, Column
     return rows.where(~hot.matches()).withColumns(windowed).unionByName(joined)
 
 
-class Sequences:
-    """The rows of each key, sorted by one or two integer columns. A null position comes first.
-
-    A hot key's sequence is cut into slices at quantiles of the position. Windows run inside each
-    slice, and what one slice needs from the others is worked out from one summary row per slice.
+def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], hot: HotKeys) -> DataFrame:
+    """Left-join a table that is unique by ``on``, one of which is ``hot.key``.
 
-    The cuts are planned from ``rows`` when the object is made. The methods then take any frame with
-    the key and position columns, so the plan can be made from a cheaper frame and be reused.
+    The rows of a hot key are salted over many tasks, and only its rows of ``table`` are copied.
     """
+    if not hot:
+        return rows.join(table, list(on), "left")
+    salts = F.when(hot.matches(), hot.pieces(rows.sparkSession)).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*on, "_salt"], "left").drop("_salt")
 
-    def __init__(self, rows: DataFrame, key: str, order: Sequence[str]):
-        self._key = key
-        self._order = tuple(order)
-        self._hot = HotKeys.find(rows, key)
-        self._cuts = self._find_cuts(rows) if self._hot else []
-        self._inside = Window.partitionBy("_slice" if self._hot else key).orderBy(*order)
-        self._across = Window.partitionBy("_slice.key").orderBy("_slice.number")
-
-    def without_copies(self, rows: DataFrame) -> DataFrame:
-        """Keep one row per key and position."""
-        if self._hot:
-            return last_per_key(rows, [self._key, *self._order], self._order)
-        # This shares its shuffle and its sort with the windows that follow.
-        position = F.struct(*self._order)
-        is_copy = F.lag(position).over(self._inside).eqNullSafe(position)
-        return rows.withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")
-
-    def with_neighbours(
-        self, rows: DataFrame, previous: Sequence[str], following: Sequence[str] = ()
-    ) -> DataFrame:
-        """Add the structs ``previous`` and ``following`` with those columns of the adjacent rows.
-
-        They are null at the two ends of a sequence.
-        """
-        before, after = F.struct(*previous), F.struct(*(following or self._order))
-        inside = {
-            "previous": F.lag(before).over(self._inside),
-            "following": F.lead(after).over(self._inside),
-        }
-        if not self._hot:
-            return rows.withColumns(inside)
-        position = F.struct(*self._order)
-        across = {
-            "previous": F.lag(F.max_by(before, position)).over(self._across),
-            "following": F.lead(F.min_by(after, position)).over(self._across),
-        }
-        stitched = {name: F.coalesce(name, f"_carried.{name}") for name in inside}
-        return self._by_slice(rows, inside, across).withColumns(stitched).drop("_carried")
-
-    def with_running_count(self, rows: DataFrame, name: str, condition: Column) -> DataFrame:
-        """Add the column ``name``: how many rows up to and including this one meet a condition."""
-        so_far = self._inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        inside = {name: F.count_if(condition).over(so_far)}
-        if not self._hot:
-            return rows.withColumns(inside)
-        earlier_slices = self._across.rowsBetween(Window.unboundedPreceding, -1)
-        across = {name: F.sum(F.count_if(condition)).over(earlier_slices)}
-        total = F.col(name) + F.coalesce(f"_carried.{name}", F.lit(0))
-        return self._by_slice(rows, inside, across).withColumn(name, total).drop("_carried")
-
-    def with_runs(self, rows: DataFrame, value: str, following: Sequence[str] = ()) -> DataFrame:
-        """Number the runs of consecutive rows with an equal ``value``, from 1.
-
-        Adds ``run_no``, ``starts_run``, ``ends_run`` and the neighbours.
-        """
-        linked = self.with_neighbours(rows, [value], [value, *following])
-        bounds = {
-            bound: F.isnull(neighbour) | ~F.equal_null(value, f"{neighbour}.{value}")
-            for bound, neighbour in (("starts_run", "previous"), ("ends_run", "following"))
-        }
-        return self.with_running_count(linked.withColumns(bounds), "run_no", F.col("starts_run"))
-
-    def _by_slice(
-        self, rows: DataFrame, inside: Mapping[str, Column], across: Mapping[str, Column]
-    ) -> DataFrame:
-        """Add the columns ``inside``, and the struct ``_carried`` of the slice's ``across``."""
-        numbering = Bucketizer(
-            splits=[-math.inf, *self._cuts, math.inf], inputCol="_position", outputCol="_number"
-        )
-        number = F.when(self._hot.matches(), F.col("_number").cast("int")).otherwise(0)
-        sliced = materialize(
-            numbering.transform(rows.withColumn("_position", self._position()))
-            .withColumn("_slice", F.struct(F.col(self._key).alias("key"), number.alias("number")))
-            .drop("_position", "_number"),
-            "slices",
-        )
-        carried = (
-            sliced.where(self._hot.matches())
-            .groupBy("_slice")
-            .agg(*(column.alias(name) for name, column in across.items()))
-            .select("_slice", F.struct(*across).alias("_carried"))
-        )
-        return sliced.withColumns(dict(inside)).join(carried, "_slice", "left")
-
-    def _position(self) -> Column:
-        """A number that never falls along a sequence. A second column acts as its fraction."""
-        position = F.col(self._order[0]).cast("double")
-        if len(self._order) > 1:
-            position += F.col(self._order[1]) / 2.0**32 + 0.5
-        return F.coalesce(position, F.lit(-(2.0**64)))
-
-    def _find_cuts(self, rows: DataFrame) -> list[float]:
-        spark = rows.sparkSession
-        wanted = math.ceil(self._hot.rows / hot_key_rows(spark))
-        slices = min(max(wanted, spark.sparkContext.defaultParallelism), MAX_SLICES)
-        positions = rows.where(self._hot.matches()).select(self._position().alias("position"))
-        shares = [number / slices for number in range(1, slices)]
-        return sorted(set(positions.approxQuantile("position", shares, 0.1 / slices)))
+
+def merger() -> Column:
+    """A grouping column that is the same for all rows of a task, for merging results in two steps.
+
+    On a large table, even one sketch or page from every task is too much for a single task.
+    """
+    return (F.spark_partition_id() % MERGERS).alias("_merger")
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

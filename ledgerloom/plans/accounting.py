@@ -1,8 +1,7 @@
-"""The whole system: where its parts are stored, one run of all of them, and the SQL export."""
+"""One run of the whole system: loader, summary upkeep and receipt collector in turn."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,65 +9,12 @@ from pyspark.sql import functions as F
 
 from ledgerloom import schemas
 from ledgerloom.operators.keyed import join_null_safe
-from ledgerloom.plans.collector import ATTEMPTS, FAILURES, REGISTRY, Collector, start_receipts
-from ledgerloom.plans.importer import BAD_RECORDS, LOADS, POLLS, QUARANTINE, load_landing
-from ledgerloom.plans.ledger import ORDERS, start_ledger
-from ledgerloom.plans.summary import CUSTOMERS, build_summary, read_books, refresh_summary
-from ledgerloom.schemas import CUSTOMER_KEY, ORDER_KEY
-from ledgerloom.sources.database import Database
-from ledgerloom.sources.folder import Folder, Location
-from ledgerloom.sources.store import Store
+from ledgerloom.plans.importer import load_landing
+from ledgerloom.plans.layout import Layout
+from ledgerloom.plans.summary import CUSTOMERS, refresh_summary
+from ledgerloom.schemas import CUSTOMER_KEY
 from ledgerloom.sources.transport import HTTP, Transport
 
-# The names of the ledger, the registry and the customer summary in a SQL database.
-LEDGER_TABLE = "orderstable"
-REGISTRY_TABLE = "orderdocstable"
-SUMMARY_TABLE = "customers"
-
-MYSQL_ORDER_HASH = f"CRC32({ORDER_KEY})"
-
-# The tables of an installation by name, each with the location in the layout that holds it.
-STORED_TABLES = {
-    table.name: (location, table)
-    for location, tables in (
-        ("poll_log", [POLLS]),
-        ("ledger", [ORDERS, LOADS, QUARANTINE, BAD_RECORDS]),
-        ("summary", [CUSTOMERS]),
-        ("receipts", [REGISTRY, FAILURES, ATTEMPTS]),
-    )
-    for table in tables
-}
-
-
-@dataclass(frozen=True)
-class Layout:
-    """The locations of one installation."""
-
-    landing: Folder
-    poll_log: Folder
-    ledger: Folder
-    journal: Folder
-    summary: Folder
-    receipts: Folder
-    receipt_files: Folder
-    reports: Folder
-    checkpoints: Folder
-
-    @classmethod
-    def below(cls, spark: SparkSession, home: Location) -> Layout:
-        """Every location in a subfolder of ``home`` with the same name."""
-        folder = Folder.at(spark, home)
-        return cls(*(folder / location.name for location in fields(cls)))
-
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
-        """The newest version of one of the ``STORED_TABLES``."""
-        location, table = STORED_TABLES[name]
-        return Store(spark, getattr(self, location)).latest().read(table)
-
-    def collector(self, spark: SparkSession, transport: Transport = HTTP) -> Collector:
-        """The installation's receipt collector."""
-        return Collector(spark, self.ledger, self.receipts, self.receipt_files, transport)
-
 
 def run_accounting(
     spark: SparkSession, layout: Layout, transport: Transport = HTTP, now: datetime | None = None
@@ -97,35 +43,3 @@ def run_accounting(
         new.alias("new_receipts"),
         failed.alias("failed_receipts"),
     )
-
-
-def compact_tables(spark: SparkSession, layout: Layout) -> None:
-    """Rewrite the tables that collect changes. Run it while no other job writes to them."""
-    for location, tables in (
-        (layout.ledger, [ORDERS, LOADS]),
-        (layout.summary, [CUSTOMERS]),
-        (layout.receipts, [FAILURES]),
-    ):
-        Store(spark, location).latest().compact(*tables)
-
-
-def export_to_database(spark: SparkSession, layout: Layout, database: Database) -> None:
-    """Replace a SQL database's three tables by the summary, its ledger and the registry."""
-    if Store(spark, layout.summary).latest().number == 0:
-        raise FileNotFoundError(f"there is no summary at {layout.summary} to export")
-    orders, summary = read_books(spark, layout.ledger, layout.summary)
-    registry = Store(spark, layout.receipts).latest().read(REGISTRY)
-    database.publish(orders, LEDGER_TABLE, schemas.LEDGER, ORDER_KEY)
-    database.publish(registry, REGISTRY_TABLE, schemas.REGISTRY, ORDER_KEY)
-    database.publish(summary, SUMMARY_TABLE, schemas.SUMMARY, CUSTOMER_KEY)
-
-
-def import_from_database(
-    spark: SparkSession, layout: Layout, database: Database, split_by: str = MYSQL_ORDER_HASH
-) -> None:
-    """Start an installation from the ledger and registry in a SQL database."""
-    orders = database.read(spark, LEDGER_TABLE, schemas.LEDGER, split_by)
-    registry = database.read(spark, REGISTRY_TABLE, schemas.REGISTRY, split_by)
-    start_ledger(spark, layout.ledger, orders)
-    start_receipts(spark, layout.receipts, registry)
-    build_summary(spark, layout.ledger, layout.summary)

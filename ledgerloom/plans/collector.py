@@ -11,7 +11,7 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import schemas
@@ -19,6 +19,7 @@ from ledgerloom.functions.orders import clock_time
 from ledgerloom.functions.outcomes import attempt_label
 from ledgerloom.operators import failures, receipts
 from ledgerloom.plans.ledger import ORDERS
+from ledgerloom.plans.totals import Totals
 from ledgerloom.schemas import BYTES, FLAG, INT, LONG, ORDER_KEY, TEXT, TIME, schema_of
 from ledgerloom.sources.documents import fetch_documents, file_receipts
 from ledgerloom.sources.folder import Folder, Location
@@ -70,7 +71,7 @@ class Collector:
     """Collects the receipts of the ledger at ``ledger_location`` into ``base_folder``.
 
     The registry, the failure set and the log of attempts are stored at ``receipts_location``.
-    ``connections`` limits concurrent downloads; the default is one per core.
+    ``tasks`` and the transport's threads limit concurrent downloads; by default every core works.
     """
 
     spark: SparkSession
@@ -78,7 +79,7 @@ class Collector:
     receipts_location: Location
     base_folder: Location
     transport: Transport = HTTP
-    connections: int | None = None
+    tasks: int | None = None
 
     def state(self) -> Version:
         """The collector's tables as they are stored now."""
@@ -156,15 +157,14 @@ class Collector:
     def _attempt(self, store: Store, work: DataFrame, cycle_no: int, now: datetime) -> Folder:
         """Download and file in one pass, without shuffling a body, and write down the outcomes."""
         numbered = work.withColumn("cycle_no", F.lit(cycle_no))
-        fetched = fetch_documents(numbered, self.transport, self.connections)
+        fetched = fetch_documents(numbered, self.transport, self.tasks)
         filed = file_receipts(fetched, Folder.at(self.spark, self.base_folder))
         label = attempt_label(F.col("outcome") == "ok", was_failing=F.col("failing"))
         attempts = filed.withColumns({"attempted_at": clock_time(now), "label": label})
 
-        totals = Observation()
-        counts = [F.count_if(F.col("label") == name).alias(name) for name in _LOG_LEVELS]
-        folder = store.write(ATTEMPTS, attempts.to(ATTEMPTS.schema).observe(totals, *counts))
-        for name, orders in totals.get.items():
+        totals = Totals(**{name: F.count_if(F.col("label") == name) for name in _LOG_LEVELS})
+        folder = store.write(ATTEMPTS, totals.of(attempts.to(ATTEMPTS.schema)))
+        for name, orders in totals.values().items():
             if orders:
                 log.log(_LOG_LEVELS[name], "cycle %d: %s for %d orders", cycle_no, name, orders)
         return folder

@@ -4,20 +4,22 @@ from __future__ import annotations
 
 import logging
 import time
+from http import HTTPStatus
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import feed
 from ledgerloom.operators.feed_audit import load_counts
 from ledgerloom.operators.skew import broadcast_if_small
 from ledgerloom.plans.ledger import ORDERS, ledger_changes
+from ledgerloom.plans.totals import Totals
 from ledgerloom.schemas import FLAG, INT, LEDGER_COLUMNS, LONG, TEXT, schema_of
 from ledgerloom.scratch import temporary_table
 from ledgerloom.sources.folder import Folder, Location
 from ledgerloom.sources.landing import list_snapshots, read_snapshots, with_landed_files
 from ledgerloom.sources.order_api import OrderApi, send_polls
-from ledgerloom.sources.store import Store, Table, Version
+from ledgerloom.sources.store import REMOVED, Store, Table, Version
 
 log = logging.getLogger(__name__)
 
@@ -83,8 +85,19 @@ def poll_api(
         .when(F.col("outcome") == "answered", "landed")
         .otherwise(F.col("outcome"))
     )
-    landed = with_landed_files(snapshots, Folder.at(spark, landing))
-    return logged.commit(add={POLLS: landed.withColumn("outcome", outcome)})
+    landed = with_landed_files(snapshots, Folder.at(spark, landing)).withColumn("outcome", outcome)
+    was_refused = (F.col("sends") > 1) | (F.col("final_status") == HTTPStatus.UNAUTHORIZED.value)
+    totals = Totals(
+        polls=F.count("*"),
+        landed=F.count_if(F.col("outcome") == "landed"),
+        received=F.sum("received"),
+        refused=F.count_if(was_refused),
+    )
+    logged = logged.commit(add={POLLS: totals.of(landed)})
+    log.info("%(landed)d of %(polls)d polls landed, with %(received)d records", totals.values())
+    if totals.values()["refused"]:
+        api.forget_token()
+    return logged
 
 
 def load_landing(
@@ -120,21 +133,19 @@ def load_snapshots(ledger: Version, snapshots: DataFrame, *, lenient: bool = Fal
 
     One bad record rejects its whole snapshot. If ``lenient``, only the record is set aside.
     """
+    totals = Totals(
+        accepted=F.count_if("accepted"),
+        rejected=F.count_if(~F.col("accepted")),
+        added=F.sum("added"),
+        updated=F.sum("updated"),
+    )
     inspection = feed.inspect_snapshots(snapshots, lenient=lenient)
     with temporary_table(inspection, "inspection") as inspected:
         orders = feed.good_orders(inspected).withColumnRenamed("snapshot_id", "batch_id")
-        totals = Observation()
-        counts = load_counts(inspected, ledger.read(ORDERS)).observe(
-            totals,
-            F.count_if("accepted").alias("accepted"),
-            F.count_if(~F.col("accepted")).alias("rejected"),
-            F.zeroifnull(F.sum("added")).alias("added"),
-            F.zeroifnull(F.sum("updated")).alias("updated"),
-        )
         tables = {
             ORDERS: ledger_changes(ledger, orders),
-            LOADS: counts,
-            QUARANTINE: feed.rejected_snapshots(inspected),
+            LOADS: totals.of(load_counts(inspected, ledger.read(ORDERS))),
+            QUARANTINE: _quarantine_changes(ledger, inspected),
         }
         if lenient:
             tables[BAD_RECORDS] = feed.bad_records(inspected)
@@ -142,11 +153,21 @@ def load_snapshots(ledger: Version, snapshots: DataFrame, *, lenient: bool = Fal
     log.info(
         "%(accepted)d snapshots loaded, %(rejected)d rejected; "
         "%(added)d orders added, %(updated)d updated",
-        totals.get,
+        totals.values(),
     )
     return loaded
 
 
+def replay_quarantine(spark: SparkSession, ledger_location: Location) -> Version:
+    """Load the good records of the snapshots that a bad record kept out, and release them.
+
+    Each record takes its old place in the feed, so it never replaces one that came after it.
+    """
+    ledger = Store(spark, ledger_location).latest()
+    held_back = ledger.read(QUARANTINE).where("reason = 'bad_record'")
+    return load_snapshots(ledger, held_back, lenient=True)
+
+
 def with_rescued_flag(ledger: Version) -> DataFrame:
     """The orders, with ``rescued``: whether only a lenient load let their snapshot in."""
     faulty = ledger.read(BAD_RECORDS).selectExpr("snapshot_id AS batch_id", "true AS rescued")
@@ -162,3 +183,11 @@ def quarantine_snapshots(spark: SparkSession, snapshots: DataFrame, location: Lo
     """Set aside the snapshots that can't be loaded, without changing any order."""
     rejected = feed.rejected_snapshots(feed.check_snapshots(snapshots))
     return Store(spark, location).latest().commit(add={QUARANTINE: rejected})
+
+
+def _quarantine_changes(ledger: Version, inspected: DataFrame) -> DataFrame:
+    """The newly rejected snapshots, and the release of earlier ones that have now been accepted."""
+    rejected = feed.rejected_snapshots(inspected).withColumn(REMOVED, F.lit(False))
+    accepted = inspected.where(F.isnull("reason")).select("snapshot_id").distinct()
+    released = accepted.join(ledger.read(QUARANTINE), "snapshot_id", "left_semi")
+    return rejected.unionByName(released.withColumn(REMOVED, F.lit(True)), allowMissingColumns=True)

@@ -19,7 +19,7 @@ from ledgerloom.scratch import cached
 from ledgerloom.sources.folder import Location
 from ledgerloom.sources.store import REMOVED, Rows, Store, Table, Version
 
-CUSTOMERS = Table("customers", SUMMARY, key=(CUSTOMER_KEY,))
+CUSTOMERS = Table("customers", SUMMARY, key=(CUSTOMER_KEY,), null_key=True)
 
 _LEDGER_VERSION = "ledger_version"
 

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import feed, feed_audit
 from ledgerloom.plans import importer
-from ledgerloom.plans.ledger import orders_in
+from ledgerloom.plans.ledger import ORDERS, orders_in
 from ledgerloom.queries.rehearsal import Rehearsal
-from ledgerloom.schemas import LONG
+from ledgerloom.schemas import LEDGER_COLUMNS, LONG
 from ledgerloom.scratch import materialize
 from ledgerloom.sources.dataset import Dataset
 from ledgerloom.sources.landing import list_snapshots, read_snapshots
 from ledgerloom.sources.order_api import send_polls
-from ledgerloom.sources.recordings import recorded_api
 from ledgerloom.sources.store import Store
 
 
@@ -22,7 +21,7 @@ def api_order_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order API as a source: the records of every answered poll, without landing a file."""
     data = Dataset(spark, data_dir)
     polls = importer.scheduled_polls(data["api_polls"], data["api_requests"])
-    answers = send_polls(polls, recorded_api(data["api_polls"]))
+    answers = send_polls(polls, data.order_api())
     records = feed.split_records(answers.select("poll_id", "request_id", "payload"))
     return records.select("poll_id", "request_id", "pos", "order_id")
 
@@ -31,8 +30,7 @@ def poll_order_api(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send every poll, renewing the token if need be, land the answers and report each outcome."""
     run = Rehearsal(spark, data_dir)
     polls = importer.scheduled_polls(run.data["api_polls"], run.data["api_requests"])
-    api = recorded_api(run.data["api_polls"])
-    logged = importer.poll_api(spark, polls, api, run.at.landing, run.at.poll_log)
+    logged = importer.poll_api(spark, polls, run.data.order_api(), run.at.landing, run.at.poll_log)
     return logged.read(importer.POLLS)
 
 
@@ -40,7 +38,7 @@ def sync_orders_from_api(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger after polling the API, landing its answers and loading the sound ones."""
     run = Rehearsal(spark, data_dir)
     polls = importer.scheduled_polls(run.data["api_polls"], run.data["api_requests"])
-    api, at = recorded_api(run.data["api_polls"]), run.at
+    api, at = run.data.order_api(), run.at
     return orders_in(importer.sync_orders(spark, polls, api, at.landing, at.poll_log, at.ledger))
 
 
@@ -113,6 +111,15 @@ def load_snapshots_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     return importer.with_rescued_flag(ledger)
 
 
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that a strict load lost and a later replay of its quarantine brings back."""
+    run = Rehearsal(spark, data_dir)
+    importer.load_snapshots(Store(spark, run.at.ledger).latest(), run.data.snapshots())
+    replayed = importer.replay_quarantine(spark, run.at.ledger)
+    recovered = replayed.changes(ORDERS, since=replayed.number - 1)
+    return recovered.select(F.col("batch_id").alias("snapshot_id"), *LEDGER_COLUMNS)
+
+
 def batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records each snapshot delivers, adds to the ledger and updates."""
     data = Dataset(spark, data_dir)

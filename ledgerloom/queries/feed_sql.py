@@ -99,18 +99,24 @@ FROM converted WHERE partner_order_id IS NOT NULL
 
 LOAD_SNAPSHOTS = f"WITH {feed_steps()} SELECT * FROM loaded"
 
-LOAD_SNAPSHOTS_LENIENT = f"""
-WITH {feed_steps()},
-kept AS (
+_LAST_GOOD_RECORDS = """(
     SELECT * FROM judged WHERE faults IS NULL AND partner_order_id IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY partner_order_id ORDER BY snapshot_id DESC, pos DESC) = 1
-)
+)"""
+
+LOAD_SNAPSHOTS_LENIENT = f"""
+WITH {feed_steps()}, kept AS {_LAST_GOOD_RECORDS}
 SELECT {ORDER_COLUMNS}, NOT sound AS rescued FROM kept
 UNION ALL
 SELECT {ORDER_COLUMNS}, false FROM order_ledger ANTI JOIN kept USING (partner_order_id)
 """
 
+REPLAY_QUARANTINE = f"""
+WITH {feed_steps()}
+SELECT snapshot_id, {ORDER_COLUMNS} FROM {_LAST_GOOD_RECORDS} WHERE NOT sound
+"""
+
 BATCH_METRICS = f"""
 WITH {feed_steps()},
 applied AS (

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from datetime import datetime
 from functools import partial
 
@@ -12,10 +11,11 @@ from pyspark.sql import functions as F
 from ledgerloom import schemas
 from ledgerloom.operators import history, ledger, paging, reports
 from ledgerloom.plans import journal
-from ledgerloom.plans.accounting import LEDGER_TABLE, REGISTRY_TABLE
 from ledgerloom.plans.ledger import ORDERS, load_batches, merge_orders, orders_in, read_ledger
+from ledgerloom.plans.migration import LEDGER_TABLE, REGISTRY_TABLE
 from ledgerloom.queries.rehearsal import Rehearsal
 from ledgerloom.schemas import BATCH_ORDER, LEDGER_COLUMNS, ORDER_KEY
+from ledgerloom.scratch import scratch_folder
 from ledgerloom.session import run_together
 from ledgerloom.sources.database import Database
 from ledgerloom.sources.dataset import Dataset
@@ -51,16 +51,13 @@ def changed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger with the unknown incoming orders added and the known ones left alone."""
     data = Dataset(spark, data_dir)
-    stored = data["order_ledger"]
-    return stored.union(ledger.new_orders(stored, data["order_batches"]).select(*LEDGER_COLUMNS))
+    return ledger.insert_new(data["order_ledger"], data["order_batches"])
 
 
 def update_matched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger with the known incoming orders overwritten and the unknown ones left out."""
     data = Dataset(spark, data_dir)
-    stored = data["order_ledger"]
-    matched = ledger.matched_orders(stored, data["order_batches"])
-    return ledger.upsert(stored, matched).drop("batch_id")
+    return ledger.update_matched(data["order_ledger"], data["order_batches"])
 
 
 def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +95,7 @@ def database_round_trip(
     Without a ``database``, an embedded one is used, which only a local session can reach.
     """
     data = Dataset(spark, data_dir)
-    database = database or Database.embedded(uuid.uuid5(uuid.NAMESPACE_URL, str(data_dir)).hex)
+    database = database or Database.embedded(scratch_folder(spark, "database"))
     tables = (
         (data["order_ledger"], LEDGER_TABLE, schemas.LEDGER),
         (data["receipt_registry"], REGISTRY_TABLE, schemas.REGISTRY),

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.receipts import link_extension, receipt_folder, receipt_path
 from ledgerloom.operators import failures, receipt_audit, receipts
-from ledgerloom.plans import collector
+from ledgerloom.plans import collector, repair
 from ledgerloom.plans.accounting import run_accounting
 from ledgerloom.queries.rehearsal import RUN_TIME, Rehearsal
 from ledgerloom.schemas import ORDER_KEY
 from ledgerloom.sources.dataset import RECEIPT_BASE, Dataset
 from ledgerloom.sources.documents import read_receipt_folder
-from ledgerloom.sources.recordings import recorded_hosts
 
 
 def pending_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +45,7 @@ def receipt_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def receipt_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Download and store the document of every pending order, and report each outcome."""
     run = Rehearsal(spark, data_dir)
-    work, hosts = pending_receipts(spark, data_dir), recorded_hosts(run.data["receipt_responses"])
+    work, hosts = pending_receipts(spark, data_dir), run.data.document_hosts()
     stored = collector.download_documents(spark, work, hosts, run.at.receipts)
     downloads = stored.read(collector.DOWNLOADS)
     return downloads.select(ORDER_KEY, "outcome", "http_status", "size_bytes", "md5_hash")
@@ -96,7 +95,7 @@ def order_accounting_run(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Rehearsal(spark, data_dir)
     run.restore_landing()
     run.restore_receipts(with_failure_set=False)
-    return run_accounting(spark, run.at, recorded_hosts(run.data["receipt_responses"]), RUN_TIME)
+    return run_accounting(spark, run.at, run.data.document_hosts(), RUN_TIME)
 
 
 def failure_set_update(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,6 +130,17 @@ def receipt_checksums(spark: SparkSession, data_dir: str, folder: str | None = N
     return receipt_audit.reconcile(files, data["receipt_registry"])
 
 
+def repair_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Download lost and damaged receipts again, and restore those that match their hash."""
+    run = Rehearsal(spark, data_dir)
+    data = run.data
+    damaged = receipt_audit.damaged_receipts(
+        data["receipt_files"], data["receipt_registry"], data["order_ledger"]
+    )
+    hosts = data.document_hosts()
+    return repair.repair_receipts(damaged, run.at.receipt_files, hosts, RECEIPT_BASE)
+
+
 def misfiled_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registered receipts whose order has since moved, got a new link or been deleted."""
     data = Dataset(spark, data_dir)

@@ -15,6 +15,13 @@ from ledgerloom.queries.common_sql import (
 
 _WORK_COLUMNS = "partner_order_id, transaction_id, customer_code, document_url"
 _FIRST_CYCLE = f"(SELECT * FROM {GOOD_RESPONSES} WHERE cycle_no = 1)"
+_OUTCOME = """
+    CASE WHEN coalesce(document_url, '') = '' THEN 'missing_url'
+         WHEN NOT regexp_matches(lower(document_url), '^https?://') THEN 'bad_url'
+         WHEN http_status IS NULL THEN 'connection'
+         WHEN wait_ms > 30000 THEN 'timeout'
+         WHEN http_status NOT BETWEEN 200 AND 399 THEN 'http_error' ELSE 'ok' END
+"""
 
 PENDING_RECEIPTS = f"SELECT {_WORK_COLUMNS} FROM order_ledger WHERE NOT {IS_REGISTERED}"
 
@@ -30,11 +37,7 @@ FROM ({PENDING_RECEIPTS})
 RECEIPT_FETCH = f"""
 WITH fetched AS (
     SELECT partner_order_id, http_status, coalesce(content, ''::BLOB) AS body,
-           CASE WHEN coalesce(document_url, '') = '' THEN 'missing_url'
-                WHEN NOT regexp_matches(lower(document_url), '^https?://') THEN 'bad_url'
-                WHEN http_status IS NULL THEN 'connection'
-                WHEN wait_ms > 30000 THEN 'timeout'
-                WHEN http_status NOT BETWEEN 200 AND 399 THEN 'http_error' ELSE 'ok' END AS outcome
+           {_OUTCOME} AS outcome
     FROM ({PENDING_RECEIPTS})
     LEFT JOIN (SELECT * FROM receipt_responses WHERE cycle_no = 1) USING (document_url)
 )
@@ -170,6 +173,18 @@ FULL JOIN (
 ) USING (receipt_path)
 """
 
+REPAIR_RECEIPTS = f"""
+SELECT DISTINCT partner_order_id, receipt_path, claim.md5_hash AS registered_md5, verdict AS damage,
+       CASE WHEN {_OUTCOME} <> 'ok' THEN {_OUTCOME}
+            WHEN md5(coalesce(content, ''::BLOB)) = claim.md5_hash THEN 'restored'
+            ELSE 'changed_at_host' END AS outcome
+FROM receipt_registry claim
+JOIN ({RECEIPT_CHECKSUMS}) USING (receipt_path)
+JOIN order_ledger USING (partner_order_id)
+LEFT JOIN (SELECT * FROM receipt_responses WHERE cycle_no = 1) USING (document_url)
+WHERE verdict IN ('missing', 'unreadable', 'mismatch') AND claim.md5_hash IS NOT NULL
+"""
+
 MISFILED_RECEIPTS = f"""
 SELECT DISTINCT partner_order_id, receipt_path, expected_path,
        CASE WHEN expected_path IS NULL THEN 'order_gone'

@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.receipts import rebased
-from ledgerloom.plans.accounting import Layout
 from ledgerloom.plans.collector import Collector, start_receipts
+from ledgerloom.plans.layout import Layout
 from ledgerloom.plans.ledger import start_ledger
 from ledgerloom.plans.summary import start_summary
 from ledgerloom.scratch import scratch_folder
 from ledgerloom.sources.dataset import RECEIPT_BASE, Dataset
 from ledgerloom.sources.landing import land_snapshots
-from ledgerloom.sources.recordings import recorded_hosts
 
 # The time at which rehearsed jobs register receipts, so that their results can be repeated.
 RUN_TIME = datetime(2025, 8, 1)
@@ -48,7 +47,7 @@ class Rehearsal:
     def collector(self, *, with_failure_set: bool = True) -> Collector:
         """A collector on the restored registry that is answered by the recorded responses."""
         self.restore_receipts(with_failure_set=with_failure_set)
-        return self.at.collector(self.spark, recorded_hosts(self.data["receipt_responses"]))
+        return self.at.collector(self.spark, self.data.document_hosts())
 
     def with_exported_paths(self, rows: DataFrame) -> DataFrame:
         """Show ``receipt_path`` below the data folder's receipt base, not the scratch folder."""

@@ -12,7 +12,6 @@ from ledgerloom.plans.ledger import read_ledger
 from ledgerloom.plans.summary import read_books
 from ledgerloom.queries.rehearsal import Rehearsal
 from ledgerloom.schemas import CUSTOMER_KEY
-from ledgerloom.sources.recordings import recorded_api, recorded_hosts
 from ledgerloom.sources.store import Store
 from ledgerloom.streaming import events, health, orders, receipts
 from ledgerloom.streaming.runner import UNTIL_DRAINED
@@ -100,7 +99,7 @@ def continuous_order_service(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Rehearsal(spark, data_dir)
     run.restore_receipts()
     data, at = run.data, run.at
-    api, hosts = recorded_api(data["api_polls"]), recorded_hosts(data["receipt_responses"])
+    api, hosts = data.order_api(), data.document_hosts()
     with OrderService(at, data["api_requests"], api, hosts, _BRISKLY) as service:
         service.start_orders(schedule=data.stream("api_polls").select("poll_id", "request_id"))
         service.catch_up()

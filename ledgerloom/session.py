@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,6 +15,10 @@ Result = TypeVar("Result")
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # With isolation, every stream starts its own Python workers and compiles all code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The service repeats the same few hundred generated classes in every cycle.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -32,6 +37,24 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def prefer(spark: SparkSession, setting: str, value: object) -> None:
+    """Change a setting for the rest of the session, unless its owner has chosen a value."""
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, str(value))
+
+
+@contextmanager
+def preferring(spark: SparkSession, setting: str, value: object) -> Iterator[None]:
+    """Like :func:`prefer`, but only for the block. A stream started in it keeps the value."""
+    was_unset = spark.conf.get(setting, None) is None
+    prefer(spark, setting, value)
+    try:
+        yield
+    finally:
+        if was_unset:
+            spark.conf.unset(setting)
+
+
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions concurrently, so that small ones don't idle the cluster.
 

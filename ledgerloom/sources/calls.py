@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import groupby, repeat
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,6 +21,9 @@ cloudpickle.register_pickle_by_value(ledgerloom)
 # A task hands its results back to Spark whenever it holds this many bytes of content.
 MAX_BUFFERED_BYTES = 16 << 20
 
+# How many calls each thread may run ahead of a slow one, whose answer has to be handed on first.
+_CALLS_AHEAD = 8
+
 Call = Callable[..., tuple]
 
 
@@ -26,13 +32,19 @@ def call_per_row(
     start_task: Callable[[], Call],
     arguments: Sequence[str],
     results: StructType,
+    *,
     drop: Sequence[str] = (),
+    threads: int = 1,
+    share: bool = False,
 ) -> DataFrame:
     """Add the columns ``results`` by calling a function with the columns ``arguments``.
 
     ``start_task`` makes that function once per task, so it can keep a token or a connection. The
-    columns ``drop`` are not handed back. Every action on the result repeats the calls, and so does
-    a retried task: write the result once and work from the written copy.
+    columns ``drop`` are not handed back. Each task makes up to ``threads`` calls at a time, and
+    with ``share``, adjacent rows with equal arguments get the answer of one call.
+
+    Every action on the result repeats the calls, and so does a retried task: write the result once
+    and work from the written copy.
     """
     kept = [column for column in rows.schema if column.name not in drop]
     kept_names = [column.name for column in kept]
@@ -49,9 +61,9 @@ def call_per_row(
         for batch in batches:
             answers, buffered = [], 0
             inputs = zip(*(batch[name].to_pylist() for name in arguments))
-            for done, values in enumerate(inputs, start=1):
-                answers.append(call(*values))
-                buffered += sum(len(value) for value in answers[-1] if isinstance(value, bytes))
+            for done, answer in enumerate(_answers(call, inputs, threads, share), start=1):
+                answers.append(answer)
+                buffered += sum([len(value) for value in answer if isinstance(value, bytes)])
                 if buffered >= MAX_BUFFERED_BYTES or done == len(batch):
                     yield with_results(batch[done - len(answers) : done], answers)
                     answers, buffered = [], 0
@@ -59,13 +71,39 @@ def call_per_row(
     return rows.mapInArrow(run_task, StructType([*kept, *results]))
 
 
-def spread(rows: DataFrame, key: str, tasks: int | None = None) -> DataFrame:
-    """Deal rows out evenly by a unique key, by default to between one and four tasks per core.
+def spread(rows: DataFrame, key: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """Deal rows out evenly by a unique key.
 
     Rows that stand for calls are tiny but slow, so Spark's sizing by bytes would use too few tasks.
     """
-    if tasks is None:
-        spark = rows.sparkSession
-        cores = spark.sparkContext.defaultParallelism
-        tasks = max(cores, min(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * cores))
-    return rows.repartition(tasks, key)
+    return rows.repartition(tasks or default_tasks(rows.sparkSession), *key)
+
+
+def default_tasks(spark: SparkSession) -> int:
+    """Between one and four tasks per core, as near as that allows to the shuffle partitions."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(cores, min(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * cores))
+
+
+def _answers(call: Call, inputs: Iterable[tuple], threads: int, share: bool) -> Iterator[tuple]:
+    """The answer to each of the inputs, in their order."""
+    if share:
+        runs = ((values, sum(1 for _ in equal)) for values, equal in groupby(inputs))
+    else:
+        runs = zip(inputs, repeat(1))
+
+    def answer_run(values: tuple, rows: int) -> list[tuple]:
+        return [call(*values)] * rows
+
+    if threads == 1:
+        for run in runs:
+            yield from answer_run(*run)
+        return
+    with ThreadPoolExecutor(threads) as pool:
+        running = deque()
+        for run in runs:
+            running.append(pool.submit(answer_run, *run))
+            if len(running) >= threads * _CALLS_AHEAD:
+                yield from running.popleft().result()
+        for waiting in running:
+            yield from waiting.result()

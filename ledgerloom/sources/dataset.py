@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom import schemas
+from ledgerloom.sources.files import ANY_AGE
 from ledgerloom.sources.folder import Folder, Location
+from ledgerloom.sources.order_api import OrderApi
+from ledgerloom.sources.recordings import recorded_api, recorded_hosts
+from ledgerloom.sources.transport import Transport
 
 TABLES = {
     "api_polls": schemas.RECORDED_POLLS,
@@ -51,9 +55,17 @@ class Dataset:
             return rows
         return rows.repartition(cores, "snapshot_id")
 
+    def order_api(self) -> OrderApi:
+        """The order API as the table ``api_polls`` recorded it."""
+        return recorded_api(self["api_polls"])
+
+    def document_hosts(self) -> Transport:
+        """The hosts of receipts as the table ``receipt_responses`` recorded them."""
+        return recorded_hosts(self["receipt_responses"], self["order_ledger"])
+
     def stream(self, table: str, max_files: int | None = None) -> DataFrame:
         """The table as a stream, which also delivers the files that are added to it later."""
-        reader = self.spark.readStream.schema(TABLES[table])
+        reader = self.spark.readStream.schema(TABLES[table]).option("maxFileAge", ANY_AGE)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         # Given as a pattern, the location may be a single file as well as a folder.

@@ -3,43 +3,47 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
-from typing import Any
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.outcomes import is_success
 from ledgerloom.functions.receipts import link_fault, path_below, receipt_path
-from ledgerloom.schemas import BYTES, INT, LONG, ORDER_KEY, TEXT, schema_of
+from ledgerloom.schemas import BYTES, INT, LONG, TEXT, schema_of
 from ledgerloom.sources.calls import call_per_row, spread
 from ledgerloom.sources.files import list_files, read_files, write_files
 from ledgerloom.sources.folder import Folder, Location
 from ledgerloom.sources.transport import Request, Send, Transport
 
-_Answer = tuple[str | None, int | None, bytes | None]
 _ANSWER = schema_of(failure=TEXT, http_status=INT, content=BYTES)
 
 
-def fetch_documents(
-    orders: DataFrame, transport: Transport, connections: int | None = None
-) -> DataFrame:
+def fetch_documents(orders: DataFrame, transport: Transport, tasks: int | None = None) -> DataFrame:
     """Download each order's ``document_url``. Whatever goes wrong fails only that order.
 
     Adds ``outcome`` (``missing_url``, ``bad_url``, ``connection``, ``timeout``, ``http_error`` or
     ``ok``) and ``http_status``, and for successes ``content``, ``size_bytes`` and ``md5_hash``.
 
-    Orders are dealt to tasks by their key, so a link that many orders share can't overload a task.
-    They are sorted by link inside it, so that such a link is requested only once per task.
+    Orders are dealt evenly to ``tasks``, so a link that many orders share can't overload one.
+    They are sorted by link inside it, so that its orders share a request.
     """
     link, connect = F.col("document_url"), transport.connect
     calls = (
-        spread(transport.add_context(orders), ORDER_KEY, connections)
+        spread(transport.add_context(orders), orders.columns, tasks)
         .withColumn("link", F.when(link_fault(link).isNull(), link))
         .sortWithinPartitions("link")
     )
-    arguments = ["link", "context"]
-    answered = call_per_row(calls, lambda: _Downloader(connect).get, arguments, _ANSWER, arguments)
+    arguments = ["link", *transport.context]
+    answered = call_per_row(
+        calls,
+        lambda: partial(_download, connect),
+        arguments,
+        _ANSWER,
+        drop=arguments,
+        threads=transport.threads,
+        share=True,
+    )
 
     ok = is_success(F.col("http_status"))
     content = F.when(ok, F.col("content"))
@@ -70,6 +74,24 @@ def file_receipts(fetched: DataFrame, base: Folder) -> DataFrame:
     return write_files(named, base, replace=True).withColumns(verdict).drop("write_error")
 
 
+def restore_receipts(fetched: DataFrame, base: Folder, registered_base: str) -> DataFrame:
+    """Write fetched documents back to their ``receipt_path`` if they have the ``registered_md5``.
+
+    Paths below ``registered_base`` are written below ``base``, and no others. A successful
+    download's outcome becomes ``restored``, ``changed_at_host`` or ``unwritable``.
+    """
+    name = F.coalesce(path_below(F.col("receipt_path"), registered_base), F.lit(""))
+    is_original = F.col("md5_hash") == F.col("registered_md5")
+    files = fetched.withColumns({"name": name, "content": F.when(is_original, F.col("content"))})
+    outcome = (
+        F.when(F.col("outcome") != "ok", F.col("outcome"))
+        .when(~is_original, "changed_at_host")
+        .when(F.isnull("write_error"), "restored")
+        .otherwise("unwritable")
+    )
+    return write_files(files, base, replace=True).withColumn("outcome", outcome).drop("write_error")
+
+
 def read_receipt_folder(spark: SparkSession, location: Location) -> DataFrame:
     """The ``receipt_path`` and ``content`` of every file below a folder, whatever its name."""
     base = Folder.at(spark, location)
@@ -77,27 +99,16 @@ def read_receipt_folder(spark: SparkSession, location: Location) -> DataFrame:
     return files.select(F.concat(F.lit(f"{base}/"), "name").alias("receipt_path"), "content")
 
 
-@dataclass
-class _Downloader:
-    """One task's downloads. It remembers the last one, for the next order with the same link."""
-
-    connect: Callable[[Any], Send]
-    link: str | None = None
-    answer: _Answer = (None, None, None)
-
-    def get(self, link: str | None, context: Any) -> _Answer:
-        if link is None:
-            return None, None, None
-        if link != self.link:
-            self.link, self.answer = link, self._request(link, context)
-        return self.answer
-
-    def _request(self, link: str, context: Any) -> _Answer:
-        send = self.connect(context)
-        try:
-            reply = send(Request("GET", link))
-        except TimeoutError:
-            return "timeout", None, None
-        except Exception:
-            return "connection", None, None
-        return None, reply.status, reply.body
+def _download(
+    connect: Callable[..., Send], link: str | None, *context: object
+) -> tuple[str | None, int | None, bytes | None]:
+    if link is None:
+        return None, None, None
+    send = connect(*context)
+    try:
+        reply = send(Request("GET", link))
+    except TimeoutError:
+        return "timeout", None, None
+    except Exception:
+        return "connection", None, None
+    return None, reply.status, reply.body

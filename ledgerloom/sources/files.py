@@ -13,9 +13,15 @@ from ledgerloom.schemas import BYTES, FLAG, LONG, TEXT, schema_of
 from ledgerloom.sources.calls import call_per_row, spread
 from ledgerloom.sources.folder import Entry, Folder
 
+# By default, Spark's file streams skip a new file whose time is a week behind the newest one's.
+ANY_AGE = "36500d"
+
 _ENTRIES = schema_of(name=TEXT, is_folder=FLAG, size=LONG)
 _ENTRIES_PER_BATCH = 10_000
 
+# A storage service takes far longer to answer than a disk, so a task works on several files at once.
+_REMOTE_THREADS = 16
+
 
 def list_files(spark: SparkSession, folder: Folder) -> DataFrame:
     """The ``name`` and ``size`` of every file below a folder, hidden and empty ones included.
@@ -38,7 +44,7 @@ def list_files(spark: SparkSession, folder: Folder) -> DataFrame:
         return _in_batches(walk(Entry(**row) for batch in batches for row in batch.to_pylist()))
 
     top = spark.range(1, numPartitions=1).mapInArrow(list_top, _ENTRIES)
-    return spread(top, "name").mapInArrow(list_below, _ENTRIES).select("name", "size")
+    return spread(top, ["name"]).mapInArrow(list_below, _ENTRIES).select("name", "size")
 
 
 def read_files(listed: DataFrame, folder: Folder) -> DataFrame:
@@ -50,7 +56,8 @@ def read_files(listed: DataFrame, folder: Folder) -> DataFrame:
         except OSError:
             return (None,)
 
-    return call_per_row(spread(listed, "name"), lambda: read, ["name"], schema_of(content=BYTES))
+    files, result = spread(listed, ["name"]), schema_of(content=BYTES)
+    return call_per_row(files, lambda: read, ["name"], result, threads=_threads(folder))
 
 
 def write_files(rows: DataFrame, folder: Folder, *, replace: bool) -> DataFrame:
@@ -68,8 +75,12 @@ def write_files(rows: DataFrame, folder: Folder, *, replace: bool) -> DataFrame:
             return (str(error),)
         return (None,)
 
-    columns = ["name", "content"]
-    return call_per_row(rows, lambda: write, columns, schema_of(write_error=TEXT), drop=columns)
+    given, result = ["name", "content"], schema_of(write_error=TEXT)
+    return call_per_row(rows, lambda: write, given, result, drop=given, threads=_threads(folder))
+
+
+def _threads(folder: Folder) -> int:
+    return 1 if folder.is_mounted else _REMOTE_THREADS
 
 
 def _in_batches(entries: Iterator[Entry]) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 from pyspark.sql import SparkSession
 
 _LOCAL = "file://"
@@ -88,12 +88,10 @@ class Folder:
         Returns false, leaving the old file alone, if one exists and ``replace`` is false.
         """
         filesystem, path = self._locate(name)
-        parent = posixpath.dirname(path)
-        draft = f"{parent}/.{uuid.uuid4().hex}.part"
-        filesystem.create_dir(parent)
+        draft = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}.part"
         renamed = False
         try:
-            with filesystem.open_output_stream(draft, compression=None) as stream:
+            with _new_file(filesystem, draft) as stream:
                 stream.write(content)
             if not replace and self.is_mounted:
                 # Unlike a rename, a hard link can't replace what a racing writer just created.
@@ -132,6 +130,15 @@ class Folder:
 Location = str | os.PathLike | Folder
 
 
+def _new_file(filesystem: fs.FileSystem, path: str) -> NativeFile:
+    """Open a file for writing. Its folder is made only if need be, as that locks the one above."""
+    try:
+        return filesystem.open_output_stream(path, compression=None)
+    except FileNotFoundError:
+        filesystem.create_dir(posixpath.dirname(path))
+        return filesystem.open_output_stream(path, compression=None)
+
+
 def _size(item: os.DirEntry) -> int | None:
     try:
         return item.stat().st_size

@@ -10,12 +10,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.schemas import BYTES, LONG, TEXT
-from ledgerloom.sources.files import list_files, read_files, write_files
+from ledgerloom.session import prefer
+from ledgerloom.sources.calls import default_tasks
+from ledgerloom.sources.files import ANY_AGE, list_files, read_files, write_files
 from ledgerloom.sources.folder import Folder
 
 # Files are dealt to subfolders, so that they can be listed in parallel.
 SUBFOLDERS = 32
 
+# A stream works off a backlog in micro-batches of at most this many files.
+FILES_PER_BATCH = 200_000
+
 _FILE_NAME = r"(?:\A|/)snapshot_(-?\d+)(?:_request_(-?\d+))?\.json\z"
 
 
@@ -48,17 +53,24 @@ def read_snapshots(listed: DataFrame, landing: Folder) -> DataFrame:
 
 
 def watch_snapshots(
-    spark: SparkSession, landing: Folder, max_files: int | None = None
+    spark: SparkSession, landing: Folder, max_files: int = FILES_PER_BATCH
 ) -> DataFrame:
     """A stream of the snapshots as they land. Spark's file source leaves out empty files."""
     landing.create()
-    reader = spark.readStream.options(ignoreMissingFiles=True, ignoreCorruptFiles=True)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    # Left alone, Spark looks each new file up in a task of its own, and reads only a few per task.
+    tasks = default_tasks(spark)
+    prefer(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
+    reader = spark.readStream.options(
+        ignoreMissingFiles=True,
+        ignoreCorruptFiles=True,
+        maxFilesPerTrigger=max_files,
+        maxFileAge=ANY_AGE,
+    )
     files = reader.text(
         landing.uri, wholetext=True, pathGlobFilter="snapshot_*.json", recursiveFileLookup=True
     )
-    return _decoded(_identified(files, F.col("_metadata.file_name")), F.col("value"))
+    snapshots = _decoded(_identified(files, F.col("_metadata.file_name")), F.col("value"))
+    return snapshots.coalesce(tasks)
 
 
 def _identified(files: DataFrame, name: Column) -> DataFrame:

@@ -46,15 +46,29 @@ class PasswordLogin:
         return json.loads(reply.body).get("access_token")
 
 
-@dataclass(frozen=True)
+@dataclass
 class OrderApi:
-    """Where and how to poll. ``connections`` limits concurrent requests; default one per core."""
+    """Where and how to poll. ``connections`` limits concurrent requests; default one per core.
+
+    All tasks start with the same token, which is kept in memory from one batch of polls to the
+    next, so the API sees a login only when a token has expired.
+    """
 
     url: str
     token_source: TokenSource
     transport: Transport = HTTP
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int | None = None
+    _token: str | None = field(default=None, init=False, repr=False)
+
+    def token(self) -> str | None:
+        """The current token, after logging in if there is none. None if that is refused."""
+        self._token = self._token or _unless_failed(self.token_source, self.transport.connect())
+        return self._token
+
+    def forget_token(self) -> None:
+        """Note that the API has refused the current token."""
+        self._token = None
 
 
 def send_polls(polls: DataFrame, api: OrderApi) -> DataFrame:
@@ -62,16 +76,17 @@ def send_polls(polls: DataFrame, api: OrderApi) -> DataFrame:
 
     Adds ``sends``, ``final_status``, ``outcome``, the number of records ``received`` and the
     ``payload``. The outcome is ``login_failed``, ``no_reply``, ``http_error``, ``not_json`` or
-    ``answered``, and only answered polls have a payload. Tokens never leave the task.
+    ``answered``, and only answered polls have a payload. Tokens enter no column.
     """
     url, headers = api.url, {**JSON_HEADERS, **api.headers}
-    token_source, connect = api.token_source, api.transport.connect
+    token_source, connect, token = api.token_source, api.transport.connect, api.token()
+    arguments = ["body", *api.transport.context]
     exchanged = call_per_row(
-        spread(api.transport.add_context(polls), "poll_id", api.connections),
-        lambda: _Client(url, headers, token_source, connect).poll,
-        arguments=["body", "context"],
-        results=_EXCHANGE,
-        drop=["body", "context"],
+        spread(api.transport.add_context(polls), ["poll_id"], api.connections),
+        lambda: _Client(url, headers, token_source, connect, token).poll,
+        arguments,
+        _EXCHANGE,
+        drop=arguments,
     )
     accepted = is_success(F.col("final_status"))
     payload = F.when(accepted, F.try_validate_utf8(F.col("reply").cast(TEXT)))
@@ -98,12 +113,12 @@ class _Client:
     url: str
     headers: Mapping[str, str] = field(repr=False)
     token_source: TokenSource
-    connect: Callable[[Any], Send]
-    token: str | None = field(default=None, repr=False)
+    connect: Callable[..., Send]
+    token: str | None = field(repr=False)
 
-    def poll(self, body: str, context: Any) -> tuple[int, bool, int | None, bytes | None]:
+    def poll(self, body: str, *context: object) -> tuple[int, bool, int | None, bytes | None]:
         """Send a body; if the token is refused, send it once more with a new one."""
-        send = self.connect(context)
+        send = self.connect(*context)
         sends, status = 0, None
         while sends < 2:
             self.token = self.token or _unless_failed(self.token_source, send)

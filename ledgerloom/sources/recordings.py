@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import secrets
-from typing import Any
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from ledgerloom.operators.skew import HotKeys, look_up
 from ledgerloom.sources.order_api import OrderApi
 from ledgerloom.sources.transport import Reply, Request, Send, Transport
 
@@ -17,53 +17,61 @@ _LOGIN_URL = "recorded:login"
 
 def recorded_api(polls: DataFrame) -> OrderApi:
     """An order API that answers each ``poll_id`` as the table of recorded polls says."""
-    recording = F.struct("first_status", "token_renewed", "resend_status", "payload")
-    contexts = polls.select("poll_id", recording.alias("context"))
-    transport = Transport(_RecordedPoll, lambda calls: calls.join(contexts, "poll_id", "left"))
+    context = ("first_status", "token_renewed", "resend_status", "payload")
+
+    def add_context(calls: DataFrame) -> DataFrame:
+        return calls.join(polls.select("poll_id", *context), "poll_id", "left")
+
+    transport = Transport(_RecordedPoll, context=context, add_context=add_context)
     return OrderApi(_ORDERS_URL, _recorded_login, transport)
 
 
-def recorded_hosts(responses: DataFrame) -> Transport:
+def recorded_hosts(responses: DataFrame, orders: DataFrame) -> Transport:
     """Document hosts that answer each link in each ``cycle_no`` as the table of responses says.
 
-    The join is on links, one of which may serve a large share of all orders. Both sides are
-    shuffled for this join alone, so adaptive execution splits such a link over several tasks.
+    A link that serves a large share of ``orders`` is looked up in many tasks.
     """
-    key = ["document_url", "cycle_no"]
-    recording = F.struct("http_status", "wait_ms", "content")
-    contexts = responses.select(*key, recording.alias("context"))
-    return Transport(_recorded_download, lambda calls: calls.join(contexts, key, "left"))
+    key, context = ("document_url", "cycle_no"), ("http_status", "wait_ms", "content")
+    hot_links = HotKeys.find(orders, "document_url")
+
+    def add_context(calls: DataFrame) -> DataFrame:
+        return look_up(calls, responses.select(*key, *context), key, hot_links)
 
+    return Transport(_recorded_download, context=context, add_context=add_context)
 
+
+@dataclass
 class _RecordedPoll:
     """Plays back one poll: its first reply, whether logging in again works, its second reply."""
 
-    def __init__(self, recording: dict[str, Any] | None):
-        self._recording = recording or {}
-        self._was_sent = False
+    first_status: int | None = None
+    token_renewed: bool | None = None
+    resend_status: int | None = None
+    payload: str | None = None
+    was_sent: bool = False
 
     def __call__(self, request: Request) -> Reply:
         if request.url == _LOGIN_URL:
-            if self._was_sent and not self._recording.get("token_renewed"):
+            if self.was_sent and not self.token_renewed:
                 raise PermissionError("the recorded login failed")
             return Reply(200, secrets.token_hex().encode())
-        status = self._recording.get("resend_status" if self._was_sent else "first_status")
-        self._was_sent = True
+        status = self.resend_status if self.was_sent else self.first_status
+        self.was_sent = True
         if status is None:
             raise ConnectionError("no reply was recorded")
-        return Reply(status, (self._recording["payload"] or "").encode())
+        return Reply(status, (self.payload or "").encode())
 
 
 def _recorded_login(send: Send) -> str:
     return send(Request("POST", _LOGIN_URL)).body.decode()
 
 
-def _recorded_download(recording: dict[str, Any] | None) -> Send:
+def _recorded_download(status: int | None, wait_ms: int | None, content: bytes | None) -> Send:
     def send(request: Request) -> Reply:
-        if recording is None or recording["http_status"] is None:
+        if status is None:
             raise ConnectionError("no reply was recorded")
-        if recording["wait_ms"] > request.timeout * 1000:
+        if wait_ms > request.timeout * 1000:
             raise TimeoutError("the recorded reply came too late")
-        return Reply(recording["http_status"], recording["content"] or b"")
+        return Reply(status, content or b"")
 
     return send

@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 from ledgerloom.operators.keyed import last_per_key, overlay
 from ledgerloom.schemas import FLAG, LONG, schema_of
 from ledgerloom.session import run_together
+from ledgerloom.sources.buckets import read_bucketed, write_bucketed
 from ledgerloom.sources.folder import Folder, Location
 
 # In a change to a keyed table: the flag of a row that removes its key, and the writing version.
@@ -44,11 +45,15 @@ class CommitConflict(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """A table of a store. With a ``key``, added rows replace those of the same key."""
+    """A table of a store. With a ``key``, added rows replace those of the same key.
+
+    ``null_key`` says that null occurs in the key, as a value like any other.
+    """
 
     name: str
     schema: StructType = field(compare=False)
     key: tuple[str, ...] = ()
+    null_key: bool = False
 
 
 class Part(NamedTuple):
@@ -57,6 +62,7 @@ class Part(NamedTuple):
     uri: str
     version: int
     changes: int
+    buckets: int | None = None
 
 
 class Store:
@@ -87,9 +93,13 @@ class Store:
         parts = {name: [Part(**part) for part in row] for name, row in record["tables"].items()}
         return Version(self, number, parts, record["progress"])
 
+    def new_folder(self, table: Table) -> Folder:
+        """An unused folder for rows of a table. No reader sees it until a commit lists it."""
+        return self.folder / table.name / uuid.uuid4().hex
+
     def write(self, table: Table, rows: DataFrame) -> Folder:
-        """Write rows to a new folder, which no reader sees until a commit lists it."""
-        folder = self.folder / table.name / uuid.uuid4().hex
+        """Write rows to a new folder."""
+        folder = self.new_folder(table)
         rows.write.parquet(folder.uri)
         return folder
 
@@ -107,7 +117,8 @@ class Version:
         """A table's rows. A keyed table can also give the ``extra`` column ``WRITTEN_IN``."""
         parts = self.parts.get(table.name, [])
         if table.key and len(parts) > 1:
-            merged = overlay(self._scan(table, parts[:1]), self._net(table, parts[1:]), table.key)
+            base, changes = self._scan(table, parts[:1]), self._net(table, parts[1:])
+            merged = overlay(base, changes, table.key, null_key=table.null_key)
             rows = merged.where(f"{REMOVED} IS NOT TRUE")
         else:
             rows = self._scan(table, parts)
@@ -136,19 +147,34 @@ class Version:
             for table, rows in (tables or {}).items():
                 jobs[table.name] = partial(write, table, rows)
         written = run_together(self.store.spark, list(jobs.values()))
+        return self._published(dict(zip(jobs, written)), progress or {})
+
+    def compact(self, *tables: Table) -> Version:
+        """Rewrite tables in one piece, so that reading them no longer merges any changes."""
+        return self.commit(replace={table: self.read(table) for table in tables})
+
+    def bucket(self, table: Table, buckets: int) -> Version:
+        """Compact a table into ``buckets`` files by key.
 
-        parts = {**self.parts, **dict(zip(jobs, written))}
-        after = Version(self.store, self.number + 1, parts, {**self.progress, **(progress or {})})
+        Merging later changes into it, however many they are, then shuffles only the changes.
+        """
+        folder = self.store.new_folder(table)
+        write_bucketed(self.read(table).to(_stored_schema(table)), folder, table.key, buckets)
+        return self._published({table.name: [Part(folder.uri, self.number + 1, 0, buckets)]}, {})
+
+    def buckets(self, table: Table) -> int | None:
+        """The number of buckets of a table; None if it isn't bucketed."""
+        return self.parts[table.name][0].buckets if table.name in self.parts else None
+
+    def _published(self, written: Mapping[str, list[Part]], progress: Mapping[str, Any]) -> Version:
+        parts = {**self.parts, **written}
+        after = Version(self.store, self.number + 1, parts, {**self.progress, **progress})
         tables = {name: [part._asdict() for part in row] for name, row in parts.items()}
         record = json.dumps({"tables": tables, "progress": after.progress}, indent=1).encode()
         if not self.store.commits.write(_commit_name(after.number), record, replace=False):
             raise CommitConflict(f"{self.store.folder} already has a version {after.number}")
         return after
 
-    def compact(self, *tables: Table) -> Version:
-        """Rewrite tables in one piece, so that reading them no longer merges any changes."""
-        return self.commit(replace={table: self.read(table) for table in tables})
-
     def _replaced(self, table: Table, rows: Rows) -> list[Part]:
         if isinstance(rows, DataFrame):
             kept = rows.where(~F.col(REMOVED)) if REMOVED in rows.columns else rows
@@ -189,6 +215,8 @@ class Version:
         spark, schema = self.store.spark, _stored_schema(table)
         if not parts:
             return spark.range(0).limit(0).to(schema)
+        if parts[0].buckets:
+            return read_bucketed(spark, Folder(parts[0].uri), schema, table.key, parts[0].buckets)
         return spark.read.schema(schema).parquet(*(part.uri for part in parts))
 
 

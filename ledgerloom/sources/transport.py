@@ -7,10 +7,9 @@ import urllib.parse
 import urllib.request
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 TIMEOUT_SECONDS = 30
 
@@ -40,26 +39,25 @@ class Reply(NamedTuple):
 Send = Callable[[Request], Reply]
 
 
-def _without_context(calls: DataFrame) -> DataFrame:
-    return calls.withColumn("context", F.lit(None).cast("string"))
-
-
 @dataclass(frozen=True)
 class Transport:
     """A replaceable way of sending the requests that the rows of a DataFrame stand for.
 
-    ``add_context`` gives each row a ``context`` column, and ``connect`` turns that value into the
-    function that sends the row's requests. Recorded traffic travels in the context, so it is joined
-    to the rows and is never collected or broadcast.
+    ``add_context`` gives each row the columns ``context``, and ``connect`` turns their values into
+    the function that sends the row's requests; for a first login it is called without any. Recorded
+    traffic travels in the context, so it is joined to the rows and is never collected. A task runs
+    up to ``threads`` downloads at a time.
     """
 
-    connect: Callable[[Any], Send]
-    add_context: Callable[[DataFrame], DataFrame] = _without_context
+    connect: Callable[..., Send]
+    threads: int = 1
+    context: tuple[str, ...] = ()
+    add_context: Callable[[DataFrame], DataFrame] = lambda calls: calls
 
     @classmethod
-    def using(cls, send: Send) -> Transport:
+    def using(cls, send: Send, threads: int = 1) -> Transport:
         """A transport that sends every request with one function, which must be picklable."""
-        return cls(lambda context: send)
+        return cls(lambda: send, threads)
 
 
 def send_http(request: Request) -> Reply:
@@ -80,7 +78,8 @@ def send_http(request: Request) -> Reply:
         raise
 
 
-HTTP = Transport.using(send_http)
+# A download mostly waits, so one core can keep several going.
+HTTP = Transport.using(send_http, threads=8)
 
 
 class _Redirects(urllib.request.HTTPRedirectHandler):

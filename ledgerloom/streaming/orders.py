@@ -10,7 +10,7 @@ from ledgerloom.plans import importer
 from ledgerloom.plans.ledger import merge_orders
 from ledgerloom.plans.summary import refresh_summary
 from ledgerloom.sources.folder import Folder, Location
-from ledgerloom.sources.landing import list_snapshots, watch_snapshots
+from ledgerloom.sources.landing import FILES_PER_BATCH, list_snapshots, watch_snapshots
 from ledgerloom.sources.order_api import OrderApi
 from ledgerloom.sources.store import Store
 from ledgerloom.streaming.runner import EVERY_20_SECONDS, Trigger, start_stream, ticks
@@ -44,7 +44,7 @@ def start_loader(
     ledger_location: Location,
     checkpoint: Location,
     trigger: Trigger = EVERY_20_SECONDS,
-    max_files: int | None = None,
+    max_files: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Watch a landing folder and load each new snapshot into the ledger exactly once."""
     folder = Folder.at(spark, landing)

@@ -12,6 +12,7 @@ from ledgerloom.operators.receipts import backlog
 from ledgerloom.plans.collector import Collector
 from ledgerloom.schemas import CUSTOMER_KEY, FLAG, LONG, ORDER_KEY, TEXT, TIME, schema_of
 from ledgerloom.scratch import temporary_table
+from ledgerloom.session import preferring
 from ledgerloom.sources.folder import Location
 from ledgerloom.sources.store import REMOVED, Store, Table, Version
 from ledgerloom.streaming.runner import EVERY_20_SECONDS, Trigger, start_stream, ticks
@@ -25,8 +26,11 @@ BACKLOG = Table(
     "backlog",
     schema_of(customer_code=TEXT, pending_orders=LONG, without_url=LONG, oldest_created_at=TIME),
     key=(CUSTOMER_KEY,),
+    null_key=True,
 )
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def start_collector(
     collector: Collector,
@@ -54,7 +58,8 @@ def start_backlog(
     """Keep each customer's missing receipts current from streams of new orders and registrations.
 
     A registration may come before its order or any time after it, which rules out a stream-stream
-    join with its time bound. Instead both streams feed one aggregate per order.
+    join with its time bound. Instead both streams feed one aggregate per order. Its state is as
+    long as the ledger, so it is kept in RocksDB rather than on the executors' heaps.
     """
     placed = orders.selectExpr(
         ORDER_KEY, CUSTOMER_KEY, "created_at", "coalesce(document_url <> '', false) AS has_link"
@@ -74,7 +79,8 @@ def start_backlog(
         with temporary_table(changed.where(F.isnotnull("has_link")), "backlog") as changed_orders:
             _update_backlog(store.latest(), changed_orders)
 
-    return start_stream(states, update, checkpoint, trigger)
+    with preferring(orders.sparkSession, "spark.sql.streaming.stateStore.providerClass", _ROCKSDB):
+        return start_stream(states, update, checkpoint, trigger)
 
 
 def _update_backlog(stored: Version, changed: DataFrame) -> Version:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.plans.accounting import Layout
+from ledgerloom.plans.layout import Layout
 from ledgerloom.sources.order_api import OrderApi
 from ledgerloom.sources.transport import HTTP, Transport
 from ledgerloom.streaming.orders import start_loader, start_poller, start_summary_upkeep

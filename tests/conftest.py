@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -9,9 +10,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from ledgerloom.plans.accounting import Layout
+from ledgerloom.plans.layout import Layout
 from ledgerloom.session import build_session
 
+# The event log is kept for its task metrics. Query plans would make it much larger.
+_PLAN_EVENTS = ",".join(
+    f"org.apache.spark.sql.execution.ui.SparkListenerSQL{event}"
+    for event in ("ExecutionStart", "AdaptiveExecutionUpdate")
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -19,6 +26,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.eventLog.excludedPatterns": _PLAN_EVENTS,
+        "spark.eventLog.includeTaskMetricsAccumulators": "false",
         "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={derby_log}",
     }
     session = build_session("local[4]", settings)
@@ -56,6 +71,27 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def largest_task(spark: SparkSession) -> Callable[[], int]:
+    """Gives the most rows that one task has read from a shuffle since the test began."""
+    [log] = Path(spark.conf.get("spark.eventLog.dir")).glob("*.inprogress")
+
+    def logged_bytes() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return log.stat().st_size
+
+    start = logged_bytes()
+
+    def measure() -> int:
+        with log.open("rb") as file:
+            file.seek(start)
+            lines = file.read(logged_bytes() - start).split(b"\n")[:-1]
+        tasks = [event["Task Metrics"] for event in map(json.loads, lines) if "Task Metrics" in event]
+        return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+
+    return measure
+
+
 @pytest.fixture
 def trace(tmp_path_factory: pytest.TempPathFactory) -> Path:
     """A file outside the installation in which fake services note the requests they get."""

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import skew
-from ledgerloom.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys, Sequences, with_group_totals
+from ledgerloom.operators.sequences import Sequences
+from ledgerloom.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys, with_group_totals
 from ledgerloom.queries.catalog import QUERIES
 from ledgerloom.schemas import INT, LONG, TEXT, schema_of
 from tests.builders import frame, in_order, values
@@ -46,8 +47,7 @@ def test_neighbours_and_runs_agree_with_a_loop(spark, threshold):
             expected.append((*step[:3], run_no, before and before[3:], after and after[3:]))
 
     steps = frame(spark, STEPS, rows)
-    sequences = Sequences(steps, "key", ["major", "minor"])
-    runs = sequences.with_runs(sequences.without_copies(steps), "value")
+    runs = Sequences(steps, "key", ["major", "minor"]).with_runs(steps, "value")
 
     assert values(runs, "key", "major", "minor", "run_no", "previous", "following") == expected
 
@@ -62,17 +62,16 @@ def test_group_totals_agree_with_a_loop(spark, threshold):
     assert values(totals, "key", "size") == in_order(sizes)
 
 
-def test_a_hot_sequence_is_spread_over_tasks(spark, configure):
+def test_a_hot_sequence_is_spread_over_tasks(spark, configure, largest_task):
     configure(HOT_KEY_ROWS_SETTING, 500)
     configure("spark.sql.shuffle.partitions", 16)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     steps = spark.range(20_000).selectExpr("'hot' AS key", "id * id AS major")
 
-    ranked = Sequences(steps, "key", ["major"]).with_running_count(steps, "rank", F.lit(True))
+    ranked = Sequences(steps, "key", ["major"]).line_up(steps, counts={"rank": F.lit(True)})
 
-    per_task = ranked.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("rank")).collect()
-    assert max(rows for _, rows, _ in per_task) < 5_000
-    assert sum(total for _, _, total in per_task) == 20_000 * 20_001 // 2
+    assert values(ranked, "major", "rank") == [(n * n, n + 1) for n in range(20_000)]
+    assert largest_task() < 5_000
 
 
 def test_only_rows_of_a_measured_small_size_are_marked_for_broadcast(spark, monkeypatch):

@@ -11,7 +11,7 @@ from ledgerloom.sources.store import REMOVED, CommitConflict, Store, Table
 from tests.builders import add_parquet_file, files_below, frame, in_order, values
 
 PAIRS = schema_of(name=TEXT, value=INT)
-KEYED = Table("keyed", PAIRS, key=("name",))
+KEYED = Table("keyed", PAIRS, key=("name",), null_key=True)
 LOG = Table("log", PAIRS)
 
 
