@@ -25,7 +25,13 @@ _SIGNATURES = (
     ("markup", b"<"),
 )
 
-_SCHEME_AND_HOST = r"\A([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/]*)?"
+_LINK_EXTENSION = (
+    r"\A(?:[A-Za-z][A-Za-z0-9+.-]*+:)?+"  # scheme
+    r"(?://[^/?#]*+)?+"  # host
+    r"(?:[^?#]*/)?+"  # folders
+    r"\.*+[^;?#]*"  # file name, whose leading dots don't count
+    r"(\.[^;?#]*)"
+)
 
 
 def link_fault(link: Column) -> Column:
@@ -37,15 +43,15 @@ def link_fault(link: Column) -> Column:
 
 def link_extension(link: Column) -> Column:
     """The extension of the file that a link names, with its dot and case, or the default."""
-    address = F.substring_index(F.substring_index(link, "?", 1), "#", 1)
-    path = F.regexp_replace(address, _SCHEME_AND_HOST, "")
-    file_name = F.substring_index(F.substring_index(path, "/", -1), ";", 1)
-    return _last_suffix(F.ltrim(file_name, F.lit(".")), DEFAULT_EXTENSION)
+    extension = F.nullif(F.regexp_extract(link, _LINK_EXTENSION, 1), F.lit(""))
+    return F.coalesce(extension, F.lit(DEFAULT_EXTENSION))
 
 
 def path_extension(path: Column) -> Column:
     """A stored file's name from its last dot on; empty without a dot."""
-    return _last_suffix(F.substring_index(path, "/", -1), "")
+    file_name = F.substring_index(path, "/", -1)
+    suffix = F.concat(F.lit("."), F.substring_index(file_name, ".", -1))
+    return F.when(file_name.contains("."), suffix).otherwise("")
 
 
 def parent_folder(path: Column) -> Column:
@@ -88,11 +94,6 @@ def content_kind(content: Column) -> Column:
     return kind.otherwise("other")
 
 
-def _last_suffix(file_name: Column, default: str) -> Column:
-    suffix = F.concat(F.lit("."), F.substring_index(file_name, ".", -1))
-    return F.when(file_name.contains("."), suffix).otherwise(default)
-
-
 def _escaped(part: Column) -> Column:
     for character, escape in _PATH_ESCAPES:
         part = F.replace(part, F.lit(character), F.lit(escape))

@@ -88,7 +88,7 @@ def poll_overlaps(snapshots: DataFrame) -> DataFrame:
         .where(F.array_size("orders") > 0)
         .select("snapshot_id", "request_id", "orders")
     )
-    polls = Sequences(snapshots, "request_id", ["snapshot_id"])
+    polls = Sequences(snapshots, "request_id", ["snapshot_id"], distinct=True)
     shared = F.array_size(F.array_intersect("orders", "previous.orders")).cast(LONG)
     return polls.line_up(pages, previous=["snapshot_id", "orders"]).select(
         "snapshot_id",

@@ -65,23 +65,27 @@ def stale_overwrites(batches: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def field_changes(batches: DataFrame, ledger: DataFrame) -> DataFrame:
     """For every ledger column, how often an update filled, erased, altered or kept its value."""
+    code = _EFFECTS.index
     effects = [
-        F.when(F.equal_null(name, f"previous.{name}"), "unchanged")
-        .when(F.isnull(f"previous.{name}"), "filled")
-        .when(F.isnull(name), "erased")
-        .otherwise("altered")
-        .alias(name)
+        F.when(F.equal_null(name, f"previous.{name}"), code("unchanged"))
+        .when(F.isnull(f"previous.{name}"), code("filled"))
+        .when(F.isnull(name), code("erased"))
+        .otherwise(code("altered"))
         for name in LEDGER_VALUES
     ]
+    # Updates follow few patterns, so they are counted by pattern before being split by column.
     updates = writes_with_previous(batches, ledger, LEDGER_VALUES).where(F.isnotnull("previous"))
-    observed = updates.select(*effects).unpivot([], list(LEDGER_VALUES), "column_name", "effect")
+    patterns = updates.groupBy(F.array(*effects).alias("effects")).count()
+    names = F.lit(list(LEDGER_VALUES))
+    by_column = F.explode(F.map_from_arrays(names, "effects")).alias("column_name", "effect")
     # Every column gets its row, even if there is no update at all.
-    columns = batches.sparkSession.tvf.explode(F.lit(list(LEDGER_VALUES))).toDF("column_name")
-    return (
-        observed.unionByName(columns, allowMissingColumns=True)
-        .groupBy("column_name")
-        .agg(*(F.count_if(F.col("effect") == effect).alias(effect) for effect in _EFFECTS))
-    )
+    columns = batches.sparkSession.tvf.explode(names).toDF("column_name")
+    totals = [
+        F.sum(F.when(F.col("effect") == code(effect), F.col("count")).otherwise(0)).alias(effect)
+        for effect in _EFFECTS
+    ]
+    observed = patterns.select(by_column, "count").unionByName(columns, allowMissingColumns=True)
+    return observed.groupBy("column_name").agg(*totals)
 
 
 def status_periods(batches: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -68,7 +68,8 @@ def page_plan(ledger: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     method = "payment_method_id"
     orders = ledger.select(method, (-numeric_id()).alias("age")).where(F.isnotnull("age"))
     ids = orders.groupBy(method, "age").count()
-    ranked = Sequences(orders, method, ["age"]).line_up(ids, counts={"rank": F.lit(True)})
+    histories = Sequences(orders, method, ["age"], distinct=True)
+    ranked = histories.line_up(ids, counts={"rank": F.lit(True)})
     pages = ranked.groupBy(method, F.expr(f"(rank - 1) DIV {page_size} + 1").alias("page_no")).agg(
         (-F.min("age")).alias("highest_id"),
         (-F.max("age")).alias("lowest_id"),

@@ -20,7 +20,7 @@ def with_document(rows: DataFrame, text: str) -> DataFrame:
     two array elements, and counts only if the second one, a fixed mark, is found in its place.
     Repeated member names are legal JSON, so the session is set to accept them; the last one wins.
     """
-    prefer(rows.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true")
+    prefer(rows.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"})
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
     is_whole = F.try_variant_get(DOCUMENT, "$[1]", "string") == _END_MARK
     parsed = with_costly(rows, DOCUMENT, pair)

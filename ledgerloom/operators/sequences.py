@@ -2,7 +2,7 @@
 
 Ordinary keys get a plain window. A hot key's sequence is cut into slices at quantiles of the
 position, and the window runs inside each slice. Only the first and last row of every slice then
-meet in one task, to learn their neighbours and the counts so far. The result is the same either way.
+meet in one task, to learn their neighbours and the counts so far. Both ways give the same result.
 """
 
 from __future__ import annotations
@@ -24,12 +24,13 @@ class Sequences:
 
     Hot keys and their slices are planned from ``rows`` when the object is made. The methods then
     take any frame with the key and position columns, so the plan can come from a cheaper frame.
-    Rows with the same key and position are copies and count once.
+    Rows with the same key and position are copies and count once; ``distinct`` promises none.
     """
 
-    def __init__(self, rows: DataFrame, key: str, order: Sequence[str]):
+    def __init__(self, rows: DataFrame, key: str, order: Sequence[str], *, distinct: bool = False):
         self._key = key
         self._order = tuple(order)
+        self._distinct = distinct
         self._hot = HotKeys.find(rows, key)
         self._cuts = self._find_cuts(rows) if self._hot else []
         self._whole = Window.partitionBy(key).orderBy(*order)
@@ -52,11 +53,12 @@ class Sequences:
             "following": F.lead(F.struct(*(following or self._order))),
         }
         ordinary = rows.where(~self._hot.matches()) if self._hot else rows
-        # Dropping copies this way shares its shuffle and its sort with the windows that follow.
-        position = F.struct(*self._order)
-        is_copy = F.lag(position).over(self._whole).eqNullSafe(position)
-        distinct = ordinary.withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")
-        lined_up = _windowed(distinct, self._whole, neighbours, counts)
+        if not self._distinct:
+            # Dropping copies this way shares its shuffle and its sort with the windows that follow.
+            position = F.struct(*self._order)
+            is_copy = F.lag(position).over(self._whole).eqNullSafe(position)
+            ordinary = ordinary.withColumn("_copy", is_copy).where("NOT _copy").drop("_copy")
+        lined_up = _windowed(ordinary, self._whole, neighbours, counts)
         if not self._hot:
             return lined_up
         return lined_up.unionByName(self._line_up_hot(rows, neighbours, counts))
@@ -78,7 +80,7 @@ class Sequences:
     ) -> DataFrame:
         is_first = F.isnull("previous")
         is_edge = is_first | F.isnull("following")
-        # A slice can't judge its first row, whose predecessor it lacks, so it counts from the second.
+        # A slice lacks the predecessor of its first row, so it counts from the second.
         inside = Window.partitionBy(self._key, "_slice").orderBy(*self._order)
         after_first = {name: condition & ~is_first for name, condition in counts.items()}
         slices = _windowed(self._hot_slices(rows), inside, neighbours, after_first)
@@ -103,13 +105,14 @@ class Sequences:
         return inner.unionByName(edges).drop("_slice", "_is_first")
 
     def _hot_slices(self, rows: DataFrame) -> DataFrame:
-        """The rows of hot keys with their ``_slice``. Copies are dropped before any shuffle."""
-        place = [self._key, *self._order]
-        distinct = last_per_key(rows.where(self._hot.matches()), place, self._order)
+        """The rows of hot keys with their ``_slice``. Each task drops its copies before a shuffle."""
+        rows = rows.where(self._hot.matches())
+        if not self._distinct:
+            rows = last_per_key(rows, [self._key, *self._order], self._order)
         numbering = Bucketizer(
             splits=[-math.inf, *self._cuts, math.inf], inputCol="_position", outputCol="_slice"
         )
-        numbered = numbering.transform(distinct.withColumn("_position", self._position()))
+        numbered = numbering.transform(rows.withColumn("_position", self._position()))
         return numbered.withColumn("_slice", F.col("_slice").cast("int")).drop("_position")
 
     def _position(self) -> Column:

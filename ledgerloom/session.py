@@ -37,22 +37,23 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def prefer(spark: SparkSession, setting: str, value: object) -> None:
-    """Change a setting for the rest of the session, unless its owner has chosen a value."""
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, str(value))
+def prefer(spark: SparkSession, settings: Mapping[str, object]) -> list[str]:
+    """Apply the settings for which the session's owner has chosen no value, and name them."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, str(settings[name]))
+    return unset
 
 
 @contextmanager
-def preferring(spark: SparkSession, setting: str, value: object) -> Iterator[None]:
-    """Like :func:`prefer`, but only for the block. A stream started in it keeps the value."""
-    was_unset = spark.conf.get(setting, None) is None
-    prefer(spark, setting, value)
+def preferring(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Like :func:`prefer`, but only for the block. A stream started in it keeps the values."""
+    applied = prefer(spark, settings)
     try:
         yield
     finally:
-        if was_unset:
-            spark.conf.unset(setting)
+        for name in applied:
+            spark.conf.unset(name)
 
 
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:

@@ -59,7 +59,7 @@ def watch_snapshots(
     landing.create()
     # Left alone, Spark looks each new file up in a task of its own, and reads only a few per task.
     tasks = default_tasks(spark)
-    prefer(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
+    prefer(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
     reader = spark.readStream.options(
         ignoreMissingFiles=True,
         ignoreCorruptFiles=True,

@@ -20,7 +20,7 @@ def recorded_api(polls: DataFrame) -> OrderApi:
     context = ("first_status", "token_renewed", "resend_status", "payload")
 
     def add_context(calls: DataFrame) -> DataFrame:
-        return calls.join(polls.select("poll_id", *context), "poll_id", "left")
+        return calls.join(_bodies(polls, "poll_id", *context), "poll_id", "left")
 
     transport = Transport(_RecordedPoll, context=context, add_context=add_context)
     return OrderApi(_ORDERS_URL, _recorded_login, transport)
@@ -35,11 +35,16 @@ def recorded_hosts(responses: DataFrame, orders: DataFrame) -> Transport:
     hot_links = HotKeys.find(orders, "document_url")
 
     def add_context(calls: DataFrame) -> DataFrame:
-        return look_up(calls, responses.select(*key, *context), key, hot_links)
+        return look_up(calls, _bodies(responses, *key, *context), key, hot_links)
 
     return Transport(_recorded_download, context=context, add_context=add_context)
 
 
+def _bodies(table: DataFrame, *columns: str) -> DataFrame:
+    """Bodies compress so well that the size of their files would tempt Spark to broadcast them."""
+    return table.select(*columns).hint("merge")
+
+
 @dataclass
 class _RecordedPoll:
     """Plays back one poll: its first reply, whether logging in again works, its second reply."""

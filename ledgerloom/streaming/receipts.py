@@ -29,7 +29,12 @@ BACKLOG = Table(
     null_key=True,
 )
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def start_collector(
@@ -79,7 +84,7 @@ def start_backlog(
         with temporary_table(changed.where(F.isnotnull("has_link")), "backlog") as changed_orders:
             _update_backlog(store.latest(), changed_orders)
 
-    with preferring(orders.sparkSession, "spark.sql.streaming.stateStore.providerClass", _ROCKSDB):
+    with preferring(orders.sparkSession, _STATE_ON_DISK):
         return start_stream(states, update, checkpoint, trigger)
 
 

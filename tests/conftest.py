@@ -34,9 +34,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.eventLog.rolling.enabled": "false",
         "spark.eventLog.excludedPatterns": _PLAN_EVENTS,
         "spark.eventLog.includeTaskMetricsAccumulators": "false",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={derby_log}",
+        "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.stream.error.file={derby_log}",
     }
-    session = build_session("local[4]", settings)
+    # As on a cluster, a failed task is tried again.
+    session = build_session("local[4,3]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

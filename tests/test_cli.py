@@ -3,8 +3,11 @@
 import pytest
 
 from ledgerloom.cli import main
+from ledgerloom.plans.audits import REPORTS
+from ledgerloom.plans.ledger import start_ledger
 from ledgerloom.schemas import BATCHES, LEDGER
-from tests.builders import add_parquet_file, land, order, values, write
+from tests.builders import add_parquet_file, frame, land, order, values, write
+from tests.fakes import document_hosts
 
 
 def call(*arguments):
@@ -19,7 +22,7 @@ def test_an_installation_from_start_to_report(spark, tmp_path, capsys):
 
     call("init", home, "--ledger", tmp_path / "ledger")
     call("merge", home, "--batches", tmp_path / "batches")
-    call("compact", home)
+    call("compact", home, "--buckets", 2)
     call("run", home, "--output", tmp_path / "report")
     call("show", home, "attempts")
 
@@ -29,6 +32,29 @@ def test_an_installation_from_start_to_report(spark, tmp_path, capsys):
     assert capsys.readouterr().out.count("missing_url") == 3
 
 
+def test_reports_on_an_installation(spark, layout, trace, tmp_path):
+    links = {"1": "http://h/same", "2": "http://h/same", "3": None}
+    orders = [order(key, transaction_id="t", document_url=link) for key, link in links.items()]
+    start_ledger(spark, layout.ledger, frame(spark, LEDGER, orders))
+    call("summarize", tmp_path)
+    layout.collector(spark, document_hosts({"http://h/same": b"x"}, trace)).run_cycle()
+
+    for name in REPORTS:
+        call("report", tmp_path, name, "--output", tmp_path / name)
+
+    assert {name: spark.read.parquet(str(tmp_path / name)).count() for name in REPORTS} == {
+        "settlement": 1,
+        "shared_transactions": 1,
+        "summary_drift": 0,
+        "receipt_coverage": 1,
+        "receipt_checksums": 2,
+        "damaged_receipts": 0,
+        "misfiled_receipts": 0,
+        "duplicate_receipts": 2,
+        "failure_episodes": 1,
+    }
+
+
 def test_a_query_by_name(spark, data_root, capsys):
     call("query", "receipt_content_check", data_root / "sf0.001")
     assert "content_kind" in capsys.readouterr().out

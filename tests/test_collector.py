@@ -2,13 +2,18 @@
 
 import hashlib
 import logging
+import os
+from pathlib import Path
 
 import pytest
 
+from ledgerloom.plans import audits
 from ledgerloom.plans.collector import ATTEMPTS, FAILURES, REGISTRY, start_receipts
 from ledgerloom.plans.ledger import delete_orders, merge_orders, start_ledger
+from ledgerloom.plans.repair import repair_receipts
 from ledgerloom.schemas import BATCHES, DELETES, LEDGER
 from ledgerloom.sources.store import Version
+from ledgerloom.sources.transport import Reply, Transport
 from tests.builders import day, files_below, frame, keys, order, registration, values, write
 from tests.fakes import document_hosts, traced
 
@@ -120,3 +125,57 @@ def test_a_crash_between_filing_and_registering_is_repaired(spark, layout, cycle
 
     assert files_below(layout.receipt_files) == {"A_receipts/1_receipt.dat": b"second"}
     assert values(state.read(REGISTRY), "md5_hash") == [(hashlib.md5(b"second").hexdigest(),)]
+
+
+def test_a_worker_that_dies_mid_cycle_costs_and_doubles_nothing(spark, layout, trace):
+    def send(request):
+        if request.url.endswith("/37") and not trace.exists():
+            trace.touch()
+            os._exit(1)
+        return Reply(200, request.url.encode())
+
+    orders = [linked(str(number), f"http://h/{number}") for number in range(60)]
+    start_ledger(spark, layout.ledger, frame(spark, LEDGER, orders))
+
+    state = layout.collector(spark, Transport.using(send)).run_cycle(day(9))
+
+    assert trace.exists()
+    assert values(state.read(REGISTRY), "partner_order_id") == sorted((str(n),) for n in range(60))
+    assert set(values(audits.receipt_checksums(spark, layout), "verdict")) == {("ok",)}
+
+
+def test_a_damaged_receipt_is_restored_only_with_its_registered_bytes(spark, layout, trace, cycle):
+    names = ("altered", "changed", "dead", "intact", "lost")
+    start_ledger(spark, layout.ledger, frame(spark, LEDGER, [linked(n, f"http://{n}") for n in names]))
+    answers = {f"http://{name}": name.encode() for name in names}
+    cycle(answers)
+    files = {name: Path(f"{layout.receipt_files}/A_receipts/{name}_receipt.dat") for name in names}
+    for name in ("altered", "changed", "dead"):
+        files[name].write_bytes(b"made-up damage")
+    files["lost"].unlink()
+    hosts = document_hosts({**answers, "http://changed": b"new", "http://dead": 404}, trace)
+
+    report = repair_receipts(audits.damaged_receipts(spark, layout), layout.receipt_files, hosts)
+
+    assert values(report, "partner_order_id", "damage", "outcome") == [
+        ("altered", "mismatch", "restored"),
+        ("changed", "mismatch", "changed_at_host"),
+        ("dead", "mismatch", "http_error"),
+        ("lost", "missing", "restored"),
+    ]
+    assert files["changed"].read_bytes() == b"made-up damage"
+    still_damaged = values(audits.damaged_receipts(spark, layout), "partner_order_id")
+    assert still_damaged == [("changed",), ("dead",)]
+
+
+def test_a_repair_never_follows_the_registry_out_of_the_base_folder(spark, layout, trace, tmp_path):
+    start_ledger(spark, layout.ledger, frame(spark, LEDGER, [linked("1", "http://h/1")]))
+    paths = [f"{tmp_path}/outside", f"{layout.receipt_files}/../outside"]
+    claims = [registration("1", receipt_path=p, md5_hash=hashlib.md5().hexdigest()) for p in paths]
+    start_receipts(spark, layout.receipts, frame(spark, REGISTRY.schema, claims))
+    hosts = document_hosts({"http://h/1": b""}, trace)
+
+    report = repair_receipts(audits.damaged_receipts(spark, layout), layout.receipt_files, hosts)
+
+    assert values(report, "outcome") == [("unwritable",)] * 2
+    assert not (tmp_path / "outside").exists()

@@ -2,6 +2,7 @@
 
 import json
 import logging
+from dataclasses import replace
 
 from ledgerloom.plans import importer
 from ledgerloom.plans.importer import BAD_RECORDS, LOADS, POLLS, QUARANTINE
@@ -63,6 +64,21 @@ def test_a_token_is_kept_until_it_is_refused(spark, layout, trace):
     assert tokens[0].startswith(f"Bearer {TOKEN_PREFIX}")
 
 
+def test_one_login_serves_all_tasks_and_runs_until_it_is_refused(spark, layout, trace, tmp_path):
+    answers = {**dict.fromkeys("abcdefgh", [(200, b"[]")]), "expired": [(401, b""), (200, b"[]")]}
+    api = replace(order_api(answers, trace), connections=4)
+
+    def tokens_of_run(number, bodies):
+        earlier = len(traced(trace))
+        importer.poll_api(spark, polls(spark, *bodies), api, layout.landing, tmp_path / str(number))
+        return [line.split("|")[1] for line in traced(trace)[earlier:]]
+
+    [first] = set(tokens_of_run(1, "abcdefgh"))
+    assert tokens_of_run(2, ["expired"])[0] == first
+    [second] = set(tokens_of_run(3, "abcdefgh"))
+    assert second != first
+
+
 def test_landed_text_is_readable_and_equal_in_value(spark, layout, trace):
     document = ["Клиент 😀", "\\u0416", '"\n\x01', "\ud800"]
 
@@ -119,6 +135,7 @@ def test_an_unreadable_file_is_tried_again(spark, layout):
 
     assert statuses(ledger) == [("a", None)]
     assert values(ledger.read(LOADS), "snapshot_id", "accepted") == [(1, True)]
+    assert ledger.read(QUARANTINE).isEmpty()
 
 
 def test_an_absent_landing_folder_loads_nothing(spark, layout):
@@ -135,3 +152,20 @@ def test_a_lenient_load_sets_only_bad_records_aside(spark, layout):
     assert flagged == [("a", 1, False), ("b", None, True)]
     record = '{"order_id":"a","order_status":"x"}'
     assert values(ledger.read(BAD_RECORDS)) == [(2, 0, "a", "order_status", record)]
+
+
+def test_a_replay_brings_back_lost_orders_but_undoes_no_later_record(spark, layout):
+    def records(status, *keys):
+        return [{"order_id": key, "order_status": status} for key in keys]
+
+    land(layout.landing, 1, records(1, "before"))
+    land(layout.landing, 2, [*records(2, "before", "only", "after"), 5])
+    land(layout.landing, 3, records(3, "after"))
+    land(layout.landing, 4, b"<html>")
+    importer.load_landing(spark, layout.landing, layout.ledger)
+
+    for _ in range(2):
+        ledger = importer.replay_quarantine(spark, layout.ledger)
+        assert statuses(ledger) == [("after", 3), ("before", 2), ("only", 2)]
+        assert values(ledger.read(QUARANTINE), "snapshot_id") == [(4,)]
+        assert values(ledger.read(BAD_RECORDS), "snapshot_id", "pos") == [(2, 3)]

@@ -74,6 +74,21 @@ def test_a_hot_sequence_is_spread_over_tasks(spark, configure, largest_task):
     assert largest_task() < 5_000
 
 
+def test_a_hot_key_is_looked_up_in_many_tasks(spark, configure, largest_task):
+    configure(HOT_KEY_ROWS_SETTING, 500)
+    configure("spark.sql.shuffle.partitions", 16)
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = spark.range(20_000).selectExpr("id", "IF(id < 100, id, 7) AS key")
+    table = spark.range(50).selectExpr("id AS key", "-id AS value")
+
+    found = skew.look_up(rows, table, ["key"], HotKeys.find(rows, "key"))
+
+    expected = [(n, -n if n < 50 else None if n < 100 else -7) for n in range(20_000)]
+    assert values(found, "id", "value") == expected
+    assert largest_task() < 5_000
+
+
 def test_only_rows_of_a_measured_small_size_are_marked_for_broadcast(spark, monkeypatch):
     rows = spark.range(100)
     assert skew.broadcast_if_small(rows) is not rows
@@ -87,8 +102,10 @@ def test_only_rows_of_a_measured_small_size_are_marked_for_broadcast(spark, monk
         "backfill_page_plan",
         "duplicate_receipts",
         "failure_episodes",
+        "misfiled_receipts",
         "order_status_history",
         "poll_overlap_gaps",
+        "receipt_fetch",
         "rejected_order_losses",
         "stale_overwrites",
         "stream_failure_alerts",

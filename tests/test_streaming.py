@@ -1,6 +1,7 @@
 """Streams give the same result however their input is cut, ordered, stopped or replayed."""
 
 import json
+import os
 import random
 import time
 from pathlib import Path
@@ -72,6 +73,17 @@ def test_the_loader_takes_late_files_and_loads_none_twice(spark, run, data_dir):
     assert_matches_sql(read_ledger(spark, run.at.ledger), streams_sql.STREAM_ORDER_UPSERT, data_dir)
 
 
+def test_the_loader_takes_a_restored_file_however_old_it_is(spark, layout):
+    for snapshot_id, modified in ((2, time.time()), (1, 1e9)):
+        path = land(layout.landing, snapshot_id, [{"order_id": snapshot_id}])
+        os.utime(path, (modified, modified))
+        orders.start_loader(
+            spark, layout.landing, layout.ledger, layout.checkpoints, UNTIL_DRAINED
+        ).awaitTermination()
+
+    assert values(read_ledger(spark, layout.ledger), "partner_order_id") == [("1",), ("2",)]
+
+
 def test_bookkeeping_survives_a_crash_between_its_writes(spark, run, inbox, data_dir, monkeypatch):
     def drain():
         batches, at = inbox.stream("order_batches", max_files=1), run.at
