@@ -44,7 +44,7 @@ def init(spark: SparkSession, args: Namespace) -> None:
 def sync(spark: SparkSession, args: Namespace) -> None:
     """Poll the order API once and load the answers into the ledger."""
     at, polls = _layout(spark, args), importer.number_polls(_requests(spark, args))
-    importer.sync_orders(spark, polls, _order_api(), at.landing, at.poll_log, at.ledger)
+    importer.sync_orders(spark, polls, _order_api(args), at.landing, at.poll_log, at.ledger)
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
@@ -92,7 +92,7 @@ def serve(spark: SparkSession, args: Namespace) -> None:
     """Poll, load, summarize and collect side by side until stopped."""
     trigger = {"processingTime": f"{args.interval} seconds"}
     at, requests = _layout(spark, args), _requests(spark, args)
-    with OrderService(at, requests, _order_api(), trigger=trigger) as service:
+    with OrderService(at, requests, _order_api(args), trigger=trigger) as service:
         service.start()
         service.wait()
 
@@ -149,6 +149,9 @@ def _parser() -> argparse.ArgumentParser:
     polling.add_argument(
         "--payment-method", action="append", default=[], help="also poll this method; repeatable"
     )
+    polling.add_argument(
+        "--header", nargs=2, action="append", default=[], help="a name and a value; repeatable"
+    )
     polling.add_argument("--requests", help="JSON lines of request_id and body, to send instead")
 
     def add(command: Command, *shared: argparse.ArgumentParser) -> Callable[..., object]:
@@ -203,13 +206,13 @@ def _requests(spark: SparkSession, args: Namespace) -> DataFrame:
     return newest_page_requests(spark, args.payment_method)
 
 
-def _order_api() -> OrderApi:
+def _order_api(args: Namespace) -> OrderApi:
     names = [f"LEDGERLOOM_{name}" for name in ("API_URL", "LOGIN_URL", "API_USER", "API_PASSWORD")]
     missing = [name for name in names if not os.environ.get(name)]
     if missing:
         raise SystemExit(f"set {', '.join(missing)} in the environment")
     url, *login = (os.environ[name] for name in names)
-    return OrderApi(url, PasswordLogin(*login))
+    return OrderApi(url, PasswordLogin(*login), headers=dict(args.header))
 
 
 def _database() -> Database:

@@ -15,7 +15,7 @@ from ledgerloom.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of the edges ``(node, other)`` with its ``root``: its component's least node."""
+    """Each ``node`` of the edges ``(node, other)`` with its component's least node, ``root``."""
     oriented = edges.where("node <> other").selectExpr(
         "greatest(node, other) AS node", "least(node, other) AS other"
     )

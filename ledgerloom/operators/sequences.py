@@ -105,7 +105,7 @@ class Sequences:
         return inner.unionByName(edges).drop("_slice", "_is_first")
 
     def _hot_slices(self, rows: DataFrame) -> DataFrame:
-        """The rows of hot keys with their ``_slice``. Each task drops its copies before a shuffle."""
+        """The rows of hot keys with their ``_slice``. Tasks drop their copies before a shuffle."""
         rows = rows.where(self._hot.matches())
         if not self._distinct:
             rows = last_per_key(rows, [self._key, *self._order], self._order)

@@ -97,6 +97,6 @@ def merger() -> Column:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark ``rows`` for broadcast if their measured size allows it, else leave them to a shuffle."""
+    """Mark ``rows`` for broadcast if their measured size allows, else leave them to a shuffle."""
     size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     return F.broadcast(rows) if (size or 0) <= MAX_BROADCAST_BYTES else rows

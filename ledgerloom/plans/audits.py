@@ -8,7 +8,7 @@ from ledgerloom.operators import customers, failures, receipt_audit, receipts, r
 from ledgerloom.plans.layout import Layout
 from ledgerloom.plans.summary import read_books
 from ledgerloom.schemas import ORDER_KEY
-from ledgerloom.sources.documents import read_receipt_folder
+from ledgerloom.sources.documents import read_receipt_folder, read_registered_receipts
 
 
 def settlement(spark: SparkSession, at: Layout) -> DataFrame:
@@ -40,8 +40,8 @@ def receipt_checksums(spark: SparkSession, at: Layout) -> DataFrame:
 
 def damaged_receipts(spark: SparkSession, at: Layout) -> DataFrame:
     """Orders whose registered receipt is missing, unreadable or altered."""
-    files = read_receipt_folder(spark, at.receipt_files)
     registry, orders = at.read(spark, "registry"), at.read(spark, "orders")
+    files = read_registered_receipts(registry, at.receipt_files)
     return receipt_audit.damaged_receipts(files, registry, orders)
 
 

@@ -105,11 +105,12 @@ class Collector:
 
         now = now or datetime.now().replace(microsecond=0)
         folder = self._attempt(state.store, self._work(state, ledger), cycle_no, now)
-        attempts = self._read_attempts(folder.uri)
+        path = state.store.path_of(folder)
+        attempts = self._read_attempts(path)
         moves = attempts.where(F.col("label").isin(*failures.STATE_CHANGES))
         cycle = {
             "cycle_no": cycle_no,
-            "attempts": folder.uri,
+            "attempts": path,
             "ledger_version": ledger.number,
             "own_version": state.number + 1,
         }
@@ -169,8 +170,9 @@ class Collector:
                 log.log(_LOG_LEVELS[name], "cycle %d: %s for %d orders", cycle_no, name, orders)
         return folder
 
-    def _read_attempts(self, uri: str) -> DataFrame:
-        return self.spark.read.schema(ATTEMPTS.schema).parquet(uri)
+    def _read_attempts(self, path: str) -> DataFrame:
+        folder = Store(self.spark, self.receipts_location).folder_at(path)
+        return self.spark.read.schema(ATTEMPTS.schema).parquet(folder.uri)
 
 
 def download_documents(

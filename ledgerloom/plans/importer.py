@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators import feed
 from ledgerloom.operators.feed_audit import load_counts
 from ledgerloom.operators.skew import broadcast_if_small
-from ledgerloom.plans.ledger import ORDERS, ledger_changes
+from ledgerloom.plans.ledger import ORDERS, commit_batches
 from ledgerloom.plans.totals import Totals
 from ledgerloom.schemas import FLAG, INT, LEDGER_COLUMNS, LONG, TEXT, schema_of
 from ledgerloom.scratch import temporary_table
@@ -143,13 +143,12 @@ def load_snapshots(ledger: Version, snapshots: DataFrame, *, lenient: bool = Fal
     with temporary_table(inspection, "inspection") as inspected:
         orders = feed.good_orders(inspected).withColumnRenamed("snapshot_id", "batch_id")
         tables = {
-            ORDERS: ledger_changes(ledger, orders),
             LOADS: totals.of(load_counts(inspected, ledger.read(ORDERS))),
             QUARANTINE: _quarantine_changes(ledger, inspected),
         }
         if lenient:
             tables[BAD_RECORDS] = feed.bad_records(inspected)
-        loaded = ledger.commit(add=tables)
+        loaded = commit_batches(ledger, orders, together_with=tables)
     log.info(
         "%(accepted)d snapshots loaded, %(rejected)d rejected; "
         "%(added)d orders added, %(updated)d updated",

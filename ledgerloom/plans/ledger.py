@@ -7,6 +7,8 @@ the ledger still ends up the same. All feeds of a ledger must share one ascendin
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from ledgerloom.sources.store import REMOVED, Rows, Store, Table, Version
 ORDERS = Table("orders", schema_of(LEDGER, batch_id=LONG, pos=INT), key=(ORDER_KEY,))
 FINISHED_BATCHES = Table("finished_batches", schema_of(batch_id=LONG))
 
+_HIGHEST_BATCH = "highest_batch_id"
+
 
 def start_ledger(spark: SparkSession, location: Location, orders: Rows) -> Version:
     """Make ``orders`` the whole ledger. Parquet files are used where they are, not copied."""
@@ -38,8 +42,7 @@ def merge_orders(
     spark: SparkSession, location: Location, batches: DataFrame, deletes: DataFrame | None = None
 ) -> Version:
     """Insert, overwrite and, given ``deletes``, remove orders, all in one commit."""
-    ledger = Store(spark, location).latest()
-    return ledger.commit(add={ORDERS: ledger_changes(ledger, batches, deletes)})
+    return commit_batches(Store(spark, location).latest(), batches, deletes)
 
 
 def delete_orders(spark: SparkSession, location: Location, deletes: DataFrame) -> Version:
@@ -52,27 +55,36 @@ def load_batches(spark: SparkSession, location: Location, batches: DataFrame) ->
     """Merge the whole batches that aren't finished, and note them as such in the same commit."""
     ledger = Store(spark, location).latest()
     unfinished = batches.join(ledger.read(FINISHED_BATCHES), "batch_id", "left_anti")
-    return ledger.commit(
-        add={
-            ORDERS: ledger_changes(ledger, unfinished),
-            FINISHED_BATCHES: unfinished.select("batch_id").distinct(),
-        }
-    )
+    finished = {FINISHED_BATCHES: unfinished.select("batch_id").distinct()}
+    return commit_batches(ledger, unfinished, together_with=finished)
+
 
+def commit_batches(
+    ledger: Version,
+    batches: DataFrame,
+    deletes: DataFrame | None = None,
+    together_with: Mapping[Table, Rows] | None = None,
+) -> Version:
+    """Write one row for each order that the batches and deletions change, and other tables' rows.
 
-def ledger_changes(
-    ledger: Version, batches: DataFrame, deletes: DataFrame | None = None
-) -> DataFrame:
-    """One row for each order that the batches and deletions change in this version."""
+    Stored orders are looked at only if a batch is late, that is, not above every earlier one.
+    """
     changes = last_writes(batches).withColumn(REMOVED, F.lit(False))
     if deletes is not None:
         changes = net_changes(changes, deletes, REMOVED)
-    # Unless the feed is late this finds no order, and Parquet statistics skip nearly all of them.
-    written_since = F.col("batch_id") >= batches.agg(F.min("batch_id")).scalar()
-    stored = (
-        ledger.read(ORDERS)
-        .where(written_since)
-        .select(F.col(ORDER_KEY).alias("stored_key"), F.struct(*BATCH_ORDER).alias("stored_place"))
+    batch_id, before = F.col("batch_id"), F.lit(ledger.progress.get(_HIGHEST_BATCH)).cast(LONG)
+    first_late, highest = batches.agg(
+        F.min(F.when(batch_id <= before, batch_id)), F.greatest(F.max(batch_id), before)
+    ).first()
+    if first_late is not None:
+        changes = _without_outdated(changes, ledger.read(ORDERS).where(batch_id >= first_late))
+    tables = {ORDERS: changes, **(together_with or {})}
+    return ledger.commit(add=tables, progress={_HIGHEST_BATCH: highest})
+
+
+def _without_outdated(changes: DataFrame, written_since: DataFrame) -> DataFrame:
+    stored = written_since.select(
+        F.col(ORDER_KEY).alias("stored_key"), F.struct(*BATCH_ORDER).alias("stored_place")
     )
     place, stored_place = F.struct(*BATCH_ORDER), F.col("stored_place")
     is_late = F.isnotnull("batch_id") & (place < stored_place)

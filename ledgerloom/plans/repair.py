@@ -1,8 +1,8 @@
 """Repairing the receipt folder.
 
 The collector never looks at a receipt again once it is registered. This job downloads the receipts
-that have since been lost or damaged, and puts one back only if it is byte for byte the document that
-was registered. So the registry stays true, and running the job again does no harm.
+that have since been lost or damaged, and puts one back only if it is byte for byte the document
+that was registered. So the registry stays true, and running the job again does no harm.
 """
 
 from __future__ import annotations

@@ -55,7 +55,8 @@ EXTENSION = r"""
 
 RECEIPT_FOLDER = r"""
     '/data/receipts/'
-    || replace(replace(replace(coalesce(customer_code, 'None'), '%', '%25'), '/', '%2F'), '\', '%5C')
+    || replace(replace(replace(
+        coalesce(customer_code, 'None'), '%', '%25'), '/', '%2F'), '\', '%5C')
     || '_receipts'
 """
 

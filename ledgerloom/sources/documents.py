@@ -95,7 +95,20 @@ def restore_receipts(fetched: DataFrame, base: Folder, registered_base: str) ->
 def read_receipt_folder(spark: SparkSession, location: Location) -> DataFrame:
     """The ``receipt_path`` and ``content`` of every file below a folder, whatever its name."""
     base = Folder.at(spark, location)
-    files = read_files(list_files(spark, base), base)
+    return _as_receipts(read_files(list_files(spark, base), base), base)
+
+
+def read_registered_receipts(registry: DataFrame, location: Location) -> DataFrame:
+    """Like :func:`read_receipt_folder` for just the files that the registry names.
+
+    No folder is listed, so the files of a very large customer are found in parallel too.
+    """
+    base = Folder.at(registry.sparkSession, location)
+    names = registry.select(path_below(F.col("receipt_path"), str(base)).alias("name"))
+    return _as_receipts(read_files(names.dropna().distinct(), base).where("found"), base)
+
+
+def _as_receipts(files: DataFrame, base: Folder) -> DataFrame:
     return files.select(F.concat(F.lit(f"{base}/"), "name").alias("receipt_path"), "content")
 
 

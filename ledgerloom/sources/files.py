@@ -19,7 +19,7 @@ ANY_AGE = "36500d"
 _ENTRIES = schema_of(name=TEXT, is_folder=FLAG, size=LONG)
 _ENTRIES_PER_BATCH = 10_000
 
-# A storage service takes far longer to answer than a disk, so a task works on several files at once.
+# A storage service answers far more slowly than a disk, so a task works on several files at once.
 _REMOTE_THREADS = 16
 
 
@@ -48,15 +48,15 @@ def list_files(spark: SparkSession, folder: Folder) -> DataFrame:
 
 
 def read_files(listed: DataFrame, folder: Folder) -> DataFrame:
-    """Add the ``content`` of the file ``name``; null if it has gone or can't be read."""
+    """Add whether the file ``name`` was ``found``, and its ``content`` if it could be read."""
 
-    def read(name: str) -> tuple[bytes | None]:
+    def read(name: str) -> tuple[bool, bytes | None]:
         try:
-            return (folder.read(name),)
-        except OSError:
-            return (None,)
+            return True, folder.read(name)
+        except OSError as error:
+            return not isinstance(error, FileNotFoundError), None
 
-    files, result = spread(listed, ["name"]), schema_of(content=BYTES)
+    files, result = spread(listed, ["name"]), schema_of(found=FLAG, content=BYTES)
     return call_per_row(files, lambda: read, ["name"], result, threads=_threads(folder))
 
 

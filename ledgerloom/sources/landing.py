@@ -15,8 +15,10 @@ from ledgerloom.sources.calls import default_tasks
 from ledgerloom.sources.files import ANY_AGE, list_files, read_files, write_files
 from ledgerloom.sources.folder import Folder
 
-# Files are dealt to subfolders, so that they can be listed in parallel.
-SUBFOLDERS = 32
+# Each day's files are dealt to new subfolders, which stay small and are listed in parallel. Ids
+# from the poller are times in microseconds.
+SUBFOLDERS_PER_DAY = 32
+_IDS_PER_DAY = 24 * 60 * 60 * 10**6
 
 # A stream works off a backlog in micro-batches of at most this many files.
 FILES_PER_BATCH = 200_000
@@ -26,8 +28,10 @@ _FILE_NAME = r"(?:\A|/)snapshot_(-?\d+)(?:_request_(-?\d+))?\.json\z"
 
 def with_landed_files(snapshots: DataFrame, landing: Folder) -> DataFrame:
     """Write each non-null ``payload`` as a file. The column gives way to ``write_error``."""
+    day = F.floor(F.col("snapshot_id") / _IDS_PER_DAY)
+    subfolder = F.pmod(F.xxhash64("snapshot_id"), SUBFOLDERS_PER_DAY)
     name = F.concat(
-        F.format_string("%02d/snapshot_", F.pmod(F.xxhash64("snapshot_id"), SUBFOLDERS)),
+        F.format_string("day%d-%02d/snapshot_", day, subfolder),
         F.concat_ws("_request_", "snapshot_id", "request_id"),
         F.lit(".json"),
     )

@@ -59,7 +59,7 @@ class Table:
 class Part(NamedTuple):
     """A Parquet folder, the last version in it, and how many changes it holds (0: a full table)."""
 
-    uri: str
+    path: str
     version: int
     changes: int
     buckets: int | None = None
@@ -97,6 +97,14 @@ class Store:
         """An unused folder for rows of a table. No reader sees it until a commit lists it."""
         return self.folder / table.name / uuid.uuid4().hex
 
+    def path_of(self, location: Location) -> str:
+        """How a commit names a folder: relative to the store if inside, so that stores can move."""
+        return Folder.at(self.spark, location).uri.removeprefix(f"{self.folder.uri}/")
+
+    def folder_at(self, path: str) -> Folder:
+        """The inverse of :meth:`path_of`."""
+        return Folder(path) if "://" in path else self.folder / path
+
     def write(self, table: Table, rows: DataFrame) -> Folder:
         """Write rows to a new folder."""
         folder = self.new_folder(table)
@@ -160,7 +168,8 @@ class Version:
         """
         folder = self.store.new_folder(table)
         write_bucketed(self.read(table).to(_stored_schema(table)), folder, table.key, buckets)
-        return self._published({table.name: [Part(folder.uri, self.number + 1, 0, buckets)]}, {})
+        part = Part(self.store.path_of(folder), self.number + 1, 0, buckets)
+        return self._published({table.name: [part]}, {})
 
     def buckets(self, table: Table) -> int | None:
         """The number of buckets of a table; None if it isn't bucketed."""
@@ -179,7 +188,7 @@ class Version:
         if isinstance(rows, DataFrame):
             kept = rows.where(~F.col(REMOVED)) if REMOVED in rows.columns else rows
             rows = self.store.write(table, kept.to(table.schema))
-        return [Part(Folder.at(self.store.spark, rows).uri, self.number + 1, 0)]
+        return [Part(self.store.path_of(rows), self.number + 1, 0)]
 
     def _extended(self, table: Table, rows: Rows) -> list[Part]:
         if table.name not in self.parts:
@@ -189,7 +198,7 @@ class Version:
             rows = rows.withColumns({REMOVED: removed, WRITTEN_IN: F.lit(self.number + 1)})
         if isinstance(rows, DataFrame):
             rows = self.store.write(table, rows.to(_stored_schema(table)))
-        added = Part(Folder.at(self.store.spark, rows).uri, self.number + 1, 1)
+        added = Part(self.store.path_of(rows), self.number + 1, 1)
         return [*self._folded(table), added]
 
     def _folded(self, table: Table) -> list[Part]:
@@ -201,8 +210,8 @@ class Version:
         parts = self.parts[table.name]
         while len(parts) > FOLD_SIZE and parts[-FOLD_SIZE].changes == parts[-1].changes:
             older, newest = parts[:-FOLD_SIZE], parts[-FOLD_SIZE:]
-            folder = self.store.write(table, self._net(table, newest))
-            parts = [*older, Part(folder.uri, newest[-1].version, FOLD_SIZE * newest[-1].changes)]
+            path = self.store.path_of(self.store.write(table, self._net(table, newest)))
+            parts = [*older, Part(path, newest[-1].version, FOLD_SIZE * newest[-1].changes)]
         return parts
 
     def _net(self, table: Table, changes: list[Part]) -> DataFrame:
@@ -215,9 +224,10 @@ class Version:
         spark, schema = self.store.spark, _stored_schema(table)
         if not parts:
             return spark.range(0).limit(0).to(schema)
+        folders = [self.store.folder_at(part.path) for part in parts]
         if parts[0].buckets:
-            return read_bucketed(spark, Folder(parts[0].uri), schema, table.key, parts[0].buckets)
-        return spark.read.schema(schema).parquet(*(part.uri for part in parts))
+            return read_bucketed(spark, folders[0], schema, table.key, parts[0].buckets)
+        return spark.read.schema(schema).parquet(*(folder.uri for folder in folders))
 
 
 def _stored_schema(table: Table) -> StructType:

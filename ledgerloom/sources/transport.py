@@ -7,6 +7,7 @@ import urllib.parse
 import urllib.request
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -60,23 +61,48 @@ class Transport:
         return cls(lambda: send, threads)
 
 
-def send_http(request: Request) -> Reply:
-    """Send a request over the network, following redirects. Only HTTP and HTTPS are spoken."""
-    outgoing = urllib.request.Request(_escaped(request.url), request.body, method=request.method)
-    for name, value in request.headers.items():
-        # A redirect may lead to another host, which must not be given the token.
-        outgoing.add_unredirected_header(name, value)
-    try:
-        with _opener().open(outgoing, timeout=request.timeout) as response:
-            return Reply(response.status, response.read())
-    except urllib.error.HTTPError as response:
-        with response:
-            return Reply(response.code, response.read())
-    except urllib.error.URLError as error:
-        if isinstance(error.reason, TimeoutError):
-            raise error.reason from None
-        raise
+class _HttpSender:
+    """Sends requests over the network, following redirects. Only HTTP and HTTPS are spoken."""
 
+    def __call__(self, request: Request) -> Reply:
+        url = _escaped(request.url)
+        outgoing = urllib.request.Request(url, request.body, method=request.method)
+        for name, value in request.headers.items():
+            # A redirect may lead to another host, which must not be given the token.
+            outgoing.add_unredirected_header(name, value)
+        try:
+            with self._opener.open(outgoing, timeout=request.timeout) as response:
+                return Reply(response.status, response.read())
+        except urllib.error.HTTPError as response:
+            with response:
+                return Reply(response.code, response.read())
+        except urllib.error.URLError as error:
+            if isinstance(error.reason, TimeoutError):
+                raise error.reason from None
+            raise
+
+    @cached_property
+    def _opener(self) -> urllib.request.OpenerDirector:
+        """Made once, as it loads all trusted certificates. It can open neither files nor FTP."""
+        opener = urllib.request.OpenerDirector()
+        for handler in (
+            urllib.request.ProxyHandler,
+            urllib.request.UnknownHandler,
+            urllib.request.HTTPHandler,
+            urllib.request.HTTPSHandler,
+            urllib.request.HTTPDefaultErrorHandler,
+            urllib.request.HTTPErrorProcessor,
+            _Redirects,
+        ):
+            opener.add_handler(handler())
+        return opener
+
+    def __reduce__(self) -> tuple[type, tuple]:
+        """An opener can't be sent to a task, so each task makes its own."""
+        return type(self), ()
+
+
+send_http: Send = _HttpSender()
 
 # A download mostly waits, so one core can keep several going.
 HTTP = Transport.using(send_http, threads=8)
@@ -96,22 +122,6 @@ class _Redirects(urllib.request.HTTPRedirectHandler):
     http_error_301 = http_error_303 = http_error_307 = http_error_308 = http_error_302
 
 
-def _opener() -> urllib.request.OpenerDirector:
-    """Links come from the feed, so the handlers for files and FTP are left out."""
-    opener = urllib.request.OpenerDirector()
-    for handler in (
-        urllib.request.ProxyHandler,
-        urllib.request.UnknownHandler,
-        urllib.request.HTTPHandler,
-        urllib.request.HTTPSHandler,
-        urllib.request.HTTPDefaultErrorHandler,
-        urllib.request.HTTPErrorProcessor,
-        _Redirects,
-    ):
-        opener.add_handler(handler())
-    return opener
-
-
 def _escaped(url: str) -> str:
     """The link with spaces and non-ASCII text escaped, and without its fragment."""
     scheme, host, path, query, _ = urllib.parse.urlsplit(url)

@@ -22,7 +22,9 @@ def day(number: int) -> datetime:
     return datetime(2025, 1, number)
 
 
-def order(key: str, customer: str | None = "A", status: int | None = 1, amount=None, **more) -> dict:
+def order(
+    key: str, customer: str | None = "A", status: int | None = 1, amount=None, **more
+) -> dict:
     return {
         "partner_order_id": key,
         "customer_code": customer,

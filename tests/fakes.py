@@ -42,7 +42,8 @@ def order_api(answers: dict[str, list], trace: Path, logins: int = 99) -> OrderA
             is_known = json.loads(body) == {"user_login": "kim", "user_password": PASSWORD}
             if not is_known or sent.count(body) > logins:
                 return Reply(403, b"")
-            return Reply(200, json.dumps({"access_token": TOKEN_PREFIX + uuid.uuid4().hex}).encode())
+            token = TOKEN_PREFIX + uuid.uuid4().hex
+            return Reply(200, json.dumps({"access_token": token}).encode())
         with trace.open("a") as file:
             file.write(f"{body}|{request.headers['Authorization']}\n")
         return Reply(*answers[body][sent.count(body) - 1])

@@ -99,7 +99,8 @@ def test_only_a_first_failure_is_logged_as_an_error(spark, layout, cycle, caplog
 
 def test_later_cycles_follow_the_ledgers_changes(spark, layout, cycle):
     orders = [linked(key, "http://h/dead") for key in ("deleted", "relinked", "unchanged")]
-    start_ledger(spark, layout.ledger, frame(spark, LEDGER, [*orders, linked("done", "http://h/a")]))
+    orders.append(linked("done", "http://h/a"))
+    start_ledger(spark, layout.ledger, frame(spark, LEDGER, orders))
     cycle({"http://h/a": b"x"})
     changes = [write(1, 0, linked(key, "http://h/a", "B")) for key in ("done", "new", "relinked")]
     merge_orders(spark, layout.ledger, frame(spark, BATCHES, changes))
@@ -146,7 +147,8 @@ def test_a_worker_that_dies_mid_cycle_costs_and_doubles_nothing(spark, layout, t
 
 def test_a_damaged_receipt_is_restored_only_with_its_registered_bytes(spark, layout, trace, cycle):
     names = ("altered", "changed", "dead", "intact", "lost")
-    start_ledger(spark, layout.ledger, frame(spark, LEDGER, [linked(n, f"http://{n}") for n in names]))
+    orders = [linked(name, f"http://{name}") for name in names]
+    start_ledger(spark, layout.ledger, frame(spark, LEDGER, orders))
     answers = {f"http://{name}": name.encode() for name in names}
     cycle(answers)
     files = {name: Path(f"{layout.receipt_files}/A_receipts/{name}_receipt.dat") for name in names}

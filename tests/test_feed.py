@@ -243,7 +243,10 @@ def test_overlaps_skip_snapshots_without_orders(spark):
 
 def test_census_goes_two_levels_deep_and_not_into_arrays(spark):
     partner = {"internal_id": 1, "zone": {"deep": 1}}
-    records = [{"partner": partner, "tags": [{"a": 1}]}, {"partner": {}, "partner.internal_id": None}]
+    records = [
+        {"partner": partner, "tags": [{"a": 1}]},
+        {"partner": {}, "partner.internal_id": None},
+    ]
 
     census = feed_audit.field_census(snapshots(spark, [*records, 5]))
 

@@ -99,7 +99,8 @@ def test_segments_are_near_the_best_clustering_and_can_be_reused(spark, data_roo
     result = analytics.customer_segments(spark, str(data_root / "sf0.01"), str(tmp_path))
 
     rows = result.toPandas()
-    share, paid = rows.completed_orders / rows.total_orders, rows.avgamount.where(rows.avgamount > 0)
+    share = rows.completed_orders / rows.total_orders
+    paid = rows.avgamount.where(rows.avgamount > 0)
     features = pd.concat([np.log(rows.total_orders), share, np.log(paid)], axis=1)
     points = ((features - features.mean()) / features.std(ddof=0)).fillna(0).to_numpy()
     assert set(rows.segment) == set(range(5))

@@ -73,6 +73,17 @@ def test_no_amount_of_changes_shuffles_a_bucketed_ledger(spark, configure, layou
     assert values(orders, "partner_order_id", "customer_code") == expected
 
 
+def test_batches_that_come_in_order_are_merged_without_reading_the_ledger(spark, layout, tmp_path):
+    start_ledger(spark, layout.ledger, tmp_path / "not there yet")
+    for batch_id in (1, 2):
+        batch = frame(spark, BATCHES, [write(batch_id, 0, order("1", status=batch_id))])
+        merge_orders(spark, layout.ledger, batch)
+
+    add_parquet_file(tmp_path / "not there yet", LEDGER, [order("1"), order("2")])
+    orders = read_ledger(spark, layout.ledger)
+    assert values(orders, "partner_order_id", "status") == [("1", 2), ("2", 1)]
+
+
 def test_a_payload_is_parsed_once_and_not_shuffled(spark, data_root, plan):
     snapshots = Dataset(spark, data_root / "sf0.001")["order_snapshots"]
     steps = plan(feed.good_orders(feed.inspect_snapshots(snapshots)))

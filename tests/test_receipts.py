@@ -43,21 +43,24 @@ def test_paths_stay_inside_the_base_and_apart(spark):
 
 def test_verdicts_on_files(spark):
     good = hashlib.md5(b"").hexdigest()
-    contents = {"unregistered": None, "unreadable": None, "unhashed": b"", "ok": b"", "mismatch": b"x"}
+    contents = dict(unregistered=None, unreadable=None, unhashed=b"", ok=b"", mismatch=b"x")
     hashes = {"missing": [good], "unreadable": [None], "unhashed": [None, None]}
     hashes |= {"ok": ["wrong", None, good], "mismatch": [good, None]}
     files = [{"receipt_path": path, "content": content} for path, content in contents.items()]
     rows = [{"receipt_path": path, "md5_hash": md5} for path in hashes for md5 in hashes[path]]
 
-    found = receipt_audit.reconcile(frame(spark, RECEIPT_FILES, files), frame(spark, REGISTRY, rows))
+    found = receipt_audit.reconcile(
+        frame(spark, RECEIPT_FILES, files), frame(spark, REGISTRY, rows)
+    )
 
     expected = [(path, path, len(hashes.get(path, []))) for path in sorted(contents | hashes)]
     assert values(found, "receipt_path", "verdict", "registry_rows") == expected
 
 
 def test_deduplication_keeps_the_newest_row_and_prefers_a_hash(spark):
-    rows = [registration("1", added, md5_hash=md5) for added, md5 in [(1, "a"), (2, None), (2, "c")]]
-    kept = receipts.deduplicate(frame(spark, REGISTRY, [*rows * 2, registration("1", 2, md5_hash="b")]))
+    claims = [(1, "a"), (2, None), (2, "c")] * 2 + [(2, "b")]
+    rows = [registration("1", added, md5_hash=md5) for added, md5 in claims]
+    kept = receipts.deduplicate(frame(spark, REGISTRY, rows))
     assert values(kept, "added_at", "md5_hash", "copies") == [(day(2), "b", 7)]
 
 

@@ -80,6 +80,13 @@ def test_existing_files_are_used_in_place_and_never_changed(spark, store, tmp_pa
     assert files_below(tmp_path / "given") == before
 
 
+def test_a_store_can_be_moved(spark, store, tmp_path):
+    for items in ({"a": 1, "b": 2}, {"a": 3}):
+        store.latest().commit(add={KEYED: pairs(spark, items)})
+    moved = (tmp_path / "store").rename(tmp_path / "elsewhere")
+    assert values(Store(spark, moved).latest().read(KEYED)) == [("a", 3), ("b", 2)]
+
+
 def test_folding_keeps_rows_and_changes_and_bounds_the_parts(spark, store, monkeypatch):
     monkeypatch.setattr(store_module, "FOLD_SIZE", 3)
     choose = random.Random(1)

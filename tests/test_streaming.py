@@ -15,7 +15,7 @@ from ledgerloom.plans.ledger import read_ledger
 from ledgerloom.plans.summary import read_books
 from ledgerloom.queries import streams_sql
 from ledgerloom.queries.rehearsal import Rehearsal
-from ledgerloom.schemas import DOWNLOAD_LOG, FAILURE_SET, REQUESTS
+from ledgerloom.schemas import FAILURE_SET, REQUESTS
 from ledgerloom.sources.dataset import TABLES, Dataset
 from ledgerloom.sources.store import Store
 from ledgerloom.streaming import events, health, orders, receipts

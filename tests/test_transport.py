@@ -2,11 +2,14 @@
 
 import io
 import socket
+from unittest import mock
 
 import pytest
 
+from ledgerloom.sources.documents import fetch_documents
 from ledgerloom.sources.order_api import PasswordLogin
-from ledgerloom.sources.transport import Reply, Request, send_http
+from ledgerloom.sources.transport import Reply, Request, Transport, send_http
+from tests.builders import values
 
 
 class Wire:
@@ -84,6 +87,21 @@ def test_a_timeout_while_connecting_is_a_timeout(wire):
         send_http(Request("GET", "http://docs.example"))
 
 
+def test_a_sender_that_has_been_used_still_works_on_the_executors(spark, wire):
+    answer = reply(200, b"%PDF")
+    wire.replies = [answer]
+    send_http(Request("GET", "http://docs.example"))
+
+    def send_in_task(request):
+        connection = mock.Mock(makefile=lambda _: io.BytesIO(answer))
+        with mock.patch("socket.create_connection", return_value=connection):
+            return send_http(request)
+
+    orders = spark.range(3).selectExpr("concat('http://docs.example/', id) AS document_url")
+    fetched = fetch_documents(orders, Transport.using(send_in_task))
+    assert values(fetched, "outcome", "content") == [("ok", b"%PDF")] * 3
+
+
 def test_secrets_are_left_out_of_reprs():
     request = Request("POST", "http://api.example", {"Authorization": "made-up"}, b"made-up")
     assert "made-up" not in repr([request, PasswordLogin("http://api.example", "kim", "made-up")])
