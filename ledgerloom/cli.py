@@ -10,18 +10,19 @@ from __future__ import annotations
 import argparse
 import logging
 import os
+import signal
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom import schemas
 from ledgerloom.operators.paging import newest_page_requests
 from ledgerloom.plans import accounting, audits, importer, migration, summary
-from ledgerloom.plans.collector import start_receipts
 from ledgerloom.plans.layout import STORED_TABLES, Layout, compact_tables
-from ledgerloom.plans.ledger import merge_orders, start_ledger
+from ledgerloom.plans.ledger import merge_orders
 from ledgerloom.plans.repair import repair_receipts
 from ledgerloom.queries.catalog import QUERIES
 from ledgerloom.session import build_session
@@ -36,9 +37,7 @@ Command = Callable[[SparkSession, Namespace], None]
 def init(spark: SparkSession, args: Namespace) -> None:
     """Start an installation from Parquet tables, which are used in place."""
     at = _layout(spark, args)
-    start_ledger(spark, at.ledger, args.ledger)
-    start_receipts(spark, at.receipts, args.registry, args.failures)
-    summary.build_summary(spark, at.ledger, at.summary)
+    migration.import_from_parquet(spark, at, args.ledger, args.registry, args.failures)
 
 
 def sync(spark: SparkSession, args: Namespace) -> None:
@@ -92,9 +91,12 @@ def serve(spark: SparkSession, args: Namespace) -> None:
     """Poll, load, summarize and collect side by side until stopped."""
     trigger = {"processingTime": f"{args.interval} seconds"}
     at, requests = _layout(spark, args), _requests(spark, args)
+    stop = Event()
+    for request_to_stop in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(request_to_stop, lambda *_: stop.set())
     with OrderService(at, requests, _order_api(args), trigger=trigger) as service:
         service.start()
-        service.wait()
+        service.wait(until=stop)
 
 
 def show(spark: SparkSession, args: Namespace) -> None:

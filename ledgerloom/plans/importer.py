@@ -55,6 +55,8 @@ BAD_RECORDS = Table(
     "bad_records", schema_of(snapshot_id=LONG, pos=INT, order_id=TEXT, faults=TEXT, record=TEXT)
 )
 
+_POLL_FAILURES = ("login_failed", "no_reply", "http_error", "not_json", "unwritable")
+
 
 def number_polls(requests: DataFrame) -> DataFrame:
     """Give each request a new ``poll_id``: the time in microseconds plus its ``request_id``.
@@ -88,15 +90,18 @@ def poll_api(
     landed = with_landed_files(snapshots, Folder.at(spark, landing)).withColumn("outcome", outcome)
     was_refused = (F.col("sends") > 1) | (F.col("final_status") == HTTPStatus.UNAUTHORIZED.value)
     totals = Totals(
-        polls=F.count("*"),
-        landed=F.count_if(F.col("outcome") == "landed"),
         received=F.sum("received"),
         refused=F.count_if(was_refused),
+        **{name: F.count_if(F.col("outcome") == name) for name in ("landed", *_POLL_FAILURES)},
     )
     logged = logged.commit(add={POLLS: totals.of(landed)})
-    log.info("%(landed)d of %(polls)d polls landed, with %(received)d records", totals.values())
-    if totals.values()["refused"]:
+
+    counts = totals.values()
+    if counts["refused"]:
         api.forget_token()
+    for failure in filter(counts.get, _POLL_FAILURES):
+        log.error("%s for %d polls", failure, counts[failure])
+    log.info("%(landed)d polls landed, with %(received)d records", counts)
     return logged
 
 

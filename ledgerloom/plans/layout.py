@@ -52,9 +52,11 @@ class Layout:
         location, table = STORED_TABLES[name]
         return Store(spark, getattr(self, location)).latest().read(table)
 
-    def collector(self, spark: SparkSession, transport: Transport = HTTP) -> Collector:
+    def collector(
+        self, spark: SparkSession, transport: Transport = HTTP, tasks: int | None = None
+    ) -> Collector:
         """The installation's receipt collector."""
-        return Collector(spark, self.ledger, self.receipts, self.receipt_files, transport)
+        return Collector(spark, self.ledger, self.receipts, self.receipt_files, transport, tasks)
 
 
 def compact_tables(spark: SparkSession, layout: Layout, buckets: int | None = None) -> None:

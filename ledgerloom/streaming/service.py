@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from threading import Event
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -38,9 +40,12 @@ class OrderService:
         self.streams: dict[str, StreamingQuery] = {}
 
     def start(self) -> None:
-        """Start all four streams, with polls and collector cycles following the clock."""
+        """Start all four streams, with polls and collector cycles following the clock.
+
+        Downloads get half of the cores, because a task keeps its core while it waits for a host.
+        """
         self.start_orders()
-        self.start_receipts()
+        self.start_receipts(tasks=max(1, self._spark.sparkContext.defaultParallelism // 2))
 
     def start_orders(self, schedule: DataFrame | None = None) -> None:
         """Start poller, loader and summary upkeep. A stream of polls may replace the clock."""
@@ -61,9 +66,9 @@ class OrderService:
             spark, at.ledger, at.summary, at.checkpoints / "summary", trigger
         )
 
-    def start_receipts(self, schedule: DataFrame | None = None) -> None:
+    def start_receipts(self, schedule: DataFrame | None = None, tasks: int | None = None) -> None:
         """Start the receipt collector. A stream of cycle numbers may replace the clock."""
-        collector = self._layout.collector(self._spark, self._transport)
+        collector = self._layout.collector(self._spark, self._transport, tasks)
         checkpoint = self._layout.checkpoints / "collector"
         self.streams["collector"] = start_collector(collector, checkpoint, self._trigger, schedule)
 
@@ -72,10 +77,13 @@ class OrderService:
         for stream in self.streams.values():
             stream.processAllAvailable()
 
-    def wait(self) -> None:
-        """Block until one of the streams ends, and raise its error if it failed."""
-        while not any(stream.awaitTermination(1) for stream in self.streams.values()):
-            continue
+    def wait(self, until: Event) -> None:
+        """Block until the event is set or a stream ends, and raise the error of one that failed."""
+        while not until.wait(1):
+            for stream in self.streams.values():
+                if not stream.isActive:
+                    stream.awaitTermination()
+                    return
 
     def stop(self) -> None:
         """Stop all streams. Work that was cut off is done again at the next start."""

@@ -5,8 +5,8 @@ import pytest
 from ledgerloom.cli import main
 from ledgerloom.plans.audits import REPORTS
 from ledgerloom.plans.ledger import start_ledger
-from ledgerloom.schemas import BATCHES, LEDGER
-from tests.builders import add_parquet_file, frame, land, order, values, write
+from ledgerloom.schemas import BATCHES, FAILURE_SET, LEDGER
+from tests.builders import add_parquet_file, frame, keys, land, order, values, write
 from tests.fakes import document_hosts
 
 
@@ -32,6 +32,19 @@ def test_an_installation_from_start_to_report(spark, tmp_path, capsys):
     assert capsys.readouterr().out.count("missing_url") == 3
 
 
+def test_init_refuses_wrong_tables_and_a_started_installation(spark, layout, tmp_path):
+    add_parquet_file(tmp_path / "keys", FAILURE_SET, keys("1"))
+    add_parquet_file(tmp_path / "orders", LEDGER, [order("1")])
+
+    with pytest.raises(ValueError, match="lacks the columns transaction_id string"):
+        call("init", tmp_path, "--ledger", tmp_path / "keys")
+    assert layout.read(spark, "orders").isEmpty()
+
+    call("init", tmp_path, "--ledger", tmp_path / "orders", "--failures", tmp_path / "keys")
+    with pytest.raises(FileExistsError):
+        call("init", tmp_path, "--ledger", tmp_path / "orders")
+
+
 def test_reports_on_an_installation(spark, layout, trace, tmp_path):
     links = {"1": "http://h/same", "2": "http://h/same", "3": None}
     orders = [order(key, transaction_id="t", document_url=link) for key, link in links.items()]

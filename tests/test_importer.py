@@ -52,7 +52,7 @@ def test_each_poll_has_its_own_outcome(spark, layout, trace, tmp_path):
     assert PASSWORD.encode() not in everything_stored
 
 
-def test_a_token_is_kept_until_it_is_refused(spark, layout, trace):
+def test_a_token_is_kept_until_it_is_refused(spark, layout, trace, caplog):
     answers = {"a": [(200, b"[]")], "b": [(401, b""), (200, b"[]")], "c": [(401, b"")], "d": []}
 
     outcomes = poll(spark, layout, order_api(answers, trace, logins=2), *answers)
@@ -62,6 +62,7 @@ def test_a_token_is_kept_until_it_is_refused(spark, layout, trace):
     assert bodies == ("a", "b", "b", "c")
     assert tokens[0] == tokens[1] != tokens[2] == tokens[3]
     assert tokens[0].startswith(f"Bearer {TOKEN_PREFIX}")
+    assert "login_failed for 2 polls" in caplog.messages
 
 
 def test_one_login_serves_all_tasks_and_runs_until_it_is_refused(spark, layout, trace, tmp_path):
