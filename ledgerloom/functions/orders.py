@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,4 +44,4 @@ def clock_time(moment: datetime) -> Column:
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, sorted and joined by commas; null if none holds."""
     names = [F.when(conditions[name], name) for name in sorted(conditions)]
-    return F.nullif(F.concat_ws(",", *names), F.lit(""))
+    return F.when(reduce(or_, conditions.values()), F.concat_ws(",", *names))

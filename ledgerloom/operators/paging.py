@@ -9,12 +9,11 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.json_values import is_object, is_string, to_text
 from ledgerloom.functions.orders import numeric_id
-from ledgerloom.operators.keyed import join_null_safe
 from ledgerloom.operators.parsing import document_as, with_document
 from ledgerloom.operators.sequences import Sequences
 from ledgerloom.operators.skew import broadcast_if_small, merger
@@ -47,14 +46,19 @@ def select_orders(requests: DataFrame, ledger: DataFrame) -> DataFrame:
     return offered.join(broadcast_if_small(_criteria(requests)), "_selector").drop("_selector")
 
 
-def latest_pages(requests: DataFrame, ledger: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """The page that answers each request, ranked by ``page_pos`` from 1."""
+def latest_pages(
+    requests: DataFrame,
+    ledger: DataFrame,
+    page_size: int = PAGE_SIZE,
+    sort_by: Sequence[Column] = (),
+) -> DataFrame:
+    """Each request's page, ranked by ``sort_by`` and then newest first, as ``page_pos`` from 1."""
     numbered = ledger.withColumn("_id", numeric_id()).where(F.isnotnull("_id"))
     candidates = select_orders(requests, numbered).where("last_id IS NULL OR _id < last_id")
     # Each scan task keeps one page per request, and those are merged in two steps.
     candidates = candidates.select("*", merger())
     for group in (["request_id", "_merger"], ["request_id"]):
-        newest_first = Window.partitionBy(*group).orderBy(F.desc("_id"), ORDER_KEY)
+        newest_first = Window.partitionBy(*group).orderBy(*sort_by, F.desc("_id"), ORDER_KEY)
         ranked = candidates.withColumn("page_pos", F.row_number().over(newest_first))
         candidates = ranked.where(F.col("page_pos") <= page_size)
     return candidates.drop("_id", "_merger")
@@ -70,20 +74,14 @@ def page_plan(ledger: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     ids = orders.groupBy(method, "age").count()
     histories = Sequences(orders, method, ["age"], distinct=True)
     ranked = histories.line_up(ids, counts={"rank": F.lit(True)})
-    pages = ranked.groupBy(method, F.expr(f"(rank - 1) DIV {page_size} + 1").alias("page_no")).agg(
+    # The id before a page's first one is the lowest of the page before.
+    cursor = F.when((F.col("rank") - 1) % page_size == 0, -F.col("previous.age"))
+    return ranked.groupBy(method, F.expr(f"(rank - 1) DIV {page_size} + 1").alias("page_no")).agg(
+        F.coalesce(F.max(cursor), F.lit(NO_CURSOR)).alias("last_id"),
         (-F.min("age")).alias("highest_id"),
         (-F.max("age")).alias("lowest_id"),
         F.sum("count").alias("order_count"),
     )
-    cursors = pages.selectExpr(method, "page_no + 1 AS page_no", "lowest_id AS last_id")
-    return join_null_safe(pages, cursors, [method, "page_no"], "left").select(
-        method,
-        "page_no",
-        F.coalesce("last_id", F.lit(NO_CURSOR)).alias("last_id"),
-        "highest_id",
-        "lowest_id",
-        "order_count",
-    )
 
 
 def _criteria(requests: DataFrame) -> DataFrame:

@@ -71,7 +71,9 @@ def damaged_receipts(files: DataFrame, registry: DataFrame, ledger: DataFrame) -
         .distinct()
     )
     links = ledger.select(ORDER_KEY, "document_url")
-    return claims.join(damage, "receipt_path").join(links, ORDER_KEY)
+    for table, key in ((damage, "receipt_path"), (links, ORDER_KEY)):
+        claims = look_up(claims, table, [key], HotKeys.find(registry, key), "inner")
+    return claims
 
 
 def folder_after_repair(files: DataFrame, filed: DataFrame) -> DataFrame:

@@ -75,17 +75,19 @@ def with_group_totals(rows: DataFrame, hot: HotKeys, totals: Mapping[str, Column
     return rows.where(~hot.matches()).withColumns(windowed).unionByName(joined)
 
 
-def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], hot: HotKeys) -> DataFrame:
-    """Left-join a table that is unique by ``on``, one of which is ``hot.key``.
+def look_up(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], hot: HotKeys, how: str = "left"
+) -> DataFrame:
+    """A ``left`` or ``inner`` join to a table that is unique by ``on``, which includes ``hot.key``.
 
     The rows of a hot key are salted over many tasks, and only its rows of ``table`` are copied.
     """
     if not hot:
-        return rows.join(table, list(on), "left")
+        return rows.join(table, list(on), how)
     salts = F.when(hot.matches(), hot.pieces(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [*on, "_salt"], "left").drop("_salt")
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
 def merger() -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators import customers
 from ledgerloom.plans.ledger import ORDERS, load_batches, orders_in
 from ledgerloom.schemas import CUSTOMER_KEY, SUMMARY
-from ledgerloom.scratch import cached
+from ledgerloom.scratch import temporary_table
 from ledgerloom.sources.folder import Location
 from ledgerloom.sources.store import REMOVED, Rows, Store, Table, Version
 
@@ -60,7 +60,8 @@ def refresh_summary(
         return _rebuilt(summary, ledger)
 
     before, written = orders_in(ledger.store.version(since)), changes.where(~F.col(REMOVED))
-    with cached(customers.affected_customers(before, changes, written)) as affected:
+    touched = customers.affected_customers(before, changes, written)
+    with temporary_table(touched, "customers") as affected:
         rows = customers.resummarize(orders_in(ledger), affected)
         return summary.commit(
             add={CUSTOMERS: rows.withColumn(REMOVED, F.isnull("total_orders"))},

@@ -40,20 +40,6 @@ def temporary_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         filesystem.delete_dir(path)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute and cache ``rows`` for the block, which also tells the planner their true size.
-
-    Parts lost with an executor are computed again, so the rows must come out the same each time.
-    """
-    rows.persist()
-    try:
-        rows.count()
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def _written(rows: DataFrame, folder: Folder) -> DataFrame:
     rows.write.parquet(folder.uri)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)

@@ -21,7 +21,7 @@ from ledgerloom import schemas
 from ledgerloom.operators import failures, history
 from ledgerloom.operators.keyed import last_per_key, overlay
 from ledgerloom.schemas import INT, LONG, MONEY, ORDER_KEY, TEXT, TIME, schema_of
-from ledgerloom.scratch import cached
+from ledgerloom.scratch import temporary_table
 from ledgerloom.sources.folder import Location
 from ledgerloom.sources.store import REMOVED, Store, Table, Version
 from ledgerloom.streaming.runner import EVERY_20_SECONDS, Trigger, start_stream
@@ -59,7 +59,8 @@ class EventLog:
         position = F.struct(*self.order)
         firsts = rows.groupBy(ORDER_KEY).agg(F.min(position).alias("_first"))
         known = log.read(self._states).join(firsts, ORDER_KEY)
-        with cached(known.withColumn("_is_late", F.col("_first") <= position)) as states:
+        judged = known.withColumn("_is_late", F.col("_first") <= position)
+        with temporary_table(judged, "states") as states:
             late = states.where("_is_late").select(ORDER_KEY)
             starts = overlay(opening, states.where("NOT _is_late"), [ORDER_KEY])
             if late.isEmpty():

@@ -9,7 +9,7 @@ from ledgerloom.operators.feed_audit import api_health
 from ledgerloom.schemas import DATE, LONG, TIME, schema_of
 from ledgerloom.sources.folder import Location
 from ledgerloom.sources.store import Store, Table
-from ledgerloom.streaming.runner import EVERY_20_SECONDS, Trigger, start_stream
+from ledgerloom.streaming.runner import EVERY_20_SECONDS, Trigger, start_aggregate
 
 API_HEALTH = Table(
     "api_health",
@@ -36,7 +36,7 @@ def start_health_monitor(
     row per request and day. Totals replace stored totals, so a replayed batch counts nothing twice.
     """
     store = Store(polls.sparkSession, location)
-    return start_stream(
+    return start_aggregate(
         api_health(polls),
         lambda totals: store.latest().commit(add={API_HEALTH: totals}),
         checkpoint,

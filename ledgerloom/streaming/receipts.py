@@ -12,10 +12,15 @@ from ledgerloom.operators.receipts import backlog
 from ledgerloom.plans.collector import Collector
 from ledgerloom.schemas import CUSTOMER_KEY, FLAG, LONG, ORDER_KEY, TEXT, TIME, schema_of
 from ledgerloom.scratch import temporary_table
-from ledgerloom.session import preferring
 from ledgerloom.sources.folder import Location
 from ledgerloom.sources.store import REMOVED, Store, Table, Version
-from ledgerloom.streaming.runner import EVERY_20_SECONDS, Trigger, start_stream, ticks
+from ledgerloom.streaming.runner import (
+    EVERY_20_SECONDS,
+    Trigger,
+    start_aggregate,
+    start_stream,
+    ticks,
+)
 
 PENDING = Table(
     "pending",
@@ -29,13 +34,6 @@ BACKLOG = Table(
     null_key=True,
 )
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def start_collector(
     collector: Collector,
@@ -63,8 +61,7 @@ def start_backlog(
     """Keep each customer's missing receipts current from streams of new orders and registrations.
 
     A registration may come before its order or any time after it, which rules out a stream-stream
-    join with its time bound. Instead both streams feed one aggregate per order. Its state is as
-    long as the ledger, so it is kept in RocksDB rather than on the executors' heaps.
+    join with its time bound. Instead both streams feed one aggregate per order.
     """
     placed = orders.selectExpr(
         ORDER_KEY, CUSTOMER_KEY, "created_at", "coalesce(document_url <> '', false) AS has_link"
@@ -84,8 +81,7 @@ def start_backlog(
         with temporary_table(changed.where(F.isnotnull("has_link")), "backlog") as changed_orders:
             _update_backlog(store.latest(), changed_orders)
 
-    with preferring(orders.sparkSession, _STATE_ON_DISK):
-        return start_stream(states, update, checkpoint, trigger)
+    return start_aggregate(states, update, checkpoint, trigger)
 
 
 def _update_backlog(stored: Version, changed: DataFrame) -> Version:

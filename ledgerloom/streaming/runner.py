@@ -11,6 +11,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerloom.session import preferring
 from ledgerloom.sources.folder import Folder, Location
 
 # When micro-batches run, as arguments of ``DataStreamWriter.trigger``.
@@ -19,6 +20,14 @@ Trigger = Mapping[str, str | bool]
 EVERY_20_SECONDS: Trigger = {"processingTime": "20 seconds"}
 UNTIL_DRAINED: Trigger = {"availableNow": True}
 
+# State can be as long as the ledger, so it is kept in RocksDB rather than on the executors' heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def start_stream(
     stream: DataFrame,
@@ -26,7 +35,7 @@ def start_stream(
     checkpoint: Location,
     trigger: Trigger,
 ) -> StreamingQuery:
-    """Run ``job`` on every micro-batch; of an aggregate it is given the rows that changed."""
+    """Run ``job`` on every micro-batch."""
 
     def run_batch(batch: DataFrame, _batch_id: int) -> None:
         job(batch)
@@ -40,6 +49,22 @@ def start_stream(
     )
 
 
+def start_aggregate(
+    aggregate: DataFrame,
+    job: Callable[[DataFrame], object],
+    checkpoint: Location,
+    trigger: Trigger,
+) -> StreamingQuery:
+    """Run ``job`` on the rows of a streaming aggregate that each micro-batch changes.
+
+    Spark can't adapt the number of state partitions. Unless one is set, there is one per core.
+    """
+    spark = aggregate.sparkSession
+    partitions = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    with preferring(spark, _STATE_ON_DISK | partitions):
+        return start_stream(aggregate, job, checkpoint, trigger)
+
+
 def ticks(spark: SparkSession) -> DataFrame:
     """A stream with one row per trigger, for jobs that must run even when no data arrives."""
     return spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()

@@ -2,6 +2,8 @@
 
 import json
 
+from pyspark.sql import functions as F
+
 from ledgerloom.operators import paging
 from ledgerloom.schemas import LEDGER, REQUESTS
 from tests.builders import frame, order, values
@@ -39,6 +41,12 @@ def test_pages_go_by_number_below_the_cursor(spark):
     assert found == [(1, 1, "d"), (1, 2, "b"), (2, 1, "b"), (2, 2, "c"), (3, 1, "d"), (3, 2, "b")]
 
 
+def test_a_page_can_put_some_orders_first(spark):
+    orders = ledger(spark, ("a", "1", "x"), ("b", "2", "x"), ("c", "3", "y"), ("d", "4", "y"))
+    pages = paging.latest_pages(requests(spark, {}), orders, 3, [F.col("payment_method_id")])
+    assert values(pages, "page_pos", "partner_order_id") == [(1, "b"), (2, "a"), (3, "d")]
+
+
 def test_a_plan_keeps_orders_with_the_same_id_on_one_page(spark):
     rows = [(str(pos), id_, None) for pos, id_ in enumerate(["5", "4", "04", "0", "x"])]
     assert values(paging.page_plan(ledger(spark, *rows, ("z", "3", "")), page_size=2)) == [

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from ledgerloom.operators import feed, ledger
+from ledgerloom.operators import customers, feed, ledger
 from ledgerloom.plans.layout import compact_tables
 from ledgerloom.plans.ledger import merge_orders, read_ledger, start_ledger
 from ledgerloom.queries.catalog import QUERIES
@@ -55,6 +55,21 @@ def test_a_small_batch_does_not_shuffle_the_ledger(
     assert not is_shuffled_before_its_join(plan(result), "order_ledger.parquet")
 
 
+@pytest.mark.parametrize("threshold, first_step", [("10k", "Join"), (-1, "Aggregate")])
+def test_a_refresh_never_shuffles_orders_by_customer(
+    spark, configure, data_root, tmp_path, plan, threshold, first_step
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    add_parquet_file(tmp_path, LEDGER, [order("1")])
+    affected = spark.read.parquet(str(tmp_path)).select("customer_code")
+
+    fresh = customers.resummarize(Dataset(spark, data_root / "sf0.1")["order_ledger"], affected)
+
+    steps = steps_above(plan(fresh), "order_ledger.parquet")
+    assert next(step for step in steps if step not in ("Filter", "Project")).endswith(first_step)
+
+
 def test_no_amount_of_changes_shuffles_a_bucketed_ledger(spark, configure, layout, plan):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     start_ledger(spark, layout.ledger, frame(spark, LEDGER, [order(str(n)) for n in range(20)]))
