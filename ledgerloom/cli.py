@@ -101,7 +101,7 @@ def serve(spark: SparkSession, args: Namespace) -> None:
 
 def show(spark: SparkSession, args: Namespace) -> None:
     """Show or export one of the installation's tables."""
-    _deliver(_layout(spark, args).read(spark, args.table), args)
+    _deliver(_layout(spark, args).read(spark, args.table, args.version), args)
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
@@ -182,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--interval", type=int, default=20, help="seconds between polls and between cycles")
     option = add(show, home, output)
     option("table", choices=STORED_TABLES)
+    option("--version", type=int, help="the number of an earlier commit")
     option = add(report, home, output)
     option("name", choices=audits.REPORTS)
     option = add(compact, home)

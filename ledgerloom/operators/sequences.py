@@ -80,12 +80,13 @@ class Sequences:
     ) -> DataFrame:
         is_first = F.isnull("previous")
         is_edge = is_first | F.isnull("following")
-        # A slice lacks the predecessor of its first row, so it counts from the second.
         inside = Window.partitionBy(self._key, "_slice").orderBy(*self._order)
+        # A slice lacks the predecessor of its first row, so it counts from the second.
         after_first = {name: condition & ~is_first for name, condition in counts.items()}
         slices = _windowed(self._hot_slices(rows), inside, neighbours, after_first)
         slices = materialize(slices.withColumn("_is_first", is_first), "slices")
 
+        # Among the edge rows, a first row adds itself to the count and a last row its whole slice.
         across = {name: F.coalesce(name, row.over(self._whole)) for name, row in neighbours.items()}
         steps = {
             name: F.when(F.col("_is_first") & condition, 1).otherwise(F.col(name))
@@ -95,6 +96,7 @@ class Sequences:
         edges = slices.where(is_edge).withColumns(across).withColumns(totals)
         inner = slices.where(~is_edge)
         if counts:
+            # The other rows count on from the first row of their slice.
             edges = materialize(edges, "slice-edges")
             starts = edges.where("_is_first").select(
                 self._key, "_slice", F.struct(*counts).alias("_start")

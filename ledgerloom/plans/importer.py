@@ -52,19 +52,25 @@ QUARANTINE = Table(
     key=("snapshot_id",),
 )
 BAD_RECORDS = Table(
-    "bad_records", schema_of(snapshot_id=LONG, pos=INT, order_id=TEXT, faults=TEXT, record=TEXT)
+    "bad_records",
+    schema_of(snapshot_id=LONG, pos=INT, order_id=TEXT, faults=TEXT, record=TEXT),
+    key=("snapshot_id", "pos"),
 )
 
 _POLL_FAILURES = ("login_failed", "no_reply", "http_error", "not_json", "unwritable")
+_MAX_REQUEST_ID = 999_999
 
 
 def number_polls(requests: DataFrame) -> DataFrame:
     """Give each request a new ``poll_id``: the time in microseconds plus its ``request_id``.
 
-    Ids taken from the clock ascend from run to run without any stored state, as long as request ids
-    are small numbers.
+    Ids taken from the clock ascend from run to run without any stored state. A large request id
+    would put its snapshot ahead of later ones, so it is refused.
     """
-    return requests.withColumn("poll_id", F.col("request_id") + time.time_ns() // 1000)
+    request_id = F.col("request_id")
+    refusal = F.raise_error(f"request ids must be from 0 to {_MAX_REQUEST_ID}")
+    offset = F.when(request_id.between(0, _MAX_REQUEST_ID), request_id).otherwise(refusal)
+    return requests.withColumn("poll_id", offset + time.time_ns() // 1000)
 
 
 def scheduled_polls(schedule: DataFrame, requests: DataFrame) -> DataFrame:

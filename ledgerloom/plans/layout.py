@@ -47,10 +47,11 @@ class Layout:
         folder = Folder.at(spark, home)
         return cls(*(folder / location.name for location in fields(cls)))
 
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
-        """The newest version of one of the ``STORED_TABLES``."""
+    def read(self, spark: SparkSession, name: str, version: int | None = None) -> DataFrame:
+        """One of the ``STORED_TABLES``, as it is now or as it was in an earlier ``version``."""
         location, table = STORED_TABLES[name]
-        return Store(spark, getattr(self, location)).latest().read(table)
+        store = Store(spark, getattr(self, location))
+        return (store.latest() if version is None else store.version(version)).read(table)
 
     def collector(
         self, spark: SparkSession, transport: Transport = HTTP, tasks: int | None = None

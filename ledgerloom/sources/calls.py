@@ -10,6 +10,7 @@ from itertools import groupby, repeat
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -75,8 +76,9 @@ def spread(rows: DataFrame, key: Sequence[str], tasks: int | None = None) -> Dat
     """Deal rows out evenly by a unique key.
 
     Rows that stand for calls are tiny but slow, so Spark's sizing by bytes would use too few tasks.
+    The key is hashed anew, or Spark would reuse the shuffle of an earlier join and size that one.
     """
-    return rows.repartition(tasks or default_tasks(rows.sparkSession), *key)
+    return rows.repartition(tasks or default_tasks(rows.sparkSession), F.xxhash64(*key))
 
 
 def default_tasks(spark: SparkSession) -> int:

@@ -25,11 +25,13 @@ def test_an_installation_from_start_to_report(spark, tmp_path, capsys):
     call("compact", home, "--buckets", 2)
     call("run", home, "--output", tmp_path / "report")
     call("show", home, "attempts")
+    call("show", home, "orders", "--version", 1, "--output", tmp_path / "opening")
 
     report = spark.read.parquet(str(tmp_path / "report"))
     counts = values(report, "customer_code", "total_orders", "failed_receipts")
     assert counts == [("A", 1, 1), ("B", 2, 2)]
     assert capsys.readouterr().out.count("missing_url") == 3
+    assert values(spark.read.parquet(str(tmp_path / "opening")), "customer_code") == [("A",)] * 2
 
 
 def test_init_refuses_wrong_tables_and_a_started_installation(spark, layout, tmp_path):

@@ -4,6 +4,8 @@ import json
 import logging
 from dataclasses import replace
 
+import pytest
+
 from ledgerloom.plans import importer
 from ledgerloom.plans.importer import BAD_RECORDS, LOADS, POLLS, QUARANTINE
 from ledgerloom.plans.ledger import orders_in
@@ -80,6 +82,16 @@ def test_one_login_serves_all_tasks_and_runs_until_it_is_refused(spark, layout,
     assert second != first
 
 
+def test_poll_ids_ascend_from_run_to_run(spark):
+    def poll_id(request_id):
+        requests = frame(spark, REQUESTS, [{"request_id": request_id, "body": "{}"}])
+        return importer.number_polls(requests).first().poll_id
+
+    assert poll_id(9) < poll_id(1)
+    with pytest.raises(Exception, match="request ids must be"):
+        poll_id(10**12)
+
+
 def test_landed_text_is_readable_and_equal_in_value(spark, layout, trace):
     document = ["Клиент 😀", "\\u0416", '"\n\x01', "\ud800"]
 
