@@ -7,13 +7,14 @@ order are counted, never paired up.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.components import connected_components
-from ledgerloom.operators.skew import HotKeys, with_group_totals
+from ledgerloom.operators.skew import HotKeys, look_up, with_group_totals
 from ledgerloom.schemas import CUSTOMER_KEY, ORDER_KEY
 from ledgerloom.scratch import materialize
 
@@ -75,10 +76,14 @@ def _with_crowd_links(links: DataFrame, crowds: DataFrame) -> DataFrame:
         "meetings",
     )
     reach = meetings.groupBy("cohort").agg((F.sum("count") - 1).alias("links"))
-    inside = cohorts.join(materialize(reach, "reach"), "cohort")
-    outside = (
-        links.join(cohorts, "code", "left")
-        .join(cohorts.toDF("other", "other_cohort"), "other", "left")
-        .join(meetings, ["cohort", "other_cohort"], "left_anti")
-    )
+    inside = look_up(cohorts, reach, ["cohort"], HotKeys.find(cohorts, "cohort"))
+    outside = _not_met_in_a_crowd(materialize(links, "links"), cohorts, meetings.drop("count"))
     return inside.select("code", "links").union(outside.select("code", "links"))
+
+
+def _not_met_in_a_crowd(links: DataFrame, cohorts: DataFrame, meetings: DataFrame) -> DataFrame:
+    hubs = HotKeys.find(links, "code")
+    for end, cohort in (("code", "cohort"), ("other", "other_cohort")):
+        links = look_up(links, cohorts.toDF(end, cohort), [end], replace(hubs, key=end))
+    hot = HotKeys.find(links, "cohort")
+    return look_up(links, meetings, ["cohort", "other_cohort"], hot, "left_anti")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.orders import names_where
 from ledgerloom.operators.keyed import last_per_key, narrowed_to, order_keys, with_membership
+from ledgerloom.operators.skew import HotKeys, look_up
 from ledgerloom.schemas import BATCH_ORDER, LEDGER_VALUES, ORDER_KEY
 
 
@@ -20,6 +21,17 @@ def last_writes(batches: DataFrame) -> DataFrame:
     return last_per_key(batches, [ORDER_KEY], BATCH_ORDER)
 
 
+def last_deletes(deletes: DataFrame) -> DataFrame:
+    """Each order's latest deletion."""
+    return deletes.groupBy(ORDER_KEY).agg(F.max("deleted_at").alias("deleted_at"))
+
+
+def without_batches(batches: DataFrame, left_out: DataFrame) -> DataFrame:
+    """The rows whose ``batch_id`` is not in ``left_out``. One batch may be much of the feed."""
+    hot = HotKeys.find(batches, "batch_id")
+    return look_up(batches, left_out.select("batch_id"), ["batch_id"], hot, "left_anti")
+
+
 def write_counts(batches: DataFrame) -> DataFrame:
     """How often each order was sent. A batch that was delivered twice counts once."""
     return batches.groupBy(ORDER_KEY).agg(F.count_distinct(*BATCH_ORDER).alias("writes"))
@@ -63,9 +75,9 @@ def net_changes(writes: DataFrame, deletes: DataFrame, flag: str) -> DataFrame:
 
     An order that is sent again after its last deletion returns. On a tie the deletion wins.
     """
-    last_deletes = deletes.groupBy(ORDER_KEY).agg(F.max("deleted_at").alias("deleted_at"))
+    both = writes.join(last_deletes(deletes), ORDER_KEY, "full")
     removed = F.coalesce(F.col("deleted_at") >= F.col("received_at"), F.isnotnull("deleted_at"))
-    return writes.join(last_deletes, ORDER_KEY, "full").withColumn(flag, removed).drop("deleted_at")
+    return both.withColumn(flag, removed).drop("deleted_at")
 
 
 def compare(ledger: DataFrame, batches: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.keyed import join_null_safe
 
 HOT_KEY_ROWS_SETTING = "spark.ledgerloom.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
+DEFAULT_HOT_KEY_ROWS = 50_000
 
 # A key outside the largest thousand has under 0.1% of the rows, which a plain window can take.
 MAX_HOT_KEYS = 1_000
@@ -78,14 +78,15 @@ def with_group_totals(rows: DataFrame, hot: HotKeys, totals: Mapping[str, Column
 def look_up(
     rows: DataFrame, table: DataFrame, on: Sequence[str], hot: HotKeys, how: str = "left"
 ) -> DataFrame:
-    """A ``left`` or ``inner`` join to a table that is unique by ``on``, which includes ``hot.key``.
+    """A left, inner or anti join to a table that is unique by ``on``, which includes ``hot.key``.
 
     The rows of a hot key are salted over many tasks, and only its rows of ``table`` are copied.
     """
     if not hot:
         return rows.join(table, list(on), how)
     salts = F.when(hot.matches(), hot.pieces(rows.sparkSession)).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    # The task number tells equal rows apart. Unlike a random salt, it is the same in a retry.
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 

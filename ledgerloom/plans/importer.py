@@ -14,7 +14,7 @@ from ledgerloom.operators.feed_audit import load_counts
 from ledgerloom.operators.skew import broadcast_if_small
 from ledgerloom.plans.ledger import ORDERS, commit_batches
 from ledgerloom.plans.totals import Totals
-from ledgerloom.schemas import FLAG, INT, LEDGER_COLUMNS, LONG, TEXT, schema_of
+from ledgerloom.schemas import BATCHES, FLAG, INT, LEDGER_COLUMNS, LONG, TEXT, schema_of
 from ledgerloom.scratch import temporary_table
 from ledgerloom.sources.folder import Folder, Location
 from ledgerloom.sources.landing import list_snapshots, read_snapshots, with_landed_files
@@ -159,7 +159,7 @@ def load_snapshots(ledger: Version, snapshots: DataFrame, *, lenient: bool = Fal
         }
         if lenient:
             tables[BAD_RECORDS] = feed.bad_records(inspected)
-        loaded = commit_batches(ledger, orders, together_with=tables)
+        loaded = commit_batches(ledger, orders.to(BATCHES), together_with=tables)
     log.info(
         "%(accepted)d snapshots loaded, %(rejected)d rejected; "
         "%(added)d orders added, %(updated)d updated",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.orders import clock_time
-from ledgerloom.operators.ledger import upsert
+from ledgerloom.operators.ledger import upsert, without_batches
 from ledgerloom.schemas import BATCHES, LEDGER, LONG, TIME, schema_of
 from ledgerloom.sources.folder import Location
 from ledgerloom.sources.store import Rows, Store, Table, Version
@@ -26,7 +26,7 @@ def start_journal(spark: SparkSession, location: Location, opening_ledger: Rows)
 def record_batches(spark: SparkSession, location: Location, batches: DataFrame) -> Version:
     """Append the whole batches that the journal lacks. A batch commits with its last row."""
     journal = Store(spark, location).latest()
-    unseen = batches.join(journal.read(BATCH_TIMES), "batch_id", "left_anti")
+    unseen = without_batches(batches, journal.read(BATCH_TIMES))
     times = unseen.groupBy("batch_id").agg(
         F.min("received_at").alias("opened_at"), F.max("received_at").alias("committed_at")
     )
@@ -44,6 +44,6 @@ def ledger_as_of(spark: SparkSession, location: Location, as_of: datetime) -> Da
         (F.col("opened_at") <= moment) & (F.col("committed_at") > moment)
     )
     received = journal.read(WRITES).where(F.col("received_at") <= moment)
-    committed = received.join(still_open, "batch_id", "left_anti")
+    committed = without_batches(received, still_open)
     ledger = upsert(journal.read(OPENING_LEDGER), committed)
     return ledger.withColumnRenamed("batch_id", "source_batch_id")

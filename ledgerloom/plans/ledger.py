@@ -1,8 +1,9 @@
 """The stored ledger and the jobs that write batches of flat orders to it.
 
-Each stored order remembers the place in the feed of the row that wrote it. A row replaces an order
-only if it comes later in the feed, so batches may be delivered late, twice or cut in any way, and
-the ledger still ends up the same. All feeds of a ledger must share one ascending sequence of ids.
+Each stored order remembers the place in the feed of the row that wrote it, and each deletion how
+far the feed had come. A row takes effect only if it comes later, so batches may be delivered late,
+twice or cut in any way, and the ledger still ends up the same. All feeds of a ledger must share one
+ascending sequence of ids.
 """
 
 from __future__ import annotations
@@ -12,12 +13,22 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.ledger import last_writes, net_changes
-from ledgerloom.schemas import BATCH_ORDER, INT, LEDGER, LEDGER_COLUMNS, LONG, ORDER_KEY, schema_of
+from ledgerloom.operators.ledger import last_deletes, last_writes, net_changes, without_batches
+from ledgerloom.schemas import (
+    BATCH_ORDER,
+    DELETES,
+    INT,
+    LEDGER,
+    LEDGER_COLUMNS,
+    LONG,
+    ORDER_KEY,
+    schema_of,
+)
 from ledgerloom.sources.folder import Location
 from ledgerloom.sources.store import REMOVED, Rows, Store, Table, Version
 
 ORDERS = Table("orders", schema_of(LEDGER, batch_id=LONG, pos=INT), key=(ORDER_KEY,))
+DELETIONS = Table("deletions", schema_of(DELETES, after_batch_id=LONG), key=(ORDER_KEY,))
 FINISHED_BATCHES = Table("finished_batches", schema_of(batch_id=LONG))
 
 _HIGHEST_BATCH = "highest_batch_id"
@@ -47,14 +58,16 @@ def merge_orders(
 
 def delete_orders(spark: SparkSession, location: Location, deletes: DataFrame) -> Version:
     """Remove the orders that ``deletes`` names. Unknown ones have no effect."""
-    removals = deletes.select(ORDER_KEY, F.lit(True).alias(REMOVED)).distinct()
-    return Store(spark, location).latest().commit(add={ORDERS: removals})
+    ledger = Store(spark, location).latest()
+    deletions = _deletions(deletes, ledger.progress.get(_HIGHEST_BATCH))
+    removals = deletions.withColumn(REMOVED, F.lit(True))
+    return ledger.commit(add={ORDERS: removals, DELETIONS: deletions})
 
 
 def load_batches(spark: SparkSession, location: Location, batches: DataFrame) -> Version:
     """Merge the whole batches that aren't finished, and note them as such in the same commit."""
     ledger = Store(spark, location).latest()
-    unfinished = batches.join(ledger.read(FINISHED_BATCHES), "batch_id", "left_anti")
+    unfinished = without_batches(batches, ledger.read(FINISHED_BATCHES))
     finished = {FINISHED_BATCHES: unfinished.select("batch_id").distinct()}
     return commit_batches(ledger, unfinished, together_with=finished)
 
@@ -78,7 +91,10 @@ def commit_batches(
     ).first()
     if first_late is not None:
         changes = _without_outdated(changes, ledger.read(ORDERS).where(batch_id >= first_late))
+        changes = _without_deleted(changes, ledger.read(DELETIONS))
     tables = {ORDERS: changes, **(together_with or {})}
+    if deletes is not None:
+        tables[DELETIONS] = _deletions(deletes, highest)
     return ledger.commit(add=tables, progress={_HIGHEST_BATCH: highest})
 
 
@@ -91,3 +107,14 @@ def _without_outdated(changes: DataFrame, written_since: DataFrame) -> DataFrame
     is_replay = (place == stored_place) & ~F.col(REMOVED)
     outdated = (F.col(ORDER_KEY) == F.col("stored_key")) & (is_late | is_replay)
     return changes.join(stored, outdated, "left_anti")
+
+
+def _without_deleted(changes: DataFrame, deletions: DataFrame) -> DataFrame:
+    is_sent_again = F.equal_null(F.col("received_at") > F.col("deleted_at"), F.lit(True))
+    came_before = (F.col("batch_id") <= F.col("after_batch_id")) & ~is_sent_again
+    undone = (F.col(ORDER_KEY) == F.col("deleted_key")) & came_before & ~F.col(REMOVED)
+    return changes.join(deletions.withColumnRenamed(ORDER_KEY, "deleted_key"), undone, "left_anti")
+
+
+def _deletions(deletes: DataFrame, highest_batch_id: int | None) -> DataFrame:
+    return last_deletes(deletes).withColumn("after_batch_id", F.lit(highest_batch_id).cast(LONG))

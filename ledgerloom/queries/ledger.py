@@ -95,7 +95,7 @@ def database_round_trip(
     Without a ``database``, an embedded one is used, which only a local session can reach.
     """
     data = Dataset(spark, data_dir)
-    database = database or Database.embedded(scratch_folder(spark, "database"))
+    database = database or Database.embedded(spark, scratch_folder(spark, "database"))
     tables = (
         (data["order_ledger"], LEDGER_TABLE, schemas.LEDGER),
         (data["receipt_registry"], REGISTRY_TABLE, schemas.REGISTRY),

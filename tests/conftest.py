@@ -22,8 +22,6 @@ _PLAN_EVENTS = ",".join(
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    derby_log = tmp_path_factory.mktemp("derby") / "derby.log"
-    java_options = f"-XX:+UseParallelGC -Dderby.stream.error.file={derby_log}"
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
@@ -35,7 +33,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.eventLog.rolling.enabled": "false",
         "spark.eventLog.excludedPatterns": _PLAN_EVENTS,
         "spark.eventLog.includeTaskMetricsAccumulators": "false",
-        "spark.driver.extraJavaOptions": java_options,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     }
     # As on a cluster, a failed task is tried again.
     session = build_session("local[4,3]", settings)
@@ -89,7 +87,8 @@ def largest_task(spark: SparkSession) -> Callable[[], int]:
             file.seek(start)
             lines = file.read(logged_bytes() - start).split(b"\n")[:-1]
         tasks = filter(None, (json.loads(line).get("Task Metrics") for line in lines))
-        return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+        rows = [task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks]
+        return max(rows, default=0)
 
     return measure
 

@@ -8,9 +8,9 @@ import pytest
 
 from ledgerloom.plans import importer
 from ledgerloom.plans.importer import BAD_RECORDS, LOADS, POLLS, QUARANTINE
-from ledgerloom.plans.ledger import orders_in
-from ledgerloom.schemas import LONG, REQUESTS, schema_of
-from tests.builders import files_below, frame, land, values
+from ledgerloom.plans.ledger import delete_orders, orders_in
+from ledgerloom.schemas import DELETES, LONG, REQUESTS, schema_of
+from tests.builders import files_below, frame, keys, land, values
 from tests.fakes import PASSWORD, TOKEN_PREFIX, order_api, traced
 
 
@@ -167,18 +167,19 @@ def test_a_lenient_load_sets_only_bad_records_aside(spark, layout):
     assert values(ledger.read(BAD_RECORDS)) == [(2, 0, "a", "order_status", record)]
 
 
-def test_a_replay_brings_back_lost_orders_but_undoes_no_later_record(spark, layout):
-    def records(status, *keys):
-        return [{"order_id": key, "order_status": status} for key in keys]
+def test_a_replay_brings_back_lost_orders_but_undoes_nothing_later(spark, layout):
+    def records(status, *names):
+        return [{"order_id": name, "order_status": status} for name in names]
 
     land(layout.landing, 1, records(1, "before"))
-    land(layout.landing, 2, [*records(2, "before", "only", "after"), 5])
+    land(layout.landing, 2, [*records(2, "before", "only", "after", "deleted"), 5])
     land(layout.landing, 3, records(3, "after"))
     land(layout.landing, 4, b"<html>")
     importer.load_landing(spark, layout.landing, layout.ledger)
+    delete_orders(spark, layout.ledger, frame(spark, DELETES, keys("deleted")))
 
     for _ in range(2):
         ledger = importer.replay_quarantine(spark, layout.ledger)
         assert statuses(ledger) == [("after", 3), ("before", 2), ("only", 2)]
         assert values(ledger.read(QUARANTINE), "snapshot_id") == [(4,)]
-        assert values(ledger.read(BAD_RECORDS), "snapshot_id", "pos") == [(2, 3)]
+        assert values(ledger.read(BAD_RECORDS), "snapshot_id", "pos") == [(2, 4)]

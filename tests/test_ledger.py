@@ -134,3 +134,17 @@ def test_a_missing_customer_counts_in_a_shared_transaction(spark):
     rows = [{**row, "transaction_id": ""} for row in orders] + [order("d"), order("e")]
     shared = reports.shared_transactions(frame(spark, LEDGER, rows))
     assert values(shared) == [("", 3, 1, 2, None, "a", "c")]
+
+
+def test_a_deleted_order_returns_when_sent_again_but_not_when_replayed(spark, layout):
+    def merge(rows, deletes=None):
+        merge_orders(spark, layout.ledger, frame(spark, BATCHES, rows), deletes)
+
+    names = ("replayed", "sent again", "sent again late")
+    first = [write(1, pos, order(name)) for pos, name in enumerate(names)]
+    deletes = [{"partner_order_id": name, "deleted_at": day(5)} for name in names]
+    merge([*first, write(7, 0, order("other"), received=7)], frame(spark, DELETES, deletes))
+
+    merge([*first, write(6, 0, order(names[2]), 6), write(8, 0, order(names[1]), 8)])
+
+    assert stored(spark, layout) == [("other",), ("sent again",), ("sent again late",)]
