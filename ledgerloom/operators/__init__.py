@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames. They store nothing and call no service."""
+"""Transformations from DataFrames to DataFrames. They change no table and call no service.
+
+Those that handle hot keys or iterate run Spark jobs when called and may write scratch tables.
+"""

@@ -104,24 +104,21 @@ class Collector:
             return state
 
         now = now or datetime.now().replace(microsecond=0)
-        folder = self._attempt(state.store, self._work(state, ledger), cycle_no, now)
+        folder, counts = self._attempt(state.store, self._work(state, ledger), cycle_no, now)
         path = state.store.path_of(folder)
-        attempts = self._read_attempts(path)
-        moves = attempts.where(F.col("label").isin(*failures.STATE_CHANGES))
+        attempts, tables = self._read_attempts(path), {ATTEMPTS: folder}
+        if counts["ok"] or counts["recovered"]:
+            tables[REGISTRY] = receipts.new_registrations(attempts)
+        if any(counts[label] for label in failures.STATE_CHANGES):
+            moves = attempts.where(F.col("label").isin(*failures.STATE_CHANGES))
+            tables[FAILURES] = moves.withColumn(REMOVED, F.col("outcome") == "ok")
         cycle = {
             "cycle_no": cycle_no,
             "attempts": path,
             "ledger_version": ledger.number,
             "own_version": state.number + 1,
         }
-        return state.commit(
-            add={
-                ATTEMPTS: folder,
-                REGISTRY: receipts.new_registrations(attempts),
-                FAILURES: moves.withColumn(REMOVED, F.col("outcome") == "ok"),
-            },
-            progress={_LAST_CYCLE: cycle},
-        )
+        return state.commit(add=tables, progress={_LAST_CYCLE: cycle})
 
     def run_cycles(self, cycles: DataFrame, now: datetime | None = None) -> Version:
         """Run one cycle for each distinct ``cycle_no``, in ascending order."""
@@ -155,8 +152,10 @@ class Collector:
         )
         return failed.join(changes, ORDER_KEY, "left_anti").unionByName(written)
 
-    def _attempt(self, store: Store, work: DataFrame, cycle_no: int, now: datetime) -> Folder:
-        """Download and file in one pass, without shuffling a body, and write down the outcomes."""
+    def _attempt(
+        self, store: Store, work: DataFrame, cycle_no: int, now: datetime
+    ) -> tuple[Folder, dict[str, int]]:
+        """Download and file in one pass; give the written outcomes and their number by label."""
         numbered = work.withColumn("cycle_no", F.lit(cycle_no))
         fetched = fetch_documents(numbered, self.transport, self.tasks)
         filed = file_receipts(fetched, Folder.at(self.spark, self.base_folder))
@@ -165,10 +164,11 @@ class Collector:
 
         totals = Totals(**{name: F.count_if(F.col("label") == name) for name in _LOG_LEVELS})
         folder = store.write(ATTEMPTS, totals.of(attempts.to(ATTEMPTS.schema)))
-        for name, orders in totals.values().items():
+        counts = totals.values()
+        for name, orders in counts.items():
             if orders:
                 log.log(_LOG_LEVELS[name], "cycle %d: %s for %d orders", cycle_no, name, orders)
-        return folder
+        return folder, counts
 
     def _read_attempts(self, path: str) -> DataFrame:
         folder = Store(self.spark, self.receipts_location).folder_at(path)

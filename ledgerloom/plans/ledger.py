@@ -99,6 +99,7 @@ def commit_batches(
 
 
 def _without_outdated(changes: DataFrame, written_since: DataFrame) -> DataFrame:
+    """Drop the writes whose order has been written from the same or a later place in the feed."""
     stored = written_since.select(
         F.col(ORDER_KEY).alias("stored_key"), F.struct(*BATCH_ORDER).alias("stored_place")
     )
@@ -110,6 +111,7 @@ def _without_outdated(changes: DataFrame, written_since: DataFrame) -> DataFrame
 
 
 def _without_deleted(changes: DataFrame, deletions: DataFrame) -> DataFrame:
+    """Drop the writes that belong before an earlier commit's deletion of their order."""
     is_sent_again = F.equal_null(F.col("received_at") > F.col("deleted_at"), F.lit(True))
     came_before = (F.col("batch_id") <= F.col("after_batch_id")) & ~is_sent_again
     undone = (F.col(ORDER_KEY) == F.col("deleted_key")) & came_before & ~F.col(REMOVED)
