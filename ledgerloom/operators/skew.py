@@ -80,7 +80,8 @@ def look_up(
 ) -> DataFrame:
     """A left, inner or anti join to a table that is unique by ``on``, which includes ``hot.key``.
 
-    The rows of a hot key are salted over many tasks, and only its rows of ``table`` are copied.
+    The rows of a hot key are salted over many tasks. Each task gets a copy of that key's rows in
+    ``table``, so those must be few.
     """
     if not hot:
         return rows.join(table, list(on), how)

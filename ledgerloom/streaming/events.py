@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from ledgerloom import schemas
 from ledgerloom.operators import failures, history
 from ledgerloom.operators.keyed import last_per_key, overlay
+from ledgerloom.operators.skew import HotKeys, look_up
 from ledgerloom.schemas import INT, LONG, MONEY, ORDER_KEY, TEXT, TIME, schema_of
 from ledgerloom.scratch import temporary_table
 from ledgerloom.sources.folder import Location
@@ -65,14 +66,7 @@ class EventLog:
             starts = overlay(opening, states.where("NOT _is_late"), [ORDER_KEY])
             if late.isEmpty():
                 return self._commit(log, rows, rows, self.derive(rows, starts))
-
-            past = log.read(self._history).join(late, ORDER_KEY, "left_semi")
-            logged = log.read(self.events).join(late, ORDER_KEY, "left_semi")
-            place = [ORDER_KEY, *self.order]
-            unseen = rows.join(past.select(*place).distinct(), place, "left_anti")
-            complete = rows.unionByName(past)
-            corrections = self._differences(logged, self.derive(complete, starts))
-            return self._commit(log, unseen, complete, corrections)
+            return self._correct(log, rows, late, starts)
 
     def start(
         self,
@@ -88,6 +82,20 @@ class EventLog:
             rows, lambda batch: self.append(store.latest(), batch, opening), checkpoint, trigger
         )
 
+    def _correct(
+        self, log: Version, rows: DataFrame, late: DataFrame, starts: DataFrame
+    ) -> Version:
+        """Log new rows, working out the events of the ``late`` orders again from their history."""
+        hot = HotKeys.find(log.read(self._history), ORDER_KEY)
+        past = look_up(log.read(self._history), late, [ORDER_KEY], hot, "inner")
+        logged = look_up(log.read(self.events), late, [ORDER_KEY], hot, "inner")
+        place = [ORDER_KEY, *self.order]
+        seen = past.select(*place).distinct()
+        unseen = last_per_key(rows, place, self.order).join(seen, place, "left_anti")
+        complete = rows.unionByName(past)
+        corrections = self._differences(logged, self.derive(complete, starts))
+        return self._commit(log, unseen, complete, corrections)
+
     def _differences(self, logged: DataFrame, correct: DataFrame) -> DataFrame:
         withdrawn = logged.join(correct, list(self.events.key), "left_anti")
         return (

@@ -5,7 +5,9 @@ import pytest
 
 from ledgerloom.operators.skew import HOT_KEY_ROWS_SETTING
 from ledgerloom.queries.catalog import QUERIES
-from ledgerloom.sources.dataset import TABLES
+from ledgerloom.sources.dataset import TABLES, Dataset
+from ledgerloom.sources.store import Store
+from ledgerloom.streaming.events import FAILURE_ALERTS
 from tests.builders import add_parquet_file
 from tests.comparison import STATEMENTS, assert_matches_sql
 
@@ -44,6 +46,15 @@ def skewed_dir(data_root, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(autouse=True)
+def as_on_large_tables(configure):
+    """No side of a join is small there, so nothing may count on a broadcast."""
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.shuffle.partitions", 16)
+    configure(HOT_KEY_ROWS_SETTING, 300)
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -60,13 +71,19 @@ def skewed_dir(data_root, tmp_path_factory):
         "resume_order_load",
     ],
 )
-def test_a_hot_key_is_reduced_or_split(spark, configure, largest_task, skewed_dir, name):
-    # On large tables no side of a join is small, so nothing here may count on a broadcast.
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.enabled", False)
-    configure("spark.sql.shuffle.partitions", 16)
-    configure(HOT_KEY_ROWS_SETTING, 300)
-
+def test_a_hot_key_is_reduced_or_split(spark, largest_task, skewed_dir, name):
     assert_matches_sql(QUERIES[name](spark, str(skewed_dir)), STATEMENTS[name], skewed_dir)
+    assert largest_task() < HOT_ROWS
+
+
+def test_late_rows_of_a_hot_order_are_split_too(spark, layout, largest_task, skewed_dir):
+    data, store = Dataset(spark, skewed_dir), Store(spark, layout.reports)
+    opening = data["failed_downloads"].selectExpr("*", "false AS ok")
+
+    for delivery in ("attempt > 1", "attempt <= 1"):
+        FAILURE_ALERTS.append(store.latest(), data["download_attempts"].where(delivery), opening)
+    FAILURE_ALERTS.append(store.latest(), data["download_attempts"], opening)
 
+    alerts = FAILURE_ALERTS.read(spark, layout.reports)
+    assert_matches_sql(alerts, STATEMENTS["stream_failure_alerts"], skewed_dir)
     assert largest_task() < HOT_ROWS
