@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.verbatim import restored_json, restored_text, wrapped_type
 from ledgerloom.schemas import INT, MONEY, TEXT, TIME
 
 # How Spark prints the JSON values, other than null and "", that stand for "no value".
-_BLANK_LITERALS = ("false", "0", "0.0", "-0.0", "[]", "{}")
+_BLANK_LITERALS = ("false", "0", "[]", "{}")
 
 # Accepted spellings of a status, an order time and an amount.
 _INTEGER = r"\A[+-]?\d+\z"
@@ -38,7 +39,7 @@ def is_object(value: Column) -> Column:
 
 def is_string(value: Column) -> Column:
     """Whether the value is a JSON string."""
-    return F.schema_of_variant(value) == "STRING"
+    return F.schema_of_variant(value).isin("STRING", wrapped_type("string"))
 
 
 def is_blank(text: Column, value: Column) -> Column:
@@ -49,7 +50,8 @@ def is_blank(text: Column, value: Column) -> Column:
 def json_type(variant_type: Column) -> Column:
     """The JSON name for a type that ``schema_of_variant`` reports."""
     return (
-        F.when(variant_type == "STRING", "string")
+        F.when(variant_type.isin("STRING", wrapped_type("string")), "string")
+        .when(variant_type == wrapped_type("number"), "number")
         .when(variant_type == "VOID", "null")
         .when(variant_type == "BOOLEAN", "boolean")
         .when(variant_type.startswith("OBJECT"), "object")
@@ -60,7 +62,12 @@ def json_type(variant_type: Column) -> Column:
 
 def to_text(value: Column) -> Column:
     """A string as it is, null for JSON null, and the JSON text of any other value."""
-    return value.try_cast(TEXT)
+    return restored_text(value.try_cast(TEXT))
+
+
+def to_json(value: Column) -> Column:
+    """JSON text of equal value."""
+    return restored_json(F.to_json(value))
 
 
 def to_status(text: Column) -> Column:

@@ -15,8 +15,15 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import json_values
 from ledgerloom.functions.json_values import member, to_text
 from ledgerloom.functions.records import CHECKED_COLUMNS, convert_records, record_type
-from ledgerloom.operators.parsing import document_as, is_json, with_costly, with_document
-from ledgerloom.schemas import LEDGER_COLUMNS, LONG, ORDER_KEY
+from ledgerloom.functions.verbatim import restored_text
+from ledgerloom.operators.parsing import (
+    document_as,
+    is_json,
+    is_too_large,
+    with_costly,
+    with_document,
+)
+from ledgerloom.schemas import LEDGER, LEDGER_COLUMNS, LONG, ORDER_KEY, TEXT
 
 
 def split_records(snapshots: DataFrame) -> DataFrame:
@@ -24,7 +31,7 @@ def split_records(snapshots: DataFrame) -> DataFrame:
     others = [name for name in snapshots.columns if name != "payload"]
     elements = F.posexplode(document_as("array<variant>")).alias("pos", "record")
     records = with_document(snapshots, "payload").select(*others, elements)
-    return records.withColumn("order_id", member("record", "order_id", "string"))
+    return records.withColumn("order_id", to_text(member("record", "order_id")))
 
 
 def drop_keyless(records: DataFrame) -> DataFrame:
@@ -39,7 +46,7 @@ def describe_records(records: DataFrame) -> DataFrame:
         .when(json_values.is_object(F.col("record")), "keyless")
         .otherwise("not_object")
     )
-    text = F.to_json("record")
+    text = json_values.to_json(F.col("record"))
     return records.select(
         "snapshot_id", "pos", kind.alias("kind"), "order_id", text.alias("record")
     )
@@ -76,16 +83,16 @@ def record_users(records: DataFrame) -> DataFrame:
         "pos",
         "order_id",
         json_values.json_type(F.schema_of_variant(user)).alias("user_type"),
-        member(user, "username", "string").alias("responsible_user_username"),
+        to_text(member(user, "username")).alias("responsible_user_username"),
     )
 
 
 def inspect_snapshots(snapshots: DataFrame, *, lenient: bool = False) -> DataFrame:
     """Check and convert every record, and decide which snapshots may be loaded.
 
-    A snapshot is rejected if its payload is ``missing``, ``malformed`` or ``not_array``, or, unless
-    ``lenient``, if it holds a ``bad_record``. A rejected snapshot gives one row with that
-    ``reason`` and its ``payload``. An accepted one gives a row per element, with ``pos``,
+    A snapshot is rejected if its payload is ``missing``, ``malformed``, ``too_large`` for Spark or
+    ``not_array``, or, unless ``lenient``, if it holds a ``bad_record``. It then gives one row with
+    that ``reason`` and its ``payload``. An accepted one gives a row per element, with ``pos``,
     ``faults`` and the ledger's columns, or one row without ``pos`` if it is empty. Every row has
     its snapshot's length, ``records``, and ``first_bad_pos``.
 
@@ -135,6 +142,7 @@ def _inspected(snapshots: DataFrame, columns: Collection[str], lenient: bool) ->
     reason = (
         F.when(F.isnull("payload"), "missing")
         .when(~is_json(), "malformed")
+        .when(is_too_large(), "too_large")
         .when(F.isnull("elements"), "not_array")
     )
     elements = F.col("elements")
@@ -154,10 +162,13 @@ def _inspected(snapshots: DataFrame, columns: Collection[str], lenient: bool) ->
     )
     exploded = judged.select(*verdict, F.posexplode_outer("elements").alias("pos", "element"))
     text = F.col("element.record") if lenient else F.lit(None).cast("string")
-    return exploded.select(
+    flat = exploded.select(
         *verdict, "pos", "element.faults", text.alias("record"), "element.order.*"
     )
+    texts = [name for name in columns if LEDGER[name].dataType == TEXT]
+    return flat.withColumns({name: restored_text(F.col(name)) for name in texts})
 
 
 def _with_text_if_bad(element: Column, original: Column) -> Column:
-    return element.withField("record", F.when(element["faults"].isNotNull(), F.to_json(original)))
+    text = F.when(element["faults"].isNotNull(), json_values.to_json(original))
+    return element.withField("record", text)

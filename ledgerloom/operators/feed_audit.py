@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.json_values import json_type
 from ledgerloom.functions.outcomes import is_success
 from ledgerloom.functions.records import is_known_member
+from ledgerloom.functions.verbatim import restored_text
 from ledgerloom.operators import feed, parsing
 from ledgerloom.operators.keyed import narrowed_to, with_membership
 from ledgerloom.operators.sequences import Sequences
@@ -82,7 +83,8 @@ def poll_overlaps(snapshots: DataFrame) -> DataFrame:
     a page may have been placed in between, and the rest was missed.
     """
     parsed = parsing.with_document(snapshots, "payload")
-    keys = parsing.document_as("array<struct<order_id: string>>")["order_id"]
+    records = parsing.document_as("array<struct<order_id: string>>")
+    keys = F.transform(records["order_id"], restored_text)
     pages = (
         parsing.with_costly(parsed, "orders", F.array_distinct(F.array_compact(keys)))
         .where(F.array_size("orders") > 0)

@@ -85,7 +85,7 @@ def page_plan(ledger: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 
 
 def _criteria(requests: DataFrame) -> DataFrame:
-    method = document_as("string", "filter.payment_method_id")
+    method = to_text(document_as("variant", "filter.payment_method_id"))
     cursor = document_as("variant", "limit.last_id")
     is_cursor = ~is_string(cursor) & to_text(cursor).rlike(r"\A[1-9]\d*\z")
     return (

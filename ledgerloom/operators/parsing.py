@@ -1,30 +1,35 @@
-"""Parsing a column of JSON text, strictly and only once per row."""
-
-from __future__ import annotations
+"""Parsing a column of JSON text, strictly and exactly, and ordinary text only once."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.schemas import LONG
-from ledgerloom.session import prefer
+from ledgerloom.functions import verbatim
+from ledgerloom.schemas import LONG, TEXT
 
 DOCUMENT = "_document"
-
-_END_MARK = "end-5f1c9e0a7b3d4c68"
+REREAD = "_reread"
 
 
 def with_document(rows: DataFrame, text: str) -> DataFrame:
-    """Parse the column ``text`` into the column ``DOCUMENT``, for the functions below to read.
+    """Parse the column ``text`` into ``DOCUMENT`` and ``REREAD``, for the functions below to read.
 
     Spark's parser ignores whatever follows the first value. So the text is parsed as the first of
-    two array elements, and counts only if the second one, a fixed mark, is found in its place.
-    Repeated member names are legal JSON, so the session is set to accept them; the last one wins.
+    two array elements, and counts only if the second, its own hash, is found in its place.
+
+    Only text that this parser refuses or might round goes to Python, which has the last word. If it
+    is valid, ``REREAD`` is true and Spark parses its :mod:`~ledgerloom.functions.verbatim` form.
     """
-    prefer(rows.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"})
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    is_whole = F.try_variant_get(DOCUMENT, "$[1]", "string") == _END_MARK
-    parsed = with_costly(rows, DOCUMENT, pair)
-    return with_costly(parsed, DOCUMENT, F.when(is_whole, F.col(DOCUMENT)))
+    mark = F.xxhash64(text).cast(TEXT)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+    is_whole = F.try_variant_get(DOCUMENT, "$[1]", "string") == mark
+    parsed = with_costly(rows, DOCUMENT, F.when(~F.col(text).rlike(verbatim.INEXACT_NUMBER), pair))
+    parsed = with_costly(parsed, DOCUMENT, F.when(is_whole, F.col(DOCUMENT)))
+
+    doubtful = F.when(F.isnull(DOCUMENT), F.col(text))
+    reread = with_costly(parsed, REREAD, F.arrow_udf(_simplify, TEXT)(doubtful))
+    settled = with_costly(reread, DOCUMENT, F.coalesce(DOCUMENT, F.try_parse_json(REREAD)))
+    return settled.withColumn(REREAD, F.isnotnull(REREAD))
 
 
 def with_costly(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -38,14 +43,27 @@ def with_costly(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 def is_json() -> Column:
     """Whether the text was exactly one JSON value."""
-    return F.isnotnull(DOCUMENT)
+    return F.isnotnull(DOCUMENT) | F.col(REREAD)
+
+
+def is_too_large() -> Column:
+    """Whether it was, but Spark can't hold it: over 128 MiB, or a name over 50,000 characters."""
+    return F.isnull(DOCUMENT) & F.col(REREAD)
 
 
 def document_as(as_type: str, path: str | None = None) -> Column:
-    """The value, or its member at a dotted ``path``. Whatever doesn't fit the type is null."""
+    """The value, or its member at a dotted ``path``. Whatever doesn't fit the type is null.
+
+    Strings in the result have yet to pass :func:`~ledgerloom.functions.verbatim.restored_text`.
+    """
     return F.try_variant_get(DOCUMENT, f"$[0].{path}" if path else "$[0]", as_type)
 
 
 def array_length() -> Column:
     """The number of elements of a JSON array; null for any other value."""
     return F.array_size(document_as("array<struct<>>")).cast(LONG)
+
+
+def _simplify(texts: pa.Array) -> pa.Array:
+    forms = (verbatim.simplified(text) if text else None for text in texts.to_pylist())
+    return pa.array([form and f"[{form}]" for form in forms], pa.string())

@@ -8,17 +8,11 @@ from concurrent.futures import ThreadPoolExecutor
 from itertools import groupby, repeat
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import ledgerloom
-
-# Tasks carry the little code they need, so the package doesn't have to be installed on executors.
-cloudpickle.register_pickle_by_value(ledgerloom)
-
 # A task hands its results back to Spark whenever it holds this many bytes of content.
 MAX_BUFFERED_BYTES = 16 << 20
 
