@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
+import base64
+import gzip
 import urllib.error
 import urllib.parse
 import urllib.request
+import zlib
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
+from http.client import HTTPResponse
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 TIMEOUT_SECONDS = 30
+MAX_REDIRECTS = 30
+
+# The statuses that redirect, and those of them that ask for the same method and body again.
+_REDIRECTS = (301, 302, 303, 307, 308)
+_REPEATING_REDIRECTS = (307, 308)
+
+_DECODERS = {"gzip": gzip.decompress, "deflate": zlib.decompress}
 
 # Characters that are left alone when a link is escaped for sending.
 _URL_SYNTAX = "!#$%&'()*+,/:;=?@[]~"
@@ -62,24 +73,31 @@ class Transport:
 
 
 class _HttpSender:
-    """Sends requests over the network, following redirects. Only HTTP and HTTPS are spoken."""
+    """Sends requests over the network. Only HTTP and HTTPS are spoken.
+
+    It follows redirects, logs in with the user and password of a link, and decodes compressed
+    bodies. A redirect that can't be followed or a body that can't be decoded is no reply.
+    """
 
     def __call__(self, request: Request) -> Reply:
-        url = _escaped(request.url)
-        outgoing = urllib.request.Request(url, request.body, method=request.method)
-        for name, value in request.headers.items():
-            # A redirect may lead to another host, which must not be given the token.
-            outgoing.add_unredirected_header(name, value)
+        for _ in range(MAX_REDIRECTS + 1):
+            request = _prepared(request)
+            with self._open(request) as response:
+                status, headers = response.status, response.headers
+                if status not in _REDIRECTS or not headers["Location"]:
+                    return Reply(status, _decoded(response.read(), headers["Content-Encoding"]))
+            request = _redirected(request, status, headers["Location"])
+        raise ConnectionError(f"more than {MAX_REDIRECTS} redirects")
+
+    def _open(self, request: Request) -> HTTPResponse:
+        outgoing = urllib.request.Request(
+            request.url, request.body, dict(request.headers), method=request.method
+        )
         try:
-            with self._opener.open(outgoing, timeout=request.timeout) as response:
-                return Reply(response.status, response.read())
-        except urllib.error.HTTPError as response:
-            with response:
-                return Reply(response.code, response.read())
+            return self._opener.open(outgoing, timeout=request.timeout)
         except urllib.error.URLError as error:
-            if isinstance(error.reason, TimeoutError):
-                raise error.reason from None
-            raise
+            # The error inside tells a timeout, an unknown name and a bad certificate apart.
+            raise (error.reason if isinstance(error.reason, OSError) else error) from None
 
     @cached_property
     def _opener(self) -> urllib.request.OpenerDirector:
@@ -90,9 +108,6 @@ class _HttpSender:
             urllib.request.UnknownHandler,
             urllib.request.HTTPHandler,
             urllib.request.HTTPSHandler,
-            urllib.request.HTTPDefaultErrorHandler,
-            urllib.request.HTTPErrorProcessor,
-            _Redirects,
         ):
             opener.add_handler(handler())
         return opener
@@ -108,22 +123,41 @@ send_http: Send = _HttpSender()
 HTTP = Transport.using(send_http, threads=8)
 
 
-class _Redirects(urllib.request.HTTPRedirectHandler):
-    """Follows redirects. One that can't be followed is a failed connection, not a 3xx reply."""
-
-    def http_error_302(self, req, fp, code, msg, headers):
-        try:
-            return super().http_error_302(req, fp, code, msg, headers)
-        except urllib.error.HTTPError as error:
-            if error.fp is fp:
-                raise ConnectionError(f"redirect refused: {error.reason}") from None
-            raise
+def _prepared(request: Request) -> Request:
+    """The request with its link escaped for sending, and the link's credentials in a header."""
+    scheme, authority, path, query, _ = urllib.parse.urlsplit(request.url)
+    credentials, _, host = authority.rpartition("@")
+    path, query = (urllib.parse.quote(part, safe=_URL_SYNTAX) for part in (path, query))
+    url = urllib.parse.urlunsplit((scheme, host.encode("idna").decode(), path or "/", query, ""))
+    headers = {"Accept-Encoding": "gzip, deflate", **request.headers}
+    if credentials:
+        login = urllib.parse.unquote_to_bytes(credentials + ":" * (":" not in credentials))
+        headers["Authorization"] = f"Basic {base64.b64encode(login).decode()}"
+    return replace(request, url=url, headers=headers)
 
-    http_error_301 = http_error_303 = http_error_307 = http_error_308 = http_error_302
 
+def _redirected(request: Request, status: int, location: str) -> Request:
+    """The request that a redirect asks for. Headers and body hold secrets and stay with their site.
 
-def _escaped(url: str) -> str:
-    """The link with spaces and non-ASCII text escaped, and without its fragment."""
-    scheme, host, path, query, _ = urllib.parse.urlsplit(url)
-    path, query = (urllib.parse.quote(part, safe=_URL_SYNTAX) for part in (path, query))
-    return urllib.parse.urlunsplit((scheme, host.encode("idna").decode(), path or "/", query, ""))
+    A site is a host and port; moving from HTTP up to HTTPS stays on it, the reverse does not.
+    """
+    target = urllib.parse.quote(location, safe=_URL_SYNTAX, encoding="latin-1")
+    url = urllib.parse.urljoin(request.url, target)
+    old, new = map(urllib.parse.urlsplit, (request.url, url))
+    same_host = (old.hostname, old.port) == (new.hostname, new.port)
+    same_site = same_host and new.scheme in (old.scheme, "https")
+    if status in _REPEATING_REDIRECTS and request.body is not None:
+        if not same_site:
+            raise ConnectionError("a redirect asked for the request's body at another site")
+        return replace(request, url=url)
+    return Request("GET", url, request.headers if same_site else {}, timeout=request.timeout)
+
+
+def _decoded(body: bytes, encodings: str | None) -> bytes:
+    for encoding in reversed((encodings or "").lower().split(",")):
+        if body and encoding.strip() in _DECODERS:
+            try:
+                body = _DECODERS[encoding.strip()](body)
+            except (OSError, EOFError, zlib.error) as error:
+                raise ConnectionError(f"the body is not valid {encoding}: {error}") from None
+    return body

@@ -1,7 +1,9 @@
 """The HTTP sender, with its sockets replaced by scripted bytes. Hosts and secrets are made up."""
 
+import gzip
 import io
 import socket
+import zlib
 from unittest import mock
 
 import pytest
@@ -71,11 +73,52 @@ def test_a_redirect_is_followed_without_the_token(wire):
 
 @pytest.mark.parametrize("target", ["file:///etc/passwd", "ftp://docs.example/a", "/loop"])
 def test_a_redirect_that_cannot_be_followed_is_no_reply(wire, target):
-    wire.replies = [reply(302, header=f"Location: {target}")] * 20
+    wire.replies = [reply(302, header=f"Location: {target}")] * 31
     with pytest.raises(OSError):
         send_http(Request("GET", "http://docs.example/loop"))
 
 
+@pytest.mark.parametrize("status, start", [(307, b"POST /b"), (308, b"POST /b"), (303, b"GET /b")])
+def test_a_redirect_on_the_same_host_keeps_the_token(wire, status, start):
+    wire.replies = [reply(status, header="Location: /b"), reply(200, b"ok")]
+    request = Request("POST", "http://api.example/a", {"Authorization": "Bearer made-up"}, b"{}")
+    assert send_http(request) == Reply(200, b"ok")
+    assert wire.sent[1].startswith(start) and b"Bearer made-up" in wire.sent[1]
+    assert wire.sent[1].endswith(b"{}") == start.startswith(b"POST")
+
+
+def test_a_body_is_not_sent_on_to_another_host(wire):
+    wire.replies = [reply(307, header="Location: http://other.example/login")]
+    with pytest.raises(ConnectionError, match="another site"):
+        send_http(Request("POST", "http://api.example/login", body=b"made-up"))
+
+
+def test_thirty_redirects_are_followed(wire):
+    wire.replies = [*[reply(301, header="Location: /next")] * 30, reply(302, b"no location")]
+    assert send_http(Request("GET", "http://docs.example")) == Reply(302, b"no location")
+
+
+@pytest.mark.parametrize(
+    "encoding, encode", [("GZip", gzip.compress), ("deflate", zlib.compress), ("identity", bytes)]
+)
+def test_bodies_are_decoded(wire, encoding, encode):
+    wire.replies = [reply(200, encode(b"%PDF"), f"Content-Encoding: {encoding}")]
+    assert send_http(Request("GET", "http://docs.example")) == Reply(200, b"%PDF")
+
+
+def test_a_body_that_cannot_be_decoded_is_no_reply(wire):
+    wire.replies = [reply(200, gzip.compress(b"%PDF")[:-5], "Content-Encoding: gzip")]
+    with pytest.raises(ConnectionError, match="not valid gzip"):
+        send_http(Request("GET", "http://docs.example"))
+
+
+def test_the_credentials_in_a_link_log_in(wire):
+    wire.replies = [reply(200)]
+    send_http(Request("GET", "http://kim:made%2Fup@docs.example/a"))
+    assert wire.connections == [(("docs.example", 80), 30)]
+    assert b"Authorization: Basic a2ltOm1hZGUvdXA=" in wire.sent[0]
+
+
 def test_local_files_cannot_be_requested():
     with pytest.raises(OSError):
         send_http(Request("GET", f"file://{__file__}"))
