@@ -1,13 +1,12 @@
 """Customer codes that are linked because the same order has appeared under them.
 
 Almost every such order has had two codes, but a placeholder order key can have been seen with most
-customers. Groups are therefore found from one edge per code and order, and the codes of a crowded
-order are counted, never paired up.
+customers. Groups are therefore found from one edge per code and order, and direct links are counted
+in bitmaps. Codes are never paired up.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -18,20 +17,18 @@ from ledgerloom.operators.skew import HotKeys, look_up, with_group_totals
 from ledgerloom.schemas import CUSTOMER_KEY, ORDER_KEY
 from ledgerloom.scratch import materialize
 
-CROWD_SIZE = 32
+# An order's codes meet its bitmap in slices of about this many, each in a task of its own.
+CODES_PER_SLICE = 256
 
 
-def linked_codes(*tables: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFrame:
-    """Each linked code with the least code and size of its group, and its ``direct_links``.
-
-    Orders with more than ``crowd_size`` codes are crowded. The value affects only the cost.
-    """
+def linked_codes(*tables: DataFrame) -> DataFrame:
+    """Each linked code with the least code and size of its group, and its ``direct_links``."""
     sightings = _sightings(tables)
     groups = connected_components(sightings.selectExpr("code AS node", "least_code AS other"))
     sized = with_group_totals(groups, HotKeys.find(groups, "root"), {"group_size": F.count("*")})
     return (
         sized.withColumnRenamed("node", "code")
-        .join(_direct_links(sightings, crowd_size), "code")
+        .join(_direct_links(sightings), "code")
         .selectExpr(f"code AS {CUSTOMER_KEY}", "root AS group_code", "group_size", "direct_links")
     )
 
@@ -45,45 +42,36 @@ def _sightings(tables: tuple[DataFrame, ...]) -> DataFrame:
     return materialize(counted.where("codes > 1"), "sightings")
 
 
-def _direct_links(sightings: DataFrame, crowd_size: int) -> DataFrame:
-    is_crowded = F.col("codes") > crowd_size
-    few, crowds = sightings.where(~is_crowded), sightings.where(is_crowded)
-    links = (
-        few.join(few.selectExpr(ORDER_KEY, "code AS other"), ORDER_KEY)
-        .where("code <> other")
-        .selectExpr("code", "other", "1 AS links")
-        .distinct()
-    )
-    if not crowds.isEmpty():
-        links = _with_crowd_links(links, crowds)
-    return links.groupBy("code").agg(F.sum("links").alias("direct_links"))
-
-
-def _with_crowd_links(links: DataFrame, crowds: DataFrame) -> DataFrame:
-    """Count the codes met in crowded orders, and drop the ``links`` that this counts already.
+def _direct_links(sightings: DataFrame) -> DataFrame:
+    """How many other codes each code shares an order with.
 
-    Codes seen with exactly the same crowded orders meet the same codes there. They form a cohort,
-    named by a 128-bit digest of those orders, and the count is made once per cohort.
+    Codes are numbered, and an order's codes become the non-zero 64-bit words of a bitmap. A code
+    meets all codes of its largest order, which is counted without being opened, and those in the
+    union of its other orders' words that the largest lacks.
     """
-    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), ORDER_KEY)) for half in (0, 1)))
-    cohorts = materialize(crowds.groupBy("code").agg(digest.alias("cohort")), "cohorts")
-    presence = crowds.join(cohorts, "code").groupBy(ORDER_KEY, "cohort").count()
-    meetings = materialize(
-        presence.drop("count")
-        .join(presence.withColumnRenamed("cohort", "other_cohort"), ORDER_KEY)
-        .select("cohort", "other_cohort", "count")
-        .distinct(),
-        "meetings",
+    largest = F.max(F.struct("codes", ORDER_KEY)).alias("largest")
+    per_code = sightings.groupBy("code").agg(largest)
+    codes = materialize(per_code.withColumn("number", F.monotonically_increasing_id()), "codes")
+    numbered = look_up(sightings, codes, ["code"], HotKeys.find(sightings, "code"), "inner")
+    numbered = numbered.withColumn("slices", F.ceil(F.col("codes") / CODES_PER_SLICE))
+    bitmaps = (
+        numbered.groupBy(ORDER_KEY, "slices", F.expr("number DIV 64").alias("word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(number % 64)))").alias("bits"))
+        .selectExpr(ORDER_KEY, "word", "bits", "explode(sequence(0, slices - 1)) AS slice")
     )
-    reach = meetings.groupBy("cohort").agg((F.sum("count") - 1).alias("links"))
-    inside = look_up(cohorts, reach, ["cohort"], HotKeys.find(cohorts, "cohort"))
-    outside = _not_met_in_a_crowd(materialize(links, "links"), cohorts, meetings.drop("count"))
-    return inside.select("code", "links").union(outside.select("code", "links"))
-
-
-def _not_met_in_a_crowd(links: DataFrame, cohorts: DataFrame, meetings: DataFrame) -> DataFrame:
-    hubs = HotKeys.find(links, "code")
-    for end, cohort in (("code", "cohort"), ("other", "other_cohort")):
-        links = look_up(links, cohorts.toDF(end, cohort), [end], replace(hubs, key=end))
-    hot = HotKeys.find(links, "cohort")
-    return look_up(links, meetings, ["cohort", "other_cohort"], hot, "left_anti")
+    met_elsewhere = (
+        numbered.where(F.col(ORDER_KEY) != F.col("largest")[ORDER_KEY])
+        .selectExpr("number", "largest", ORDER_KEY, "number % slices AS slice")
+        .join(bitmaps, [ORDER_KEY, "slice"])
+        .groupBy("number", "largest", "word")
+        .agg(F.bit_or("bits").alias("met"))
+        .withColumn("slice", F.col("number") % F.ceil(F.col("largest.codes") / CODES_PER_SLICE))
+    )
+    beyond_largest = (
+        met_elsewhere.withColumn(ORDER_KEY, F.col("largest")[ORDER_KEY])
+        .join(bitmaps, [ORDER_KEY, "slice", "word"], "left")
+        .groupBy("number")
+        .agg(F.expr("sum(bit_count(met & ~coalesce(bits, 0L)))").alias("more"))
+    )
+    counted = codes.join(beyond_largest, "number", "left")
+    return counted.selectExpr("code", "largest.codes - 1 + coalesce(more, 0) AS direct_links")

@@ -7,11 +7,13 @@ polylogarithmic even for long chains.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.skew import HotKeys, hot_key_rows, with_group_totals
-from ledgerloom.scratch import materialize
+from ledgerloom.scratch import materialize, temporary_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,18 +21,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     oriented = edges.where("node <> other").selectExpr(
         "greatest(node, other) AS node", "least(node, other) AS other"
     )
-    edges = materialize(oriented.distinct(), "edges")
-    while True:
-        ends, unsettled = _status(edges)
-        if not unsettled:
-            break
-        may_be_hot = ends > hot_key_rows(edges.sparkSession)
-        edges = _large_star(edges, may_be_hot)
-        if may_be_hot:
-            edges = materialize(edges, "edges")
-        edges = materialize(_small_star(edges, may_be_hot), "edges")
-    roots = edges.selectExpr("other AS node", "other AS root").distinct()
-    return edges.selectExpr("node", "other AS root").union(roots)
+    with ExitStack() as last_table:
+
+        def written(rows: DataFrame) -> DataFrame:
+            """Write the next table of edges, and then release the one that it was made from."""
+            with last_table.pop_all():
+                return last_table.enter_context(temporary_table(rows, "edges"))
+
+        edges = written(oriented.distinct())
+        while True:
+            ends, unsettled = _status(edges)
+            if not unsettled:
+                break
+            may_be_hot = ends > hot_key_rows(edges.sparkSession)
+            edges = _large_star(edges, may_be_hot)
+            if may_be_hot:
+                edges = written(edges)
+            edges = written(_small_star(edges, may_be_hot))
+        roots = edges.selectExpr("other AS node", "other AS root").distinct()
+        return materialize(edges.selectExpr("node", "other AS root").union(roots), "components")
 
 
 def _status(edges: DataFrame) -> tuple[int, int]:

@@ -16,20 +16,22 @@ def by_brute_force(codes_by_order):
     for codes in codes_by_order:
         for code in set(codes) - {None}:
             neighbours[code] |= set(codes) - {code, None}
-    rows = []
+    rows, groups = [], {}
     for code in sorted(code for code in neighbours if neighbours[code]):
-        group, frontier = set(), {code}
+        group = groups.get(code, set())
+        frontier = {code} - group
         while frontier:
             group |= frontier
+            groups |= dict.fromkeys(frontier, group)
             frontier = set().union(*(neighbours[member] for member in frontier)) - group
         rows.append((code, min(group), len(group), len(neighbours[code])))
     return rows
 
 
-def linked(spark, codes_by_order, **options):
+def linked(spark, codes_by_order):
     rows = [order(str(key), code) for key, codes in enumerate(codes_by_order) for code in codes]
     tables = frame(spark, LEDGER, rows[::2]), frame(spark, LEDGER, rows[1::2] + rows[:9])
-    return values(linked_codes(*tables, **options))
+    return values(linked_codes(*tables))
 
 
 def test_a_long_chain_is_one_group(spark):
@@ -44,7 +46,20 @@ def test_crowded_orders_are_counted_exactly(spark, configure, hot_key_rows):
     choose, codes = random.Random(2), [f"c{number}" for number in range(150)]
     orders = [choose.sample(codes, size) for size in [60, 50, 9, 5, 4, *[3, 2] * 20]]
     orders += [("GUEST", code) for code in codes[:40]]
-    assert linked(spark, orders, crowd_size=3) == by_brute_force(orders)
+    assert linked(spark, orders) == by_brute_force(orders)
+
+
+def test_overlapping_crowded_orders_are_counted_without_pairs(spark, configure, largest_task):
+    configure("spark.sql.shuffle.partitions", 16)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    choose, codes = random.Random(3), [f"c{number}" for number in range(3_000)]
+    orders = [choose.sample(codes, 600 + 10 * number) for number in range(16)]
+
+    expected = by_brute_force(orders)
+
+    assert linked(spark, orders) == expected
+    assert largest_task() < sum(row[-1] for row in expected) / 100
 
 
 def test_without_links_there_are_no_groups(spark):
