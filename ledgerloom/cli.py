@@ -23,6 +23,7 @@ from ledgerloom.operators.paging import newest_page_requests
 from ledgerloom.plans import accounting, audits, importer, migration, summary
 from ledgerloom.plans.layout import STORED_TABLES, Layout, compact_tables
 from ledgerloom.plans.ledger import merge_orders
+from ledgerloom.plans.refiling import refile_receipts
 from ledgerloom.plans.repair import repair_receipts
 from ledgerloom.queries.catalog import QUERIES
 from ledgerloom.session import build_session
@@ -35,7 +36,7 @@ Command = Callable[[SparkSession, Namespace], None]
 
 
 def init(spark: SparkSession, args: Namespace) -> None:
-    """Start an installation from Parquet tables, which are used in place."""
+    """Start an installation from Parquet tables, which must stay where they are."""
     at = _layout(spark, args)
     migration.import_from_parquet(spark, at, args.ledger, args.registry, args.failures)
 
@@ -82,6 +83,12 @@ def repair(spark: SparkSession, args: Namespace) -> None:
     _deliver(repair_receipts(audits.damaged_receipts(spark, at), at.receipt_files), args)
 
 
+def refile(spark: SparkSession, args: Namespace) -> None:
+    """Move the receipts of orders that changed customer. The collector may not be running."""
+    at = _layout(spark, args)
+    _deliver(refile_receipts(spark, at.read(spark, "orders"), at.receipts, at.receipt_files), args)
+
+
 def run(spark: SparkSession, args: Namespace) -> None:
     """Load, summarize and collect in turn, and report the result per customer."""
     _deliver(accounting.run_accounting(spark, _layout(spark, args)), args)
@@ -120,10 +127,16 @@ def import_db(spark: SparkSession, args: Namespace) -> None:
 
 
 def export_db(spark: SparkSession, args: Namespace) -> None:
-    """Replace the ledger, registry and summary tables of a SQL database."""
+    """Refill the ledger, registry and summary tables of a SQL database, in one transaction."""
     migration.export_to_database(spark, _layout(spark, args), _database())
 
 
+def sync_db(spark: SparkSession, args: Namespace) -> None:
+    """Merge Parquet batches into the exported tables of a SQL database, in place."""
+    batches = spark.read.schema(schemas.BATCHES).parquet(args.batches)
+    migration.sync_database(spark, _database(), batches)
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a report, or rehearse a job, on a folder of exported tables."""
     _deliver(QUERIES[args.name](spark, args.data_dir), args)
@@ -177,6 +190,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--rebuild", action="store_true", help="recompute every customer")
     add(collect, home)
     add(repair, home, output)
+    add(refile, home, output)
     add(run, home, output)
     option = add(serve, home, polling)
     option("--interval", type=int, default=20, help="seconds between polls and between cycles")
@@ -190,6 +204,8 @@ def _parser() -> argparse.ArgumentParser:
     option = add(import_db, home)
     option("--split-by", default=migration.MYSQL_ORDER_HASH, help="SQL that deals rows to tasks")
     add(export_db, home)
+    option = add(sync_db)
+    option("--batches", required=True, help="the incoming orders")
     option = add(query, output)
     option("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
     option("data_dir", help="a folder with one <table>.parquet per exported table")

@@ -11,6 +11,11 @@ def is_success(http_status: Column) -> Column:
     return F.coalesce(http_status.between(200, 399), F.lit(False))
 
 
+def refusal(http_status: Column) -> Column:
+    """A message for the log that names an unsuccessful status; null without a reply."""
+    return F.concat(F.lit("the server answered with HTTP status "), http_status.cast("string"))
+
+
 def attempt_label(ok: Column, was_failing: Column) -> Column:
     """What a download means for its order, given whether the order was failing before."""
     return (

@@ -76,21 +76,20 @@ def damaged_receipts(files: DataFrame, registry: DataFrame, ledger: DataFrame) -
     return claims
 
 
-def folder_after_repair(files: DataFrame, filed: DataFrame) -> DataFrame:
-    """The folder once the receipts ``filed`` were written over ``files``, with what happened."""
-    before = fingerprints(files).select(
-        "receipt_path", F.struct("size_bytes", "md5_hash").alias("before")
-    )
-    written = filed.select("receipt_path", F.struct("size_bytes", "md5_hash").alias("written"))
+def folder_after_repair(files: DataFrame, before: DataFrame, filed: DataFrame) -> DataFrame:
+    """What happened to each of ``files``, given the paths ``before`` and those ``filed`` since."""
+    old = before.selectExpr("receipt_path", "true AS is_old")
+    written = filed.selectExpr("receipt_path", "true AS is_written")
     action = (
-        F.when(F.isnull("written"), "kept")
-        .when(F.isnull("before"), "created")
+        F.when(F.isnull("is_written"), "kept")
+        .when(F.isnull("is_old"), "created")
         .otherwise("replaced")
     )
     return (
-        before.join(written, "receipt_path", "full")
-        .withColumn("final", F.coalesce("written", "before"))
-        .select("receipt_path", action.alias("action"), "final.*")
+        fingerprints(files)
+        .join(old, "receipt_path", "left")
+        .join(written, "receipt_path", "left")
+        .select("receipt_path", action.alias("action"), "size_bytes", "md5_hash")
     )
 
 

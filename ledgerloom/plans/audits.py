@@ -68,6 +68,35 @@ def failure_episodes(spark: SparkSession, at: Layout) -> DataFrame:
     return failures.episodes(log)
 
 
+def error_log(spark: SparkSession, at: Layout) -> DataFrame:
+    """Every failed login, request, load and first download, with its cause and a message."""
+    status = "IF(outcome = 'http_error', {}, NULL) AS http_status"
+    polls = (
+        at.read(spark, "polls")
+        .where("outcome <> 'landed'")
+        .selectExpr(
+            "'import' AS stage",
+            "string(poll_id) AS subject",
+            "outcome AS cause",
+            status.format("final_status"),
+            "error AS message",
+        )
+    )
+    loads = at.read(spark, "quarantine").selectExpr(
+        "'import'",
+        "string(snapshot_id)",
+        "reason",
+        "NULL",
+        "concat_ws(' at position ', 'snapshot rejected: ' || reason, string(first_bad_pos))",
+    )
+    downloads = (
+        at.read(spark, "attempts")
+        .where("label = 'first_failure'")
+        .selectExpr("'download'", ORDER_KEY, "outcome", status.format("http_status"), "error")
+    )
+    return polls.union(loads).union(downloads)
+
+
 REPORTS = {
     report.__name__: report
     for report in (
@@ -80,5 +109,6 @@ REPORTS = {
         misfiled_receipts,
         duplicate_receipts,
         failure_episodes,
+        error_log,
     )
 }

@@ -35,6 +35,7 @@ _FETCH = schema_of(
     http_status=INT,
     size_bytes=LONG,
     md5_hash=TEXT,
+    error=TEXT,
 )
 
 REGISTRY = Table("registry", schemas.REGISTRY)
@@ -46,6 +47,7 @@ ATTEMPTS = Table(
 DOWNLOADS = Table("downloads", schema_of(_FETCH, content=BYTES))
 
 _LAST_CYCLE = "last_cycle"
+_FINISHED = "finished_cycles"
 _LOG_LEVELS = {
     "ok": logging.INFO,
     "recovered": logging.INFO,
@@ -94,14 +96,17 @@ class Collector:
     def run_cycle(self, now: datetime | None = None, cycle_no: int | None = None) -> Version:
         """Try every pending or failing order once, registering successes at the time ``now``.
 
-        ``cycle_no`` defaults to the next number. A cycle that has already run is not run again.
+        ``cycle_no`` defaults to the next number. A cycle that has already run is not run again;
+        one that comes late, after a higher one, runs like any other.
         """
         state, ledger = self.state(), Store(self.spark, self.ledger_location).latest()
-        last = state.progress.get(_LAST_CYCLE)
+        finished = state.progress.get(_FINISHED, [])
         if cycle_no is None:
-            cycle_no = last["cycle_no"] + 1 if last else 1
-        elif last and cycle_no <= last["cycle_no"]:
+            cycle_no = finished[-1][1] + 1 if finished else 1
+        if any(first <= cycle_no <= last for first, last in finished):
             return state
+        if finished and cycle_no < finished[-1][1]:
+            log.warning("cycle %d runs late, after cycle %d", cycle_no, finished[-1][1])
 
         now = now or datetime.now().replace(microsecond=0)
         folder, counts = self._attempt(state.store, self._work(state, ledger), cycle_no, now)
@@ -112,13 +117,9 @@ class Collector:
         if any(counts[label] for label in failures.STATE_CHANGES):
             moves = attempts.where(F.col("label").isin(*failures.STATE_CHANGES))
             tables[FAILURES] = moves.withColumn(REMOVED, F.col("outcome") == "ok")
-        cycle = {
-            "cycle_no": cycle_no,
-            "attempts": path,
-            "ledger_version": ledger.number,
-            "own_version": state.number + 1,
-        }
-        return state.commit(add=tables, progress={_LAST_CYCLE: cycle})
+        cycle = {"attempts": path, "ledger_version": ledger.number, "own_version": state.number + 1}
+        progress = {_LAST_CYCLE: cycle, _FINISHED: _including(finished, cycle_no)}
+        return state.commit(add=tables, progress=progress)
 
     def run_cycles(self, cycles: DataFrame, now: datetime | None = None) -> Version:
         """Run one cycle for each distinct ``cycle_no``, in ascending order."""
@@ -199,6 +200,16 @@ def deduplicate_registry(spark: SparkSession, location: Location) -> DataFrame:
     return _replace(state, REGISTRY, receipts.deduplicate(state.read(REGISTRY)))
 
 
+def _including(ranges: list[list[int]], number: int) -> list[list[int]]:
+    """Sorted ranges ``[first, last]`` with one more number. Cycles in order make a single range."""
+    merged = []
+    for first, last in sorted([*ranges, [number, number]]):
+        if merged and merged[-1][1] + 1 == first:
+            first = merged.pop()[0]
+        merged.append([first, last])
+    return merged
+
+
 def _replace(state: Version, table: Table, report: DataFrame) -> DataFrame:
     """Store a report as a table, whose readers ignore its extra columns, and read it back."""
     folder = state.store.write(table, report)

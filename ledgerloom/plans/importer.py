@@ -17,7 +17,7 @@ from ledgerloom.plans.totals import Totals
 from ledgerloom.schemas import BATCHES, FLAG, INT, LEDGER_COLUMNS, LONG, TEXT, schema_of
 from ledgerloom.scratch import temporary_table
 from ledgerloom.sources.folder import Folder, Location
-from ledgerloom.sources.landing import list_snapshots, read_snapshots, with_landed_files
+from ledgerloom.sources.landing import landed_name, list_landing, read_snapshots, with_landed_files
 from ledgerloom.sources.order_api import OrderApi, send_polls
 from ledgerloom.sources.store import REMOVED, Store, Table, Version
 
@@ -26,7 +26,13 @@ log = logging.getLogger(__name__)
 POLLS = Table(
     "polls",
     schema_of(
-        poll_id=LONG, request_id=LONG, sends=INT, final_status=INT, outcome=TEXT, received=LONG
+        poll_id=LONG,
+        request_id=LONG,
+        sends=INT,
+        final_status=INT,
+        outcome=TEXT,
+        received=LONG,
+        error=TEXT,
     ),
 )
 
@@ -56,6 +62,7 @@ BAD_RECORDS = Table(
     schema_of(snapshot_id=LONG, pos=INT, order_id=TEXT, faults=TEXT, record=TEXT),
     key=("snapshot_id", "pos"),
 )
+STRAY_FILES = Table("stray_files", schema_of(name=TEXT))
 
 _POLL_FAILURES = ("login_failed", "no_reply", "http_error", "not_json", "unwritable")
 _MAX_REQUEST_ID = 999_999
@@ -83,17 +90,23 @@ def poll_api(
 ) -> Version:
     """Send polls ``(poll_id, request_id, body)``, land the answers and log every outcome.
 
-    Polls that the log already holds are not sent again.
+    Polls that the log already holds are not sent again. If a lost task or run has landed a poll's
+    answer before, that file stays, and the log describes it rather than the second answer.
     """
     logged = Store(spark, poll_log).latest()
     answers = send_polls(polls.join(logged.read(POLLS), "poll_id", "left_anti"), api)
     snapshots = answers.withColumn("snapshot_id", F.col("poll_id"))
     outcome = (
         F.when(F.isnotnull("write_error"), "unwritable")
-        .when(F.col("outcome") == "answered", "landed")
+        .when(F.isnotnull("kept") | (F.col("outcome") == "answered"), "landed")
         .otherwise(F.col("outcome"))
     )
-    landed = with_landed_files(snapshots, Folder.at(spark, landing)).withColumn("outcome", outcome)
+    verdict = {
+        "outcome": outcome,
+        "received": F.nvl2("kept", F.json_array_length(F.col("kept").cast(TEXT)), "received"),
+        "error": F.when(F.isnull("kept"), F.coalesce("write_error", "error")),
+    }
+    landed = with_landed_files(snapshots, Folder.at(spark, landing)).withColumns(verdict)
     was_refused = (F.col("sends") > 1) | (F.col("final_status") == HTTPStatus.UNAUTHORIZED.value)
     totals = Totals(
         received=F.sum("received"),
@@ -114,10 +127,23 @@ def poll_api(
 def load_landing(
     spark: SparkSession, landing: Location, ledger_location: Location, *, lenient: bool = False
 ) -> Version:
-    """Load the landed files that the ledger has not seen. The others are not even read."""
+    """Load the landed files that the ledger has not judged. The others are not even read.
+
+    A file that couldn't be read is tried again each time. One that is not named like a snapshot is
+    noted in ``STRAY_FILES``. If nothing is new, nothing is committed.
+    """
     ledger, folder = Store(spark, ledger_location).latest(), Folder.at(spark, landing)
-    unseen = not_yet_loaded(ledger, list_snapshots(spark, folder))
-    return load_snapshots(ledger, read_snapshots(unseen, folder), lenient=lenient)
+    return _load_files(ledger, list_landing(spark, folder), folder, lenient)
+
+
+def load_polled(
+    spark: SparkSession, poll_log: Location, landing: Location, ledger_location: Location
+) -> Version:
+    """Like :func:`load_landing` for just the files that the poll log names, without any listing."""
+    landed = Store(spark, poll_log).latest().read(POLLS).where("outcome = 'landed'")
+    files = landed.selectExpr("poll_id AS snapshot_id", "request_id")
+    ledger, folder = Store(spark, ledger_location).latest(), Folder.at(spark, landing)
+    return _load_files(ledger, files.withColumn("name", landed_name()), folder, lenient=False)
 
 
 def sync_orders(
@@ -133,12 +159,6 @@ def sync_orders(
     return load_landing(spark, landing, ledger_location)
 
 
-def not_yet_loaded(ledger: Version, snapshots: DataFrame) -> DataFrame:
-    """The snapshots that the ledger has not judged. One that couldn't be read is tried again."""
-    judged = ledger.read(LOADS).where("reason IS DISTINCT FROM 'missing'")
-    return snapshots.join(judged, "snapshot_id", "left_anti")
-
-
 def load_snapshots(ledger: Version, snapshots: DataFrame, *, lenient: bool = False) -> Version:
     """Apply snapshots to the ledger, count their records and quarantine rejects, in one commit.
 
@@ -152,6 +172,8 @@ def load_snapshots(ledger: Version, snapshots: DataFrame, *, lenient: bool = Fal
     )
     inspection = feed.inspect_snapshots(snapshots, lenient=lenient)
     with temporary_table(inspection, "inspection") as inspected:
+        if inspected.isEmpty():
+            return ledger
         orders = feed.good_orders(inspected).withColumnRenamed("snapshot_id", "batch_id")
         tables = {
             LOADS: totals.of(load_counts(inspected, ledger.read(ORDERS))),
@@ -195,6 +217,28 @@ def quarantine_snapshots(spark: SparkSession, snapshots: DataFrame, location: Lo
     return Store(spark, location).latest().commit(add={QUARANTINE: rejected})
 
 
+def _load_files(ledger: Version, files: DataFrame, landing: Folder, lenient: bool) -> Version:
+    judged = ledger.read(LOADS).selectExpr("snapshot_id", "reason <=> 'missing' AS is_retry")
+    unjudged = files.join(judged, "snapshot_id", "left").where("is_retry IS NOT FALSE")
+    totals = Totals(snapshots=F.count("snapshot_id"), strays=F.count_if(F.isnull("snapshot_id")))
+    with temporary_table(totals.of(unjudged), "landing") as new_files:
+        found = totals.values()
+        if found["strays"]:
+            ledger = _note_strays(ledger, new_files.where(F.isnull("snapshot_id")))
+        if not found["snapshots"]:
+            return ledger
+        news = read_snapshots(new_files, landing).where("is_retry IS NULL OR payload IS NOT NULL")
+        return load_snapshots(ledger, news, lenient=lenient)
+
+
+def _note_strays(ledger: Version, strays: DataFrame) -> Version:
+    unnoted = strays.join(ledger.read(STRAY_FILES), "name", "left_anti")
+    if count := unnoted.count():
+        log.error("%d landed files are not named like snapshots", count)
+        return ledger.commit(add={STRAY_FILES: unnoted})
+    return ledger
+
+
 def _quarantine_changes(ledger: Version, inspected: DataFrame) -> DataFrame:
     """The newly rejected snapshots, and the release of earlier ones that have now been accepted."""
     rejected = feed.rejected_snapshots(inspected).withColumn(REMOVED, F.lit(False))

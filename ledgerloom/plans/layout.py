@@ -7,7 +7,7 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.plans.collector import ATTEMPTS, FAILURES, REGISTRY, Collector
-from ledgerloom.plans.importer import BAD_RECORDS, LOADS, POLLS, QUARANTINE
+from ledgerloom.plans.importer import BAD_RECORDS, LOADS, POLLS, QUARANTINE, STRAY_FILES
 from ledgerloom.plans.ledger import ORDERS
 from ledgerloom.plans.summary import CUSTOMERS
 from ledgerloom.sources.folder import Folder, Location
@@ -19,7 +19,7 @@ STORED_TABLES = {
     table.name: (location, table)
     for location, tables in (
         ("poll_log", [POLLS]),
-        ("ledger", [ORDERS, LOADS, QUARANTINE, BAD_RECORDS]),
+        ("ledger", [ORDERS, LOADS, QUARANTINE, BAD_RECORDS, STRAY_FILES]),
         ("summary", [CUSTOMERS]),
         ("receipts", [REGISTRY, FAILURES, ATTEMPTS]),
     )

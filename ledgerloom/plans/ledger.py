@@ -1,9 +1,9 @@
 """The stored ledger and the jobs that write batches of flat orders to it.
 
-Each stored order remembers the place in the feed of the row that wrote it, and each deletion how
-far the feed had come. A row takes effect only if it comes later, so batches may be delivered late,
-twice or cut in any way, and the ledger still ends up the same. All feeds of a ledger must share one
-ascending sequence of ids.
+Each stored order remembers the place in the feed and the time of the row that wrote it, and each
+deletion how far the feed had come. A row takes effect only if it comes later, so batches and
+deletions may be delivered late, twice or cut in any way, and the ledger still ends up the same. All
+feeds of a ledger must share one ascending sequence of ids.
 """
 
 from __future__ import annotations
@@ -22,15 +22,22 @@ from ledgerloom.schemas import (
     LEDGER_COLUMNS,
     LONG,
     ORDER_KEY,
+    TIME,
     schema_of,
 )
+from ledgerloom.sources.calls import default_tasks
 from ledgerloom.sources.folder import Location
 from ledgerloom.sources.store import REMOVED, Rows, Store, Table, Version
 
-ORDERS = Table("orders", schema_of(LEDGER, batch_id=LONG, pos=INT), key=(ORDER_KEY,))
+ORDERS = Table(
+    "orders", schema_of(LEDGER, batch_id=LONG, pos=INT, received_at=TIME), key=(ORDER_KEY,)
+)
 DELETIONS = Table("deletions", schema_of(DELETES, after_batch_id=LONG), key=(ORDER_KEY,))
 FINISHED_BATCHES = Table("finished_batches", schema_of(batch_id=LONG))
 
+# A long-running writer rewrites the orders after this many commits: by default about daily.
+COMMITS_PER_COMPACTION = 4_096
+
 _HIGHEST_BATCH = "highest_batch_id"
 
 
@@ -39,6 +46,18 @@ def start_ledger(spark: SparkSession, location: Location, orders: Rows) -> Versi
     return Store(spark, location).latest().commit(replace={ORDERS: orders})
 
 
+def keep_bucketed(spark: SparkSession, location: Location) -> Version:
+    """Compact the orders into buckets by key, if they are not or many changes have piled up.
+
+    No reader then shuffles them to merge the changes in. Only the ledger's writer may call this.
+    """
+    ledger = Store(spark, location).latest()
+    parts, buckets = ledger.parts.get(ORDERS.name), ledger.buckets(ORDERS)
+    if not parts or buckets and sum(part.changes for part in parts) < COMMITS_PER_COMPACTION:
+        return ledger
+    return ledger.bucket(ORDERS, buckets or default_tasks(spark))
+
+
 def read_ledger(spark: SparkSession, location: Location) -> DataFrame:
     """The current orders."""
     return orders_in(Store(spark, location).latest())
@@ -57,9 +76,9 @@ def merge_orders(
 
 
 def delete_orders(spark: SparkSession, location: Location, deletes: DataFrame) -> Version:
-    """Remove the orders that ``deletes`` names. Unknown ones have no effect."""
+    """Remove the orders that ``deletes`` names. Unknown orders and replays have no effect."""
     ledger = Store(spark, location).latest()
-    deletions = _deletions(deletes, ledger.progress.get(_HIGHEST_BATCH))
+    deletions = _deletions(_unseen(deletes, ledger), ledger.progress.get(_HIGHEST_BATCH))
     removals = deletions.withColumn(REMOVED, F.lit(True))
     return ledger.commit(add={ORDERS: removals, DELETIONS: deletions})
 
@@ -80,11 +99,12 @@ def commit_batches(
 ) -> Version:
     """Write one row for each order that the batches and deletions change, and other tables' rows.
 
-    Stored orders are looked at only if a batch is late, that is, not above every earlier one.
+    Stored orders are looked at only for deletions, or if a batch is not above every earlier one.
     """
     changes = last_writes(batches).withColumn(REMOVED, F.lit(False))
     if deletes is not None:
-        changes = net_changes(changes, deletes, REMOVED)
+        deletes = _unseen(deletes, ledger)
+        changes = net_changes(changes, _not_overtaken(deletes, ledger), REMOVED)
     batch_id, before = F.col("batch_id"), F.lit(ledger.progress.get(_HIGHEST_BATCH)).cast(LONG)
     first_late, highest = batches.agg(
         F.min(F.when(batch_id <= before, batch_id)), F.greatest(F.max(batch_id), before)
@@ -98,6 +118,22 @@ def commit_batches(
     return ledger.commit(add=tables, progress={_HIGHEST_BATCH: highest})
 
 
+def _unseen(deletes: DataFrame, ledger: Version) -> DataFrame:
+    """Each order's latest deletion, unless the ledger has recorded that one or a later one."""
+    recorded = ledger.read(DELETIONS).selectExpr(f"{ORDER_KEY} AS key", "deleted_at AS recorded_at")
+    is_known = F.expr(f"{ORDER_KEY} = key AND deleted_at <= recorded_at")
+    return last_deletes(deletes).join(recorded, is_known, "left_anti")
+
+
+def _not_overtaken(deletes: DataFrame, ledger: Version) -> DataFrame:
+    """Drop the late deletions of orders that have been sent again since."""
+    if ledger.progress.get(_HIGHEST_BATCH) is None:
+        return deletes
+    stored = ledger.read(ORDERS).selectExpr(f"{ORDER_KEY} AS key", "received_at")
+    is_sent_again = F.expr(f"{ORDER_KEY} = key AND deleted_at < received_at")
+    return deletes.join(stored, is_sent_again, "left_anti")
+
+
 def _without_outdated(changes: DataFrame, written_since: DataFrame) -> DataFrame:
     """Drop the writes whose order has been written from the same or a later place in the feed."""
     stored = written_since.select(

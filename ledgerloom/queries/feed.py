@@ -12,18 +12,21 @@ from ledgerloom.queries.rehearsal import Rehearsal
 from ledgerloom.schemas import LEDGER_COLUMNS, LONG
 from ledgerloom.scratch import materialize
 from ledgerloom.sources.dataset import Dataset
-from ledgerloom.sources.landing import list_snapshots, read_snapshots
+from ledgerloom.sources.landing import list_landing, read_snapshots
 from ledgerloom.sources.order_api import send_polls
 from ledgerloom.sources.store import Store
 
 
 def api_order_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order API as a source: the records of every answered poll, without landing a file."""
+    """The order API as a source: the records of every answered poll, without landing a file.
+
+    They are written down at once, so that using the result sends no poll again.
+    """
     data = Dataset(spark, data_dir)
     polls = importer.scheduled_polls(data["api_polls"], data["api_requests"])
     answers = send_polls(polls, data.order_api())
     records = feed.split_records(answers.select("poll_id", "request_id", "payload"))
-    return records.select("poll_id", "request_id", "pos", "order_id")
+    return materialize(records.select("poll_id", "request_id", "pos", "order_id"), "answers")
 
 
 def poll_order_api(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +34,7 @@ def poll_order_api(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Rehearsal(spark, data_dir)
     polls = importer.scheduled_polls(run.data["api_polls"], run.data["api_requests"])
     logged = importer.poll_api(spark, polls, run.data.order_api(), run.at.landing, run.at.poll_log)
-    return logged.read(importer.POLLS)
+    return logged.read(importer.POLLS).drop("error")
 
 
 def sync_orders_from_api(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +150,7 @@ def feed_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
 def _landed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Rehearsal(spark, data_dir)
     run.restore_landing()
-    return read_snapshots(list_snapshots(spark, run.at.landing), run.at.landing)
+    return read_snapshots(list_landing(spark, run.at.landing), run.at.landing)
 
 
 def _keyed_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import schemas
-from ledgerloom.operators import history, ledger, paging, reports
-from ledgerloom.plans import journal
+from ledgerloom.operators import customers, history, ledger, paging, reports
+from ledgerloom.operators.keyed import with_membership
+from ledgerloom.operators.skew import HotKeys, look_up
+from ledgerloom.plans import journal, migration
 from ledgerloom.plans.ledger import ORDERS, load_batches, merge_orders, orders_in, read_ledger
-from ledgerloom.plans.migration import LEDGER_TABLE, REGISTRY_TABLE
+from ledgerloom.plans.migration import LEDGER_TABLE, REGISTRY_TABLE, SUMMARY_TABLE
 from ledgerloom.queries.rehearsal import Rehearsal
-from ledgerloom.schemas import BATCH_ORDER, LEDGER_COLUMNS, ORDER_KEY
+from ledgerloom.schemas import BATCH_ORDER, CUSTOMER_KEY, LEDGER_COLUMNS, ORDER_KEY
 from ledgerloom.scratch import scratch_folder
-from ledgerloom.session import run_together
 from ledgerloom.sources.database import Database
 from ledgerloom.sources.dataset import Dataset
 
@@ -24,9 +24,11 @@ PERIOD_END = datetime(2025, 7, 8)
 
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four columns that the receipt collector needs, read from the stored ledger."""
+    """What the collector reads: four columns of the stored ledger, and the registry's keys."""
     run = Rehearsal(spark, data_dir)
-    return read_ledger(spark, run.at.ledger).select(*schemas.RECEIPT_WORK.names)
+    run.restore_receipts()
+    orders = read_ledger(spark, run.at.ledger).select(*schemas.RECEIPT_WORK.names)
+    return with_membership(orders, run.at.read(spark, "registry"), "registered")
 
 
 def last_write_wins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,11 +98,8 @@ def database_round_trip(
     """
     data = Dataset(spark, data_dir)
     database = database or Database.embedded(spark, scratch_folder(spark, "database"))
-    tables = (
-        (data["order_ledger"], LEDGER_TABLE, schemas.LEDGER),
-        (data["receipt_registry"], REGISTRY_TABLE, schemas.REGISTRY),
-    )
-    run_together(spark, [partial(database.publish, *table, ORDER_KEY) for table in tables])
+    registry = migration.registry_change(data["receipt_registry"])
+    database.apply(spark, migration.orders_change(data["order_ledger"]), registry)
 
     needed = [*schemas.RECEIPT_WORK.names, "updated_at", "payment_amount"]
     registrations = (
@@ -112,6 +111,30 @@ def database_round_trip(
     return orders.join(registrations, ORDER_KEY, "left").fillna({"registry_rows": 0})
 
 
+def sync_live_database(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
+    """A SQL database's orders, with their customers' counts, after merging the batches in place.
+
+    Without a ``database`` that holds exported tables, an embedded one is started from the ledger.
+    """
+    data = Dataset(spark, data_dir)
+    if database is None:
+        database = Database.embedded(spark, scratch_folder(spark, "database"))
+        summary = migration.summary_change(customers.summarize(data["order_ledger"]))
+        database.apply(spark, migration.orders_change(data["order_ledger"]), summary)
+    actions = migration.sync_database(spark, database, data["order_batches"])
+
+    # As a struct, the null customer joins like any other.
+    customer = F.struct(CUSTOMER_KEY).alias("customer")
+    counts = ["completed_orders", "total_orders"]
+    stored = database.read_published(spark, SUMMARY_TABLE, [CUSTOMER_KEY, *counts])
+    orders = database.read_published(spark, LEDGER_TABLE, LEDGER_COLUMNS).select("*", customer)
+    marked = orders.join(actions, ORDER_KEY, "left").fillna({"action": "kept"})
+    hot = HotKeys.find(orders, "customer")
+    return look_up(marked, stored.select(customer, *counts), ["customer"], hot).drop("customer")
+
+
 def payment_method_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger's orders that each configured request's payment-method filter selects."""
     data = Dataset(spark, data_dir)

@@ -1,12 +1,14 @@
 """What the queries in :mod:`ledgerloom.queries.ledger` return, in DuckDB's SQL."""
 
 from ledgerloom.queries.common_sql import (
+    IS_REGISTERED,
     LAST_WRITES,
     NUMERIC_ID,
     ORDER_COLUMNS,
     ORDER_VALUES,
     PAID,
     ledger_with,
+    summary_of,
 )
 
 # Every state of every order, numbered by ``step``. The ledger row, if any, comes first.
@@ -17,8 +19,9 @@ states AS (
     FROM (SELECT DISTINCT * FROM order_batches UNION ALL BY NAME SELECT * FROM order_ledger)
 )"""
 
-TABLE_SCAN = """
-SELECT partner_order_id, transaction_id, customer_code, document_url FROM order_ledger
+TABLE_SCAN = f"""
+SELECT partner_order_id, transaction_id, customer_code, document_url, {IS_REGISTERED} AS registered
+FROM order_ledger
 """
 
 LAST_WRITE_WINS = f"""
@@ -63,6 +66,16 @@ UPSERT_ORDERS = f"SELECT * FROM {ledger_with(LAST_WRITES)}"
 
 LEDGER_COMMIT = UPSERT_ORDERS
 
+SYNC_LIVE_DATABASE = f"""
+WITH synced AS ({UPSERT_ORDERS})
+SELECT synced.*,
+       CASE op WHEN 'insert' THEN 'inserted' WHEN 'update' THEN 'updated' ELSE 'kept' END AS action,
+       completed_orders, total_orders
+FROM synced
+LEFT JOIN ({CHANGED_ORDERS}) USING (partner_order_id)
+JOIN {summary_of("synced")} c ON c.customer_code IS NOT DISTINCT FROM synced.customer_code
+"""
+
 MERGE_WITH_DELETES = f"""
 SELECT {ORDER_COLUMNS} FROM {LAST_WRITES} w
 WHERE NOT EXISTS (

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.receipts import link_extension, receipt_folder, receipt_path
 from ledgerloom.operators import failures, receipt_audit, receipts
-from ledgerloom.plans import collector, repair
+from ledgerloom.plans import audits, collector, importer, refiling, repair
 from ledgerloom.plans.accounting import run_accounting
 from ledgerloom.queries.rehearsal import RUN_TIME, Rehearsal
 from ledgerloom.schemas import ORDER_KEY
 from ledgerloom.sources.dataset import RECEIPT_BASE, Dataset
-from ledgerloom.sources.documents import read_receipt_folder
+from ledgerloom.sources.documents import read_receipt_folder, read_registered_receipts
 
 
 def pending_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,10 +58,10 @@ def collect_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def receipt_file_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The path, size and MD5 of the files found in the receipt folder after one cycle."""
+    """The path, size and MD5 of the files that one cycle writes, read back from the folder."""
     run = Rehearsal(spark, data_dir)
-    run.collector().run_cycle(RUN_TIME)
-    files = read_receipt_folder(spark, run.at.receipt_files)
+    attempts = run.collector().run_cycle(RUN_TIME).read(collector.ATTEMPTS)
+    files = read_registered_receipts(attempts, run.at.receipt_files)
     return run.with_exported_paths(receipt_audit.fingerprints(files))
 
 
@@ -76,9 +76,29 @@ def receipt_register(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_receipt_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The receipt folder once a collector that crashed and lost its failure set has run again."""
     run = Rehearsal(spark, data_dir)
+    run.restore_receipt_files()
     attempts = run.collector(with_failure_set=False).run_cycle(RUN_TIME).read(collector.ATTEMPTS)
     filed = run.with_exported_paths(attempts.where("outcome = 'ok'"))
-    return receipt_audit.folder_after_repair(run.data["receipt_files"], filed)
+    found = run.with_exported_paths(read_receipt_folder(spark, run.at.receipt_files))
+    return receipt_audit.folder_after_repair(found, run.data["receipt_files"], filed)
+
+
+def refile_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the receipts of orders that changed customer, and report what became of each file."""
+    run = Rehearsal(spark, data_dir)
+    run.restore_receipts()
+    run.restore_receipt_files()
+    orders, at = run.data["order_ledger"], run.at
+    return refiling.refile_receipts(spark, orders, at.receipts, at.receipt_files, RECEIPT_BASE)
+
+
+def run_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the importer and one collector cycle, and give every failure that they stored."""
+    run = Rehearsal(spark, data_dir)
+    polls, at = importer.scheduled_polls(run.data["api_polls"], run.data["api_requests"]), run.at
+    importer.sync_orders(spark, polls, run.data.order_api(), at.landing, at.poll_log, at.ledger)
+    run.collector().run_cycle(RUN_TIME)
+    return audits.error_log(spark, at)
 
 
 def receipt_retry_rounds(spark: SparkSession, data_dir: str) -> DataFrame:

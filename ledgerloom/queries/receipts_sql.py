@@ -1,6 +1,7 @@
 """What the queries in :mod:`ledgerloom.queries.receipts` return, in DuckDB's SQL."""
 
 from ledgerloom.queries.common_sql import (
+    ANSWERED_POLLS,
     EXTENSION,
     FIRST_GOOD_RESPONSES,
     GOOD_RESPONSES,
@@ -12,6 +13,7 @@ from ledgerloom.queries.common_sql import (
     SUMMARY_MEASURES,
     feed_steps,
 )
+from ledgerloom.queries.feed_sql import POLL_ORDER_API
 
 _WORK_COLUMNS = "partner_order_id, transaction_id, customer_code, document_url"
 _FIRST_CYCLE = f"(SELECT * FROM {GOOD_RESPONSES} WHERE cycle_no = 1)"
@@ -77,6 +79,45 @@ SELECT receipt_path, 'kept', octet_length(content), md5(content)
 FROM receipt_files ANTI JOIN written USING (receipt_path)
 """
 
+REFILE_RECEIPTS = f"""
+WITH misplaced AS (
+    SELECT receipt_path, partner_order_id, customer_code,
+           {RECEIPT_FOLDER} || '/' || regexp_extract(receipt_path, '[^/]*$') AS target_path
+    FROM (SELECT receipt_path, min(partner_order_id) AS partner_order_id
+          FROM receipt_registry GROUP BY 1)
+    JOIN order_ledger USING (partner_order_id)
+    WHERE target_path <> receipt_path
+)
+SELECT misplaced.*,
+       CASE WHEN modified_at IS NULL THEN 'missing'
+            WHEN content IS NULL THEN 'unreadable'
+            WHEN target_path IN (SELECT receipt_path FROM receipt_files)
+              OR target_path IN (SELECT receipt_path FROM receipt_registry)
+              OR count(content) OVER (PARTITION BY target_path ORDER BY receipt_path) > 1
+            THEN 'blocked' ELSE 'moved' END AS action,
+       md5(content) AS file_md5
+FROM misplaced LEFT JOIN receipt_files USING (receipt_path)
+"""
+
+# The error log without the column ``message``, whose wording is open.
+ERROR_CAUSES = f"""
+WITH {feed_steps(ANSWERED_POLLS)},
+failures AS (
+    SELECT 'import' AS stage, poll_id::VARCHAR AS subject, final_status AS http_status,
+           CASE WHEN outcome <> 'landed' THEN outcome
+                WHEN received IS NULL THEN 'not_array'
+                WHEN poll_id IN (SELECT snapshot_id FROM judged WHERE NOT sound) THEN 'bad_record'
+           END AS cause
+    FROM ({POLL_ORDER_API})
+    UNION ALL
+    SELECT 'download', partner_order_id, http_status, nullif({_OUTCOME}, 'ok')
+    FROM loaded LEFT JOIN (SELECT * FROM receipt_responses WHERE cycle_no = 1) USING (document_url)
+    WHERE NOT {IS_REGISTERED} AND NOT {IS_FAILING}
+)
+SELECT stage, subject, cause, CASE WHEN cause = 'http_error' THEN http_status END AS http_status
+FROM failures WHERE cause IS NOT NULL
+"""
+
 RECEIPT_RETRY_ROUNDS = f"""
 WITH work AS (
     SELECT {IS_REGISTERED} AS registered, {IS_FAILING} AS listed, cycle_no AS succeeds_in

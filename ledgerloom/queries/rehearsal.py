@@ -14,6 +14,7 @@ from ledgerloom.plans.ledger import start_ledger
 from ledgerloom.plans.summary import start_summary
 from ledgerloom.scratch import scratch_folder
 from ledgerloom.sources.dataset import RECEIPT_BASE, Dataset
+from ledgerloom.sources.documents import unpack_receipt_folder
 from ledgerloom.sources.landing import land_snapshots
 
 # The time at which rehearsed jobs register receipts, so that their results can be repeated.
@@ -44,6 +45,10 @@ class Rehearsal:
         failure_set = self.data.location("failed_downloads") if with_failure_set else None
         start_receipts(self.spark, self.at.receipts, registry, failure_set)
 
+    def restore_receipt_files(self) -> None:
+        """Put the exported receipts back into the receipt folder, damaged ones as they are."""
+        unpack_receipt_folder(self.data["receipt_files"], self.at.receipt_files, RECEIPT_BASE)
+
     def collector(self, *, with_failure_set: bool = True) -> Collector:
         """A collector on the restored registry that is answered by the recorded responses."""
         self.restore_receipts(with_failure_set=with_failure_set)

@@ -37,18 +37,15 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def prefer(spark: SparkSession, settings: Mapping[str, object]) -> list[str]:
-    """Apply the settings for which the session's owner has chosen no value, and name them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, str(settings[name]))
-    return unset
-
-
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Like :func:`prefer`, but only for the block. A stream started in it keeps the values."""
-    applied = prefer(spark, settings)
+    """For the block, apply the settings for which the session's owner has chosen no value.
+
+    A stream that is started in the block keeps them.
+    """
+    applied = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in applied:
+        spark.conf.set(name, str(settings[name]))
     try:
         yield
     finally:

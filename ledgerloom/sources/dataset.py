@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom import schemas
-from ledgerloom.sources.files import ANY_AGE
 from ledgerloom.sources.folder import Folder, Location
 from ledgerloom.sources.order_api import OrderApi
 from ledgerloom.sources.recordings import recorded_api, recorded_hosts
@@ -26,6 +25,9 @@ TABLES = {
     "receipt_responses": schemas.RECORDED_DOCUMENTS,
 }
 
+# By default, Spark's file streams skip a new file whose time is a week behind the newest one's.
+ANY_AGE = "36500d"
+
 # The folder below which the receipt paths in these tables lie.
 RECEIPT_BASE = "/data/receipts"
 

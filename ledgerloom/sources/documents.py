@@ -2,28 +2,32 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.outcomes import is_success
+from ledgerloom.functions.outcomes import is_success, refusal
 from ledgerloom.functions.receipts import link_fault, path_below, receipt_path
-from ledgerloom.schemas import BYTES, INT, LONG, TEXT, schema_of
+from ledgerloom.schemas import BYTES, FLAG, INT, LONG, TEXT, schema_of
 from ledgerloom.sources.calls import call_per_row, spread
+from ledgerloom.sources.causes import describe_error
 from ledgerloom.sources.files import list_files, read_files, write_files
 from ledgerloom.sources.folder import Folder, Location
 from ledgerloom.sources.transport import Request, Send, Transport
 
-_ANSWER = schema_of(failure=TEXT, http_status=INT, content=BYTES)
+_NO_LINK = "the order has no HTTP or HTTPS link"
+_ANSWER = schema_of(failure=TEXT, http_status=INT, content=BYTES, error=TEXT)
 
 
 def fetch_documents(orders: DataFrame, transport: Transport, tasks: int | None = None) -> DataFrame:
     """Download each order's ``document_url``. Whatever goes wrong fails only that order.
 
     Adds ``outcome`` (``missing_url``, ``bad_url``, ``connection``, ``timeout``, ``http_error`` or
-    ``ok``) and ``http_status``, and for successes ``content``, ``size_bytes`` and ``md5_hash``.
+    ``ok``) and ``http_status``; for successes ``content``, ``size_bytes`` and ``md5_hash``; and for
+    failures the ``error`` behind them, free of secrets.
 
     Orders are dealt evenly to ``tasks``, so a link that many orders share can't overload one.
     They are sorted by link inside it, so that its orders share a request.
@@ -52,6 +56,7 @@ def fetch_documents(orders: DataFrame, transport: Transport, tasks: int | None =
         "content": content,
         "size_bytes": F.octet_length(content).cast(LONG),
         "md5_hash": F.md5(content),
+        "error": F.when(~ok, F.coalesce("error", refusal(F.col("http_status")), F.lit(_NO_LINK))),
     }
     return answered.withColumns(verdict).drop("failure")
 
@@ -70,8 +75,9 @@ def file_receipts(fetched: DataFrame, base: Folder) -> DataFrame:
     verdict = {
         "outcome": F.when(written, F.col("outcome")).otherwise("unwritable"),
         "receipt_path": F.when(written, F.col("receipt_path")),
+        "error": F.coalesce("error", "write_error"),
     }
-    return write_files(named, base, replace=True).withColumns(verdict).drop("write_error")
+    return write_files(named, base).withColumns(verdict).drop("write_error")
 
 
 def restore_receipts(fetched: DataFrame, base: Folder, registered_base: str) -> DataFrame:
@@ -89,17 +95,35 @@ def restore_receipts(fetched: DataFrame, base: Folder, registered_base: str) ->
         .when(F.isnull("write_error"), "restored")
         .otherwise("unwritable")
     )
-    return write_files(files, base, replace=True).withColumn("outcome", outcome).drop("write_error")
+    return write_files(files, base).withColumn("outcome", outcome).drop("write_error")
+
+
+def unpack_receipt_folder(files: DataFrame, base: Folder, exported_base: str) -> None:
+    """Turn an export of ``(receipt_path, content)`` below ``exported_base`` back into files.
+
+    Null content gives a file that can't be read. Fails if any file can't be written.
+    """
+
+    def unpack(name: str | None, content: bytes | None) -> tuple[bool]:
+        if content is None:
+            base.write_unreadable(name or "")
+        else:
+            base.write(name or "", content, replace=True)
+        return (True,)
+
+    named = files.select(path_below(F.col("receipt_path"), exported_base).alias("name"), "content")
+    given, result = named.columns, schema_of(written=FLAG)
+    call_per_row(spread(named, ["name"]), lambda: unpack, given, result, drop=given).count()
 
 
 def read_receipt_folder(spark: SparkSession, location: Location) -> DataFrame:
     """The ``receipt_path`` and ``content`` of every file below a folder, whatever its name."""
     base = Folder.at(spark, location)
-    return _as_receipts(read_files(list_files(spark, base), base), base)
+    return _as_receipts(read_files(list_files(spark, base, depth=3), base), base)
 
 
 def read_registered_receipts(registry: DataFrame, location: Location) -> DataFrame:
-    """Like :func:`read_receipt_folder` for just the files that the registry names.
+    """Like :func:`read_receipt_folder` for just the ``receipt_path`` values of a table.
 
     No folder is listed, so the files of a very large customer are found in parallel too.
     """
@@ -114,14 +138,14 @@ def _as_receipts(files: DataFrame, base: Folder) -> DataFrame:
 
 def _download(
     connect: Callable[..., Send], link: str | None, *context: object
-) -> tuple[str | None, int | None, bytes | None]:
+) -> tuple[str | None, int | None, bytes | None, str | None]:
     if link is None:
-        return None, None, None
+        return None, None, None, None
     send = connect(*context)
     try:
         reply = send(Request("GET", link))
-    except TimeoutError:
-        return "timeout", None, None
-    except Exception:
-        return "connection", None, None
-    return None, reply.status, reply.body
+    except Exception as error:
+        failure = "timeout" if isinstance(error, TimeoutError) else "connection"
+        passwords = re.findall(r"://[^/:]*:([^/]*)@", link)
+        return failure, None, None, describe_error(error, *passwords)
+    return None, reply.status, reply.body, None

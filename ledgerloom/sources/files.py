@@ -1,50 +1,51 @@
-"""Listing, reading and writing many small files on the executors."""
+"""Listing, reading, writing and moving many small files on the executors."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from ledgerloom.schemas import BYTES, FLAG, LONG, TEXT, schema_of
+from ledgerloom.schemas import BYTES, FLAG, TEXT, schema_of
 from ledgerloom.sources.calls import call_per_row, spread
+from ledgerloom.sources.causes import describe_error
 from ledgerloom.sources.folder import Entry, Folder
 
-# By default, Spark's file streams skip a new file whose time is a week behind the newest one's.
-ANY_AGE = "36500d"
-
-_ENTRIES = schema_of(name=TEXT, is_folder=FLAG, size=LONG)
+_ENTRIES = schema_of(name=TEXT, is_folder=FLAG)
 _ENTRIES_PER_BATCH = 10_000
 
 # A storage service answers far more slowly than a disk, so a task works on several files at once.
 _REMOTE_THREADS = 16
 
 
-def list_files(spark: SparkSession, folder: Folder) -> DataFrame:
-    """The ``name`` and ``size`` of every file below a folder, hidden and empty ones included.
+def list_files(spark: SparkSession, folder: Folder, depth: int = 2) -> DataFrame:
+    """The ``name`` of every file below a folder, hidden and empty ones included.
 
-    One task streams the names at the top, and the subfolders are then walked in parallel, so the
-    listing is never held in one place.
+    The first ``depth`` levels are listed one at a time, and their entries are dealt out anew in
+    between; whatever lies deeper is walked from there. Neither a disk nor Arrow can list a part of
+    one folder, so a task streams its bare names, and all work per file is left to many tasks.
     """
 
-    def list_top(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _in_batches(folder.entries())
-
-    def walk(entries: Iterable[Entry]) -> Iterator[Entry]:
+    def opened(entries: Iterable[Entry], levels: float) -> Iterator[Entry]:
         for entry in entries:
-            if entry.is_folder:
-                yield from walk(folder.entries(entry.name))
+            if entry.is_folder and levels:
+                yield from opened(folder.entries(entry.name), levels - 1)
             else:
                 yield entry
 
-    def list_below(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _in_batches(walk(Entry(**row) for batch in batches for row in batch.to_pylist()))
+    def descend(levels: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = (Entry(**row) for batch in batches for row in batch.to_pylist())
+        return _in_batches(opened(entries, levels))
 
-    top = spark.range(1, numPartitions=1).mapInArrow(list_top, _ENTRIES)
-    return spread(top, ["name"]).mapInArrow(list_below, _ENTRIES).select("name", "size")
+    listed = spark.range(1, numPartitions=1).selectExpr("'' AS name", "true AS is_folder")
+    for _ in range(depth - 1):
+        listed = spread(listed.mapInArrow(partial(descend, 1), _ENTRIES), ["name"])
+    return listed.mapInArrow(partial(descend, math.inf), _ENTRIES).select("name")
 
 
 def read_files(listed: DataFrame, folder: Folder) -> DataFrame:
@@ -60,8 +61,8 @@ def read_files(listed: DataFrame, folder: Folder) -> DataFrame:
     return call_per_row(files, lambda: read, ["name"], result, threads=_threads(folder))
 
 
-def write_files(rows: DataFrame, folder: Folder, *, replace: bool) -> DataFrame:
-    """Write each row's ``content``, unless it is null, to the file ``name``.
+def write_files(rows: DataFrame, folder: Folder) -> DataFrame:
+    """Write each row's ``content``, unless it is null, to the file ``name``, replacing any there.
 
     Both columns give way to ``write_error``, so a file that can't be written fails only its row.
     Files appear whole or not at all, which makes it safe for a task to be retried.
@@ -70,15 +71,43 @@ def write_files(rows: DataFrame, folder: Folder, *, replace: bool) -> DataFrame:
     def write(name: str, content: bytes | None) -> tuple[str | None]:
         try:
             if content is not None:
-                folder.write(name, content, replace=replace)
+                folder.write(name, content, replace=True)
         except OSError as error:
-            return (str(error),)
+            return (describe_error(error),)
         return (None,)
 
     given, result = ["name", "content"], schema_of(write_error=TEXT)
     return call_per_row(rows, lambda: write, given, result, drop=given, threads=_threads(folder))
 
 
+def create_files(rows: DataFrame, folder: Folder) -> DataFrame:
+    """Like :func:`write_files`, but a file that exists stays; its bytes are added as ``kept``."""
+
+    def create(name: str, content: bytes | None) -> tuple[str | None, bytes | None]:
+        try:
+            is_new = content is not None and folder.write(name, content, replace=False)
+            return None, folder.read(name) if not is_new and folder.exists(name) else None
+        except OSError as error:
+            return describe_error(error), None
+
+    given, result = ["name", "content"], schema_of(write_error=TEXT, kept=BYTES)
+    return call_per_row(rows, lambda: create, given, result, drop=given, threads=_threads(folder))
+
+
+def move_files(rows: DataFrame, folder: Folder) -> DataFrame:
+    """Give each file ``name`` its ``new_name``, unless that is taken. Adds ``move_error``."""
+
+    def move(name: str, new_name: str) -> tuple[str | None]:
+        try:
+            folder.move(name, new_name)
+        except OSError as error:
+            return (describe_error(error),)
+        return (None,)
+
+    files, result = spread(rows, ["name"]), schema_of(move_error=TEXT)
+    return call_per_row(files, lambda: move, ["name", "new_name"], result, threads=_threads(folder))
+
+
 def _threads(folder: Folder) -> int:
     return 1 if folder.is_mounted else _REMOTE_THREADS
 

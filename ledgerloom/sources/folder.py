@@ -19,6 +19,9 @@ from typing import NamedTuple
 from pyarrow import NativeFile, fs
 from pyspark.sql import SparkSession
 
+# The hidden name under which :meth:`Folder.write` prepares a file.
+DRAFT_NAME = r"(^|/)\.[0-9a-f]{32}\.part$"
+
 _LOCAL = "file://"
 
 
@@ -27,7 +30,6 @@ class Entry(NamedTuple):
 
     name: str
     is_folder: bool
-    size: int | None
 
 
 @dataclass(frozen=True)
@@ -74,7 +76,8 @@ class Folder:
     def exists(self, name: str) -> bool:
         """Whether there is a file or subfolder of this name."""
         filesystem, path = self._locate(name)
-        return filesystem.get_file_info(path).type != fs.FileType.NotFound
+        is_link = self.is_mounted and os.path.islink(path)
+        return is_link or filesystem.get_file_info(path).type != fs.FileType.NotFound
 
     def read(self, name: str) -> bytes:
         """The bytes of a file, exactly as stored."""
@@ -107,18 +110,34 @@ class Folder:
                 with suppress(OSError):
                     filesystem.delete_file(draft)
 
+    def write_unreadable(self, name: str) -> None:
+        """Take a free name with something that no one can read: on a disk, a link to itself."""
+        filesystem, path = self._locate(name)
+        filesystem.create_dir(posixpath.dirname(path) if self.is_mounted else path)
+        if not self.exists(name):
+            os.symlink(posixpath.basename(path), path)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file another name, but never one that is taken. Doing so twice has no effect."""
+        (filesystem, path), (_, new_path) = self._locate(name), self._locate(new_name)
+        if not self.exists(new_name):
+            filesystem.create_dir(posixpath.dirname(new_path))
+            filesystem.move(path, new_path)
+        elif self.exists(name):
+            raise FileExistsError(f"{new_name!r} is taken in {self}")
+
     def entries(self, subfolder: str = "") -> Iterator[Entry]:
         """What lies directly in the folder or in one of its subfolders; nothing if it is absent."""
         filesystem, root = self.resolved
         path = posixpath.join(root, subfolder)
         if not self.is_mounted:
             for info in filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True)):
-                yield Entry(posixpath.join(subfolder, info.base_name), not info.is_file, info.size)
+                yield Entry(posixpath.join(subfolder, info.base_name), not info.is_file)
             return
         with suppress(FileNotFoundError), os.scandir(path) as listing:
             for item in listing:
                 name = posixpath.join(subfolder, item.name)
-                yield Entry(name, item.is_dir(follow_symlinks=False), _size(item))
+                yield Entry(name, item.is_dir(follow_symlinks=False))
 
     def _locate(self, name: str) -> tuple[fs.FileSystem, str]:
         if "\0" in name or any(part in ("", ".", "..") for part in name.split("/")):
@@ -137,10 +156,3 @@ def _new_file(filesystem: fs.FileSystem, path: str) -> NativeFile:
     except FileNotFoundError:
         filesystem.create_dir(posixpath.dirname(path))
         return filesystem.open_output_stream(path, compression=None)
-
-
-def _size(item: os.DirEntry) -> int | None:
-    try:
-        return item.stat().st_size
-    except OSError:
-        return None

@@ -1,7 +1,7 @@
 """The landing folder: one UTF-8 JSON file per API response, never overwritten.
 
 A file is called ``snapshot_<id>.json`` or ``snapshot_<id>_request_<id>.json`` and may lie in any
-subfolder. Its snapshot id gives the order of arrival. Files with other names are ignored.
+subfolder. Its snapshot id gives the order of arrival, so a file with another name can't be loaded.
 """
 
 from __future__ import annotations
@@ -10,33 +10,35 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.schemas import BYTES, LONG, TEXT
-from ledgerloom.session import prefer
-from ledgerloom.sources.calls import default_tasks
-from ledgerloom.sources.files import ANY_AGE, list_files, read_files, write_files
-from ledgerloom.sources.folder import Folder
+from ledgerloom.sources.files import create_files, list_files, read_files
+from ledgerloom.sources.folder import DRAFT_NAME, Folder
 
 # Each day's files are dealt to new subfolders, which stay small and are listed in parallel. Ids
 # from the poller are times in microseconds.
 SUBFOLDERS_PER_DAY = 32
 _IDS_PER_DAY = 24 * 60 * 60 * 10**6
 
-# A stream works off a backlog in micro-batches of at most this many files.
-FILES_PER_BATCH = 200_000
-
 _FILE_NAME = r"(?:\A|/)snapshot_(-?\d+)(?:_request_(-?\d+))?\.json\z"
 
 
-def with_landed_files(snapshots: DataFrame, landing: Folder) -> DataFrame:
-    """Write each non-null ``payload`` as a file. The column gives way to ``write_error``."""
+def landed_name() -> Column:
+    """The file in which the library lands the row's ``snapshot_id`` and ``request_id``."""
     day = F.floor(F.col("snapshot_id") / _IDS_PER_DAY)
     subfolder = F.pmod(F.xxhash64("snapshot_id"), SUBFOLDERS_PER_DAY)
-    name = F.concat(
+    return F.concat(
         F.format_string("day%d-%02d/snapshot_", day, subfolder),
         F.concat_ws("_request_", "snapshot_id", "request_id"),
         F.lit(".json"),
     )
-    files = snapshots.withColumns({"name": name, "content": F.col("payload").cast(BYTES)})
-    return write_files(files.drop("payload"), landing, replace=False)
+
+
+def with_landed_files(snapshots: DataFrame, landing: Folder) -> DataFrame:
+    """Write each non-null ``payload`` as a file.
+
+    The column gives way to ``write_error`` and ``kept``, the bytes of a file that was there before.
+    """
+    files = snapshots.withColumns({"name": landed_name(), "content": F.col("payload").cast(BYTES)})
+    return create_files(files.drop("payload"), landing)
 
 
 def land_snapshots(snapshots: DataFrame, landing: Folder) -> None:
@@ -46,45 +48,17 @@ def land_snapshots(snapshots: DataFrame, landing: Folder) -> None:
         raise OSError(f"not every snapshot landed in {landing}: {error}")
 
 
-def list_snapshots(spark: SparkSession, landing: Folder) -> DataFrame:
-    """The ``name``, ``size``, ``snapshot_id`` and ``request_id`` of the landed files."""
-    return _identified(list_files(spark, landing), F.col("name"))
-
-
-def read_snapshots(listed: DataFrame, landing: Folder) -> DataFrame:
-    """The listed snapshots with their ``payload``; null if it has gone or is not UTF-8."""
-    return _decoded(read_files(listed, landing), F.col("content"))
-
-
-def watch_snapshots(
-    spark: SparkSession, landing: Folder, max_files: int = FILES_PER_BATCH
-) -> DataFrame:
-    """A stream of the snapshots as they land. Spark's file source leaves out empty files."""
-    landing.create()
-    # Left alone, Spark looks each new file up in a task of its own, and reads only a few per task.
-    tasks = default_tasks(spark)
-    prefer(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
-    reader = spark.readStream.options(
-        ignoreMissingFiles=True,
-        ignoreCorruptFiles=True,
-        maxFilesPerTrigger=max_files,
-        maxFileAge=ANY_AGE,
-    )
-    files = reader.text(
-        landing.uri, wholetext=True, pathGlobFilter="snapshot_*.json", recursiveFileLookup=True
-    )
-    snapshots = _decoded(_identified(files, F.col("_metadata.file_name")), F.col("value"))
-    return snapshots.coalesce(tasks)
-
-
-def _identified(files: DataFrame, name: Column) -> DataFrame:
+def list_landing(spark: SparkSession, landing: Folder) -> DataFrame:
+    """Every finished file's ``name``, and its ``snapshot_id`` and ``request_id`` if it has them."""
     ids = {
-        "snapshot_id": F.regexp_extract(name, _FILE_NAME, 1).try_cast(LONG),
-        "request_id": F.regexp_extract(name, _FILE_NAME, 2).try_cast(LONG),
+        "snapshot_id": F.regexp_extract("name", _FILE_NAME, 1).try_cast(LONG),
+        "request_id": F.regexp_extract("name", _FILE_NAME, 2).try_cast(LONG),
     }
-    return files.withColumns(ids).where(F.isnotnull("snapshot_id"))
+    return list_files(spark, landing).where(~F.col("name").rlike(DRAFT_NAME)).withColumns(ids)
 
 
-def _decoded(files: DataFrame, content: Column) -> DataFrame:
-    payload = F.try_validate_utf8(content.cast(TEXT))
-    return files.select("snapshot_id", "request_id", payload.alias("payload"))
+def read_snapshots(listed: DataFrame, landing: Folder) -> DataFrame:
+    """The listed snapshots with their ``payload``; null if it has gone or is not UTF-8."""
+    files = read_files(listed.where(F.isnotnull("snapshot_id")), landing)
+    payload = F.try_validate_utf8(F.col("content").cast(TEXT))
+    return files.withColumn("payload", payload).drop("name", "found", "content")

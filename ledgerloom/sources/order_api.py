@@ -5,17 +5,18 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Mapping
+from contextlib import suppress
 from dataclasses import dataclass, field
 from http import HTTPStatus
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.outcomes import is_success
-from ledgerloom.operators.parsing import DOCUMENT, array_length, is_json, with_document
+from ledgerloom.functions.outcomes import is_success, refusal
+from ledgerloom.operators.parsing import DOCUMENT, REREAD, array_length, is_json, with_document
 from ledgerloom.schemas import BYTES, FLAG, INT, TEXT, schema_of
 from ledgerloom.sources.calls import call_per_row, spread
+from ledgerloom.sources.causes import describe_error
 from ledgerloom.sources.transport import HTTP, Reply, Request, Send, Transport
 
 JSON_HEADERS = {"Content-Type": "application/json;charset=UTF-8"}
@@ -23,7 +24,7 @@ JSON_HEADERS = {"Content-Type": "application/json;charset=UTF-8"}
 # Obtains a fresh bearer token, if need be with the given sender. None or an error is a refusal.
 TokenSource = Callable[[Send], str | None]
 
-_EXCHANGE = schema_of(sends=INT, login_failed=FLAG, final_status=INT, reply=BYTES)
+_EXCHANGE = schema_of(sends=INT, login_failed=FLAG, final_status=INT, reply=BYTES, error=TEXT)
 
 # An escaped backslash, which is skipped, or a run of escaped non-ASCII characters.
 _ESCAPES = re.compile(rb"\\\\|(?:\\u(?!00[0-7])[0-9a-fA-F]{4})+")
@@ -42,7 +43,7 @@ class PasswordLogin:
         credentials = {"user_login": self.user, "user_password": self.password}
         reply = send(Request("POST", self.url, JSON_HEADERS, json.dumps(credentials).encode()))
         if reply.status >= HTTPStatus.BAD_REQUEST:
-            return None
+            raise PermissionError(f"the login was answered with HTTP status {reply.status}")
         return json.loads(reply.body).get("access_token")
 
 
@@ -63,7 +64,9 @@ class OrderApi:
 
     def token(self) -> str | None:
         """The current token, after logging in if there is none. None if that is refused."""
-        self._token = self._token or _unless_failed(self.token_source, self.transport.connect())
+        # Each poll then tries to log in itself, and stores the error if that fails too.
+        with suppress(Exception):
+            self._token = self._token or self.token_source(self.transport.connect())
         return self._token
 
     def forget_token(self) -> None:
@@ -76,7 +79,8 @@ def send_polls(polls: DataFrame, api: OrderApi) -> DataFrame:
 
     Adds ``sends``, ``final_status``, ``outcome``, the number of records ``received`` and the
     ``payload``. The outcome is ``login_failed``, ``no_reply``, ``http_error``, ``not_json`` or
-    ``answered``, and only answered polls have a payload. Tokens enter no column.
+    ``answered``. Only answered polls have a payload, and all others the ``error`` behind them.
+    Tokens and passwords enter no column.
     """
     url, headers = api.url, {**JSON_HEADERS, **api.headers}
     token_source, connect, token = api.token_source, api.transport.connect, api.token()
@@ -98,12 +102,16 @@ def send_polls(polls: DataFrame, api: OrderApi) -> DataFrame:
         .when(~is_json(), "not_json")
         .otherwise("answered")
     )
+    complaint = F.when(~accepted, refusal(F.col("final_status"))).when(
+        ~is_json(), "the reply is not one JSON value in UTF-8"
+    )
     verdict = {
         "outcome": outcome,
+        "error": F.coalesce("error", complaint),
         "received": array_length(),
         "payload": F.when(is_json(), F.col("payload")),
     }
-    return parsed.withColumns(verdict).drop("login_failed", "reply", DOCUMENT)
+    return parsed.withColumns(verdict).drop("login_failed", "reply", DOCUMENT, REREAD)
 
 
 @dataclass
@@ -116,31 +124,29 @@ class _Client:
     connect: Callable[..., Send]
     token: str | None = field(repr=False)
 
-    def poll(self, body: str, *context: object) -> tuple[int, bool, int | None, bytes | None]:
+    def poll(self, body: str, *context: object) -> tuple:
         """Send a body; if the token is refused, send it once more with a new one."""
         send = self.connect(*context)
         sends, status = 0, None
         while sends < 2:
-            self.token = self.token or _unless_failed(self.token_source, send)
-            if not self.token:
-                return sends, True, status, None
-            headers = {**self.headers, "Authorization": f"Bearer {self.token}"}
-            reply = _unless_failed(send, Request("POST", self.url, headers, body.encode()))
-            sends += 1
-            if reply is None:
-                return sends, False, None, None
+            try:
+                self.token = self.token or self._log_in(send)
+                headers = {**self.headers, "Authorization": f"Bearer {self.token}"}
+                sends, status = sends + 1, None
+                reply = send(Request("POST", self.url, headers, body.encode()))
+            except Exception as error:
+                password = getattr(self.token_source, "password", None)
+                cause = describe_error(error, self.token, password, *self.headers.values())
+                return sends, not self.token, status, None, cause
             if reply.status != HTTPStatus.UNAUTHORIZED:
-                return sends, False, reply.status, _readable(reply)
+                return sends, False, reply.status, _readable(reply), None
             self.token, status = None, reply.status
-        return sends, False, status, None
-
+        return sends, False, status, None, None
 
-def _unless_failed(call: Callable[[Any], Any], argument: Any) -> Any:
-    """The result of a call, or None if it fails. Its error is dropped, as it may quote a secret."""
-    try:
-        return call(argument)
-    except Exception:
-        return None
+    def _log_in(self, send: Send) -> str:
+        if token := self.token_source(send):
+            return token
+        raise PermissionError("the login gave no token")
 
 
 def _readable(reply: Reply) -> bytes:

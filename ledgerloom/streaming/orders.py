@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.plans import importer
-from ledgerloom.plans.ledger import merge_orders
+from ledgerloom.plans.ledger import keep_bucketed, merge_orders
 from ledgerloom.plans.summary import refresh_summary
-from ledgerloom.sources.folder import Folder, Location
-from ledgerloom.sources.landing import FILES_PER_BATCH, list_snapshots, watch_snapshots
+from ledgerloom.sources.folder import Location
 from ledgerloom.sources.order_api import OrderApi
 from ledgerloom.sources.store import Store
 from ledgerloom.streaming.runner import EVERY_20_SECONDS, Trigger, start_stream, ticks
 
+TRIGGERS_PER_SWEEP = 30
+
 
 def start_poller(
     requests: DataFrame,
@@ -44,19 +46,23 @@ def start_loader(
     ledger_location: Location,
     checkpoint: Location,
     trigger: Trigger = EVERY_20_SECONDS,
-    max_files: int = FILES_PER_BATCH,
+    poll_log: Location | None = None,
 ) -> StreamingQuery:
-    """Watch a landing folder and load each new snapshot into the ledger exactly once."""
-    folder = Folder.at(spark, landing)
+    """At every trigger, load what the batch loader would: each new snapshot, exactly once.
 
-    def load(snapshots: DataFrame) -> None:
-        # The file source never delivers an empty file, but it has to be quarantined like any other.
-        empty = list_snapshots(spark, folder).where("size = 0").withColumn("payload", F.lit(""))
-        landed = snapshots.unionByName(empty.select(*snapshots.columns))
-        ledger = Store(spark, ledger_location).latest()
-        importer.load_snapshots(ledger, importer.not_yet_loaded(ledger, landed))
+    Executors list the folder, and the ledger knows what is loaded. With a ``poll_log``, most
+    triggers load just the files that it names, and the folder is swept for others now and then.
+    """
+    passes = count()
+
+    def load(_tick: DataFrame) -> None:
+        keep_bucketed(spark, ledger_location)
+        if poll_log and next(passes) % TRIGGERS_PER_SWEEP:
+            importer.load_polled(spark, poll_log, landing, ledger_location)
+        else:
+            importer.load_landing(spark, landing, ledger_location)
 
-    return start_stream(watch_snapshots(spark, folder, max_files), load, checkpoint, trigger)
+    return start_stream(ticks(spark), load, checkpoint, trigger)
 
 
 def start_bookkeeping(
@@ -71,10 +77,12 @@ def start_bookkeeping(
     A streaming aggregate over the feed would not do: it would count a re-sent order twice.
     """
     spark = batches.sparkSession
+    keep_bucketed(spark, ledger_location)
     refresh_summary(spark, ledger_location, summary_location)
 
     def book(batch: DataFrame) -> None:
         merge_orders(spark, ledger_location, batch)
+        keep_bucketed(spark, ledger_location)
         refresh_summary(spark, ledger_location, summary_location)
 
     return start_stream(batches, book, checkpoint, trigger)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.operators.customers import affected_customers
-from ledgerloom.operators.keyed import join_null_safe, overlay
+from ledgerloom.operators.customers import affected_customers, only_for
+from ledgerloom.operators.keyed import overlay
 from ledgerloom.operators.receipts import backlog
 from ledgerloom.plans.collector import Collector
 from ledgerloom.schemas import CUSTOMER_KEY, FLAG, LONG, ORDER_KEY, TEXT, TIME, schema_of
@@ -89,6 +89,6 @@ def _update_backlog(stored: Version, changed: DataFrame) -> Version:
     before = stored.read(PENDING)
     after = overlay(before, changed, [ORDER_KEY]).where(f"{REMOVED} IS NOT TRUE")
     customers = affected_customers(before, changed, written=changed.where(~F.col(REMOVED)))
-    counted = join_null_safe(customers, backlog(after), [CUSTOMER_KEY], "left")
+    counted = only_for(customers, backlog(after))
     cleared = F.isnull("pending_orders")
     return stored.commit(add={PENDING: changed, BACKLOG: counted.withColumn(REMOVED, cleared)})

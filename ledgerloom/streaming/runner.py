@@ -20,6 +20,8 @@ Trigger = Mapping[str, str | bool]
 EVERY_20_SECONDS: Trigger = {"processingTime": "20 seconds"}
 UNTIL_DRAINED: Trigger = {"availableNow": True}
 
+_GLANCE_SECONDS = 0.05
+
 # State can be as long as the ledger, so it is kept in RocksDB rather than on the executors' heaps.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -68,3 +70,18 @@ def start_aggregate(
 def ticks(spark: SparkSession) -> DataFrame:
     """A stream with one row per trigger, for jobs that must run even when no data arrives."""
     return spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+
+
+def await_whole_batch(stream: StreamingQuery) -> None:
+    """Wait until a stream of :func:`ticks` has begun and ended a micro-batch, or has stopped."""
+
+    def last_batch() -> int:
+        progress = stream.lastProgress
+        return progress.batchId if progress else -1
+
+    while last_batch() < 0 and not stream.awaitTermination(_GLANCE_SECONDS):
+        pass
+    # The batch after the last finished one may be under way already.
+    wanted = last_batch() + 2
+    while last_batch() < wanted and not stream.awaitTermination(_GLANCE_SECONDS):
+        pass

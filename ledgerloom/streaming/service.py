@@ -12,7 +12,7 @@ from ledgerloom.sources.order_api import OrderApi
 from ledgerloom.sources.transport import HTTP, Transport
 from ledgerloom.streaming.orders import start_loader, start_poller, start_summary_upkeep
 from ledgerloom.streaming.receipts import start_collector
-from ledgerloom.streaming.runner import EVERY_20_SECONDS, Trigger
+from ledgerloom.streaming.runner import EVERY_20_SECONDS, Trigger, await_whole_batch
 
 
 class OrderService:
@@ -60,7 +60,7 @@ class OrderService:
             schedule,
         )
         self.streams["loader"] = start_loader(
-            spark, at.landing, at.ledger, at.checkpoints / "loader", trigger
+            spark, at.landing, at.ledger, at.checkpoints / "loader", trigger, at.poll_log
         )
         self.streams["summary"] = start_summary_upkeep(
             spark, at.ledger, at.summary, at.checkpoints / "summary", trigger
@@ -73,9 +73,12 @@ class OrderService:
         self.streams["collector"] = start_collector(collector, checkpoint, self._trigger, schedule)
 
     def catch_up(self) -> None:
-        """Wait until all scheduled work has passed through. Not for streams on the clock."""
-        for stream in self.streams.values():
-            stream.processAllAvailable()
+        """Wait until all scheduled work is through. Not for polls or cycles on the clock."""
+        for name, stream in self.streams.items():
+            if name == "loader":
+                await_whole_batch(stream)
+            else:
+                stream.processAllAvailable()
 
     def wait(self, until: Event) -> None:
         """Block until the event is set or a stream ends, and raise the error of one that failed."""

@@ -9,8 +9,10 @@ import pytest
 from ledgerloom.plans import importer
 from ledgerloom.plans.importer import BAD_RECORDS, LOADS, POLLS, QUARANTINE
 from ledgerloom.plans.ledger import delete_orders, orders_in
+from ledgerloom.queries.feed import api_order_source
 from ledgerloom.schemas import DELETES, LONG, REQUESTS, schema_of
-from tests.builders import files_below, frame, keys, land, values
+from ledgerloom.sources.dataset import TABLES, Dataset
+from tests.builders import add_parquet_file, files_below, frame, keys, land, values
 from tests.fakes import PASSWORD, TOKEN_PREFIX, order_api, traced
 
 
@@ -102,13 +104,27 @@ def test_landed_text_is_readable_and_equal_in_value(spark, layout, trace):
     assert "Клиент 😀" in content.decode()
 
 
-def test_a_repeated_poll_never_overwrites_its_file(spark, layout, trace, tmp_path):
-    for attempt, payload in enumerate([b"[1]", b"[2]"]):
+def test_a_repeated_poll_keeps_and_logs_its_first_file(spark, layout, trace, tmp_path):
+    for attempt, payload in enumerate([b"[1]", b"[2, 3]", b"<html>"]):
         api, lost_log = order_api({"a": [(200, payload)]}, trace), tmp_path / f"log{attempt}"
-        importer.poll_api(spark, polls(spark, "a"), api, layout.landing, lost_log)
+        logged = importer.poll_api(spark, polls(spark, "a"), api, layout.landing, lost_log)
+        assert values(logged.read(POLLS), "outcome", "received", "error") == [("landed", 1, None)]
     assert list(files_below(layout.landing).values()) == [b"[1]"]
 
 
+def test_the_api_source_polls_once_however_often_it_is_used(spark, trace, tmp_path, monkeypatch):
+    request = {"poll_id": 1, "request_id": 1, "body": "a"}
+    for table in ("api_polls", "api_requests"):
+        add_parquet_file(tmp_path / f"{table}.parquet", TABLES[table], [request])
+    api = order_api({"a": [(200, b'[{"order_id": 7}]')]}, trace)
+    monkeypatch.setattr(Dataset, "order_api", lambda _: api)
+
+    records = api_order_source(spark, str(tmp_path))
+
+    assert values(records) == values(records) == [(1, 1, 0, "7")]
+    assert len(traced(trace)) == 1
+
+
 def test_syncing_again_sends_and_changes_nothing(spark, layout, trace):
     api = order_api({"a": [(200, b'[{"order_id": 7, "order_status": "1"}]')]}, trace)
     for _ in range(2):

@@ -6,7 +6,15 @@ import pytest
 
 from ledgerloom.operators import history, ledger, reports
 from ledgerloom.plans import journal
-from ledgerloom.plans.ledger import ORDERS, load_batches, merge_orders, read_ledger, start_ledger
+from ledgerloom.plans.ledger import (
+    DELETIONS,
+    ORDERS,
+    delete_orders,
+    load_batches,
+    merge_orders,
+    read_ledger,
+    start_ledger,
+)
 from ledgerloom.schemas import BATCHES, DELETES, LEDGER
 from tests.builders import day, frame, order, values, write
 
@@ -148,3 +156,25 @@ def test_a_deleted_order_returns_when_sent_again_but_not_when_replayed(spark, la
     merge([*first, write(6, 0, order(names[2]), 6), write(8, 0, order(names[1]), 8)])
 
     assert stored(spark, layout) == [("other",), ("sent again",), ("sent again late",)]
+
+
+def test_no_replayed_or_late_deletion_removes_an_order_that_was_sent_again(spark, layout):
+    def deleted_on(number):
+        return frame(spark, DELETES, [{"partner_order_id": "x", "deleted_at": day(number)}])
+
+    def merge(rows, deletes=None):
+        return merge_orders(spark, layout.ledger, frame(spark, BATCHES, rows), deletes)
+
+    start_ledger(spark, layout.ledger, frame(spark, LEDGER, [order("x")]))
+    first = [write(1, 0, order("y"))]
+    merge(first, deleted_on(2))
+    merge([write(2, 0, order("x", status=5), received=5)])
+
+    for replayed_or_late in (2, 4, 1):
+        version = merge(first, deleted_on(replayed_or_late))
+    delete_orders(spark, layout.ledger, deleted_on(2))
+
+    assert stored(spark, layout, "status") == [("x", 5), ("y", 1)]
+    assert values(version.read(DELETIONS), "deleted_at") == [(day(4),)]
+    merge(first, deleted_on(5))
+    assert stored(spark, layout, "status") == [("y", 1)]

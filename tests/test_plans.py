@@ -4,9 +4,11 @@ import re
 
 import pytest
 
-from ledgerloom.operators import customers, feed, ledger
+from ledgerloom.operators import customers, feed, ledger, receipts
+from ledgerloom.operators.parsing import REREAD
+from ledgerloom.plans import migration
 from ledgerloom.plans.layout import compact_tables
-from ledgerloom.plans.ledger import merge_orders, read_ledger, start_ledger
+from ledgerloom.plans.ledger import ORDERS, keep_bucketed, merge_orders, read_ledger, start_ledger
 from ledgerloom.queries.catalog import QUERIES
 from ledgerloom.schemas import BATCHES, LEDGER
 from ledgerloom.sources.dataset import Dataset
@@ -55,16 +57,18 @@ def test_a_small_batch_does_not_shuffle_the_ledger(
     assert not is_shuffled_before_its_join(plan(result), "order_ledger.parquet")
 
 
+@pytest.mark.parametrize("aggregate", [customers.summarize, receipts.backlog])
 @pytest.mark.parametrize("threshold, first_step", [("10k", "Join"), (-1, "Aggregate")])
 def test_a_refresh_never_shuffles_orders_by_customer(
-    spark, configure, data_root, tmp_path, plan, threshold, first_step
+    spark, configure, data_root, tmp_path, plan, threshold, first_step, aggregate
 ):
     configure("spark.sql.autoBroadcastJoinThreshold", threshold)
     configure("spark.sql.maxMetadataStringLength", 1000)
     add_parquet_file(tmp_path, LEDGER, [order("1")])
     affected = spark.read.parquet(str(tmp_path)).select("customer_code")
+    orders = Dataset(spark, data_root / "sf0.1")["order_ledger"].selectExpr("*", "true AS has_link")
 
-    fresh = customers.resummarize(Dataset(spark, data_root / "sf0.1")["order_ledger"], affected)
+    fresh = customers.only_for(affected, aggregate(orders))
 
     steps = steps_above(plan(fresh), "order_ledger.parquet")
     assert next(step for step in steps if step not in ("Filter", "Project")).endswith(first_step)
@@ -88,6 +92,33 @@ def test_no_amount_of_changes_shuffles_a_bucketed_ledger(spark, configure, layou
     assert values(orders, "partner_order_id", "customer_code") == expected
 
 
+def test_a_default_installation_refreshes_without_shuffling_its_ledger(
+    spark, configure, layout, tmp_path, plan
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    add_parquet_file(tmp_path / "given", LEDGER, [order(str(n)) for n in range(20)])
+    migration.import_from_parquet(spark, layout, tmp_path / "given")
+    moves = frame(spark, BATCHES, [write(1, n, order(str(n), "B")) for n in range(15, 25)])
+    merge_orders(spark, layout.ledger, moves)
+    orders = read_ledger(spark, layout.ledger)
+
+    affected = customers.affected_customers(orders, moves, moves)
+    fresh = customers.resummarize(orders, moves.select("customer_code"))
+
+    assert not is_shuffled_before_its_join(plan(fresh), "Bucketed: true")
+    for steps in (steps_above(plan(rows), "Bucketed: true") for rows in (affected, fresh)):
+        assert steps.index("HashAggregate") < steps.index("Exchange")
+
+
+def test_a_writer_compacts_only_once_changes_have_piled_up(spark, layout, monkeypatch):
+    monkeypatch.setattr("ledgerloom.plans.ledger.COMMITS_PER_COMPACTION", 2)
+    parts = []
+    for batch_id in (1, 2, 3):
+        merge_orders(spark, layout.ledger, frame(spark, BATCHES, [write(batch_id, 0, order("1"))]))
+        parts.append(len(keep_bucketed(spark, layout.ledger).parts[ORDERS.name]))
+    assert parts == [1, 2, 1]
+
+
 def test_batches_that_come_in_order_are_merged_without_reading_the_ledger(spark, layout, tmp_path):
     start_ledger(spark, layout.ledger, tmp_path / "not there yet")
     for batch_id in (1, 2):
@@ -99,10 +130,11 @@ def test_batches_that_come_in_order_are_merged_without_reading_the_ledger(spark,
     assert values(orders, "partner_order_id", "status") == [("1", 2), ("2", 1)]
 
 
-def test_a_payload_is_parsed_once_and_not_shuffled(spark, data_root, plan):
+def test_a_payload_is_parsed_once_unless_reread_and_not_shuffled(spark, data_root, plan):
     snapshots = Dataset(spark, data_root / "sf0.001")["order_snapshots"]
     steps = plan(feed.good_orders(feed.inspect_snapshots(snapshots)))
-    assert (steps.count("parseJson"), steps.count("Exchange")) == (1, 0)
+    assert re.findall(r"parseJson\((\w+)", steps) == [REREAD, "concat"]
+    assert (steps.count("ArrowEvalPython"), steps.count("Exchange")) == (1, 0)
 
 
 def test_the_work_list_reads_only_the_columns_it_needs(spark, configure, data_root, plan):

@@ -4,24 +4,27 @@ import json
 import os
 import random
 import time
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from ledgerloom.operators.failures import order_progress
+from ledgerloom.plans import importer
 from ledgerloom.plans.collector import ATTEMPTS, REGISTRY
-from ledgerloom.plans.ledger import read_ledger
+from ledgerloom.plans.ledger import read_ledger, start_ledger
 from ledgerloom.plans.summary import read_books
 from ledgerloom.queries import streams_sql
 from ledgerloom.queries.rehearsal import Rehearsal
-from ledgerloom.schemas import FAILURE_SET, REQUESTS
+from ledgerloom.schemas import FAILURE_SET, LEDGER, REQUESTS
 from ledgerloom.sources.dataset import TABLES, Dataset
+from ledgerloom.sources.folder import Folder
 from ledgerloom.sources.store import Store
 from ledgerloom.streaming import events, health, orders, receipts
 from ledgerloom.streaming.runner import UNTIL_DRAINED
 from ledgerloom.streaming.service import OrderService
-from tests.builders import add_parquet_file, attempt, frame, land, values
+from tests.builders import add_parquet_file, attempt, frame, land, order, values
 from tests.comparison import assert_matches_sql
 from tests.fakes import document_hosts, order_api
 
@@ -57,7 +60,7 @@ def shuffled_pieces(data_dir, table, count=3):
 def test_the_loader_takes_late_files_and_loads_none_twice(spark, run, data_dir):
     def drain(checkpoint):
         at = run.at
-        stream = orders.start_loader(spark, at.landing, at.ledger, checkpoint, UNTIL_DRAINED, 8)
+        stream = orders.start_loader(spark, at.landing, at.ledger, checkpoint, UNTIL_DRAINED)
         stream.awaitTermination()
         return values(at.read(spark, "loads"))
 
@@ -84,6 +87,34 @@ def test_the_loader_takes_a_restored_file_however_old_it_is(spark, layout):
     assert values(read_ledger(spark, layout.ledger), "partner_order_id") == [("1",), ("2",)]
 
 
+def test_the_stream_and_the_batch_loader_find_the_same_files(spark, layout, tmp_path):
+    batch = replace(layout, ledger=Folder.at(spark, tmp_path / "batch"))
+
+    def load_both():
+        importer.load_landing(spark, batch.landing, batch.ledger)
+        orders.start_loader(
+            spark, layout.landing, layout.ledger, layout.checkpoints, UNTIL_DRAINED
+        ).awaitTermination()
+        for table in ("orders", "loads", "quarantine", "stray_files"):
+            assert values(layout.read(spark, table)) == values(batch.read(spark, table))
+        return Store(spark, layout.ledger).latest().number
+
+    land(layout.landing / "_x" / ".y", 1, [{"order_id": "hidden"}])
+    land(layout.landing, 2, b"")
+    # Made-up bytes that are not UTF-8. One of these files is mended later.
+    land(layout.landing, 3, b"\xff")
+    land(layout.landing, 4, b"\xff")
+    layout.landing.write("orders.json", b"[]", replace=False)
+    load_both()
+    land(layout.landing, 3, [{"order_id": "mended"}])
+
+    assert load_both() == load_both()
+    assert values(layout.read(spark, "orders"), "partner_order_id") == [("hidden",), ("mended",)]
+    rejected = values(layout.read(spark, "quarantine"), "snapshot_id", "reason")
+    assert rejected == [(2, "malformed"), (4, "missing")]
+    assert values(layout.read(spark, "stray_files")) == [("orders.json",)]
+
+
 def test_bookkeeping_survives_a_crash_between_its_writes(spark, run, inbox, data_dir, monkeypatch):
     def drain():
         batches, at = inbox.stream("order_batches", max_files=1), run.at
@@ -188,6 +219,19 @@ def test_a_restarted_collector_repeats_no_cycle(run, inbox, data_dir):
     assert added.count() == added.select("partner_order_id").distinct().count() > 0
 
 
+def test_a_late_cycle_is_run_and_reported(spark, layout, inbox, trace, caplog):
+    start_ledger(spark, layout.ledger, frame(spark, LEDGER, [order("never succeeds")]))
+    collector = layout.collector(spark, document_hosts({}, trace))
+    for cycles in ([4], [4, 1, 3]):
+        inbox.deliver("receipt_responses", [{"cycle_no": number} for number in cycles])
+        receipts.start_collector(
+            collector, layout.checkpoints, UNTIL_DRAINED, inbox.stream("receipt_responses")
+        ).awaitTermination()
+
+    assert values(collector.run_cycle().read(ATTEMPTS), "cycle_no") == [(1,), (3,), (4,), (5,)]
+    assert "cycle 1 runs late, after cycle 4" in caplog.messages
+
+
 def test_the_service_runs_on_the_clock_and_carries_on_after_a_restart(spark, layout, trace):
     requests = frame(spark, REQUESTS, [{"request_id": 1, "body": "{}"}])
 
