@@ -5,17 +5,11 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import ledgerloom
-
-# Tasks carry the code they need, so the package doesn't have to be installed on executors.
-cloudpickle.register_pickle_by_value(ledgerloom)
-
 # The working arrays of this much text stay in the processor's cache.
 SLICE_BYTES = 256 << 10
 

@@ -105,7 +105,7 @@ def _with_leaks(rows: DataFrame, name: str, items: list[tuple], search: LeakSear
     )
 
 
-class _Shingles:
+class Shingles:
     """The shingles of some texts. Text ``t`` has those from ``bounds[t]`` to ``bounds[t + 1]``."""
 
     def __init__(self, texts: Sequence[str], size: int):
@@ -139,7 +139,7 @@ class _ItemIndex:
 
     def __init__(self, items: Sequence[tuple[int, str]], search: LeakSearch):
         self._search, self._ids = search, [item_id for item_id, _ in items]
-        self._items = shingles = _Shingles([text for _, text in items], search.shingle_words)
+        self._items = shingles = Shingles([text for _, text in items], search.shingle_words)
         self._lengths = np.unique(shingles.counts[shingles.counts > 0])
         self._longest = int(self._lengths.max(initial=0))
 
@@ -161,7 +161,7 @@ class _ItemIndex:
 
     def leaks(self, texts: Sequence[str]) -> list[list[tuple]]:
         """Per text, the best verified window of each item."""
-        shingles, best = _Shingles(texts, self._search.shingle_words), {}
+        shingles, best = Shingles(texts, self._search.shingle_words), {}
         for start, stop, item, distance in self._candidates(shingles):
             window = shingles.bag(start, stop)
             wanted = self._items.bag(*self._items.bounds[item : item + 2])
@@ -177,7 +177,7 @@ class _ItemIndex:
             leaks[text].append((self._ids[item], -negated, distance, *span))
         return leaks
 
-    def _candidates(self, shingles: _Shingles) -> Iterator[list[int]]:
+    def _candidates(self, shingles: Shingles) -> Iterator[list[int]]:
         """``(start, stop, item, distance)`` of the windows within the radius of an item."""
         hits, kinds = self._known.find(shingles.hashes)
         known_before = prefix_sums(shingles.weights[hits])

@@ -31,6 +31,8 @@ _IMPLIED_ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
+# Python refuses numbers of thousands of digits; eight already lie beyond Unicode.
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -69,7 +71,7 @@ class Block(NamedTuple):
 def read_page(html: str) -> tuple[list[Element], list[Block]]:
     """The elements, the root first, and the blocks, both in page order."""
     reader = _Reader()
-    reader.feed(html)
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     # What is left over from a "<" on is a tag or comment that was cut off.
     if not re.match("<[a-zA-Z/!?]", reader.rawdata):
         reader.close()

@@ -40,8 +40,8 @@ def train_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     max_documents: int = 20_000,
-    max_features: int = 2_000,
-    penalty: float = 0.5,
+    max_features: int = 1_000,
+    penalty: float = 0.1,
     steps: int = 400,
 ) -> ToxicityModel:
     """Fit the model to ``documents(doc_id, text)`` and ``labels(doc_id, toxic)``.
