@@ -17,7 +17,7 @@ from ledgerloom.llm.near_duplicates import find_near_duplicates
 from ledgerloom.llm.perplexity import score_perplexity, threshold_by_language, train_kneser_ney
 from ledgerloom.llm.repetition import measure_repetition
 from ledgerloom.llm.sharding import assign_shards, even_tree, shard_of
-from ledgerloom.llm.tables import read_table
+from ledgerloom.llm.tables import read_table, read_texts
 from ledgerloom.llm.toxicity import score_toxicity, train_toxicity
 from ledgerloom.operators.skew import broadcast_if_small
 
@@ -33,7 +33,7 @@ MAX_REPEAT_PERCENT = 30
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity and offending sentences. A quarter is held out from training."""
-    documents, held_out = read_table(spark, folder, "documents"), _in_fold(2, of=4)
+    documents, held_out = read_texts(spark, folder), _in_fold(2, of=4)
     model = train_toxicity(documents, read_table(spark, folder, "labels").where(~held_out))
     scored = score_toxicity(documents, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "offending")
@@ -41,7 +41,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def repetition_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's repetition, and whether it passes the base rules and the coverage limits."""
-    measured = measure_repetition(read_table(spark, folder, "documents").select("doc_id", "text"))
+    measured = measure_repetition(read_texts(spark, folder).select("doc_id", "text"))
     symbols = F.regexp_count(F.nvl("text", F.lit("")), F.lit("[#*$%&|<>]")).cast("long")
     words, repeated = F.col("n_words"), F.col("dup_8gram_words")
     base_failed = (words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * words)
@@ -61,7 +61,7 @@ def repetition_report(spark: SparkSession, folder: str) -> DataFrame:
 def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shard and slot, and the shard that it would have with one shard more."""
     content = F.nvl("text", F.lit("")).cast("binary")
-    described = read_table(spark, folder, "documents").select(
+    described = read_texts(spark, folder).select(
         "doc_id",
         (F.length(content).cast("long") + 16).alias("size"),
         F.crc32(content).alias("text_crc32"),
@@ -73,7 +73,7 @@ def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's likeliest language and its margin. A fifth is held out from training."""
-    documents, held_out = read_table(spark, folder, "documents"), _in_fold(0, of=5)
+    documents, held_out = read_texts(spark, folder), _in_fold(0, of=5)
     identified = identify_languages(documents, train_dictionaries(documents.where(~held_out)))
     return identified.select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score", "margin", "rejected"
@@ -82,31 +82,31 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
-    extracted = extract_main_text(read_table(spark, folder, "pages"))
+    extracted = extract_main_text(read_texts(spark, folder, "pages"))
     return extracted.select("page_id", "url", "text", "n_chars")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every pair of a document and a benchmark item in it, with the place and the similarity."""
     benchmark = read_table(spark, folder, "benchmark")
-    return find_leaks(read_table(spark, folder, "documents"), benchmark)
+    return find_leaks(read_texts(spark, folder), benchmark)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the standard mix takes of every document."""
-    report = standard_mix(read_table(spark, folder, "documents")).report()
+    report = standard_mix(read_texts(spark, folder)).report()
     return report.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint, in hexadecimal, and the least id of its group."""
-    groups = find_near_duplicates(read_table(spark, folder, "documents"))
+    groups = find_near_duplicates(read_texts(spark, folder))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def perplexity_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's perplexity under a model of all those labelled good, and if it is kept."""
-    documents = read_table(spark, folder, "documents")
+    documents = read_texts(spark, folder)
     good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id")
     model = train_kneser_ney(documents.join(broadcast_if_small(good), "doc_id", "left_semi"))
     return threshold_by_language(score_perplexity(documents, model))

@@ -11,16 +11,21 @@ SMALL_TABLE_BYTES = 64 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``<folder>/<name>.parquet``.
+    """The table ``<folder>/<name>.parquet``."""
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
-    Text is slow to process for its size, so a small table in fewer files than there are cores is
-    dealt out by its first column. A large table is never shuffled here.
+
+def read_texts(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
+    """The same for a table of texts, which are slow to process for their size.
+
+    A small one in fewer files than there are cores is dealt out by its first column. A large one is
+    never shuffled here.
     """
-    path = f"{folder}/{name}.parquet"
-    rows, cores = spark.read.parquet(path), spark.sparkContext.defaultParallelism
+    rows, cores = read_table(spark, folder, name), spark.sparkContext.defaultParallelism
     if len(rows.inputFiles()) >= cores:
         return rows
-    size = spark.read.format("binaryFile").load(path).agg(F.sum("length")).first()[0] or 0
+    files = spark.read.format("binaryFile").load(f"{folder}/{name}.parquet")
+    size = files.agg(F.sum("length")).first()[0] or 0
     return rows.repartition(cores, rows.columns[0]) if size <= SMALL_TABLE_BYTES else rows
 
 
