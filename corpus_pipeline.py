@@ -14,7 +14,7 @@ from ledgerloom.llm.language import drop_unidentified, train_dictionaries
 from ledgerloom.llm.near_duplicates import drop_near_duplicates
 from ledgerloom.llm.queries import SHARDS, standard_mix
 from ledgerloom.llm.sharding import assign_shards, even_tree
-from ledgerloom.llm.tables import read_table
+from ledgerloom.llm.tables import read_table, read_texts
 from ledgerloom.scratch import materialize
 
 
@@ -71,7 +71,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages. Each reads the Parquet table that the last wrote to the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_texts(spark, sf_dir)
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
