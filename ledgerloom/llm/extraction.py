@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import with_text_results
-from ledgerloom.llm.page_tree import HEADINGS, Element, read_page
+from ledgerloom.llm.page_tree import HEADINGS, Block, Element, read_page
 
 # Tags, and words in a class, id or role, that mark the furniture around an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -34,9 +34,12 @@ PARAGRAPH_TAGS = HEADINGS | frozenset("p pre li dt dd figcaption".split())
 # The part of a paragraph's points that goes to its parent, its grandparent and so on.
 LEVEL_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 CONTENT_BONUS = 2.0
-SIBLING_SHARE = 0.2
 MAX_LINK_DENSITY = 0.5
 
+# To continue the article, a sibling needs this share of the best container's points, and some more.
+SIBLING_SHARE = 0.2
+SIBLING_POINTS = 3.0
+
 # A class like "has-sidebar" describes the layout or the topic, not the element.
 _MODIFIER = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -62,17 +65,7 @@ def main_text(html: str) -> str:
     if not any(block.element in content for block in blocks):
         content = _without_furniture(elements, pardon_wrappers=True)
     blocks = [block for block in blocks if block.element in content]
-    for block in blocks:
-        block.element.chars += len(block.text)
-        block.element.link_chars += min(block.link_chars, len(block.text))
-        points = _points(block.text)
-        ancestor = block.element.parent if block.element.tag in PARAGRAPH_TAGS else block.element
-        for share, element in zip(LEVEL_SHARES, ancestor.lineage()):
-            element.points += share * points
-    for element in reversed(elements[1:]):
-        element.parent.chars += element.chars
-        element.parent.link_chars += element.link_chars
-
+    _pass_points_up(elements, blocks)
     kept = _best_with_siblings(elements)
     for element in elements:
         if element.parent in kept and not _is_link_list(element):
@@ -104,7 +97,7 @@ def _without_furniture(elements: list[Element], pardon_wrappers: bool) -> set[El
         if tag in CONTENT_TAGS or parent in in_article:
             in_article.add(element)
         reasons = FURNITURE_WORDS & _words(element) if element.names else set()
-        if element in wrappers:
+        if element in wrappers or tag in HEADINGS:
             reasons = set()
         if tag in FURNITURE_TAGS and not (tag == "form" and element in wrappers):
             reasons = reasons | {tag}
@@ -116,6 +109,19 @@ def _without_furniture(elements: list[Element], pardon_wrappers: bool) -> set[El
     return content
 
 
+def _pass_points_up(elements: list[Element], blocks: list[Block]) -> None:
+    for text, link_chars, holder in blocks:
+        holder.chars += len(text)
+        holder.link_chars += min(link_chars, len(text))
+        container, points = holder.parent if holder.tag in PARAGRAPH_TAGS else holder, _points(text)
+        container.own_points += points
+        for share, ancestor in zip(LEVEL_SHARES, container.lineage()):
+            ancestor.points += share * points
+    for element in reversed(elements[1:]):
+        element.parent.chars += element.chars
+        element.parent.link_chars += element.link_chars
+
+
 def _points(paragraph: str) -> float:
     """One for being 25 characters long, one per comma, and one per 100 characters up to three."""
     return min(len(paragraph) / 25, 1) + paragraph.count(",") + min(len(paragraph) / 100, 3)
@@ -136,23 +142,25 @@ def _is_link_list(element: Element) -> bool:
 
 def _best_with_siblings(elements: list[Element]) -> set[Element]:
     best = max(elements, key=_score)
-    least_score = SIBLING_SHARE * best.points * (1 - best.link_density)
-    if not least_score:
+    if not _score(best):
         return set()
+    needed = SIBLING_POINTS + SIBLING_SHARE * best.points * (1 - best.link_density)
     # A section stands for its whole article, and a container for the wrappers that hold only it.
     best = next((element for element in best.lineage() if element.tag == "article"), best)
     is_whole = best.tag == "article"
     while best.parent and best.parent.chars == best.chars:
         best = best.parent
-    peaks = {element: _score(element) for element in elements}
+    # A sibling counts by its best run of paragraphs, so that many short posts don't add up to one.
+    peaks = {element: element.own_points * (1 - element.link_density) for element in elements}
     for element in reversed(elements[1:]):
         peaks[element.parent] = max(peaks[element.parent], peaks[element])
 
     def belongs(sibling: Element) -> bool:
-        if sibling.link_density > MAX_LINK_DENSITY or is_whole and sibling.tag != best.tag:
+        if is_whole and sibling.tag not in (best.tag, "h1"):
             return False
         is_prose = sibling.tag in PARAGRAPH_TAGS | {"blockquote", "dl", "ol", "table", "ul"}
         is_alike = bool(best.names) and sibling.names == best.names
-        return is_prose or is_alike or peaks[sibling] >= least_score
+        is_linked = sibling.link_density > MAX_LINK_DENSITY
+        return not is_linked and (is_prose or is_alike or peaks[sibling] >= needed)
 
     return {best, *(other for other in elements if other.parent is best.parent and belongs(other))}

@@ -46,6 +46,7 @@ class Element:
     chars: int = 0
     link_chars: int = 0
     points: float = 0.0
+    own_points: float = 0.0
 
     @property
     def link_density(self) -> float:

@@ -27,6 +27,12 @@ PAGES = {
         f'<div class="post"><p>{A}</p></div><div id="readerComments">' + f"<p>{OTHER}</p>" * 30,
         A,
     ),
+    "a nameless thread and notice": (
+        f'<div><h2 id="related-work">Title</h2><p>{A}<p>{B}<p>{C}</div><div>We use cookies, too.'
+        + "</div><div>"
+        + "<div><p>Thanks, that was a good read.</p></div>" * 12,
+        f"Title\n{A}\n{B}\n{C}",
+    ),
     "an article split by an advert": (
         f'<div><h1>Title</h1><div><p>{A}<p>{B}</div><div class="ad-slot">{OTHER}</div>'
         f"<div><p>{C}</div></div>",
