@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SUCCESSES = range(200, 400)
+
 
 def is_success(http_status: Column) -> Column:
     """Whether an HTTP status is neither a client nor a server error; false without a reply."""
-    return F.coalesce(http_status.between(200, 399), F.lit(False))
+    return F.coalesce(http_status.between(SUCCESSES[0], SUCCESSES[-1]), F.lit(False))
 
 
 def refusal(http_status: Column) -> Column:

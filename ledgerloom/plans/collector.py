@@ -21,7 +21,7 @@ from ledgerloom.operators import failures, receipts
 from ledgerloom.plans.ledger import ORDERS
 from ledgerloom.plans.totals import Totals
 from ledgerloom.schemas import BYTES, FLAG, INT, LONG, ORDER_KEY, TEXT, TIME, schema_of
-from ledgerloom.sources.documents import fetch_documents, file_receipts
+from ledgerloom.sources.documents import fetch_documents, file_documents
 from ledgerloom.sources.folder import Folder, Location
 from ledgerloom.sources.store import REMOVED, Rows, Store, Table, Version
 from ledgerloom.sources.transport import HTTP, Transport
@@ -158,8 +158,8 @@ class Collector:
     ) -> tuple[Folder, dict[str, int]]:
         """Download and file in one pass; give the written outcomes and their number by label."""
         numbered = work.withColumn("cycle_no", F.lit(cycle_no))
-        fetched = fetch_documents(numbered, self.transport, self.tasks)
-        filed = file_receipts(fetched, Folder.at(self.spark, self.base_folder))
+        base = Folder.at(self.spark, self.base_folder)
+        filed = file_documents(numbered, self.transport, base, self.tasks)
         label = attempt_label(F.col("outcome") == "ok", was_failing=F.col("failing"))
         attempts = filed.withColumns({"attempted_at": clock_time(now), "label": label})
 

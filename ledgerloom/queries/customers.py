@@ -15,6 +15,7 @@ from ledgerloom.plans.ledger import delete_orders, load_batches, merge_orders
 from ledgerloom.plans.summary import CUSTOMERS
 from ledgerloom.queries.rehearsal import Rehearsal
 from ledgerloom.schemas import CUSTOMER_KEY, SUMMARY
+from ledgerloom.scratch import materialize
 from ledgerloom.sources.dataset import Dataset
 from ledgerloom.sources.store import WRITTEN_IN
 
@@ -40,7 +41,7 @@ def refresh_on_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Rehearsal(spark, data_dir)
     run.restore_summary()
     inserts = new_orders(run.data["order_ledger"], run.data["order_batches"])
-    merge_orders(spark, run.at.ledger, inserts)
+    merge_orders(spark, run.at.ledger, materialize(inserts, "inserts"))
     return _refreshed(run)
 
 
@@ -49,7 +50,7 @@ def refresh_on_update(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Rehearsal(spark, data_dir)
     run.restore_summary()
     updates = matched_orders(run.data["order_ledger"], run.data["order_batches"])
-    merge_orders(spark, run.at.ledger, updates)
+    merge_orders(spark, run.at.ledger, materialize(updates, "updates"))
     return _refreshed(run)
 
 

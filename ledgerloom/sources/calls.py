@@ -6,6 +6,7 @@ from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from itertools import groupby, repeat
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,12 +32,14 @@ def call_per_row(
     drop: Sequence[str] = (),
     threads: int = 1,
     share: bool = False,
+    then: tuple[str, Call] | None = None,
 ) -> DataFrame:
     """Add the columns ``results`` by calling a function with the columns ``arguments``.
 
     ``start_task`` makes that function once per task, so it can keep a token or a connection. The
     columns ``drop`` are not handed back. Each task makes up to ``threads`` calls at a time, and
-    with ``share``, adjacent rows with equal arguments get the answer of one call.
+    with ``share``, adjacent rows with equal arguments get the answer of one call. ``then`` names a
+    column, and a function that turns a row's value and answer into its results in the same thread.
 
     Every action on the result repeats the calls, and so does a retried task: write the result once
     and work from the written copy.
@@ -44,6 +47,7 @@ def call_per_row(
     kept = [column for column in rows.schema if column.name not in drop]
     kept_names = [column.name for column in kept]
     result_fields = list(to_arrow_schema(results))
+    own_column, finish = then or (None, lambda _, *answer: answer)
 
     def with_results(batch: pa.RecordBatch, answers: list[tuple]) -> pa.RecordBatch:
         batch = batch.select(kept_names)
@@ -56,7 +60,9 @@ def call_per_row(
         for batch in batches:
             answers, buffered = [], 0
             inputs = zip(*(batch[name].to_pylist() for name in arguments))
-            for done, answer in enumerate(_answers(call, inputs, threads, share), start=1):
+            own = batch[own_column].to_pylist() if own_column else repeat(None)
+            answered = _answers(call, finish, zip(inputs, own), threads, share)
+            for done, answer in enumerate(answered, start=1):
                 answers.append(answer)
                 buffered += sum([len(value) for value in answer if isinstance(value, bytes)])
                 if buffered >= MAX_BUFFERED_BYTES or done == len(batch):
@@ -81,15 +87,19 @@ def default_tasks(spark: SparkSession) -> int:
     return max(cores, min(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * cores))
 
 
-def _answers(call: Call, inputs: Iterable[tuple], threads: int, share: bool) -> Iterator[tuple]:
-    """The answer to each of the inputs, in their order."""
+def _answers(
+    call: Call, finish: Call, inputs: Iterable[tuple[tuple, object]], threads: int, share: bool
+) -> Iterator[tuple]:
+    """The results for each row's arguments and own value, in their order."""
     if share:
-        runs = ((values, sum(1 for _ in equal)) for values, equal in groupby(inputs))
+        groups = groupby(inputs, itemgetter(0))
+        runs = ((values, [own for _, own in equal]) for values, equal in groups)
     else:
-        runs = zip(inputs, repeat(1))
+        runs = ((values, [own]) for values, own in inputs)
 
-    def answer_run(values: tuple, rows: int) -> list[tuple]:
-        return [call(*values)] * rows
+    def answer_run(values: tuple, own_values: list) -> list[tuple]:
+        answer = call(*values)
+        return [finish(own, *answer) for own in own_values]
 
     if threads == 1:
         for run in runs:

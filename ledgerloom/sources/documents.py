@@ -5,21 +5,23 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from functools import partial
+from hashlib import md5
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ledgerloom.functions.outcomes import is_success, refusal
+from ledgerloom.functions.outcomes import SUCCESSES, is_success, refusal
 from ledgerloom.functions.receipts import link_fault, path_below, receipt_path
 from ledgerloom.schemas import BYTES, FLAG, INT, LONG, TEXT, schema_of
-from ledgerloom.sources.calls import call_per_row, spread
+from ledgerloom.sources.calls import Call, call_per_row, spread
 from ledgerloom.sources.causes import describe_error
 from ledgerloom.sources.files import list_files, read_files, write_files
 from ledgerloom.sources.folder import Folder, Location
 from ledgerloom.sources.transport import Request, Send, Transport
 
 _NO_LINK = "the order has no HTTP or HTTPS link"
-_ANSWER = schema_of(failure=TEXT, http_status=INT, content=BYTES, error=TEXT)
+_ANSWER = schema_of(failure=TEXT, http_status=INT, error=TEXT)
 
 
 def fetch_documents(orders: DataFrame, transport: Transport, tasks: int | None = None) -> DataFrame:
@@ -32,52 +34,27 @@ def fetch_documents(orders: DataFrame, transport: Transport, tasks: int | None =
     Orders are dealt evenly to ``tasks``, so a link that many orders share can't overload one.
     They are sorted by link inside it, so that its orders share a request.
     """
-    link, connect = F.col("document_url"), transport.connect
-    calls = (
-        spread(transport.add_context(orders), orders.columns, tasks)
-        .withColumn("link", F.when(link_fault(link).isNull(), link))
-        .sortWithinPartitions("link")
-    )
-    arguments = ["link", *transport.context]
-    answered = call_per_row(
-        calls,
-        lambda: partial(_download, connect),
-        arguments,
-        _ANSWER,
-        drop=arguments,
-        threads=transport.threads,
-        share=True,
-    )
-
-    ok = is_success(F.col("http_status"))
-    content = F.when(ok, F.col("content"))
-    verdict = {
-        "outcome": F.coalesce(link_fault(link), "failure", F.when(ok, "ok"), F.lit("http_error")),
-        "content": content,
-        "size_bytes": F.octet_length(content).cast(LONG),
-        "md5_hash": F.md5(content),
-        "error": F.when(~ok, F.coalesce("error", refusal(F.col("http_status")), F.lit(_NO_LINK))),
-    }
-    return answered.withColumns(verdict).drop("failure")
+    fetched = _requested(orders, transport, tasks, schema_of(_ANSWER, content=BYTES))
+    size = F.octet_length("content").cast(LONG)
+    return fetched.withColumns({"size_bytes": size, "md5_hash": F.md5("content")})
 
 
-def file_receipts(fetched: DataFrame, base: Folder) -> DataFrame:
-    """Write fetched documents to their receipt paths, replacing any file there.
+def file_documents(
+    orders: DataFrame, transport: Transport, base: Folder, tasks: int | None = None
+) -> DataFrame:
+    """Like :func:`fetch_documents`, but write each one to its receipt path, replacing any file.
 
-    ``content`` gives way to ``receipt_path``, which is null unless the file was written. The
-    outcome of an order whose file can't be written becomes ``unwritable``.
+    The thread that downloads a document also hashes and writes it, so a task holds no more
+    documents than threads. In place of ``content`` there is ``receipt_path``, which is null unless
+    the file was written. The outcome of an order whose file can't be written is ``unwritable``.
     """
-    path = F.when(F.isnotnull("content"), receipt_path(str(base)))
-    named = fetched.withColumn("receipt_path", path).withColumn(
-        "name", path_below(F.col("receipt_path"), str(base))
+    path = F.col("receipt_path")
+    named = orders.withColumn("receipt_path", receipt_path(str(base))).withColumn(
+        "name", path_below(path, str(base))
     )
-    written = F.isnull("write_error")
-    verdict = {
-        "outcome": F.when(written, F.col("outcome")).otherwise("unwritable"),
-        "receipt_path": F.when(written, F.col("receipt_path")),
-        "error": F.coalesce("error", "write_error"),
-    }
-    return write_files(named, base).withColumns(verdict).drop("write_error")
+    results = schema_of(_ANSWER, size_bytes=LONG, md5_hash=TEXT)
+    filed = _requested(named, transport, tasks, results, then=("name", partial(_file, base)))
+    return filed.withColumn("receipt_path", F.when(F.col("outcome") == "ok", path)).drop("name")
 
 
 def restore_receipts(fetched: DataFrame, base: Folder, registered_base: str) -> DataFrame:
@@ -136,9 +113,42 @@ def _as_receipts(files: DataFrame, base: Folder) -> DataFrame:
     return files.select(F.concat(F.lit(f"{base}/"), "name").alias("receipt_path"), "content")
 
 
-def _download(
-    connect: Callable[..., Send], link: str | None, *context: object
-) -> tuple[str | None, int | None, bytes | None, str | None]:
+def _requested(
+    orders: DataFrame,
+    transport: Transport,
+    tasks: int | None,
+    results: StructType,
+    then: tuple[str, Call] | None = None,
+) -> DataFrame:
+    link, connect = F.col("document_url"), transport.connect
+    calls = (
+        spread(transport.add_context(orders), orders.columns, tasks)
+        .withColumn("link", F.when(link_fault(link).isNull(), link))
+        .sortWithinPartitions("link")
+    )
+    arguments = ["link", *transport.context]
+    answered = call_per_row(
+        calls,
+        lambda: partial(_download, connect),
+        arguments,
+        results,
+        drop=arguments,
+        threads=transport.threads,
+        share=True,
+        then=then,
+    )
+    status = F.col("http_status")
+    by_status = F.when(is_success(status), "ok").otherwise("http_error")
+    complaint = F.when(~is_success(status), F.coalesce(refusal(status), F.lit(_NO_LINK)))
+    verdict = {
+        "outcome": F.coalesce(link_fault(link), "failure", by_status),
+        "error": F.coalesce("error", complaint),
+    }
+    return answered.withColumns(verdict).drop("failure")
+
+
+def _download(connect: Callable[..., Send], link: str | None, *context: object) -> tuple:
+    """The columns of ``_ANSWER``, and the content if the download succeeded."""
     if link is None:
         return None, None, None, None
     send = connect(*context)
@@ -147,5 +157,22 @@ def _download(
     except Exception as error:
         failure = "timeout" if isinstance(error, TimeoutError) else "connection"
         passwords = re.findall(r"://[^/:]*:([^/]*)@", link)
-        return failure, None, None, describe_error(error, *passwords)
-    return None, reply.status, reply.body, None
+        return failure, None, describe_error(error, *passwords), None
+    return None, reply.status, None, reply.body if reply.status in SUCCESSES else None
+
+
+def _file(
+    base: Folder,
+    name: str,
+    failure: str | None,
+    status: int | None,
+    error: str | None,
+    content: bytes | None,
+) -> tuple:
+    if content is None:
+        return failure, status, error, None, None
+    try:
+        base.write(name, content, replace=True)
+    except OSError as write_error:
+        failure, error = "unwritable", describe_error(write_error)
+    return failure, status, error, len(content), md5(content, usedforsecurity=False).hexdigest()
