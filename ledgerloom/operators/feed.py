@@ -17,6 +17,7 @@ from ledgerloom.functions.json_values import member, to_text
 from ledgerloom.functions.records import CHECKED_COLUMNS, convert_records, record_type
 from ledgerloom.functions.verbatim import restored_text
 from ledgerloom.operators.parsing import (
+    REREAD,
     document_as,
     is_json,
     is_too_large,
@@ -160,13 +161,19 @@ def _inspected(snapshots: DataFrame, columns: Collection[str], lenient: bool) ->
             "elements": F.when(reason.isNull(), elements),
         }
     )
-    exploded = judged.select(*verdict, F.posexplode_outer("elements").alias("pos", "element"))
-    text = F.col("element.record") if lenient else F.lit(None).cast("string")
+    exploded = judged.select(*verdict, REREAD, F.posexplode_outer("elements").alias("pos", "item"))
+    text = F.col("item.record") if lenient else F.lit(None).cast("string")
     flat = exploded.select(
-        *verdict, "pos", "element.faults", text.alias("record"), "element.order.*"
+        *verdict, REREAD, "pos", "item.faults", text.alias("record"), "item.order.*"
     )
-    texts = [name for name in columns if LEDGER[name].dataType == TEXT]
-    return flat.withColumns({name: restored_text(F.col(name)) for name in texts})
+    return _with_restored_texts(flat, [name for name in columns if LEDGER[name].dataType == TEXT])
+
+
+def _with_restored_texts(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Unwrap the given columns in the few rows whose payload was read twice."""
+    restored = F.when(F.col(REREAD), F.transform(F.array(*names), restored_text))
+    texts = {name: F.expr(f"coalesce({REREAD}[{at}], {name})") for at, name in enumerate(names)}
+    return rows.withColumn(REREAD, restored).withColumns(texts).drop(REREAD)
 
 
 def _with_text_if_bad(element: Column, original: Column) -> Column:

@@ -66,6 +66,7 @@ def test_reports_on_an_installation(spark, layout, trace, tmp_path):
         "damaged_receipts": 0,
         "misfiled_receipts": 0,
         "duplicate_receipts": 2,
+        "error_log": 1,
         "failure_episodes": 1,
     }
 
