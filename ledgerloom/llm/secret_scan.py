@@ -25,9 +25,11 @@ HARMLESS_WORDS = "commit|revision|sha[0-9]*|md5|hash|checksum|digest|etag|uuid|i
 SAMPLE_PATHS = "tests?|examples?|samples?|docs?|readme|fixtures?|mocks?"
 SETTINGS_PATHS = "env|conf|config|settings|secrets?|credentials|deploy|prod|ya?ml|ini|properties"
 
-# A candidate is whatever is assigned to a secret-sounding name, or any long run of key characters.
-_ASSIGNED = rf"""((?i:{SECRET_WORDS})["']?[ \t]*+[:=][ \t]*+["']?)([^\s"'`,;\x00]{{8,}}+)"""
-_LONG_RUN = r"""(?<![\w+/-])([\w+/-]{16,}+)(?!["']?[ \t]*+[:=][ \t]*+["']?[^\s=]{8})(={0,2})"""
+# A candidate is whatever is assigned to a secret-sounding name, or any long run of key characters
+# that is not such a name itself.
+_AFTER_NAME = rf"""(?<=(?i:{SECRET_WORDS})["']?[ \t]{{0,24}}[:=])"""
+_ASSIGNED = rf"""([:=]{_AFTER_NAME}[ \t]*+["']?)([^\s"'`,;\x00]{{8,}}+)"""
+_LONG_RUN = rf"""(?<![\w+/-])([\w+/-]{{16,}}+)(?!["']?[ \t]*+[:=]{_AFTER_NAME})(==?+(?!\w)|)"""
 _MARK = "\x00"
 
 
@@ -146,6 +148,7 @@ def candidate_features(dictionary: Sequence[str]) -> dict[str, Column]:
         "symbol_transitions": share(r"\p{Alnum}(?=\P{Alnum})|\P{Alnum}(?=\p{Alnum})"),
         "repeat_transitions": share(r"(.)(?=\1)"),
         "digits": share("[0-9]"),
+        "capitals": share("[A-Z]"),
         "dictionary_coverage": 1 - uncovered / F.greatest(length, F.lit(1)),
         "sample_path": names(path, SAMPLE_PATHS),
         "settings_path": names(path, SETTINGS_PATHS),

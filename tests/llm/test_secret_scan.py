@@ -49,7 +49,7 @@ def test_held_out_findings_are_judged_rightly(spark, model):
 
 def test_candidates_have_exact_places_and_neighbours(spark):
     values = ["A1b2C3d4E5f6G7h8==", "hunter2!x", "A1b2C3d4E5f6G7h8==", "q" * 500_000, "z" * 16]
-    text = "{} 😀\x00 MY_LONG_SERVICE_PASSWORD = '{}' pwd=short {} {} é{}".format(*values)
+    text = "{} 😀\x00 MY_LONG_SERVICE_PASSWORD = '{}' pwd=short {} {} é{}=and_more".format(*values)
     found = by_id(find_candidates(spark.createDataFrame([(1, text, None)], SCHEMA)), "start")
     assert [row.candidate for row in found] == values
     assert [text[row.start : row.end] for row in found] == values
