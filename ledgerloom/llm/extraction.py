@@ -30,6 +30,8 @@ CONTENT_WORDS = frozenset("article body content entry main post story text".spli
 
 # Elements that hold one paragraph, so that their parent is the first to get its points.
 PARAGRAPH_TAGS = HEADINGS | frozenset("p pre li dt dd figcaption".split())
+_TEXT_HOLDERS = PARAGRAPH_TAGS | {"td", "th", "tr"}
+_PROSE_TAGS = PARAGRAPH_TAGS | {"blockquote", "dl", "ol", "table", "ul"}
 
 # The part of a paragraph's points that goes to its parent, its grandparent and so on.
 LEVEL_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -78,6 +80,8 @@ def _main_texts(pages: list[str]) -> dict[str, list[str]]:
 
 
 def _words(element: Element) -> set[str]:
+    if not element.names:
+        return set()
     return {word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", element.names))}
 
 
@@ -93,22 +97,29 @@ def _without_furniture(elements: list[Element], pardon_wrappers: bool) -> set[El
             wrappers |= {element, element.parent}
     content, in_article, own_header = {elements[0]}, set(), set()
     for element in elements[1:]:
-        tag, parent = element.tag, element.parent
-        if tag in CONTENT_TAGS or parent in in_article:
+        parent, signs = element.parent, _furniture_signs(element, element in wrappers)
+        if parent in in_article or _is_named_content(element):
             in_article.add(element)
-        reasons = FURNITURE_WORDS & _words(element) if element.names else set()
-        if element in wrappers or tag in HEADINGS:
-            reasons = set()
-        if tag in FURNITURE_TAGS and not (tag == "form" and element in wrappers):
-            reasons = reasons | {tag}
-        if parent in own_header or parent in content and parent in in_article:
-            if reasons == {"header"} or parent in own_header and not reasons:
-                (content if tag in HEADINGS else own_header).add(element)
-        if parent in content and not reasons:
+        if parent in content and not signs:
             content.add(element)
+        elif parent in content and parent in in_article and signs == {"header"}:
+            own_header.add(element)
+        elif parent in own_header and signs <= {"header"}:
+            (content if element.tag in HEADINGS else own_header).add(element)
     return content
 
 
+def _furniture_signs(element: Element, is_wrapper: bool) -> set[str]:
+    by_tag = {element.tag} & FURNITURE_TAGS
+    if is_wrapper or element.tag in HEADINGS:
+        return by_tag - {"form"}
+    return by_tag | _words(element) & FURNITURE_WORDS
+
+
+def _is_named_content(element: Element) -> bool:
+    return element.tag in CONTENT_TAGS or bool(_words(element) & CONTENT_WORDS)
+
+
 def _pass_points_up(elements: list[Element], blocks: list[Block]) -> None:
     for text, link_chars, holder in blocks:
         holder.chars += len(text)
@@ -130,14 +141,12 @@ def _points(paragraph: str) -> float:
 def _score(element: Element) -> float:
     if not element.points:
         return 0.0
-    named = element.tag in CONTENT_TAGS or CONTENT_WORDS & _words(element)
-    return element.points * (1 - element.link_density) * (CONTENT_BONUS if named else 1)
+    bonus = CONTENT_BONUS if _is_named_content(element) else 1
+    return element.points * (1 - element.link_density) * bonus
 
 
 def _is_link_list(element: Element) -> bool:
-    return element.tag not in PARAGRAPH_TAGS | {"td", "th"} and (
-        element.link_density > MAX_LINK_DENSITY
-    )
+    return element.link_density > MAX_LINK_DENSITY and element.tag not in _TEXT_HOLDERS
 
 
 def _best_with_siblings(elements: list[Element]) -> set[Element]:
@@ -158,7 +167,7 @@ def _best_with_siblings(elements: list[Element]) -> set[Element]:
     def belongs(sibling: Element) -> bool:
         if is_whole and sibling.tag not in (best.tag, "h1"):
             return False
-        is_prose = sibling.tag in PARAGRAPH_TAGS | {"blockquote", "dl", "ol", "table", "ul"}
+        is_prose = sibling.tag in _PROSE_TAGS
         is_alike = bool(best.names) and sibling.names == best.names
         is_linked = sibling.link_density > MAX_LINK_DENSITY
         return not is_linked and (is_prose or is_alike or peaks[sibling] >= needed)

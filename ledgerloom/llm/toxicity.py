@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import with_text_results
 from ledgerloom.llm.words import HashLookup, Words, prefix_sums
-from ledgerloom.scratch import materialize
+from ledgerloom.scratch import temporary_table
 
 STEM_CHARS = 5
 SENTENCE_ENDS = ".!?\n…。！？"
@@ -58,16 +58,15 @@ def train_toxicity(
     chosen = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     one_each = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
-    sample = materialize(one_each, "sample")
-
-    features = _telling_features(sample, max_features)
-    bags = with_text_results(
-        sample,
-        "text",
-        "n_sentences long, sentence array<int>, feature array<int>",
-        lambda: partial(_occurrences, HashLookup(features)),
-    )
-    table = bags.drop("text").toArrow().sort_by("doc_id")
+    with temporary_table(one_each, "sample") as sample:
+        features = _telling_features(sample, max_features)
+        bags = with_text_results(
+            sample,
+            "text",
+            "n_sentences long, sentence array<int>, feature array<int>",
+            lambda: partial(_occurrences, HashLookup(features)),
+        )
+        table = bags.drop("text").toArrow().sort_by("doc_id")
     weights, bias = _fit(table, len(features), penalty, steps)
     return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
 
