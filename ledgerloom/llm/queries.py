@@ -82,7 +82,7 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
-    extracted = extract_main_text(read_texts(spark, folder, "pages"))
+    extracted = extract_main_text(read_texts(spark, folder, "pages", "page_id"))
     return extracted.select("page_id", "url", "text", "n_chars")
 
 

@@ -15,10 +15,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def read_texts(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
+def read_texts(
+    spark: SparkSession, folder: str, name: str = "documents", key: str = "doc_id"
+) -> DataFrame:
     """The same for a table of texts, which are slow to process for their size.
 
-    A small one in fewer files than there are cores is dealt out by its first column. A large one is
+    A small one in fewer files than there are cores is dealt out by its ``key``. A large one is
     never shuffled here.
     """
     rows, cores = read_table(spark, folder, name), spark.sparkContext.defaultParallelism
@@ -26,7 +28,7 @@ def read_texts(spark: SparkSession, folder: str, name: str = "documents") -> Dat
         return rows
     files = spark.read.format("binaryFile").load(f"{folder}/{name}.parquet")
     size = files.agg(F.sum("length")).first()[0] or 0
-    return rows.repartition(cores, rows.columns[0]) if size <= SMALL_TABLE_BYTES else rows
+    return rows.repartition(cores, key) if size <= SMALL_TABLE_BYTES else rows
 
 
 def private_name(purpose: str) -> str:
