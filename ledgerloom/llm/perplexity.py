@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import byte_sizes, text_slices
@@ -48,8 +48,10 @@ VOCABULARY = 1 << WORD_BITS
 # The word that stands before and after every text.
 BOUNDARY = 0
 
-# The trusted text behind one shard of counts, and the text that a task turns into pairs at once.
+# The trusted text behind one shard of counts, the scored text whose pairs one task looks up, and
+# the text that a task turns into pairs at once.
 SHARD_BYTES = 24 << 20
+LANE_BYTES = 128 << 20
 BLOCK_BYTES = 10 << 20
 
 # Quantiles are exact up to a bin, and perplexities in one bin differ by a thousandth at most.
@@ -91,8 +93,7 @@ def train_kneser_ney(trusted: DataFrame) -> KneserNey:
     is uniform, and counts of counts that give no valid discounts give 0.5, 1 and 1.5.
     """
     spark, texts = trusted.sparkSession, trusted.select(F.col("text").cast("string"))
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(spark.sparkContext.defaultParallelism, math.ceil(size / SHARD_BYTES))
+    shards = max(spark.sparkContext.defaultParallelism, _parts(texts, SHARD_BYTES))
     with preferring(spark, _FREE_SHUFFLE_FILES):
         counts = materialize(sum_counts(texts, _pair_counts, shards), "pair-counts")
         statistics = sum_counts(counts, _word_statistics, default_tasks(spark)).toArrow()
@@ -114,9 +115,14 @@ def score_perplexity(documents: DataFrame, model: KneserNey) -> DataFrame:
     requests = ordered.mapInArrow(
         partial(_requests, model.shards), f"{envelope}, keys binary, counts binary, rows binary"
     )
-    joined = requests.unionByName(model.counts, allowMissingColumns=True)
-    by_shard = joined.repartitionById(model.shards, "shard").sortWithinPartitions("shard", "block")
-    answers = by_shard.mapInArrow(
+    # For a corpus much larger than the trusted text, several tasks get a copy of each shard.
+    lanes = _parts(texts, model.shards * LANE_BYTES)
+    copies = model.counts.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    dealt = requests.withColumn("lane", F.pmod(F.hash("block"), F.lit(lanes)))
+    joined = dealt.unionByName(copies, allowMissingColumns=True).repartitionById(
+        model.shards * lanes, F.col("shard") * lanes + F.col("lane")
+    )
+    answers = joined.sortWithinPartitions("shard", "block").mapInArrow(
         partial(_answers, model.tables), f"{envelope}, rows binary, sums binary"
     )
     scores = answers.groupBy("block").applyInArrow(
@@ -134,12 +140,10 @@ def threshold_by_language(scores: DataFrame, quantile: float = 0.9) -> DataFrame
     """
     if not 0 < quantile <= 1:
         raise ValueError("the quantile must lie in (0, 1]")
-    place = (F.floor(F.log("perplexity") * BINS_PER_NAT) + 1).alias("bin")
-    bins = scores.where("perplexity IS NOT NULL").groupBy("lang", place).count()
-    language = Window.partitionBy("lang")
-    share = F.sum("count").over(language.orderBy("bin")) / F.sum("count").over(language)
-    reached = bins.withColumn("share", share).where(F.col("share") >= quantile)
-    limits = reached.groupBy("lang").agg(F.exp(F.min("bin") / BINS_PER_NAT).alias("threshold"))
+    # The aggregate counts rows per bin in each task, so its size is bounded by the bins.
+    place = f"floor(ln(perplexity) * {BINS_PER_NAT}) + 1"
+    edge = F.expr(f"percentile_disc({quantile}) WITHIN GROUP (ORDER BY {place})")
+    limits = scores.groupBy("lang").agg(F.exp(edge / BINS_PER_NAT).alias("threshold"))
     limits = broadcast_if_small(materialize(limits, "thresholds"))
     judged = join_null_safe(scores.drop("threshold"), limits, ["lang"], "left")
     return judged.withColumn("kept", F.expr("coalesce(perplexity <= threshold, false)"))
@@ -150,6 +154,11 @@ def word_ids(words: Words) -> np.ndarray:
     return np.maximum(words.hashes >> (64 - WORD_BITS), BOUNDARY + 1)
 
 
+def _parts(texts: DataFrame, part_bytes: int) -> int:
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0]
+    return math.ceil((size or 1) / part_bytes)
+
+
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Batches cut evenly into about ``BLOCK_BYTES`` at most, and so into under a million rows."""
     for batch in batches:

@@ -105,11 +105,17 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def perplexity_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's perplexity under a model of all those labelled good, and if it is kept."""
+    """Every document's perplexity under a model of all those labelled good, and if it is kept.
+
+    The model has seen the ``trusted`` ones, so their perplexities are lower than those of others.
+    """
     documents = read_texts(spark, folder)
     good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id")
-    model = train_kneser_ney(documents.join(broadcast_if_small(good), "doc_id", "left_semi"))
-    return threshold_by_language(score_perplexity(documents, model))
+    trusted = broadcast_if_small(good.distinct())
+    model = train_kneser_ney(documents.join(trusted, "doc_id", "left_semi"))
+    judged = threshold_by_language(score_perplexity(documents, model))
+    marked = judged.join(trusted.withColumn("trusted", F.lit(True)), "doc_id", "left")
+    return marked.fillna({"trusted": False})
 
 
 def standard_mix(documents: DataFrame) -> Mix:

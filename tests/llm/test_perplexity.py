@@ -68,7 +68,8 @@ def scored(spark, model, texts):
     return by_id(score_perplexity(spark.createDataFrame(rows, SCHEMA), model))
 
 
-def test_perplexities_equal_the_textbook(spark, model, configure):
+def test_perplexities_equal_the_textbook(spark, model, configure, monkeypatch):
+    monkeypatch.setattr("ledgerloom.llm.perplexity.LANE_BYTES", 150_000)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
     texts = [*TRUSTED[:3], *ODD_TEXTS, prose(100), prose(1, 50, "cc"), (prose(7) + " ") * 3_000]
     expected = [*map(Textbook(TRUSTED).perplexity, texts)]
