@@ -8,6 +8,8 @@ container is kept, along with the siblings that look like more of the same artic
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,9 +65,14 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(html: str) -> str:
     """The article of one page."""
     elements, blocks = read_page(html)
-    content = _without_furniture(elements, pardon_wrappers=False)
+    # Some sites wrap everything in a form or a badly named box. What holds the main element or an
+    # article with a headline is never furniture, nor, as a last resort, what holds either of those.
+    headlined = _with_ancestors(e for e in elements if e.tag == "h1")
+    named = [e for e in elements if e.tag in CONTENT_TAGS]
+    certain = _with_ancestors(e for e in named if e.tag == "main" or e in headlined)
+    content = _without_furniture(elements, certain)
     if not any(block.element in content for block in blocks):
-        content = _without_furniture(elements, pardon_wrappers=True)
+        content = _without_furniture(elements, headlined | _with_ancestors(named))
     blocks = [block for block in blocks if block.element in content]
     _pass_points_up(elements, blocks)
     kept = _best_with_siblings(elements)
@@ -85,16 +92,15 @@ def _words(element: Element) -> set[str]:
     return {word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", element.names))}
 
 
-def _without_furniture(elements: list[Element], pardon_wrappers: bool) -> set[Element]:
-    """The elements outside all furniture. The headline in an article's own header is content.
+def _with_ancestors(elements: Iterable[Element]) -> set[Element]:
+    found = set()
+    for element in elements:
+        found.update([*takewhile(lambda ancestor: ancestor not in found, element.lineage())])
+    return found
 
-    Some sites wrap everything in a form or a badly named box. Whatever holds the main element is
-    never furniture, nor, as a last resort, is whatever holds an article or a headline.
-    """
-    wrappers, marks = set(), {"main", "article", "h1"} if pardon_wrappers else {"main"}
-    for element in reversed(elements):
-        if element.tag in marks or element in wrappers:
-            wrappers |= {element, element.parent}
+
+def _without_furniture(elements: list[Element], wrappers: set[Element]) -> set[Element]:
+    """The elements outside all furniture. The headline in an article's own header is content."""
     content, in_article, own_header = {elements[0]}, set(), set()
     for element in elements[1:]:
         parent, signs = element.parent, _furniture_signs(element, element in wrappers)
@@ -122,6 +128,7 @@ def _is_named_content(element: Element) -> bool:
 
 def _pass_points_up(elements: list[Element], blocks: list[Block]) -> None:
     for text, link_chars, holder in blocks:
+        holder.blocks += 1
         holder.chars += len(text)
         holder.link_chars += min(link_chars, len(text))
         container, points = holder.parent if holder.tag in PARAGRAPH_TAGS else holder, _points(text)
@@ -168,7 +175,8 @@ def _best_with_siblings(elements: list[Element]) -> set[Element]:
         if is_whole and sibling.tag not in (best.tag, "h1"):
             return False
         is_prose = sibling.tag in _PROSE_TAGS
-        is_alike = bool(best.names) and sibling.names == best.names
+        are_paragraphs = all(box.tag == "div" and box.blocks == 1 for box in (best, sibling))
+        is_alike = sibling.names == best.names and (are_paragraphs or bool(best.names))
         is_linked = sibling.link_density > MAX_LINK_DENSITY
         return not is_linked and (is_prose or is_alike or peaks[sibling] >= needed)
 

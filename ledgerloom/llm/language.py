@@ -64,9 +64,9 @@ def identify_languages(
     dictionary if there is only one. ``score`` maps the margin to 0..1. A text is ``rejected`` if
     its margin is below ``min_margin``; in a tie that is 0, and the first language by name wins.
 
-    A text that is null or has no letter is ``und``, with score 0, and rejected. So is every text if
-    there is no dictionary. Repeated rows each get their result. Other columns are kept, except
-    those named like a result, which are replaced.
+    A text that is null or has no letter is ``und``, with score 0, and rejected. Without any
+    dictionary all others are ``und`` too, but nothing speaks for rejecting them. Repeated rows each
+    get their result. Other columns are kept, except those named like a result, which are replaced.
     """
     results = "lang_pred string, margin double, score double, rejected boolean"
     start_task = partial(_start_task, dict(dictionaries), min_margin, level)
@@ -91,8 +91,9 @@ def _start_task(dictionaries: Mapping[str, bytes], min_margin: float, level: int
     plain = _compressor(b"", level)
 
     def identify(text: str) -> tuple[str, float, float, bool]:
-        if not compressors or not any(map(str.isalpha, text)):
-            return UNDETERMINED, 0.0, 0.0, True
+        has_letter = any(map(str.isalpha, text))
+        if not compressors or not has_letter:
+            return UNDETERMINED, 0.0, 0.0, not has_letter
         content = _normalized(text)
         chunks = [content[at : at + CHUNK_BYTES] for at in range(0, len(content), CHUNK_BYTES)]
         sizes = sorted((_size(packer, chunks), name) for name, packer in compressors.items())

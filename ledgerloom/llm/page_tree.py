@@ -43,6 +43,7 @@ class Element:
     tag: str
     parent: Element | None
     names: str = ""
+    blocks: int = 0
     chars: int = 0
     link_chars: int = 0
     points: float = 0.0

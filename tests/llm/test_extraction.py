@@ -56,6 +56,14 @@ PAGES = {
         f'<form><div class="has-sidebar"><h1>Title</h1><p>{A}</div><div class="sidebar">{B}</div>',
         f"Title\n{A}",
     ),
+    "an article inside a badly named box": (
+        f'<p>Skip</p><div class="nav-offset"><article><h1>Title</h1><p>{A}</article></div>',
+        f"Title\n{A}",
+    ),
+    "boxes as paragraphs": (
+        f"<div><div>{A} {B}</div><div>Yes.</div><div>The end.</div></div><div>Imprint</div>",
+        f"{A} {B}\nYes.\nThe end.",
+    ),
     "markup, references and white space": (
         "<title>No</title><style>p{}</style><article><p> a&amp;b\n\t<b>c</b>d &lt;p&gt; &#x1F600;"
         '<script>"</p>"</script><!-- no --><span hidden>no</span><button>no</button> &amp;lt;',

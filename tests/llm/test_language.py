@@ -73,3 +73,4 @@ def test_odd_tables(spark, dictionaries):
     assert identify_languages(odd.limit(0), dictionaries).count() == 0
     untrained = train_dictionaries(spark.createDataFrame([], LABELLED))
     assert {row.lang_pred for row in identify_languages(odd, untrained).collect()} == {"und"}
+    assert drop_unidentified(odd, untrained).collect() == rows[:2]
