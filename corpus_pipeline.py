@@ -21,9 +21,9 @@ from ledgerloom.scratch import materialize
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are clearly in one of the languages that ``lang`` names.
 
-    Texts that are null, have no letter or tie between languages go, and so does everything if no
-    row has a language. A row's own ``lang``, null or not, is neither asked nor changed. Repeated
-    rows share their fate.
+    Texts that are null, have no letter or tie between languages go. If no row has a language, all
+    texts with a letter stay. A row's own ``lang``, null or not, is neither asked nor changed, and
+    repeated rows share their fate.
     """
     return drop_unidentified(docs, train_dictionaries(docs))
 
