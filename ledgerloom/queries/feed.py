@@ -117,9 +117,9 @@ def load_snapshots_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that a strict load lost and a later replay of its quarantine brings back."""
     run = Rehearsal(spark, data_dir)
-    importer.load_snapshots(Store(spark, run.at.ledger).latest(), run.data.snapshots())
+    strict = importer.load_snapshots(Store(spark, run.at.ledger).latest(), run.data.snapshots())
     replayed = importer.replay_quarantine(spark, run.at.ledger)
-    recovered = replayed.changes(ORDERS, since=replayed.number - 1)
+    recovered = replayed.changes(ORDERS, since=strict.number)
     return recovered.select(F.col("batch_id").alias("snapshot_id"), *LEDGER_COLUMNS)
 
 

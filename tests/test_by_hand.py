@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from ledgerloom.queries import customers, ledger, receipts
+from ledgerloom.queries import customers, feed, ledger, receipts
 from ledgerloom.sources.dataset import TABLES
 from tests.builders import add_parquet_file, day, keys, order, registration, values, write
 
@@ -55,6 +55,11 @@ def test_the_scan_marks_registered_orders_once(ask):
     assert found == [("a", True), ("b", False)]
 
 
+def test_a_replay_of_an_empty_quarantine_brings_nothing_back(ask):
+    sound = {"snapshot_id": 1, "request_id": 1, "payload": '[{"order_id": 1}]'}
+    assert ask(feed.replay_quarantine, order_snapshots=[sound]) == []
+
+
 def test_stale_overwrites(ask):
     def state(key, status, updated):
         return order(key, status=status, updated_at=updated and day(updated))
