@@ -43,7 +43,8 @@ def repeat_rows(rows: DataFrame, identity: Column, plan: DataFrame) -> DataFrame
     sides are reduced to one row per identity first, so that texts are shuffled once and evenly.
     """
     key, copies = private_name("identity"), private_name("copies")
-    wanted = plan.groupBy(F.col("identity").alias(key)).agg(F.sum("copies").alias(copies))
-    distinct = rows.withColumn(key, identity).dropDuplicates([key])
+    # On a struct instead of text, the join would not reuse the shuffle that removes repeats.
+    wanted = plan.groupBy(F.to_json("identity").alias(key)).agg(F.sum("copies").alias(copies))
+    distinct = rows.withColumn(key, F.to_json(identity)).dropDuplicates([key])
     chosen = distinct.join(wanted.where(F.col(copies) > 0), key)
     return chosen.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(key, copies)
