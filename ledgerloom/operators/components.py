@@ -12,7 +12,7 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.skew import HotKeys, hot_key_rows, with_group_totals
+from ledgerloom.operators.skew import HotKeys, hot_key_rows, look_up
 from ledgerloom.scratch import materialize, temporary_table
 
 
@@ -34,9 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             if not unsettled:
                 break
             may_be_hot = ends > hot_key_rows(edges.sparkSession)
-            edges = _large_star(edges, may_be_hot)
-            if may_be_hot:
-                edges = written(edges)
+            edges = written(_large_star(edges, may_be_hot))
             edges = written(_small_star(edges, may_be_hot))
         roots = edges.selectExpr("other AS node", "other AS root").distinct()
         return materialize(edges.selectExpr("node", "other AS root").union(roots), "components")
@@ -63,8 +61,11 @@ def _small_star(edges: DataFrame, may_be_hot: bool) -> DataFrame:
 
 
 def _with_least_neighbour(edges: DataFrame, may_be_hot: bool) -> DataFrame:
+    """Unlike a window, a pre-aggregate and a join never need all edges of a hub in one task."""
     hubs = HotKeys.find(edges, "node") if may_be_hot else HotKeys("node")
-    return with_group_totals(edges, hubs, {"lowest": F.min("other")})
+    # Spark splits a skewed join only between two shuffles; the struct keeps it from saving one.
+    lowest = edges.groupBy(F.struct("node").alias("key")).agg(F.min("other").alias("lowest"))
+    return look_up(edges, lowest.select("key.node", "lowest"), ["node"], hubs, "inner")
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
