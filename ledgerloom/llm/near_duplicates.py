@@ -88,10 +88,19 @@ def close_fingerprints(fingerprints: DataFrame, method: SimHash) -> DataFrame:
     """Edges ``(node, other)`` that connect distinct fingerprints exactly as all links would."""
     keys = F.array(*(F.col("fingerprint").bitwiseAND(F.lit(mask)) for mask in method.masks()))
     entries = fingerprints.select("fingerprint", F.posexplode(keys).alias("choice", "key"))
-    entries = entries.select("fingerprint", F.xxhash64("choice", "key").alias("bucket"))
-    shared = entries.groupBy("bucket").count().where("count > 1")
-    tiles = shared.select("bucket", F.ceil(F.col("count") / method.tile_rows).alias("tiles"))
-    paired = entries.join(tiles, "bucket").selectExpr(
+    entries = entries.selectExpr(
+        "fingerprint", "xxhash64(choice, key) AS bucket", "pmod(hash(fingerprint), 64) AS salt"
+    )
+    # A bucket's size goes back to each salt that occurs in it, so no task gets a whole bucket.
+    sizes = entries.groupBy("bucket").agg(
+        F.count("*").alias("size"), F.expr("bit_or(shiftleft(1L, salt))").alias("salts")
+    )
+    tiles = (
+        sizes.where("size > 1")
+        .selectExpr("*", "explode(filter(sequence(0, 63), bit -> getbit(salts, bit) = 1)) AS salt")
+        .select("bucket", "salt", F.ceil(F.col("size") / method.tile_rows).alias("tiles"))
+    )
+    paired = entries.join(tiles, ["bucket", "salt"]).selectExpr(
         "*", "pmod(xxhash64(fingerprint), tiles) AS own", "explode(sequence(0, tiles - 1)) AS other"
     )
     cells = paired.selectExpr(
