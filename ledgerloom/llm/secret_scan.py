@@ -11,8 +11,8 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,7 +37,7 @@ _MARK = "\x00"
 class SecretModel:
     """A trained forest, and the dictionary that its features were computed with."""
 
-    forest: RandomForestClassificationModel
+    forest: RandomForestRegressionModel
     dictionary: tuple[str, ...]
 
 
@@ -104,7 +104,11 @@ def train_secret_model(
     try:
         if sample.agg(F.count_distinct("label")).first()[0] < 2:
             raise ValueError("the findings must hold both secrets and false alarms")
-        learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed)
+        # On labels 0 and 1 this splits as Gini does and predicts the probability. The classifier's
+        # model would hold the session, which can't be sent to tasks once it has observed metrics.
+        learner = RandomForestRegressor(
+            numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt", seed=seed
+        )
         return SecretModel(learner.fit(sample), words)
     finally:
         sample.unpersist()
@@ -124,8 +128,7 @@ def scan_secrets(
     judged = model.forest.transform(
         candidates.withColumn("features", _feature_vector(model.dictionary))
     )
-    score = vector_to_array(F.col("probability"))[1].alias("score")
-    report = judged.select("doc_id", "path", "start", "end", score)
+    report = judged.select("doc_id", "path", "start", "end", F.col("prediction").alias("score"))
     return report.withColumn("is_secret", F.col("score") >= threshold)
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from ledgerloom.llm.secret_scan import (
     candidate_features,
@@ -80,6 +82,12 @@ def test_odd_tables(spark, model):
     assert scan_secrets(odd.limit(0), model).count() == 0
 
 
+def test_the_scan_runs_in_a_session_that_has_observed_metrics(spark, model):
+    rows = spark.createDataFrame([(1, "".join(finding(0)[1:4]), None)], SCHEMA)
+    rows.observe(Observation(), F.count("*")).collect()
+    assert len(scan_secrets(rows, model).collect()) == 1
+
+
 def test_training_needs_both_kinds_of_findings(spark):
     with pytest.raises(ValueError, match="both secrets and false alarms"):
         train_secret_model(spark.createDataFrame([finding(0)], FINDINGS), [])
