@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import re
+from contextlib import suppress
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,6 +39,8 @@ def simplified(text: str) -> str | None:
     Of members with the same name, the last is kept.
     """
     try:
+        with suppress(RecursionError):
+            return _written(_parsed(text))
         return _written(_parsed(_shallow(text)))
     except ValueError:
         return None
@@ -100,12 +103,14 @@ def _shallow(text: str) -> str:
     return "".join([*layers[0], text[copied:]])
 
 
-def _written(value: object) -> str:
+def _written(value: object, depth: int = 0) -> str:
+    if depth > 2 * _MAX_DEPTH:
+        raise RecursionError("the value has to be made shallow first")
     if isinstance(value, dict):
-        members = (f"{json.dumps(name)}:{_written(member)}" for name, member in value.items())
+        members = [f"{json.dumps(key)}:{_written(item, depth + 1)}" for key, item in value.items()]
         return "{" + ",".join(members) + "}"
     if isinstance(value, list):
-        return "[" + ",".join(map(_written, value)) + "]"
+        return "[" + ",".join([_written(item, depth + 1) for item in value]) + "]"
     if isinstance(value, _Number):
         if _EXACT_NUMBER.fullmatch(value):
             return str(value)
