@@ -3,6 +3,10 @@
 A sentence is toxic with probability ``sigmoid(bias + weights of its words and their stems)``, and a
 document is toxic unless all its sentences are not: the noisy-or. Maximizing the likelihood of the
 document labels moves weight to the words of the sentences that explain them.
+
+One insult is enough to explain a label, which would leave a document's rarer ones unlearned. So
+every training step hides some sentences of the toxic documents. The bias stands for the labels
+that no feature explains. Scores leave its share out, so that length alone makes no text toxic.
 """
 
 from __future__ import annotations
@@ -24,6 +28,10 @@ from ledgerloom.scratch import temporary_table
 STEM_CHARS = 5
 SENTENCE_ENDS = ".!?\n…。！？"
 
+# The share of its evidence that a hidden sentence keeps. With none, a document whose only insult is
+# hidden would put the blame on its harmless words.
+_HIDDEN_SHARE = 0.1
+
 _SENTENCES = "array<struct<start: long, end: long, score: double>>"
 
 
@@ -41,14 +49,16 @@ def train_toxicity(
     labels: DataFrame,
     max_documents: int = 20_000,
     max_features: int = 1_000,
-    penalty: float = 0.1,
+    penalty: float = 0.2,
     steps: int = 400,
+    dropout: float = 0.3,
 ) -> ToxicityModel:
     """Fit the model to ``documents(doc_id, text)`` and ``labels(doc_id, toxic)``.
 
     The sample is the ``max_documents`` labelled ids with the least hashes. Spark picks the
     ``max_features`` features that lean most towards its toxic documents, and only their occurrences
-    are collected for ``steps`` gradient steps with an L1 ``penalty``.
+    are collected for ``steps`` gradient steps with an L1 ``penalty``. Each step hides the share
+    ``dropout`` of the sentences of toxic documents, the same ones in every run.
 
     Null ids and labels teach nothing. A repeated id counts once, as toxic if any label says so.
     Without toxic examples, the model finds nothing toxic.
@@ -67,7 +77,7 @@ def train_toxicity(
             lambda: partial(_occurrences, HashLookup(features)),
         )
         table = bags.drop("text").toArrow().sort_by("doc_id")
-    weights, bias = _fit(table, len(features), penalty, steps)
+    weights, bias = _fit(table, len(features), penalty, steps, dropout)
     return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
 
 
@@ -80,8 +90,9 @@ def score_toxicity(
     lists such a document's sentences that reach the threshold themselves, or else its worst, the
     first in a tie; each with ``start`` and ``end`` in code points from 0, and its ``score``.
 
-    A text that is null or has no word scores 0. Repeated rows each get their result, and nothing
-    is shuffled. Other columns are kept, except those named like a result, which are replaced.
+    A text that is null, empty or without a telling word scores 0, however long it is. Repeated rows
+    each get their result, and nothing is shuffled. Other columns are kept, except those named like
+    a result, which are replaced.
     """
     return with_text_results(
         documents,
@@ -144,7 +155,9 @@ def _occurrences(lookup: HashLookup, texts: list[str]) -> dict[str, Sequence]:
     }
 
 
-def _fit(bags: pa.Table, features: int, penalty: float, steps: int) -> tuple[np.ndarray, float]:
+def _fit(
+    bags: pa.Table, features: int, penalty: float, steps: int, dropout: float
+) -> tuple[np.ndarray, float]:
     """Weights that are not negative, and the bias, by projected Adam on the noisy-or likelihood.
 
     With ``load`` as the sum of a document's ``softplus(logit)``, it is clean with probability
@@ -160,12 +173,15 @@ def _fit(bags: pa.Table, features: int, penalty: float, steps: int) -> tuple[np.
 
     parameters = np.append(np.zeros(features), -6.0)
     mean, variance = np.zeros((2, features + 1))
+    draws, in_clean_text = np.random.default_rng(0), ~toxic[document]
     for step in range(1, steps + 1):
         weights, bias = parameters[:-1], parameters[-1]
+        shown = in_clean_text | (draws.random(len(document)) >= dropout)
         logits = bias + np.bincount(sentence, weights[feature], len(document))
-        load = np.bincount(document, _softplus(logits), len(sizes)) + plain * _softplus(bias)
+        loads = np.where(shown, 1, _HIDDEN_SHARE) * _softplus(logits)
+        load = np.bincount(document, loads, len(sizes)) + plain * _softplus(bias)
         by_load = np.where(toxic, -1 / np.expm1(np.clip(load, 1e-12, 50)), 1.0)
-        by_logit = by_load[document] * _sigmoid(logits)
+        by_logit = shown * by_load[document] * _sigmoid(logits)
         gradient = np.append(
             np.bincount(feature, by_logit[sentence], features) + penalty,
             by_logit.sum() + by_load @ plain * _sigmoid(bias) + penalty,
@@ -184,11 +200,12 @@ def _score(
     bounds, first_word = sentences.bounds, sentences.first_word
     sentence, feature = sentences.find(lookup)
     logits = model.bias + np.bincount(sentence, model.weights[feature], bounds[-1])
+    loads = _softplus(logits) - _softplus(model.bias)
     text_of = np.repeat(np.arange(len(texts)), np.diff(bounds))
-    scores = 1.0 - np.exp(-np.bincount(text_of, _softplus(logits), len(texts)))
+    scores = 1.0 - np.exp(-np.bincount(text_of, loads, len(texts)))
     offending = [[] for _ in texts]
     for text in np.flatnonzero((scores >= threshold) & (scores > 0)):
-        chances = _sigmoid(logits[bounds[text] : bounds[text + 1]])
+        chances = 1.0 - np.exp(-loads[bounds[text] : bounds[text + 1]])
         for place in np.union1d(np.flatnonzero(chances >= threshold), chances.argmax()):
             first, stop = first_word[bounds[text] + place :][:2]
             span = sentences.words.span(first, stop - 1, texts[text])

@@ -49,6 +49,22 @@ def test_an_insult_is_found_at_the_end_of_a_long_text(spark, model):
     assert text[row.offending[-1].start : row.offending[-1].end] == "You BLORG, you snerk"
 
 
+def test_length_alone_makes_no_text_toxic(spark, model):
+    row = score_toxicity(documents(spark, [prose(2, 200_000, "bb")]), model).first()
+    assert (row.score, row.predicted, row.offending) == (0.0, 0, [])
+
+
+def test_a_rare_insult_is_learned_beside_a_common_one(spark):
+    def text(number: int) -> str:
+        return prose(number, 40) + " blorg." * (number % 4 == 0) + " zarfle." * (number % 20 == 0)
+
+    corpus = documents(spark, map(text, range(200)))
+    labels = corpus.selectExpr("doc_id", "int(doc_id % 4 = 0) AS toxic")
+    alone = documents(spark, [f"{prose(500)} zarfle."])
+    assert score_toxicity(alone, train_toxicity(corpus, labels)).first().predicted == 1
+    assert score_toxicity(alone, train_toxicity(corpus, labels, dropout=0)).first().predicted == 0
+
+
 def test_odd_tables(spark, model):
     rows = [(None, text, "old") for text in ODD_TEXTS * 2]
     odd = spark.createDataFrame(rows, "doc_id long, text string, score string")
