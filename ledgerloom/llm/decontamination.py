@@ -19,7 +19,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -34,20 +34,23 @@ from ledgerloom.scratch import materialize
 _LEAKS = "array<struct<item_id: long, similarity: double, distance: int, start: long, end: long>>"
 
 # The windows that are fingerprinted at once, which bounds a task's memory on any text.
-_WINDOWS_AT_ONCE = 1 << 13
+_WINDOWS_AT_ONCE = 1 << 15
 
 
 @dataclass(frozen=True)
 class LeakSearch:
     """What counts as a leak.
 
+    The defaults find most items of which every tenth word was changed or a quarter was cut off. Two
+    windows of similarity 0.5 differ in about 17 bits, so a smaller radius loses such items.
+
     ``block_bytes`` changes only the cost: a benchmark of more text is searched in blocks of about
     that size, with one pass over the corpus each, so that no larger index is ever broadcast.
     """
 
     shingle_words: int = 3
-    radius: int = 13
-    min_similarity: float = 0.6
+    radius: int = 19
+    min_similarity: float = 0.5
     block_bytes: int = 8 << 20
 
     def __post_init__(self) -> None:
@@ -126,6 +129,13 @@ class Shingles:
         bits = np.unpackbits(self.hashes[places].view(np.uint8)).reshape(-1, 64)
         return (2 * bits.view(np.int8) - 1) * self.weights[places, None].astype(np.int32)
 
+    def fingerprints(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """The SimHash of each window, given in the order of their starts."""
+        reached = np.maximum.accumulate(stops)
+        covered = ranges(np.maximum(starts, np.append(0, reached[:-1])), reached)
+        tally, first = prefix_sums(self.votes(covered)), covered.searchsorted(starts)
+        return _fingerprints(tally[first + stops - starts] - tally[first])
+
     def bag(self, start: int, stop: int) -> Counter:
         """The weight of each distinct shingle in a window, repeats added up."""
         bag = Counter()
@@ -162,9 +172,9 @@ class _ItemIndex:
     def leaks(self, texts: Sequence[str]) -> list[list[tuple]]:
         """Per text, the best verified window of each item."""
         shingles, best = Shingles(texts, self._search.shingle_words), {}
+        item_bag = cache(lambda item: self._items.bag(*self._items.bounds[item : item + 2]))
         for start, stop, item, distance in self._candidates(shingles):
-            window = shingles.bag(start, stop)
-            wanted = self._items.bag(*self._items.bounds[item : item + 2])
+            window, wanted = shingles.bag(start, stop), item_bag(item)
             shared = (window & wanted).total()
             similarity = shared / (window.total() + wanted.total() - shared)
             if similarity >= self._search.min_similarity:
@@ -191,26 +201,22 @@ class _ItemIndex:
         seeds = hits[could_pass(hits - reach, hits + reach, self._lightest_item[kinds])]
         earliest = np.maximum(seeds - reach + 1, shingles.bounds[shingles.text_of[seeds]])
         all_starts = ranges(np.maximum(earliest, np.append(0, seeds + 1)[:-1]), seeds + 1)
-        for at in range(0, len(all_starts), _WINDOWS_AT_ONCE):
-            starts = all_starts[at : at + _WINDOWS_AT_ONCE]
-            limits = np.minimum(starts + reach, shingles.bounds[shingles.text_of[starts] + 1])
-            covered = ranges(np.maximum(starts, np.append(0, limits[:-1])), limits)
-            tally = prefix_sums(shingles.votes(covered))
-            for length in self._lengths:
-                stops = np.minimum(starts + length, limits)
-                keep = could_pass(starts, stops, weight_before[stops] - weight_before[starts])
-                if keep.any():
-                    first, size = covered.searchsorted(starts[keep]), (stops - starts)[keep]
-                    prints = _fingerprints(tally[first + size] - tally[first])
-                    near, items, distances = self._within_radius(prints, length)
-                    rows = (starts[keep][near], stops[keep][near], items, distances)
-                    yield from np.column_stack(rows).tolist()
-
-    def _within_radius(self, prints: np.ndarray, length: np.int64) -> tuple[np.ndarray, ...]:
-        """Pairs of a fingerprint's position and an item of this length, with their distance."""
+        step = max(_WINDOWS_AT_ONCE // max(len(self._lengths), 1), 1)
+        for at in range(0, len(all_starts), step):
+            starts, lengths = np.meshgrid(all_starts[at : at + step], self._lengths, indexing="ij")
+            stops = np.minimum(starts + lengths, shingles.bounds[shingles.text_of[starts] + 1])
+            keep = could_pass(starts, stops, weight_before[stops] - weight_before[starts])
+            if keep.any():
+                starts, stops, lengths = starts[keep], stops[keep], lengths[keep]
+                prints = shingles.fingerprints(starts, stops)
+                near, items, distances = self._within_radius(prints, lengths)
+                yield from np.column_stack((starts[near], stops[near], items, distances)).tolist()
+
+    def _within_radius(self, prints: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Pairs of a fingerprint's position and an item of its length, with their distance."""
         pairs = []
         for mask, keys, owners in self._tables:
-            probes = _block_keys(prints, mask, np.array([length]))
+            probes = _block_keys(prints, mask, lengths)
             first, stop = keys.searchsorted(probes), keys.searchsorted(probes, side="right")
             windows = np.repeat(np.arange(len(prints)), stop - first)
             items = owners[ranges(first, stop)]

@@ -50,6 +50,7 @@ def brute_force(text: str, item: str, search: LeakSearch) -> float:
     [
         LeakSearch(),
         LeakSearch(radius=6),
+        LeakSearch(radius=13, min_similarity=0.6),
         LeakSearch(radius=20, min_similarity=0.3, block_bytes=500),
     ],
 )
@@ -69,6 +70,17 @@ def test_leaks_equal_brute_force(spark, search):
     assert 20 < len(expected) and min(expected.values()) < 1
 
 
+def test_reworded_and_shortened_items_are_found_and_clean_texts_are_not(spark):
+    items = [prose(("long", n), 40).split() for n in range(40)]
+    reworded = [["other" if at % 13 == 6 else word for at, word in enumerate(i)] for i in items]
+    shortened = [item[:30] for item in items]
+    inserts = [*reworded, *shortened, *[[]] * 40]
+    texts = [" ".join([prose((n, "l")), *part, prose((n, "r"))]) for n, part in enumerate(inserts)]
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, map(" ".join, items))).collect()
+    assert all(row.doc_id < 80 and row.item_id == row.doc_id % 40 for row in leaks)
+    assert len(leaks) >= 76
+
+
 def test_a_leak_is_located_despite_case_marks_and_length(spark):
     item = "Die große Straße führt über drei Brücken zum Maß aller Dinge"
     shouted = item.upper().replace(" ", "!! ")
