@@ -9,24 +9,29 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
-from itertools import takewhile
+from itertools import pairwise, takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import with_text_results
-from ledgerloom.llm.page_tree import HEADINGS, Block, Element, read_page
+from ledgerloom.llm.page_tree import ADVERT_WORDS, HEADINGS, Block, Element, read_page
 
 # Tags, and words in a class, id or role, that mark the furniture around an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb
-    breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog disqus foot
-    footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination
-    popup promo related replies reply share sharing side sidebar social sponsor sponsored subscribe
-    toolbar topbar widget""".split()
+FURNITURE_WORDS = ADVERT_WORDS | frozenset(
+    """alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie
+    cookies dialog disqus foot footer gdpr header masthead menu modal nav navbar navigation
+    newsletter notice pager pagination popup promo related replies reply search share sharing side
+    sidebar social subscribe toolbar topbar widget""".split()
 )
-# The same for the article itself.
+# Headings that open a box of furniture, whatever its name.
+FURNITURE_CAPTION = re.compile(
+    r"[\d\W]*(?:(?:reader |user )?comments?|replies|leave a (?:comment|reply)|advertisement"
+    r"|sponsored|related (?:articles|posts|stories))[\d\W]*",
+    re.IGNORECASE,
+)
+# Tags and words that mark the article itself.
 CONTENT_TAGS = frozenset("article main".split())
 CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 
@@ -45,7 +50,7 @@ SIBLING_SHARE = 0.2
 SIBLING_POINTS = 3.0
 
 # A class like "has-sidebar" describes the layout or the topic, not the element.
-_MODIFIER = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S*")
+_MODIFIER = re.compile(r"\b(?:has|no|with|without|tag|category|content-sidebar)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -70,9 +75,10 @@ def main_text(html: str) -> str:
     headlined = _with_ancestors(e for e in elements if e.tag == "h1")
     named = [e for e in elements if e.tag in CONTENT_TAGS]
     certain = _with_ancestors(e for e in named if e.tag == "main" or e in headlined)
-    content = _without_furniture(elements, certain)
+    asides = (_captioned_boxes(blocks) | _nested_articles(elements, blocks)) - headlined - certain
+    content = _without_furniture(elements, certain, asides)
     if not any(block.element in content for block in blocks):
-        content = _without_furniture(elements, headlined | _with_ancestors(named))
+        content = _without_furniture(elements, headlined | _with_ancestors(named), set())
     blocks = [block for block in blocks if block.element in content]
     _pass_points_up(elements, blocks)
     kept = _best_with_siblings(elements)
@@ -99,10 +105,36 @@ def _with_ancestors(elements: Iterable[Element]) -> set[Element]:
     return found
 
 
-def _without_furniture(elements: list[Element], wrappers: set[Element]) -> set[Element]:
+def _captioned_boxes(blocks: list[Block]) -> set[Element]:
+    """The innermost boxes that open with a heading such as "3 comments" and go on after it."""
+    boxes, begun = set(), set()
+    for block, following in pairwise(blocks):
+        opened = [*takewhile(lambda element: element not in begun, block.element.lineage())]
+        begun.update(opened)
+        if block.element.tag in HEADINGS and FURNITURE_CAPTION.fullmatch(block.text):
+            box = next(element for element in following.element.lineage() if element in begun)
+            if box in opened and not _is_named_content(box):
+                boxes.add(box)
+    return boxes
+
+
+def _nested_articles(elements: list[Element], blocks: list[Block]) -> set[Element]:
+    """Articles inside one that has paragraphs of its own, which is how HTML marks comments."""
+    article_of = {None: None}
+    for element in elements:
+        article_of[element] = element if element.tag == "article" else article_of[element.parent]
+    written = {article_of[block.element] for block in blocks if block.element.tag == "p"} - {None}
+    return {e for e in elements if e.tag == "article" and article_of[e.parent] in written}
+
+
+def _without_furniture(
+    elements: list[Element], wrappers: set[Element], asides: set[Element]
+) -> set[Element]:
     """The elements outside all furniture. The headline in an article's own header is content."""
     content, in_article, own_header = {elements[0]}, set(), set()
     for element in elements[1:]:
+        if element in asides:
+            continue
         parent, signs = element.parent, _furniture_signs(element, element in wrappers)
         if parent in in_article or _is_named_content(element):
             in_article.add(element)
@@ -176,7 +208,8 @@ def _best_with_siblings(elements: list[Element]) -> set[Element]:
             return False
         is_prose = sibling.tag in _PROSE_TAGS
         are_paragraphs = all(box.tag == "div" and box.blocks == 1 for box in (best, sibling))
-        is_alike = sibling.names == best.names and (are_paragraphs or bool(best.names))
+        are_parts = are_paragraphs or best.tag == sibling.tag == "section"
+        is_alike = sibling.names == best.names and (are_parts or bool(best.names))
         is_linked = sibling.link_density > MAX_LINK_DENSITY
         return not is_linked and (is_prose or is_alike or peaks[sibling] >= needed)
 

@@ -18,8 +18,12 @@ BLOCK_TAGS = HEADINGS | frozenset(
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 UNSEEN_TAGS = frozenset(
-    """audio button canvas iframe noscript object script select style svg template textarea title
-    video""".split()
+    """audio button canvas iframe label noscript object script select style svg template textarea
+    title video""".split()
+)
+# The classes of adverts, which may also stand inside a line.
+ADVERT_WORDS = frozenset(
+    "ad ads adsbygoogle advert advertisement advertising adverts sponsor sponsored".split()
 )
 
 # The open elements that a start tag ends, besides a paragraph.
@@ -110,7 +114,8 @@ class _Reader(HTMLParser):
             element = Element(tag, element, names)
             self.elements.append(element)
         hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-        unseen = unseen or hidden or tag in UNSEEN_TAGS
+        advert = tag not in BLOCK_TAGS and ADVERT_WORDS & set(values.get("class", "").split())
+        unseen = unseen or hidden or bool(advert) or tag in UNSEEN_TAGS
         self._stack.append(_Open(tag, element, unseen, in_link or tag == "a" and "href" in values))
         self._open_tags[tag] += 1
 

@@ -33,6 +33,33 @@ PAGES = {
         + "<div><p>Thanks, that was a good read.</p></div>" * 12,
         f"Title\n{A}\n{B}\n{C}",
     ),
+    "a long thread known only by its heading": (
+        f"<div><h2>Title</h2><p>{A}</div><div><div><h3>12 Comments</h3></div>"
+        + f"<div><p>{OTHER}</div>" * 12,
+        f"Title\n{A}",
+    ),
+    "such a heading in the course of the article": (
+        f"<div><p>{A}<h2>Comments</h2><p>{B}</div>",
+        f"{A}\nComments\n{B}",
+    ),
+    "comments as articles inside the article": (
+        f"<article><p>{A}<section>" + f"<article><p>{B}<p>{OTHER}</article>" * 3,
+        A,
+    ),
+    "an article that only wraps another": (f"<article><article><p>{A}</article></article>", A),
+    "adverts and fields inside a line": (
+        f'<div><p>{A} <span class="small ad">Buy now</span><p>{B} <label>Mail <input></label>',
+        f"{A}\n{B}",
+    ),
+    "a box named for content and sidebar": (
+        f'<div class="content-sidebar-wrap"><div><p>{A}</div><div class="sidebar"><p>{B}</div>'
+        "</div><div>Imprint</div>",
+        A,
+    ),
+    "a short last section": (
+        f"<div><section><p>{A}<p>{B}<p>{C}</section><section><h2>End</h2><p>Bye.</section></div>",
+        f"{A}\n{B}\n{C}\nEnd\nBye.",
+    ),
     "an article split by an advert": (
         f'<div><h1>Title</h1><div><p>{A}<p>{B}</div><div class="ad-slot">{OTHER}</div>'
         f"<div><p>{C}</div></div>",
