@@ -11,7 +11,7 @@ of which is compared by a task of its own, and tasks hand on a spanning forest i
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import combinations, pairwise, repeat
 
@@ -35,8 +35,7 @@ class SimHash:
     """How fingerprints are made and linked.
 
     ``key_blocks`` and ``tile_rows`` change only the cost. At distance 4, two key blocks give 15
-    buckets per fingerprint with keys of 21 bits; three give 35 of 27 bits, which is cheaper beyond
-    some ten billion distinct texts.
+    buckets per fingerprint with keys of 21 bits, three give 35 of 27 bits and four 70 of 32.
     """
 
     shingle_words: int = 4
@@ -50,6 +49,16 @@ class SimHash:
         if not 0 <= self.max_distance <= 64 - self.key_blocks:
             raise ValueError("a fingerprint has only 64 bits to cut into blocks")
 
+    def sized_for(self, fingerprints: int) -> SimHash:
+        """The same links, by keys so long that unrelated fingerprints fill no bucket's tile.
+
+        With keys of a fixed length, the comparisons would grow with the square of the corpus.
+        """
+        for blocks in range(self.key_blocks, 64 - self.max_distance + 1):
+            if fingerprints <= self.tile_rows * 2 ** (64 * blocks / (self.max_distance + blocks)):
+                break
+        return replace(self, key_blocks=blocks)
+
     def masks(self) -> list[int]:
         """The bits of every choice of key blocks, as signed 64-bit values."""
         count = self.max_distance + self.key_blocks
@@ -123,7 +132,7 @@ def _groups(documents: DataFrame, method: SimHash) -> tuple[DataFrame, DataFrame
     rows = materialize(fingerprinted.drop("text"), "fingerprints")
     first = F.min(F.struct(F.isnull("identity.doc_id").alias("unnamed"), "identity"))
     distinct = materialize(rows.groupBy("fingerprint").agg(first.alias("first")), "fingerprints")
-    roots = connected_components(close_fingerprints(distinct, method))
+    roots = connected_components(close_fingerprints(distinct, method.sized_for(distinct.count())))
     rooted = distinct.join(roots, distinct.fingerprint == roots.node, "left").selectExpr(
         "fingerprint", "first", "coalesce(root, fingerprint) AS root"
     )
