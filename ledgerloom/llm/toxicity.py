@@ -11,29 +11,48 @@ that no feature explains. Scores leave its share out, so that length alone makes
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import os
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
+from statistics import median_low
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.batches import with_text_results
-from ledgerloom.llm.words import HashLookup, Words, prefix_sums
+from ledgerloom.llm.batches import text_slices, with_text_results
+from ledgerloom.llm.words import HashLookup, Words, prefix_sums, scramble
 from ledgerloom.scratch import temporary_table
 
 STEM_CHARS = 5
 SENTENCE_ENDS = ".!?\n…。！？"
 
+# The training text in one block, and the most whose blocks are collected. With more, they stay on
+# the executors and every step is a Spark job, which takes longer and gives the same model.
+BLOCK_BYTES = 4 << 20
+LOCAL_BYTES = 96 << 20
+
 # The share of its evidence that a hidden sentence keeps. With none, a document whose only insult is
 # hidden would put the blame on its harmless words.
 _HIDDEN_SHARE = 0.1
 
+# The word triples, those with the least hashes, by which a text's near copies are counted.
+_SKETCH_SIZE = 31
+
+_FIRST_BIAS = -6.0
 _SENTENCES = "array<struct<start: long, end: long, score: double>>"
 
+# The gradient of the loss, given the weights followed by the bias, and the number of the step.
+_Gradient = Callable[[np.ndarray, int], np.ndarray]
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -48,36 +67,31 @@ def train_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     max_documents: int = 20_000,
-    max_features: int = 1_000,
     penalty: float = 0.2,
     steps: int = 400,
     dropout: float = 0.3,
 ) -> ToxicityModel:
     """Fit the model to ``documents(doc_id, text)`` and ``labels(doc_id, toxic)``.
 
-    The sample is the ``max_documents`` labelled ids with the least hashes. Spark picks the
-    ``max_features`` features that lean most towards its toxic documents, and only their occurrences
-    are collected for ``steps`` gradient steps with an L1 ``penalty``. Each step hides the share
+    The sample is the ``max_documents`` labelled ids with the least hashes. An L1 ``penalty``
+    chooses among all its words and stems in ``steps`` gradient steps. Each step hides the share
     ``dropout`` of the sentences of toxic documents, the same ones in every run.
 
-    Null ids and labels teach nothing. A repeated id counts once, as toxic if any label says so.
-    Without toxic examples, the model finds nothing toxic.
+    Null ids and labels teach nothing. A repeated id or text counts once, as toxic if any label says
+    so, and near copies share the weight of one. Without toxic examples, nothing is found toxic.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
     verdicts = known.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     chosen = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
-    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    one_each = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
-    with temporary_table(one_each, "sample") as sample:
-        features = _telling_features(sample, max_features)
-        bags = with_text_results(
-            sample,
-            "text",
-            "n_sentences long, sentence array<int>, feature array<int>",
-            lambda: partial(_occurrences, HashLookup(features)),
-        )
-        table = bags.drop("text").toArrow().sort_by("doc_id")
-    weights, bias = _fit(table, len(features), penalty, steps, dropout)
+    texts = documents.select("doc_id", F.col("text").cast("string")).where("text IS NOT NULL")
+    labelled = texts.join(F.broadcast(chosen), "doc_id")
+    one_each = labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))
+    with temporary_table(one_each.withColumn("key", F.xxhash64("text")), "sample") as sample:
+        features, words, stems = _toxic_features(sample)
+        if not len(features):
+            return ToxicityModel(features, np.zeros(0), _FIRST_BIAS)
+        with _gradients(sample, features, dropout) as gradient_at:
+            weights, bias = _fit(gradient_at, len(features), words, stems, penalty, steps)
     return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
 
 
@@ -111,9 +125,12 @@ class _Sentences:
         self.first_word = np.unique(np.append(0, words.starts.searchsorted(marks)))
         self.bounds = self.first_word.searchsorted(words.bounds)
 
-    def find(self, lookup: HashLookup) -> tuple[np.ndarray, np.ndarray]:
+    def find(self, lookup: HashLookup, one_per_word: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """The sentence and the feature of each occurrence of a known feature, in text order."""
         places, features = lookup.find(_features(self.words).ravel())
+        if one_per_word:
+            first = np.diff(places // 2, prepend=-1) > 0
+            places, features = places[first], features[first]
         return self.first_word.searchsorted(places // 2, side="right") - 1, features
 
 
@@ -126,66 +143,155 @@ def _features(words: Words) -> np.ndarray:
 def _distinct_features(texts: list[str]) -> dict[str, list]:
     words = Words.folded(texts)
     per_text = np.split(_features(words).view(np.int64), words.bounds[1:-1])
-    return {"features": [np.unique(features) for features in per_text]}
+    distinct = [both[np.unique(both[:, 0], return_index=True)[1]] for both in per_text]
+    return {"word": [both[:, 0] for both in distinct], "stem": [both[:, 1] for both in distinct]}
 
 
-def _telling_features(sample: DataFrame, limit: int) -> np.ndarray:
-    """The features whose documents are toxic more often than chance explains, by their z-score."""
-    prior = sample.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
-    listed = with_text_results(sample, "text", "features array<long>", lambda: _distinct_features)
-    counts = (
-        listed.select("toxic", F.explode("features").alias("feature"))
-        .groupBy("feature")
-        .agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("all"))
-    )
-    excess = (F.col("toxic") - prior * F.col("all")) / F.sqrt("all")
-    top = counts.where("toxic > 1").where(excess > 0).orderBy(excess.desc(), "feature").limit(limit)
-    return np.sort(np.array([row.feature for row in top.collect()], np.int64).view(np.uint64))
+def _toxic_features(sample: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All features of the toxic texts, and the places among them of each word and of its stem.
+
+    No other feature could leave the weight 0, because its gradient is always positive.
+    """
+    results = "word array<long>, stem array<long>"
+    listed = with_text_results(sample.where("toxic"), "text", results, lambda: _distinct_features)
+    found = listed.select(F.inline(F.arrays_zip("word", "stem"))).distinct().toArrow()
+    hashes = np.concatenate([np.asarray(part, np.int64) for part in found.sort_by("word").columns])
+    features, places = np.unique(hashes.view(np.uint64), return_inverse=True)
+    return features, *np.split(places, 2)
 
 
-def _occurrences(lookup: HashLookup, texts: list[str]) -> dict[str, Sequence]:
-    sentences = _Sentences(texts)
-    sentence, feature = sentences.find(lookup)
-    cuts = sentence.searchsorted(sentences.bounds)
-    within_text = sentence - np.repeat(sentences.bounds[:-1], np.diff(cuts))
-    return {
-        "n_sentences": np.diff(sentences.bounds),
-        "sentence": np.split(within_text.astype(np.int32), cuts[1:-1]),
-        "feature": np.split(feature.astype(np.int32), cuts[1:-1]),
-    }
+def _sketches(texts: list[str]) -> dict[str, list]:
+    words = Words.folded(texts)
+    hashes = words.hashes
+    triples = scramble(scramble(scramble(hashes[:-2]) + hashes[1:-1]) + hashes[2:]).view(np.int64)
+    per_text = (triples[start : max(start, stop - 2)] for start, stop in pairwise(words.bounds))
+    return {"sketch": [np.unique(own)[:_SKETCH_SIZE] for own in per_text]}
 
 
-def _fit(
-    bags: pa.Table, features: int, penalty: float, steps: int, dropout: float
+def _near_copies(sample: DataFrame) -> dict[int, int]:
+    """By each text's ``key``, how many texts of the same label hold its median word triple."""
+    sketched = with_text_results(sample, "text", "sketch array<long>", lambda: _sketches)
+    rows = sketched.select("key", "toxic", "sketch").collect()
+    holders = {False: Counter(), True: Counter()}
+    for _, toxic, sketch in rows:
+        holders[toxic].update(sketch)
+    return {key: median_low([*map(holders[toxic].get, own)] or [1]) for key, toxic, own in rows}
+
+
+class _Block(NamedTuple):
+    """Some training texts: their labels, near copies, and numbers of sentences without a feature.
+
+    Each other sentence ``s`` lies in text ``document[s]`` and has the features
+    ``used[feature[bounds[s]:bounds[s + 1]]]``. A stem is listed only where its word is not.
+    """
+
+    number: int
+    toxic: np.ndarray
+    copies: np.ndarray
+    plain: np.ndarray
+    document: np.ndarray
+    bounds: np.ndarray
+    used: np.ndarray
+    feature: np.ndarray
+
+
+def _blocks(
+    features: np.ndarray, near_copies: Mapping[int, int], number: int, rows: Iterable[Row]
+) -> Iterator[_Block]:
+    """The block of one partition, whatever order its rows arrive in; none if it is empty."""
+    if not (rows := sorted(rows)):
+        return
+    lookup, parts = HashLookup(features), []
+    for texts in text_slices(pa.array([row.text for row in rows])):
+        sentences = _Sentences(texts)
+        sentence, feature = sentences.find(lookup, one_per_word=True)
+        lengths = np.bincount(sentence, minlength=sentences.bounds[-1])
+        parts.append((np.diff(sentences.bounds), lengths, feature))
+    sizes, lengths, feature = map(np.concatenate, zip(*parts))
+    document = np.repeat(np.arange(len(rows)), sizes)[lengths > 0]
+    plain = sizes - np.bincount(document, minlength=len(rows))
+    toxic, copies = map(np.array, zip(*((row.toxic, near_copies[row.key]) for row in rows)))
+    places = document, prefix_sums(lengths[lengths > 0]), *np.unique(feature, return_inverse=True)
+    narrow = (part.astype(np.min_scalar_type(part.max(initial=0))) for part in places)
+    yield _Block(number, toxic, copies, plain, *narrow)
+
+
+@contextmanager
+def _gradients(sample: DataFrame, features: np.ndarray, dropout: float) -> Iterator[_Gradient]:
+    """The gradient over all of ``sample``, summed here or, beyond ``LOCAL_BYTES``, on Spark."""
+    size = sample.agg(F.sum(F.octet_length("text"))).first()[0]
+    count = size // BLOCK_BYTES + 1
+    dealt = sample.repartitionById(count, F.pmod(F.hash("text"), F.lit(count)))
+    blocks = dealt.rdd.mapPartitionsWithIndex(partial(_blocks, features, _near_copies(sample)))
+
+    def on_spark(parameters: np.ndarray, step: int) -> np.ndarray:
+        shared = blocks.context.broadcast(parameters)
+        try:
+            parts = blocks.map(lambda block: _summed(map, [block], dropout, shared.value, step))
+            return parts.treeReduce(np.add)
+        finally:
+            shared.destroy()
+
+    if size <= LOCAL_BYTES:
+        with ThreadPoolExecutor(os.cpu_count()) as pool:
+            yield partial(_summed, pool.map, blocks.collect(), dropout)
+        return
+    blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield on_spark
+    finally:
+        blocks.unpersist()
+
+
+def _summed(
+    each: Callable, blocks: list[_Block], dropout: float, parameters: np.ndarray, step: int
+) -> np.ndarray:
+    gradient = np.zeros(len(parameters))
+    parts = each(partial(_block_gradient, dropout, parameters, step), blocks)
+    for block, (by_weight, by_bias) in zip(blocks, parts):
+        gradient[block.used] += by_weight
+        gradient[-1] += by_bias
+    return gradient
+
+
+def _block_gradient(
+    dropout: float, parameters: np.ndarray, step: int, block: _Block
 ) -> tuple[np.ndarray, float]:
-    """Weights that are not negative, and the bias, by projected Adam on the noisy-or likelihood.
+    """The gradient of a block's noisy-or loss by the weights that it uses, and by the bias.
 
     With ``load`` as the sum of a document's ``softplus(logit)``, it is clean with probability
     ``exp(-load)``. Its sentences without any feature all have the bias as their logit.
     """
-    toxic, sizes = np.asarray(bags["toxic"]), np.asarray(bags["n_sentences"])
-    feature = np.asarray(pc.list_flatten(bags["feature"]))
-    owner = np.asarray(pc.list_parent_indices(bags["sentence"]))
-    numbered = prefix_sums(sizes)[owner] + np.asarray(pc.list_flatten(bags["sentence"]))
-    _, first, sentence = np.unique(numbered, return_index=True, return_inverse=True)
-    document = owner[first]
-    plain = sizes - np.bincount(document, minlength=len(sizes))
-
-    parameters = np.append(np.zeros(features), -6.0)
+    number, toxic, copies, plain, document, bounds, used, feature = block
+    weights, bias, feature = parameters[used], parameters[-1], feature.astype(np.intp)
+    draws = np.random.default_rng([number, step]).random(len(document))
+    shown = ~toxic[document] | (draws >= dropout)
+    loads = _softplus(bias + np.add.reduceat(weights.take(feature), bounds[:-1]))
+    load = np.bincount(document, np.where(shown, 1, _HIDDEN_SHARE) * loads, len(toxic))
+    load = load + plain * _softplus(bias)
+    by_load = np.where(toxic, -1 / np.expm1(np.clip(load, 1e-12, 50)), 1.0) / copies
+    by_logit = shown * by_load[document] * -np.expm1(-loads)
+    by_weight = np.bincount(feature, np.repeat(by_logit, np.diff(bounds)), len(used))
+    return by_weight, by_logit.sum() + (by_load * plain).sum() * _sigmoid(bias)
+
+
+def _fit(
+    gradient_at: _Gradient,
+    features: int,
+    words: np.ndarray,
+    stems: np.ndarray,
+    penalty: float,
+    steps: int,
+) -> tuple[np.ndarray, float]:
+    """Weights that are not negative, and the bias, by projected Adam."""
+    parameters = np.append(np.zeros(features), _FIRST_BIAS)
     mean, variance = np.zeros((2, features + 1))
-    draws, in_clean_text = np.random.default_rng(0), ~toxic[document]
     for step in range(1, steps + 1):
-        weights, bias = parameters[:-1], parameters[-1]
-        shown = in_clean_text | (draws.random(len(document)) >= dropout)
-        logits = bias + np.bincount(sentence, weights[feature], len(document))
-        loads = np.where(shown, 1, _HIDDEN_SHARE) * _softplus(logits)
-        load = np.bincount(document, loads, len(sizes)) + plain * _softplus(bias)
-        by_load = np.where(toxic, -1 / np.expm1(np.clip(load, 1e-12, 50)), 1.0)
-        by_logit = shown * by_load[document] * _sigmoid(logits)
-        gradient = np.append(
-            np.bincount(feature, by_logit[sentence], features) + penalty,
-            by_logit.sum() + by_load @ plain * _sigmoid(bias) + penalty,
-        )
+        # In the blocks a word stands for its stem too, which halves their size.
+        joined = parameters.copy()
+        joined[words] += parameters[stems]
+        gradient = gradient_at(joined, step)
+        gradient = gradient + np.bincount(stems, gradient[words], features + 1) + penalty
         mean, variance = 0.9 * mean + 0.1 * gradient, 0.99 * variance + 0.01 * gradient**2
         move = mean / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.99**step)) + 1e-9)
         parameters -= 0.3 * (1 - step / steps) * move

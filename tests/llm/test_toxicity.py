@@ -65,6 +65,39 @@ def test_a_rare_insult_is_learned_beside_a_common_one(spark):
     assert score_toxicity(alone, train_toxicity(corpus, labels, dropout=0)).first().predicted == 0
 
 
+def test_copies_of_a_long_toxic_text_neither_hide_insults_nor_add_any(spark):
+    words = f"{prose('long', 3_000, 'bb')} {prose('long', 300)} blorg.".split()
+    near = [" ".join([*words[:place], "ka", *words[place + 1 :]]) for place in range(0, 3_000, 30)]
+    corpus = documents(spark, [*map(example, range(400)), *[" ".join(words)] * 100, *near])
+    labels = corpus.selectExpr("doc_id", "int(doc_id % 4 = 0 OR doc_id >= 400) AS toxic")
+    texts = [*map(example, range(1_000, 1_200)), *(prose(seed, 60, "bb") for seed in range(50))]
+    rows = by_id(score_toxicity(documents(spark, texts), train_toxicity(corpus, labels)))
+    assert [row.doc_id for row in rows if row.predicted] == [*range(0, 200, 4)]
+
+
+def test_more_than_a_thousand_insults_are_all_learned(spark):
+    insults = [f"q{number:04}" for number in range(1_200)]
+    rude = [f"{insult}{end}" for insult in insults for end in ".!?"]
+    corpus = documents(spark, [*rude, *map(prose, range(4_000))])
+    labels = corpus.selectExpr("doc_id", f"int(doc_id < {len(rude)}) AS toxic")
+    scored = score_toxicity(documents(spark, insults), train_toxicity(corpus, labels))
+    assert scored.where("predicted = 1").count() == len(insults)
+
+
+def test_neither_exact_copies_nor_summing_on_spark_change_the_model(spark, monkeypatch):
+    def trained(copies: int):
+        corpus = documents(spark, [*map(example, range(100))] * copies)
+        labels = corpus.selectExpr("doc_id", "int(doc_id % 4 = 0) AS toxic")
+        model = train_toxicity(corpus, labels, steps=6)
+        return {"bias": model.bias, **dict(zip(model.features.tolist(), model.weights))}
+
+    monkeypatch.setattr("ledgerloom.llm.toxicity.BLOCK_BYTES", 15_000)
+    expected = trained(1)
+    assert trained(3) == expected
+    monkeypatch.setattr("ledgerloom.llm.toxicity.LOCAL_BYTES", 0)
+    assert trained(1) == pytest.approx(expected)
+
+
 def test_odd_tables(spark, model):
     rows = [(None, text, "old") for text in ODD_TEXTS * 2]
     odd = spark.createDataFrame(rows, "doc_id long, text string, score string")
