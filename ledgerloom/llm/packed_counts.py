@@ -1,7 +1,7 @@
-"""Count tables with billions of keys, held as one packed row per shard instead of one per key.
+"""Counts of billions of word pairs, held as one packed row per shard instead of one per pair.
 
-A row is ``(shard, keys, counts)``: the gaps between its sorted keys, and their counts, each packed
-into bytes. That takes a fifth of the space of rows in a shuffle, and NumPy joins them by merging.
+A row is ``(shard, words, pairs, counts)``: the sorted 64-bit hashes of its words, its pairs as
+places among those, and their counts, each packed into bytes. Sorted values are stored as gaps.
 """
 
 from __future__ import annotations
@@ -10,38 +10,65 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-# Keys have this many bits, and the top ones must be evenly spread.
-KEY_BITS = 42
+from ledgerloom.llm.words import HASH_BASE, prefix_sums, scramble
 
-SCHEMA = "shard int, keys binary, counts binary"
+SCHEMA = "shard int, words binary, pairs binary, counts binary"
 
-Counts = tuple[np.ndarray, np.ndarray]
+
+class PairCounts(NamedTuple):
+    """``words[first[i]]`` is followed by ``words[second[i]]`` in ``counts[i]`` places."""
+
+    words: np.ndarray
+    first: np.ndarray
+    second: np.ndarray
+    counts: np.ndarray
+
+    @property
+    def keys(self) -> np.ndarray:
+        """The hash of each pair."""
+        return pair_keys(self.words[self.first], self.words[self.second])
+
+
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The 64-bit hashes of pairs, from those of their words."""
+    return scramble(first * np.uint64(HASH_BASE) + second)
 
 
 def sum_counts(
-    rows: DataFrame, count: Callable[[pa.RecordBatch], Iterable[Counts]], shards: int
+    rows: DataFrame, count: Callable[[pa.RecordBatch], Iterable[PairCounts]], shards: int
 ) -> DataFrame:
-    """Add up, by key, the sorted keys and counts that ``count`` makes of each batch of ``rows``."""
+    """Add up the pairs that ``count`` makes of each batch of ``rows``, in shards by their keys."""
     pieces = rows.mapInArrow(partial(_split, count, shards), SCHEMA)
     by_shard = pieces.repartitionById(shards, "shard").sortWithinPartitions("shard")
     return by_shard.mapInArrow(_merge, SCHEMA)
 
 
-def unpack_counts(rows: pa.RecordBatch | pa.Table) -> Iterator[Counts]:
-    """The keys and counts of each row."""
-    for keys, counts in zip(rows["keys"], rows["counts"]):
-        yield np.cumsum(unpack(keys.as_py())).view(np.uint64), unpack(counts.as_py())
+def unpack_counts(row: dict) -> PairCounts:
+    """The pairs of one row."""
+    words, pairs = unpack_sorted(row["words"]), unpack_sorted(row["pairs"]).view(np.int64)
+    return PairCounts(words, *np.divmod(pairs, len(words)), unpack(row["counts"]))
 
 
 def shard_cuts(keys: np.ndarray, shards: int) -> np.ndarray:
     """Of sorted keys, those from ``[s]`` up to ``[s + 1]`` belong to shard ``s``."""
-    return keys.searchsorted(np.linspace(0, 1 << KEY_BITS, shards + 1).astype(np.uint64))
+    return _shards_of(keys, shards).searchsorted(np.arange(shards + 1))
+
+
+def pack_sorted(values: np.ndarray) -> bytes:
+    """Compress ascending 64-bit integers by their gaps."""
+    return pack(np.diff(values.view(np.uint64), prepend=np.uint64(0)))
+
+
+def unpack_sorted(packed: bytes) -> np.ndarray:
+    """The integers that :func:`pack_sorted` was given, unsigned."""
+    return np.cumsum(unpack(packed).view(np.uint64))
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -63,42 +90,63 @@ def unpack(packed: bytes) -> np.ndarray:
     return values
 
 
-def _row(shard: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    gaps = np.diff(keys, prepend=np.uint64(0))
+def _shards_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    return (keys >> 32).view(np.int64) * shards >> 32
+
+
+def _row(shard: int, pairs: PairCounts) -> pa.RecordBatch:
     return pa.record_batch(
-        {"shard": pa.array([shard], pa.int32()), "keys": [pack(gaps)], "counts": [pack(counts)]}
+        {
+            "shard": pa.array([shard], pa.int32()),
+            "words": [pack_sorted(pairs.words)],
+            "pairs": [pack_sorted(pairs.first * len(pairs.words) + pairs.second)],
+            "counts": [pack(pairs.counts)],
+        }
     )
 
 
 def _split(
-    count: Callable[[pa.RecordBatch], Iterable[Counts]],
+    count: Callable[[pa.RecordBatch], Iterable[PairCounts]],
     shards: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for keys, counts in count(batch):
-            cuts = shard_cuts(keys, shards)
-            for shard in np.flatnonzero(np.diff(cuts)).tolist():
-                span = slice(*cuts[shard : shard + 2])
-                yield _row(shard, keys[span], counts[span])
+    for found in chain.from_iterable(map(count, batches)):
+        pairs = _distinct(*found)
+        owners = _shards_of(pairs.keys, shards).astype(np.min_scalar_type(shards))
+        order, cuts = np.argsort(owners, kind="stable"), prefix_sums(np.bincount(owners))
+        for shard in np.flatnonzero(np.diff(cuts)).tolist():
+            own = order[cuts[shard] : cuts[shard + 1]]
+            both = np.append(pairs.first[own], pairs.second[own])
+            used, places = np.unique(both, return_inverse=True)
+            piece = PairCounts(pairs.words[used], *np.split(places, 2), pairs.counts[own])
+            yield _row(shard, piece)
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pieces are added up whenever they outgrow the sum so far, so memory follows distinct keys."""
-    rows = (zip(batch["shard"].to_pylist(), unpack_counts(batch)) for batch in batches)
-    for shard, group in groupby(chain.from_iterable(rows), itemgetter(0)):
+    rows = chain.from_iterable(batch.to_pylist() for batch in batches)
+    for shard, group in groupby(rows, itemgetter("shard")):
         pieces, waiting = [], 0
-        for _, piece in group:
+        for piece in map(unpack_counts, group):
             pieces.append(piece)
-            waiting += len(piece[0])
-            if waiting > len(pieces[0][0]):
+            waiting += len(piece.counts)
+            if waiting > len(pieces[0].counts):
                 pieces, waiting = [_add(pieces)], 0
-        yield _row(shard, *_add(pieces))
+        yield _row(shard, _add(pieces))
+
+
+def _add(pieces: list[PairCounts]) -> PairCounts:
+    listed, first, second, counts = map(np.concatenate, zip(*pieces))
+    words, places = np.unique(listed, return_inverse=True)
+    starts = prefix_sums(np.array([len(piece.words) for piece in pieces]))[:-1]
+    shifts = np.repeat(starts, [len(piece.counts) for piece in pieces])
+    return _distinct(words, places[first + shifts], places[second + shifts], counts)
 
 
-def _add(pieces: list[Counts]) -> Counts:
-    keys, counts = map(np.concatenate, zip(*pieces))
-    order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order]
-    starts = np.flatnonzero(np.diff(keys.view(np.int64), prepend=-1))
-    return keys[starts], np.add.reduceat(counts, starts)
+def _distinct(
+    words: np.ndarray, first: np.ndarray, second: np.ndarray, counts: np.ndarray
+) -> PairCounts:
+    """Each pair once and in order, with the sum of its counts."""
+    pairs, places = np.unique(first * len(words) + second, return_inverse=True)
+    sums = np.bincount(places, counts).astype(np.int64)
+    return PairCounts(words, *np.divmod(pairs, len(words)), sums)

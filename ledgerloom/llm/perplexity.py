@@ -3,11 +3,13 @@
 The smoothing is that of Chen and Goodman (1998): three discounts per order from the counts of
 counts, continuation counts for single words, and a uniform distribution below them.
 
-Words are hashed to ``WORD_BITS`` bits, which bounds everything that is known per word, so that part
-is broadcast. The counts of word pairs grow with the trusted text and are never pruned. They stay
-in shards by a hash of the whole pair, which spreads even the most frequent word evenly. To score,
-each block of documents sends its distinct pairs to their shards, where they meet the counts, and
-gets back one partial sum per document. Pairs travel sorted and packed, in about 3.5 bytes a word.
+Words and pairs are known by their 64-bit hashes, and none is pruned. A text's log-probability is
+that of as many unseen words, plus a term for each trusted word and pair in it. A word's term holds
+its continuation probability and its back-off, and a pair's what its own count adds to those.
+
+The terms stay in shards by their hash, which spreads the pairs of even the most frequent word. To
+score, each block of documents sends its distinct words and pairs to their shards, sorted and
+packed, and gets back one partial sum per document. Nothing per word is collected or broadcast.
 """
 
 from __future__ import annotations
@@ -15,35 +17,40 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerloom.llm.batches import byte_sizes, text_slices
 from ledgerloom.llm.packed_counts import (
-    KEY_BITS,
+    PairCounts,
     pack,
+    pack_sorted,
+    pair_keys,
     shard_cuts,
     sum_counts,
     unpack,
     unpack_counts,
+    unpack_sorted,
 )
-from ledgerloom.llm.words import HASH_BASE, Words, prefix_sums
+from ledgerloom.llm.words import Words, prefix_sums
 from ledgerloom.operators.keyed import join_null_safe
 from ledgerloom.operators.skew import broadcast_if_small
-from ledgerloom.scratch import materialize
+from ledgerloom.scratch import materialize, temporary_table
 from ledgerloom.session import preferring
 from ledgerloom.sources.calls import default_tasks
 
-WORD_BITS = KEY_BITS // 2
-VOCABULARY = 1 << WORD_BITS
+# The uniform distribution is over this many words, or over all trusted ones and one more.
+VOCABULARY = 1 << 21
 
 # The word that stands before and after every text.
 BOUNDARY = 0
@@ -54,36 +61,56 @@ SHARD_BYTES = 24 << 20
 LANE_BYTES = 128 << 20
 BLOCK_BYTES = 10 << 20
 
+# Over ``PASS_BYTES`` of text are scored in up to ``PASSES`` parts, one after another, so that only
+# one part's shuffle files are on disk at a time.
+PASS_BYTES = 24 << 20
+PASSES = 8
+
 # Quantiles are exact up to a bin, and perplexities in one bin differ by a thousandth at most.
 BINS_PER_NAT = 1_000
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-_KEY_MASK = np.uint64((1 << KEY_BITS) - 1)
-_ROW_BITS = 64 - KEY_BITS
+
+# The statistics of a word: its uses as a context, the words that follow it once, twice, three
+# times, four times and more often, and the words that it follows.
+_USES, _FOLLOWERS, _PREDECESSORS = 0, slice(1, 6), 6
+_STATISTICS = pa.schema(
+    {
+        "shard": pa.int32(),
+        "sender": pa.int32(),
+        "words": pa.binary(),
+        "statistics": pa.binary(),
+        "census": pa.list_(pa.int64()),
+    }
+)
 
 
-class WordTables(NamedTuple):
-    """What the model knows per word, and the discounts of pairs seen 0, 1, 2 and more times."""
+class Smoothing(NamedTuple):
+    """The discounts of both orders, the distinct pairs, and the probability of an unseen word."""
 
-    continuation: np.ndarray
-    context_total: np.ndarray
-    backoff: np.ndarray
-    discounts: np.ndarray
+    pair_discounts: np.ndarray
+    word_discounts: np.ndarray
+    pairs: int
+    unseen: float
 
-    def log_probabilities(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The natural log of P(second word | first word), given the pairs' trusted counts."""
-        first, second = _words_of(pairs)
-        own = (counts - self.discounts[np.minimum(counts, 3)]) / self.context_total[first]
-        return np.log(own + self.backoff[first] * self.continuation[second])
+    def backoff(self, statistics: np.ndarray) -> np.ndarray:
+        """The probability that each word, as a context, leaves to the lower order."""
+        set_aside = self.pair_discounts[[1, 2, 3, 3, 3], None] * statistics[_FOLLOWERS]
+        return set_aside.sum(axis=0) / statistics[_USES]
+
+    def continuation(self, statistics: np.ndarray) -> np.ndarray:
+        """The probability of each word in the lower order."""
+        counts = statistics[_PREDECESSORS]
+        return (counts - self.word_discounts[np.minimum(counts, 3)]) / self.pairs + self.unseen
 
 
 @dataclass(frozen=True)
 class KneserNey:
-    """A trained model: one row of packed pair ``counts`` per shard, and its ``WordTables``."""
+    """A trained model: one row of packed ``terms`` per shard, and an unseen word's probability."""
 
-    counts: DataFrame
+    terms: DataFrame
     shards: int
-    tables: Broadcast[tuple]
+    unseen: float
 
 
 def train_kneser_ney(trusted: DataFrame) -> KneserNey:
@@ -93,12 +120,21 @@ def train_kneser_ney(trusted: DataFrame) -> KneserNey:
     is uniform, and counts of counts that give no valid discounts give 0.5, 1 and 1.5.
     """
     spark, texts = trusted.sparkSession, trusted.select(F.col("text").cast("string"))
-    shards = max(spark.sparkContext.defaultParallelism, _parts(texts, SHARD_BYTES))
-    with preferring(spark, _FREE_SHUFFLE_FILES):
-        counts = materialize(sum_counts(texts, _pair_counts, shards), "pair-counts")
-        statistics = sum_counts(counts, _word_statistics, default_tasks(spark)).toArrow()
-    # As a plain tuple, the tables can be unpickled where this package is not installed.
-    return KneserNey(counts, shards, spark.sparkContext.broadcast(tuple(_word_tables(statistics))))
+    shards = max(spark.sparkContext.defaultParallelism, math.ceil(_size(texts) / SHARD_BYTES))
+    schema = from_arrow_schema(_STATISTICS)
+    with (
+        preferring(spark, _FREE_SHUFFLE_FILES),
+        temporary_table(sum_counts(texts, _pair_counts, shards), "pair-counts") as counts,
+    ):
+        shares = counts.mapInArrow(partial(_word_statistics, shards), schema)
+        summed = shares.repartitionById(shards, "shard").mapInArrow(_word_totals, schema)
+        with temporary_table(summed, "word-totals") as totals:
+            smoothing = _smoothing(totals)
+            both = counts.unionByName(totals, allowMissingColumns=True)
+            terms = both.repartitionById(shards, "shard").mapInArrow(
+                partial(_terms, smoothing), "shard int, keys binary, terms binary"
+            )
+            return KneserNey(materialize(terms, "terms"), shards, smoothing.unseen)
 
 
 def score_perplexity(documents: DataFrame, model: KneserNey) -> DataFrame:
@@ -108,28 +144,14 @@ def score_perplexity(documents: DataFrame, model: KneserNey) -> DataFrame:
     no perplexity. Repeated rows and null ids each get their result; other columns are ignored.
     """
     texts = documents.select("doc_id", "lang", F.col("text").cast("string"))
-    member = texts.selectExpr("struct(doc_id, lang, 0L AS n_words)").dtypes[0][1]
-    envelope = f"shard int, block long, members array<{member}>"
-    # A retried task must cut the same blocks, whatever order its input arrives in.
-    ordered = texts.sortWithinPartitions("doc_id", "lang", F.xxhash64("text"))
-    requests = ordered.mapInArrow(
-        partial(_requests, model.shards), f"{envelope}, keys binary, counts binary, rows binary"
-    )
+    size = _size(texts)
+    passes = min(PASSES, math.ceil(size / PASS_BYTES))
     # For a corpus much larger than the trusted text, several tasks get a copy of each shard.
-    lanes = _parts(texts, model.shards * LANE_BYTES)
-    copies = model.counts.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    dealt = requests.withColumn("lane", F.pmod(F.hash("block"), F.lit(lanes)))
-    joined = dealt.unionByName(copies, allowMissingColumns=True).repartitionById(
-        model.shards * lanes, F.col("shard") * lanes + F.col("lane")
-    )
-    answers = joined.sortWithinPartitions("shard", "block").mapInArrow(
-        partial(_answers, model.tables), f"{envelope}, rows binary, sums binary"
-    )
-    scores = answers.groupBy("block").applyInArrow(
-        _perplexities, f"member {member}, perplexity double"
-    )
+    lanes = math.ceil(size / (passes * model.shards * LANE_BYTES))
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(passes))
     with preferring(documents.sparkSession, _FREE_SHUFFLE_FILES):
-        return materialize(scores.select("member.*", "perplexity"), "perplexities")
+        scores = [_scores(texts.where(part == number), model, lanes) for number in range(passes)]
+    return reduce(lambda left, right: left.union(right), scores)
 
 
 def threshold_by_language(scores: DataFrame, quantile: float = 0.9) -> DataFrame:
@@ -149,14 +171,32 @@ def threshold_by_language(scores: DataFrame, quantile: float = 0.9) -> DataFrame
     return judged.withColumn("kept", F.expr("coalesce(perplexity <= threshold, false)"))
 
 
-def word_ids(words: Words) -> np.ndarray:
-    """Each word's place in the vocabulary, which is never that of the boundary."""
-    return np.maximum(words.hashes >> (64 - WORD_BITS), BOUNDARY + 1)
+def _size(texts: DataFrame) -> int:
+    return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
 
 
-def _parts(texts: DataFrame, part_bytes: int) -> int:
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0]
-    return math.ceil((size or 1) / part_bytes)
+def _scores(texts: DataFrame, model: KneserNey, lanes: int) -> DataFrame:
+    member = texts.selectExpr("struct(doc_id, lang, 0L AS n_words)").dtypes[0][1]
+    envelope = f"shard int, block long, members array<{member}>"
+    # A retried task must cut the same blocks, whatever order its input arrives in.
+    ordered = texts.sortWithinPartitions("doc_id", "lang", F.xxhash64("text"))
+    requests = ordered.mapInArrow(
+        partial(_requests, model.shards),
+        f"{envelope}, n_rows int, keys binary, counts binary, rows binary",
+    )
+    copies = model.terms.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    dealt = requests.withColumn("lane", F.pmod(F.hash("block"), F.lit(lanes)))
+    joined = dealt.unionByName(copies, allowMissingColumns=True).repartitionById(
+        model.shards * lanes, F.col("shard") * lanes + F.col("lane")
+    )
+    answers = joined.sortWithinPartitions("shard", "block").mapInArrow(
+        _answers, f"{envelope}, rows binary, sums binary"
+    )
+    unseen = model.unseen
+    scores = answers.groupBy("block").applyInArrow(
+        lambda block: _perplexities(unseen, block), f"member {member}, perplexity double"
+    )
+    return materialize(scores.select("member.*", "perplexity"), "perplexities")
 
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,73 +208,104 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[start:stop]
 
 
-def _pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Every pair's key above its text's row number, sorted, and the words of each text.
+def _sequence(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All words' hashes, with the boundary after each text that has any, and each text's words.
 
-    The key is the two word ids times an odd number, which mixes them and can be undone.
+    The sequence ends in a boundary, so rolling it by one gives the word before each word.
     """
-    entries, sizes = [], []
+    hashes, sizes = [], []
     for part in text_slices(texts):
         words = Words.spaced(part)
-        filled = np.flatnonzero(words.counts)
-        second = np.insert(word_ids(words), words.bounds[filled + 1], BOUNDARY)
-        keys = (np.roll(second, 1) << WORD_BITS | second) * np.uint64(HASH_BASE)
-        rows = np.repeat(filled + len(sizes), words.counts[filled] + 1)
-        entries.append(keys << _ROW_BITS | rows.view(np.uint64))
-        sizes += words.counts.tolist()
-    return np.sort(np.concatenate(entries)), np.array(sizes)
-
-
-def _words_of(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    ids = (pairs * np.uint64(pow(HASH_BASE, -1, 1 << 64)) & _KEY_MASK).view(np.int64)
-    return ids >> WORD_BITS, ids & (VOCABULARY - 1)
+        hashes.append(np.insert(words.hashes, words.bounds[1:][words.counts > 0], BOUNDARY))
+        sizes.append(words.counts)
+    return np.concatenate(hashes), np.concatenate(sizes)
 
 
-def _runs(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys of sorted entries, and the bounds of each key's run."""
-    keys = entries >> _ROW_BITS
-    starts = np.flatnonzero(np.diff(keys.view(np.int64), prepend=-1))
-    return keys[starts], np.append(starts, len(keys))
-
-
-def _pair_counts(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _pair_counts(batch: pa.RecordBatch) -> Iterator[PairCounts]:
     for block in _blocks([batch]):
-        keys, bounds = _runs(_pairs(block["text"])[0])
-        yield keys, np.diff(bounds)
+        words, second = np.unique(_sequence(block["text"])[0], return_inverse=True)
+        if len(words):
+            yield PairCounts(words, np.roll(second, 1), second, np.ones_like(second))
 
 
-# The statistics of a word: its uses as a context, the words that follow it once, twice, three
-# times, four times and more often, and the words that it follows.
-_USES, _FOLLOWERS, _PREDECESSORS = 0, slice(1, 6), 6
-
-
-def _word_statistics(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """What each shard of pairs adds to the statistics, keyed by the word above the statistic."""
-    for pairs, counts in unpack_counts(batch):
-        first, second = _words_of(pairs)
-        tallies = [(first, counts)]
-        tallies += [(first[np.minimum(counts, 5) == times], None) for times in range(1, 6)]
-        for statistic, (words, weights) in enumerate([*tallies, (second, None)]):
-            sums = np.bincount(words, weights).astype(np.int64)
-            seen = np.flatnonzero(sums)
-            yield (seen << WORD_BITS | statistic).view(np.uint64), sums[seen]
-
-
-def _word_tables(statistics: pa.Table) -> WordTables:
-    table = np.zeros((_PREDECESSORS + 1, VOCABULARY), np.float32)
-    for keys, sums in unpack_counts(statistics):
-        table[keys & (VOCABULARY - 1), keys >> WORD_BITS] = sums
-    uses, followers, predecessors = table[_USES], table[_FOLLOWERS], table[_PREDECESSORS]
-
-    discounts = _discounts(followers[:4].sum(axis=1, dtype=np.float64))
-    set_aside = discounts[[1, 2, 3, 3, 3]].astype(np.float32) @ followers
-    backoff = np.where(uses > 0, set_aside / np.maximum(uses, 1), 1)
-
-    word_discounts = _discounts([np.count_nonzero(predecessors == n) for n in range(1, 5)])
-    discounted = predecessors - word_discounts[np.minimum(predecessors, 3).astype(np.int8)]
-    discounted /= max(predecessors.sum(dtype=np.float64), 1)
-    continuation = discounted + (1 - discounted.sum()) / VOCABULARY
-    return WordTables(continuation.astype(np.float32), np.maximum(uses, 1), backoff, discounts)
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        yield from batch.to_pylist()
+
+
+def _statistics_row(statistics: np.ndarray, **fields: object) -> pa.RecordBatch:
+    row = {**fields, "statistics": pack(statistics.astype(np.int64).ravel())}
+    return pa.RecordBatch.from_pylist([row], _STATISTICS)
+
+
+def _statistics_of(rows: list[dict]) -> np.ndarray:
+    return np.hstack([unpack(row["statistics"]).reshape(_PREDECESSORS + 1, -1) for row in rows])
+
+
+def _word_statistics(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What each shard of pairs adds to its words' statistics, addressed to the words' shards."""
+    for row in _rows(batches):
+        words, first, second, counts = unpack_counts(row)
+        followers = [(first[np.minimum(counts, 5) == times], None) for times in range(1, 6)]
+        tallies = [(first, counts), *followers, (second, None)]
+        table = np.array([np.bincount(places, weights, len(words)) for places, weights in tallies])
+        cuts = shard_cuts(words, shards)
+        for shard in np.flatnonzero(np.diff(cuts)).tolist():
+            span = slice(*cuts[shard : shard + 2])
+            yield _statistics_row(
+                table[:, span], shard=shard, sender=row["shard"], words=pack_sorted(words[span])
+            )
+
+
+def _word_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A shard's words with their totals and census, and for each sender the totals of its words."""
+    if not (rows := list(_rows(batches))):
+        return
+    shard, sent = rows[0]["shard"], [unpack_sorted(row["words"]) for row in rows]
+    words, places = np.unique(np.concatenate(sent), return_inverse=True)
+    totals = np.array([np.bincount(places, shares) for shares in _statistics_of(rows)], np.int64)
+    by_predecessors = np.bincount(np.minimum(totals[_PREDECESSORS], 5), minlength=6)[1:]
+    census = np.append(totals[_FOLLOWERS].sum(axis=1), by_predecessors)
+    yield _statistics_row(totals, shard=shard, words=pack_sorted(words), census=census)
+    for row, own in zip(rows, np.split(places, np.cumsum([*map(len, sent)]))):
+        yield _statistics_row(totals[:, own], shard=row["sender"], sender=shard)
+
+
+def _smoothing(totals: DataFrame) -> Smoothing:
+    """From the census: how many pairs, then how many words, have the counts 1 to 4, and more."""
+    census = totals.selectExpr(*(f"nvl(sum(census[{place}]), 0)" for place in range(10))).first()
+    pairs, words = np.reshape(tuple(census), (2, 5))
+    discounts = _discounts(words[:4])
+    set_aside = discounts[[1, 2, 3, 3, 3]] @ words / pairs.sum() if pairs.any() else 1
+    unseen = set_aside / max(VOCABULARY, words.sum() + 1)
+    return Smoothing(_discounts(pairs[:4]), discounts, int(pairs.sum()), float(unseen))
+
+
+def _terms(smoothing: Smoothing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One shard's words and pairs in the order of their keys, each with its term."""
+    rows, parts = list(_rows(batches)), []
+    replies = sorted((row for row in rows if row["sender"] is not None), key=itemgetter("sender"))
+    for row in rows:
+        if row["census"]:
+            own = _statistics_of([row])
+            gain = smoothing.backoff(own) * smoothing.continuation(own) / smoothing.unseen
+            parts.append((unpack_sorted(row["words"]), np.log(gain)))
+        elif row["pairs"]:
+            pairs, words = unpack_counts(row), _statistics_of(replies)
+            _, first, second, counts = pairs
+            own = (counts - smoothing.pair_discounts[np.minimum(counts, 3)]) / words[_USES][first]
+            lower = smoothing.backoff(words)[first] * smoothing.continuation(words)[second]
+            parts.append((pairs.keys, np.log1p(own / lower)))
+    if parts:
+        keys, terms = map(np.concatenate, zip(*parts))
+        order = np.argsort(keys)
+        yield pa.record_batch(
+            {
+                "shard": pa.array([rows[0]["shard"]], pa.int32()),
+                "keys": [pack_sorted(keys[order])],
+                "terms": [terms[order].astype(np.float32).tobytes()],
+            }
+        )
 
 
 def _discounts(counts_of_counts: Iterable[float]) -> np.ndarray:
@@ -248,61 +319,65 @@ def _discounts(counts_of_counts: Iterable[float]) -> np.ndarray:
 
 
 def _requests(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per block and shard: the distinct pairs, how often each occurs, and in which of its rows.
+    """Per block and shard: the distinct words and pairs, how often each occurs, and in which rows.
 
     One request of each block also carries the block's ``members``, so no text is joined back.
     """
     task = TaskContext.get().partitionId()
     for number, block in enumerate(_blocks(batches)):
-        entries, sizes = _pairs(block["text"])
-        keys, bounds = _runs(entries)
-        rows, cuts = entries & np.uint64((1 << _ROW_BITS) - 1), shard_cuts(keys, shards)
+        words, sizes = _sequence(block["text"])
+        entries = np.append(words, pair_keys(np.roll(words, 1), words))
+        keys, places, counts = np.unique(entries, return_inverse=True, return_counts=True)
+        owners = np.tile(np.repeat(np.arange(len(block)), sizes + (sizes > 0)), 2)
+        # Ascending within each key, so that the rows of a frequent one pack into small gaps.
+        rows = np.sort(places << 32 | owners) & 0xFFFFFFFF
+        bounds, cuts = prefix_sums(counts), shard_cuts(keys, shards)
         carrier = (task + number) % shards
         asked = np.union1d(np.flatnonzero(np.diff(cuts)), carrier)
         spans = list(zip(cuts[asked], cuts[asked + 1]))
         members = block.select(["doc_id", "lang"]).append_column("n_words", pa.array(sizes))
         offsets = prefix_sums(np.where(asked == carrier, len(block), 0))
+        gaps = (np.diff(rows[bounds[a] : bounds[b]], prepend=0) % len(block) for a, b in spans)
         yield pa.record_batch(
             {
                 "shard": asked.astype(np.int32),
                 "block": np.full(len(asked), task << 32 | number),
                 "members": pa.ListArray.from_arrays(offsets, members.to_struct_array()),
-                "keys": [pack(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in spans],
-                "counts": [pack(np.diff(bounds[a : b + 1])) for a, b in spans],
-                "rows": [pack(rows[bounds[a] : bounds[b]]) for a, b in spans],
+                "n_rows": np.full(len(asked), len(block), np.int32),
+                "keys": [pack_sorted(keys[a:b]) for a, b in spans],
+                "counts": [pack(counts[a:b]) for a, b in spans],
+                "rows": [*map(pack, gaps)],
             }
         )
 
 
-def _answers(
-    tables: Broadcast[tuple], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """The merge join: a shard's counts, which have no block, come first; its requests stream by.
+def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The merge join: a shard's terms, which have no block, come first; its requests stream by.
 
-    No pair is in two shards, so the counts of an earlier shard can match nothing in a later one.
+    No key is in two shards, so the terms of an earlier shard can match nothing in a later one.
     """
-    words = WordTables(*tables.value)
-    known, known_counts = np.zeros(1, np.uint64), np.zeros(1, np.int64)
+    known, terms = np.zeros(1, np.uint64), np.zeros(1, np.float32)
     for batch in batches:
-        for at, (pairs, counts) in enumerate(unpack_counts(batch)):
+        for at, packed in enumerate(batch["keys"]):
+            keys = unpack_sorted(packed.as_py())
             if not batch["block"][at].is_valid:
-                known, known_counts = pairs, counts
+                known, terms = keys, np.frombuffer(batch["terms"][at].as_py(), np.float32)
                 continue
-            places = np.minimum(known.searchsorted(pairs), len(known) - 1)
-            trusted_counts = np.where(known[places] == pairs, known_counts[places], 0)
-            logs = np.repeat(words.log_probabilities(pairs, trusted_counts), counts)
-            sums = np.bincount(unpack(batch["rows"][at].as_py()), logs)
+            places = np.minimum(known.searchsorted(keys), len(known) - 1)
+            logs = np.where(known[places] == keys, terms[places], 0)
+            owners = np.cumsum(unpack(batch["rows"][at].as_py())) % batch["n_rows"][at].as_py()
+            sums = np.bincount(owners, np.repeat(logs, unpack(batch["counts"][at].as_py())))
             rows = np.flatnonzero(sums)
             answer = batch[at : at + 1].select(["shard", "block", "members"])
             answer = answer.append_column("rows", pa.array([pack(np.diff(rows, prepend=0))]))
             yield answer.append_column("sums", pa.array([sums[rows].astype(np.float32).tobytes()]))
 
 
-def _perplexities(answers: pa.Table) -> pa.Table:
+def _perplexities(unseen: float, answers: pa.Table) -> pa.Table:
     members = pc.list_flatten(answers["members"])
     logs = np.zeros(len(members))
     for answer in answers.select(["shard", "rows", "sums"]).sort_by("shard").to_pylist():
         logs[np.cumsum(unpack(answer["rows"]))] += np.frombuffer(answer["sums"], np.float32)
     sizes = np.asarray(pc.struct_field(members, "n_words"))
-    perplexities = pa.array(np.exp(-logs / (sizes + 1)), mask=sizes == 0)
+    perplexities = pa.array(np.exp(-logs / (sizes + 1)) / unseen, mask=sizes == 0)
     return pa.table({"member": members, "perplexity": perplexities})

@@ -13,7 +13,6 @@ from ledgerloom.llm.perplexity import (
     score_perplexity,
     threshold_by_language,
     train_kneser_ney,
-    word_ids,
 )
 from ledgerloom.llm.words import Words
 from tests.llm.texts import ODD_TEXTS, by_id, documents, prose
@@ -22,9 +21,9 @@ SCHEMA = "doc_id long, lang string, text string"
 TRUSTED = [prose(seed, 200) for seed in range(60)]
 
 
-def pairs_of(text: str | None) -> list[tuple[int, int]]:
-    ids = word_ids(Words.spaced([text or ""])).tolist()
-    return list(pairwise([0, *ids, 0])) if ids else []
+def pairs_of(text: str | None) -> list[tuple[bytes, bytes]]:
+    words = (text or "").encode().split()
+    return list(pairwise([b"", *words, b""])) if words else []
 
 
 class Textbook:
@@ -43,7 +42,7 @@ class Textbook:
         return [0, 1 - 2 * y * n[2] / n[1], 2 - 3 * y * n[3] / n[2], 3 - 4 * y * n[4] / n[3]]
 
     @staticmethod
-    def interpolate(counts: Counter, discounts: list[float], word: int, lower: float) -> float:
+    def interpolate(counts: Counter, discounts: list[float], word: bytes, lower: float) -> float:
         if not counts:
             return lower
         set_aside = sum(discounts[min(count, 3)] for count in counts.values())
@@ -77,6 +76,24 @@ def test_perplexities_equal_the_textbook(spark, model, configure, monkeypatch):
         assert row.perplexity == (value and pytest.approx(value, 1e-4))
 
 
+def test_an_unseen_word_never_takes_the_counts_of_a_trusted_one(spark, model):
+    # Junk made up for the test: words whose hashes begin like those of trusted words.
+    junk = [f"x{number}" for number in range(20_000)]
+    taken = set((Words.spaced(TRUSTED).hashes >> 43).tolist())
+    alike = [word for word, top in zip(junk, Words.spaced(junk).hashes >> 43) if top in taken]
+    values = [row.perplexity for row in scored(spark, model, alike)]
+    assert len(alike) > 5
+    assert values == pytest.approx([Textbook(TRUSTED).perplexity("unseen")] * len(alike), 1e-4)
+
+
+def test_several_passes_score_every_text_once(spark, model, monkeypatch):
+    monkeypatch.setattr("ledgerloom.llm.perplexity.PASS_BYTES", 3_000)
+    texts = [*ODD_TEXTS, *map(prose, range(55, 67))]
+    expected = [*map(Textbook(TRUSTED).perplexity, texts)]
+    for row, value in zip(scored(spark, model, texts), expected, strict=True):
+        assert row.perplexity == (value and pytest.approx(value, 1e-4))
+
+
 def test_held_out_prose_is_likelier_than_junk(spark, model):
     clean = [prose(seed) for seed in range(100, 120)]
     # Deliberately corrupted copies of the made-up prose.
