@@ -12,7 +12,7 @@ from ledgerloom.operators import customers, history, ledger, paging, reports
 from ledgerloom.operators.keyed import with_membership
 from ledgerloom.operators.skew import HotKeys, look_up
 from ledgerloom.plans import journal, migration
-from ledgerloom.plans.ledger import ORDERS, load_batches, merge_orders, orders_in, read_ledger
+from ledgerloom.plans.ledger import merge_orders, orders_in, read_ledger, start_ledger
 from ledgerloom.plans.migration import LEDGER_TABLE, REGISTRY_TABLE, SUMMARY_TABLE
 from ledgerloom.queries.rehearsal import Rehearsal
 from ledgerloom.schemas import BATCH_ORDER, CUSTOMER_KEY, LEDGER_COLUMNS, ORDER_KEY
@@ -76,9 +76,10 @@ def merge_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_commit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger after committing all batches as one unit and rewriting it in one piece."""
+    """The ledger with all batches applied, written to one new folder and committed as one unit."""
     run = Rehearsal(spark, data_dir)
-    return orders_in(load_batches(spark, run.at.ledger, run.data["order_batches"]).compact(ORDERS))
+    merged = ledger.upsert(run.data["order_ledger"], run.data["order_batches"])
+    return orders_in(start_ledger(spark, run.at.ledger, merged.select(*LEDGER_COLUMNS)))
 
 
 def ledger_as_of(spark: SparkSession, data_dir: str, as_of: datetime = PERIOD_END) -> DataFrame:

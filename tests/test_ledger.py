@@ -15,6 +15,7 @@ from ledgerloom.plans.ledger import (
     read_ledger,
     start_ledger,
 )
+from ledgerloom.queries.ledger import ledger_commit, upsert_orders
 from ledgerloom.schemas import BATCHES, DELETES, LEDGER
 from tests.builders import day, frame, order, values, write
 
@@ -41,6 +42,16 @@ def test_the_last_arrival_replaces_the_whole_row(spark, layout):
     assert read_ledger(spark, layout.ledger).schema == LEDGER
 
 
+def test_a_whole_commit_writes_one_folder(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr("ledgerloom.scratch._shared_root", lambda _: str(tmp_path))
+    sample = str(data_root / "sf0.001")
+
+    committed = ledger_commit(spark, sample)
+
+    assert len({file.parent for file in tmp_path.rglob("part-*.parquet")}) == 1
+    assert values(committed, *LEDGER.names) == values(upsert_orders(spark, sample), *LEDGER.names)
+
+
 def test_keys_compare_exactly(spark, layout):
     twins = ["", " ", "07", "7", "7 ", "A", "a", "e\u0301", "\u00e9"]
     start_ledger(spark, layout.ledger, frame(spark, LEDGER, map(order, twins[::2])))
