@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import verbatim
 from ledgerloom.schemas import LONG, TEXT
+from ledgerloom.session import limit_python_batches
 
 DOCUMENT = "_document"
 REREAD = "_reread"
@@ -20,6 +21,7 @@ def with_document(rows: DataFrame, text: str) -> DataFrame:
     Only text that this parser refuses or might round goes to Python, which has the last word. If it
     is valid, ``REREAD`` is true and Spark parses its :mod:`~ledgerloom.functions.verbatim` form.
     """
+    limit_python_batches(rows.sparkSession)
     mark = F.xxhash64(text).cast(TEXT)
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
     is_whole = F.try_variant_get(DOCUMENT, "$[1]", "string") == mark

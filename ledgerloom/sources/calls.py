@@ -14,14 +14,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ledgerloom.session import PYTHON_BATCH_BYTES, limit_python_batches
+
 # A task hands its results back to Spark whenever it holds this many bytes of content.
-MAX_BUFFERED_BYTES = 16 << 20
+MAX_BUFFERED_BYTES = PYTHON_BATCH_BYTES
 
 # How many calls each thread may run ahead of a slow one, whose answer has to be handed on first.
 _CALLS_AHEAD = 8
 
 Call = Callable[..., tuple]
 
+# The arguments of one call, and the own value of each row that it answers.
+_Run = tuple[tuple, list]
+
 
 def call_per_row(
     rows: DataFrame,
@@ -41,9 +46,12 @@ def call_per_row(
     with ``share``, adjacent rows with equal arguments get the answer of one call. ``then`` names a
     column, and a function that turns a row's value and answer into its results in the same thread.
 
+    Rows and results travel in small batches, so a task's memory doesn't grow with its rows.
+
     Every action on the result repeats the calls, and so does a retried task: write the result once
     and work from the written copy.
     """
+    limit_python_batches(rows.sparkSession)
     kept = [column for column in rows.schema if column.name not in drop]
     kept_names = [column.name for column in kept]
     result_fields = list(to_arrow_schema(results))
@@ -56,18 +64,26 @@ def call_per_row(
         return batch
 
     def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        call = start_task()
-        for batch in batches:
-            answers, buffered = [], 0
-            inputs = zip(*(batch[name].to_pylist() for name in arguments))
-            own = batch[own_column].to_pylist() if own_column else repeat(None)
-            answered = _answers(call, finish, zip(inputs, own), threads, share)
-            for done, answer in enumerate(answered, start=1):
-                answers.append(answer)
-                buffered += sum([len(value) for value in answer if isinstance(value, bytes)])
-                if buffered >= MAX_BUFFERED_BYTES or done == len(batch):
-                    yield with_results(batch[done - len(answers) : done], answers)
-                    answers, buffered = [], 0
+        unanswered = deque()
+
+        def runs() -> Iterator[_Run]:
+            """One sequence for all batches, as a single one may have fewer rows than threads."""
+            for batch in filter(len, batches):
+                unanswered.append(batch)
+                inputs = zip(*(batch[name].to_pylist() for name in arguments))
+                own = batch[own_column].to_pylist() if own_column else repeat(None)
+                yield from _runs(zip(inputs, own), share)
+
+        answers, buffered = [], 0
+        for answer in _answers(start_task(), finish, runs(), threads):
+            answers.append(answer)
+            buffered += sum([len(value) for value in answer if isinstance(value, bytes)])
+            if buffered >= MAX_BUFFERED_BYTES or len(answers) == len(unanswered[0]):
+                batch, done = unanswered.popleft(), len(answers)
+                if done < len(batch):
+                    unanswered.appendleft(batch[done:])
+                yield with_results(batch[:done], answers)
+                answers, buffered = [], 0
 
     return rows.mapInArrow(run_task, StructType([*kept, *results]))
 
@@ -87,15 +103,15 @@ def default_tasks(spark: SparkSession) -> int:
     return max(cores, min(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * cores))
 
 
-def _answers(
-    call: Call, finish: Call, inputs: Iterable[tuple[tuple, object]], threads: int, share: bool
-) -> Iterator[tuple]:
-    """The results for each row's arguments and own value, in their order."""
+def _runs(inputs: Iterable[tuple[tuple, object]], share: bool) -> Iterator[_Run]:
     if share:
         groups = groupby(inputs, itemgetter(0))
-        runs = ((values, [own for _, own in equal]) for values, equal in groups)
-    else:
-        runs = ((values, [own]) for values, own in inputs)
+        return ((values, [own for _, own in equal]) for values, equal in groups)
+    return ((values, [own]) for values, own in inputs)
+
+
+def _answers(call: Call, finish: Call, runs: Iterable[_Run], threads: int) -> Iterator[tuple]:
+    """The results for each row of the runs, in their order."""
 
     def answer_run(values: tuple, own_values: list) -> list[tuple]:
         answer = call(*values)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
 from collections.abc import Callable
-from functools import partial
+from functools import lru_cache, partial
 from hashlib import md5
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructType
 from ledgerloom.functions.outcomes import SUCCESSES, is_success, refusal
 from ledgerloom.functions.receipts import link_fault, path_below, receipt_path
 from ledgerloom.schemas import BYTES, FLAG, INT, LONG, TEXT, schema_of
-from ledgerloom.sources.calls import Call, call_per_row, spread
+from ledgerloom.sources.calls import Call, call_per_row, default_tasks, spread
 from ledgerloom.sources.causes import describe_error
 from ledgerloom.sources.files import list_files, read_files, write_files
 from ledgerloom.sources.folder import Folder, Location
@@ -79,18 +80,29 @@ def unpack_receipt_folder(files: DataFrame, base: Folder, exported_base: str) ->
     """Turn an export of ``(receipt_path, content)`` below ``exported_base`` back into files.
 
     Null content gives a file that can't be read. Fails if any file can't be written.
+
+    Each task gets a range of names and fills one subfolder after the other. In any other order,
+    tasks wait for each other's folders, and a disk must load and store each folder many times.
     """
 
-    def unpack(name: str | None, content: bytes | None) -> tuple[bool]:
-        if content is None:
-            base.write_unreadable(name or "")
-        else:
-            base.write(name or "", content, replace=True)
-        return (True,)
+    def start_task() -> Call:
+        enter = lru_cache(maxsize=1)(base.create)
+
+        def unpack(name: str, content: bytes | None) -> tuple[bool]:
+            enter(posixpath.dirname(name))
+            if content is None:
+                base.write_unreadable(name)
+            else:
+                base.write(name, content, replace=True)
+            return (True,)
+
+        return unpack
 
-    named = files.select(path_below(F.col("receipt_path"), exported_base).alias("name"), "content")
+    name = F.coalesce(path_below(F.col("receipt_path"), exported_base), F.lit(""))
+    named = files.select(name.alias("name"), "content")
+    ranges = named.repartitionByRange(default_tasks(files.sparkSession), "name")
     given, result = named.columns, schema_of(written=FLAG)
-    call_per_row(spread(named, ["name"]), lambda: unpack, given, result, drop=given).count()
+    call_per_row(ranges.sortWithinPartitions("name"), start_task, given, result, drop=given).count()
 
 
 def read_receipt_folder(spark: SparkSession, location: Location) -> DataFrame:

@@ -49,7 +49,10 @@ def list_files(spark: SparkSession, folder: Folder, depth: int = 2) -> DataFrame
 
 
 def read_files(listed: DataFrame, folder: Folder) -> DataFrame:
-    """Add whether the file ``name`` was ``found``, and its ``content`` if it could be read."""
+    """Add whether the file ``name`` was ``found``, and its ``content`` if it could be read.
+
+    Tasks read in the order of the names, so that none has to return to a folder it has left.
+    """
 
     def read(name: str) -> tuple[bool, bytes | None]:
         try:
@@ -57,7 +60,8 @@ def read_files(listed: DataFrame, folder: Folder) -> DataFrame:
         except OSError as error:
             return not isinstance(error, FileNotFoundError), None
 
-    files, result = spread(listed, ["name"]), schema_of(found=FLAG, content=BYTES)
+    files = spread(listed, ["name"]).sortWithinPartitions("name")
+    result = schema_of(found=FLAG, content=BYTES)
     return call_per_row(files, lambda: read, ["name"], result, threads=_threads(folder))
 
 
