@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from itertools import groupby, repeat
+from itertools import groupby, islice, repeat
 from operator import itemgetter
 
 import pyarrow as pa
@@ -22,6 +22,9 @@ MAX_BUFFERED_BYTES = PYTHON_BATCH_BYTES
 # How many calls each thread may run ahead of a slow one, whose answer has to be handed on first.
 _CALLS_AHEAD = 8
 
+# How many calls are announced at a time: enough for a few tasks to fill a disk's queue.
+_CALLS_ANNOUNCED = 256
+
 Call = Callable[..., tuple]
 
 # The arguments of one call, and the own value of each row that it answers.
@@ -38,6 +41,7 @@ def call_per_row(
     threads: int = 1,
     share: bool = False,
     then: tuple[str, Call] | None = None,
+    announce: Callable[..., None] | None = None,
 ) -> DataFrame:
     """Add the columns ``results`` by calling a function with the columns ``arguments``.
 
@@ -45,6 +49,7 @@ def call_per_row(
     columns ``drop`` are not handed back. Each task makes up to ``threads`` calls at a time, and
     with ``share``, adjacent rows with equal arguments get the answer of one call. ``then`` names a
     column, and a function that turns a row's value and answer into its results in the same thread.
+    ``announce`` is given the arguments of many calls in a row before the first of them is made.
 
     Rows and results travel in small batches, so a task's memory doesn't grow with its rows.
 
@@ -74,8 +79,9 @@ def call_per_row(
                 own = batch[own_column].to_pylist() if own_column else repeat(None)
                 yield from _runs(zip(inputs, own), share)
 
+        due = _announced(runs(), announce) if announce else runs()
         answers, buffered = [], 0
-        for answer in _answers(start_task(), finish, runs(), threads):
+        for answer in _answers(start_task(), finish, due, threads):
             answers.append(answer)
             buffered += sum([len(value) for value in answer if isinstance(value, bytes)])
             if buffered >= MAX_BUFFERED_BYTES or len(answers) == len(unanswered[0]):
@@ -97,6 +103,15 @@ def spread(rows: DataFrame, key: Sequence[str], tasks: int | None = None) -> Dat
     return rows.repartition(tasks or default_tasks(rows.sparkSession), F.xxhash64(*key))
 
 
+def in_ranges(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Like :func:`spread`, but each task gets one sorted range of the key.
+
+    Spark computes ``rows`` twice, the first time to find the ranges.
+    """
+    ranges = rows.repartitionByRange(default_tasks(rows.sparkSession), *key)
+    return ranges.sortWithinPartitions(*key)
+
+
 def default_tasks(spark: SparkSession) -> int:
     """Between one and four tasks per core, as near as that allows to the shuffle partitions."""
     cores = spark.sparkContext.defaultParallelism
@@ -110,6 +125,13 @@ def _runs(inputs: Iterable[tuple[tuple, object]], share: bool) -> Iterator[_Run]
     return ((values, [own]) for values, own in inputs)
 
 
+def _announced(runs: Iterator[_Run], announce: Callable[..., None]) -> Iterator[_Run]:
+    while coming := list(islice(runs, _CALLS_ANNOUNCED)):
+        for values, _ in coming:
+            announce(*values)
+        yield from coming
+
+
 def _answers(call: Call, finish: Call, runs: Iterable[_Run], threads: int) -> Iterator[tuple]:
     """The results for each row of the runs, in their order."""
 

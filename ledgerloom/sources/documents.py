@@ -15,9 +15,9 @@ from pyspark.sql.types import StructType
 from ledgerloom.functions.outcomes import SUCCESSES, is_success, refusal
 from ledgerloom.functions.receipts import link_fault, path_below, receipt_path
 from ledgerloom.schemas import BYTES, FLAG, INT, LONG, TEXT, schema_of
-from ledgerloom.sources.calls import Call, call_per_row, default_tasks, spread
+from ledgerloom.sources.calls import Call, call_per_row, in_ranges, spread
 from ledgerloom.sources.causes import describe_error
-from ledgerloom.sources.files import list_files, read_files, write_files
+from ledgerloom.sources.files import list_files, read_files_in_bulk, write_files
 from ledgerloom.sources.folder import Folder, Location
 from ledgerloom.sources.transport import Request, Send, Transport
 
@@ -100,15 +100,14 @@ def unpack_receipt_folder(files: DataFrame, base: Folder, exported_base: str) ->
 
     name = F.coalesce(path_below(F.col("receipt_path"), exported_base), F.lit(""))
     named = files.select(name.alias("name"), "content")
-    ranges = named.repartitionByRange(default_tasks(files.sparkSession), "name")
     given, result = named.columns, schema_of(written=FLAG)
-    call_per_row(ranges.sortWithinPartitions("name"), start_task, given, result, drop=given).count()
+    call_per_row(in_ranges(named, ["name"]), start_task, given, result, drop=given).count()
 
 
 def read_receipt_folder(spark: SparkSession, location: Location) -> DataFrame:
     """The ``receipt_path`` and ``content`` of every file below a folder, whatever its name."""
     base = Folder.at(spark, location)
-    return _as_receipts(read_files(list_files(spark, base, depth=3), base), base)
+    return _as_receipts(read_files_in_bulk(list_files(spark, base, depth=3), base), base)
 
 
 def read_registered_receipts(registry: DataFrame, location: Location) -> DataFrame:
@@ -118,7 +117,7 @@ def read_registered_receipts(registry: DataFrame, location: Location) -> DataFra
     """
     base = Folder.at(registry.sparkSession, location)
     names = registry.select(path_below(F.col("receipt_path"), str(base)).alias("name"))
-    return _as_receipts(read_files(names.dropna().distinct(), base).where("found"), base)
+    return _as_receipts(read_files_in_bulk(names.dropna().distinct(), base).where("found"), base)
 
 
 def _as_receipts(files: DataFrame, base: Folder) -> DataFrame:

@@ -11,8 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from ledgerloom.schemas import BYTES, FLAG, TEXT, schema_of
-from ledgerloom.sources.calls import call_per_row, spread
+from ledgerloom.schemas import BYTES, FLAG, LONG, TEXT, schema_of
+from ledgerloom.scratch import materialize
+from ledgerloom.sources.calls import call_per_row, in_ranges, spread
 from ledgerloom.sources.causes import describe_error
 from ledgerloom.sources.folder import Entry, Folder
 
@@ -53,16 +54,28 @@ def read_files(listed: DataFrame, folder: Folder) -> DataFrame:
 
     Tasks read in the order of the names, so that none has to return to a folder it has left.
     """
+    return _read(spread(listed, ["name"]).sortWithinPartitions("name"), folder)
 
-    def read(name: str) -> tuple[bool, bytes | None]:
-        try:
-            return True, folder.read(name)
-        except OSError as error:
-            return not isinstance(error, FileNotFoundError), None
 
-    files = spread(listed, ["name"]).sortWithinPartitions("name")
-    result = schema_of(found=FLAG, content=BYTES)
-    return call_per_row(files, lambda: read, ["name"], result, threads=_threads(folder))
+def read_files_in_bulk(listed: DataFrame, folder: Folder) -> DataFrame:
+    """Like :func:`read_files`, for more small files than the system can keep in memory.
+
+    In most orders, each such file costs one request to the disk. But files that were written
+    together lie together, whatever their folders. So tasks read them in the order of their times,
+    and ask for many at once, which lets one request serve several.
+
+    The times are looked up at once and kept in a scratch table. A file that changes later can thus
+    be neither lost nor doubled by a retried task.
+    """
+    if not folder.is_mounted:
+        return read_files(listed, folder)
+
+    def written_at(name: str) -> tuple[int | None]:
+        return (folder.written_at(name),)
+
+    by_name, result = in_ranges(listed, ["name"]), schema_of(written_at=LONG)
+    dated = materialize(call_per_row(by_name, lambda: written_at, ["name"], result), "listing")
+    return _read(in_ranges(dated, ["written_at", "name"]).drop("written_at"), folder)
 
 
 def write_files(rows: DataFrame, folder: Folder) -> DataFrame:
@@ -112,6 +125,19 @@ def move_files(rows: DataFrame, folder: Folder) -> DataFrame:
     return call_per_row(files, lambda: move, ["name", "new_name"], result, threads=_threads(folder))
 
 
+def _read(files: DataFrame, folder: Folder) -> DataFrame:
+    def read(name: str) -> tuple[bool, bytes | None]:
+        try:
+            return True, folder.read(name)
+        except OSError as error:
+            return not isinstance(error, FileNotFoundError), None
+
+    result = schema_of(found=FLAG, content=BYTES)
+    return call_per_row(
+        files, lambda: read, ["name"], result, threads=_threads(folder), announce=folder.read_ahead
+    )
+
+
 def _threads(folder: Folder) -> int:
     return 1 if folder.is_mounted else _REMOTE_THREADS
 

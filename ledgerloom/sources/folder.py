@@ -24,6 +24,9 @@ DRAFT_NAME = r"(^|/)\.[0-9a-f]{32}\.part$"
 
 _LOCAL = "file://"
 
+# The system reads ahead by itself within a longer file.
+_READ_AHEAD_BYTES = 128 << 10
+
 
 class Entry(NamedTuple):
     """A file or subfolder. ``name`` is its path below the folder."""
@@ -88,6 +91,24 @@ class Folder:
         with filesystem.open_input_stream(path, compression=None) as stream:
             return stream.read()
 
+    def read_ahead(self, name: str) -> None:
+        """Have a disk start loading a file, without waiting for it. Errors are left to the read."""
+        if not (self.is_mounted and hasattr(os, "posix_fadvise")):
+            return
+        with suppress(OSError):
+            file = os.open(self._locate(name)[1], os.O_RDONLY | os.O_NONBLOCK)
+            try:
+                os.posix_fadvise(file, 0, _READ_AHEAD_BYTES, os.POSIX_FADV_WILLNEED)
+            finally:
+                os.close(file)
+
+    def written_at(self, name: str) -> int | None:
+        """When a file on a mounted disk was last written, in nanoseconds; None if not known."""
+        try:
+            return os.lstat(self._locate(name)[1]).st_mtime_ns
+        except OSError:
+            return None
+
     def write(self, name: str, content: bytes, *, replace: bool) -> bool:
         """Write a file under a hidden name and rename it, so that it never appears half written.
 
