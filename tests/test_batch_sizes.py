@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.schemas import BYTES, LONG, schema_of
 from ledgerloom.sources.calls import call_per_row
+from ledgerloom.streaming.runner import UNTIL_DRAINED, start_stream
+from tests.builders import add_parquet_file
 
 SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 CALLS, PAYLOAD_BYTES = 200, 200_000
@@ -50,3 +52,16 @@ def test_a_task_holds_few_of_the_payloads_that_it_is_sent(spark):
 def test_a_batch_size_that_the_owner_chose_stays(spark, configure):
     configure(SETTING, 32 << 20)
     assert most_bytes_held(spark.range(CALLS), sent=PAYLOAD_BYTES) > MOST_HELD_BYTES
+
+
+def test_the_tasks_of_a_stream_hold_few_payloads_too(spark, tmp_path):
+    schema, held = schema_of(id=LONG), []
+    add_parquet_file(tmp_path / "polls", schema, ({"id": number} for number in range(CALLS)))
+    polls = spark.readStream.schema(schema).parquet(str(tmp_path / "polls"))
+
+    def job(batch):
+        held.append(most_bytes_held(batch, sent=PAYLOAD_BYTES))
+
+    start_stream(polls, job, tmp_path / "checkpoint", UNTIL_DRAINED).awaitTermination()
+
+    assert max(held) < MOST_HELD_BYTES
