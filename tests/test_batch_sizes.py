@@ -65,3 +65,7 @@ def test_the_tasks_of_a_stream_hold_few_payloads_too(spark, tmp_path):
     start_stream(polls, job, tmp_path / "checkpoint", UNTIL_DRAINED).awaitTermination()
 
     assert max(held) < MOST_HELD_BYTES
+
+
+def test_a_task_hands_back_what_it_reads_in_small_batches(spark):
+    assert most_bytes_held(spark.range(CALLS), received=PAYLOAD_BYTES) < MOST_HELD_BYTES
